@@ -1,0 +1,64 @@
+"""Exact percentiles that never sort a whole group in one task.
+
+Values are first put into narrow bands. A group has a bounded number of bands however many rows it has, so the rows
+ahead of each band are cheap to count, and sorting is only needed within a band.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wakeline.operators.filters import any_of
+from wakeline.sources.scratch import materialize
+
+_BANDS_PER_E_FOLD = 256
+
+
+def _band(value: str) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+
+
+def exact_percentiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
+) -> DataFrame:
+    """The named percentiles of each group: the value at position p*(n-1), interpolated between its neighbours.
+
+    `histogram` has the non-null keys, each finite `value` once per group and its `count`. It is read twice.
+    """
+    banded = histogram.withColumn("band", _band(value))
+    ahead, count = F.col("ahead"), F.col("count")
+    positions = {name: (F.col("group_size") - 1) * float(share) for name, share in percentiles.items()}
+
+    group = Window.partitionBy(*keys)
+    holds_a_position = [(F.ceil(p) >= ahead) & (F.floor(p) < ahead + count) for p in positions.values()]
+    wanted_bands = (
+        banded.groupBy(*keys, "band")
+        .agg(F.sum(count).alias("count"))
+        .withColumns({"ahead": F.sum(count).over(group.orderBy("band")) - count, "group_size": F.sum(count).over(group)})
+        .where(any_of(holds_a_position))
+        .drop("count")
+    )
+    ahead_in_band = F.sum(count).over(Window.partitionBy(*keys, "band").orderBy(value)) - count
+    ranked = banded.join(wanted_bands, [*keys, "band"]).withColumn("ahead", ahead + ahead_in_band)
+
+    def interpolated(position: Column) -> Column:
+        below, above = (F.max(F.when(ahead <= rank, F.col(value))) for rank in (F.floor(position), F.ceil(position)))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    return ranked.groupBy(*keys).agg(*[interpolated(position).alias(name) for name, position in positions.items()])
+
+
+def volume_and_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
+) -> DataFrame:
+    """Each group's `records`, exact number of `vessels` and exact percentiles of `value`, from one pass over rows."""
+    by_vessel_and_by_value = rows.groupingSets([[*keys, "vessel_id"], [*keys, value]], *keys, "vessel_id", value)
+    tallies = materialize(by_vessel_and_by_value.count(), "tallies")
+    volume = (
+        tallies.where(F.isnotnull("vessel_id"))
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("records"), F.count("*").alias("vessels"))
+    )
+    histogram = tallies.where(F.isnotnull(value)).drop("vessel_id")
+    return volume.join(exact_percentiles(histogram, keys, value, percentiles), list(keys), "left")
