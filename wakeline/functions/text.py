@@ -15,7 +15,10 @@ def label(text: Column) -> Column:
 
 def fixed_point(value: Column, decimals: int) -> Column:
     """A double with exactly that many decimals. Only an exact binary half goes to the even neighbour."""
-    return F.call_function("format_number", value, F.lit("0." + "0" * decimals))
+    # Java takes half of the last place for an exact tie when no digit precedes it, so that one value is spelled out.
+    lone_half = float(f"5e-{decimals + 1}")
+    formatted = F.call_function("format_number", value, F.lit("0." + "0" * decimals))
+    return F.when(value == lone_half, f"{lone_half:.{decimals}f}").otherwise(formatted)
 
 
 def seconds_text(seconds: Column) -> Column:

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from wakeline.functions import raw_layout
 from wakeline.functions.aggregates import record_count, total
 from wakeline.functions.clock import utc_date
-from wakeline.operators.classify import usable_reports
+from wakeline.operators.classify import COPIES_PER_ROW, usable_reports
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
 _MONTH_IN_FILE_NAME = r"(\d{4})-(0[1-9]|1[0-2])"
@@ -51,6 +51,25 @@ def duplicate_groups(reports: DataFrame) -> DataFrame:
     )
 
 
+def numbered_copies(reports: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
+    """Every report with its record's number of `copies` and its own `copy_no` among them, from 1 in file order.
+
+    The window sees one tally per record and file. Numbers are then dealt out in lots that are spread over the cluster,
+    so a record with billions of copies is never sorted or spelled out by one task.
+    """
+    record, first, last = Window.partitionBy(*REPORT_FIELDS).orderBy("source_file"), F.col("first"), F.col("last")
+    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lots = (
+        reports.groupBy(*DELIVERED_FIELDS)
+        .count()
+        .withColumns({"copies": F.sum("count").over(whole_record), "last": F.sum("count").over(record)})
+        .withColumn("first", F.explode(F.sequence(last - F.col("count") + 1, last, F.lit(copies_per_row))))
+        .repartition(*REPORT_FIELDS, "first")
+    )
+    numbers = F.sequence(first, F.least(last, first + copies_per_row - 1))
+    return lots.select(*DELIVERED_FIELDS, "copies", F.explode(numbers).alias("copy_no"))
+
+
 def _profile_column(rows: DataFrame, name: str) -> DataFrame:
     value, data_type = F.col(name), rows.schema[name].dataType
     is_nan = F.isnan(value) if isinstance(data_type, DoubleType) else F.lit(False)

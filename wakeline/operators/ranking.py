@@ -1,4 +1,4 @@
-"""Exact percentiles that never sort a whole group in one task.
+"""Exact ranks and percentiles that never sort a whole group in one task.
 
 Values are first put into narrow bands. A group has a bounded number of bands however many rows it has, so the rows
 ahead of each band are cheap to count, and sorting is only needed within a band.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.filters import any_of
 from wakeline.sources.scratch import materialize
 
+# Bands are 0.4% wide. All finite doubles together fill fewer than 364,000 of them.
 _BANDS_PER_E_FOLD = 256
 
 
@@ -19,6 +20,15 @@ def _band(value: str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
+def with_rank(rows: DataFrame, value: str, tie_breaks: Sequence[str]) -> DataFrame:
+    """Put each row's `rank` in front, from 1 for the greatest finite `value`. The rows are read twice."""
+    banded = rows.withColumn("band", _band(value))
+    ahead = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("band").count().select("band", ahead.alias("ahead"))
+    within_band = F.row_number().over(Window.partitionBy("band").orderBy(F.desc(value), *tie_breaks))
+    return banded.join(F.broadcast(bands), "band").select((F.col("ahead") + within_band).alias("rank"), *rows.columns)
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
 ) -> DataFrame:

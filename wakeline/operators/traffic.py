@@ -10,7 +10,7 @@ from wakeline.functions.clock import utc_date, utc_hour
 from wakeline.functions.geo import COMPASS_SECTORS, cell_columns, compass_sector
 from wakeline.functions.quality import FAST_KNOTS, SLOW_KNOTS, finite_speed
 from wakeline.operators.filters import Filters
-from wakeline.operators.percentiles import volume_and_percentiles
+from wakeline.operators.ranking import volume_and_percentiles
 
 
 def vessel_tallies(positions: DataFrame, keys: list[Column | str], *more_tallies: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from wakeline.functions.clock import HOUR_MS, MINUTE_MS
 from wakeline.functions.geo import cell_index, clamp
 from wakeline.operators import tracks
 from wakeline.operators.joins import broadcast_within_limit, row_bytes
-from wakeline.operators.percentiles import volume_and_percentiles
+from wakeline.operators.ranking import volume_and_percentiles
 from wakeline.operators.traffic import mean_speed, vessel_tallies
 
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")

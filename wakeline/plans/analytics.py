@@ -82,6 +82,22 @@ def show_course_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return _show(spark, data_dir, filters, columns=("timestamp", "vessel_id", "speed", "course", "lon", "lat"))
 
 
+def show_speed_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick, unsorted look at positions of July 2018 at 15 knots or more."""
+    return _show(spark, data_dir, Filters(year=2018, month=7, min_speed=15.0), limit=10)
+
+
+def show_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compact table of the last positions of July 2018 that comes out the same on every run, for a report."""
+    filters, columns = Filters(year=2018, month=7), ("timestamp", "vessel_id", "speed", "lon", "lat")
+    return _show(spark, data_dir, filters, columns=columns, sort_by="timestamp", descending=True)
+
+
+def stats_busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of 2018 ranked by traffic, with speed statistics."""
+    return _stats(spark, data_dir, Filters(year=2018), group_by=["month"], order_by="records", descending=True)
+
+
 def stats_heading_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of heading and course, as plain numbers, for each month of 2018."""
     metrics = ("heading", "course")

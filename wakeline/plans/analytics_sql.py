@@ -31,11 +31,15 @@ ANALYTICS_SHOW = _listing(_USUAL_COLUMNS, f"{_JULY} AND speed >= 15", "DESC", 20
 SHOW_VESSEL_TRACK = _listing(_USUAL_COLUMNS, f"{_DECEMBER} AND vessel_id = '{BUSIEST_FERRY}'", "ASC", 30)
 SHOW_TIME_INTERVAL = _listing(_USUAL_COLUMNS, "timestamp BETWEEN 1530403200000 AND 1530489599000", "ASC", 25)
 SHOW_NEWEST_REPORTS = _listing("timestamp, vessel_id, speed", "true", "DESC", 25)
+SHOW_MONTH_EXTRACT = _listing("timestamp, vessel_id, speed, lon, lat", _JULY, "DESC", 20)
 SHOW_HIDDEN_SORT = _listing("vessel_id, speed, lon, lat", "lon > 23.6 AND lat > 37.7", "DESC", 10)
 
 ANALYTICS_STATS = f"""
 WITH {CLEAN} SELECT month, {statistics("speed")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY month"""
 
+STATS_BUSIEST_MONTHS = f"""
+WITH {CLEAN} SELECT month, {statistics("speed")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY records DESC, month"""
+
 STATS_HEADING_COURSE = f"""
 WITH {CLEAN} SELECT month, {statistics("heading", "course")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY month"""
 

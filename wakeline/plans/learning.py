@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import epoch_ms
-from wakeline.learning import arrival, forecast, speed, vessels
+from wakeline.learning import arrival, forecast, routes, speed, vessels
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.tracks import to_fixes
 from wakeline.sources.tables import load_reports, load_table
@@ -45,3 +45,13 @@ def predict_port_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes to port predicted at every held-out fix that was followed by an arrival within three hours."""
     fixes = to_fixes(load_reports(spark, data_dir), "speed", "course")
     return arrival.backtest(fixes, load_table(spark, data_dir, "sea_zones"), REPORT_CUTOFF_TS)
+
+
+def discover_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area's customary routes, found by grouping whole trips by shape, each with a representative line."""
+    return routes.discover_routes(routes.trip_marks(to_fixes(load_reports(spark, data_dir))))
+
+
+def unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trips ranked by how far their path, pace and hour of departure lie from normal traffic."""
+    return routes.unusual_trips(routes.trip_marks(to_fixes(load_reports(spark, data_dir))))

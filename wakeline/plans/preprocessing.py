@@ -11,9 +11,11 @@ from wakeline.jobs.resumable import ResumableLoad
 from wakeline.operators import classify
 from wakeline.operators.analytics import grouped_statistics
 from wakeline.operators.filters import Filters
+from wakeline.operators.storage import folder_sizes
 from wakeline.schema import CLEAN_SCHEMA, DELIVERED_FIELDS, MONTH_KEYS, QUARANTINE_SCHEMA
 from wakeline.session import run_together
 from wakeline.sources.landing import land_files, verify_landing
+from wakeline.sources.listing import list_tree
 from wakeline.sources.partitioned import SAVE_MODES, read_positions, read_table, write_partitioned
 from wakeline.sources.raw_csv import read_raw_files
 from wakeline.sources.scratch import computed_once, scratch_folder
@@ -60,6 +62,15 @@ def raw_files_to_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_statistics(clean, Filters(year=2018), ["month"], order_by="records", descending=True)
 
 
+def preprocess_output_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and preprocess the files, then take a size snapshot of every raw and processed folder from storage."""
+    root = scratch_folder(spark, "dataset")
+    land_files(load_table(spark, data_dir, "raw_lines"), f"{root}/raw")
+    preprocess_files(spark, f"{root}/raw", f"{root}/processed", **_DATA_FILES)
+    beneath_root = F.substr("path", F.lit(len(root) + 2))
+    return folder_sizes(list_tree(spark, root)).withColumn("path", beneath_root).where(F.col("path") != "")
+
+
 def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its hard and soft faults, nothing dropped or changed."""
     return classify.classify(load_reports(spark, data_dir))

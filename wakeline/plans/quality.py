@@ -51,6 +51,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_groups(load_reports(spark, data_dir))
 
 
+def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report with how many copies its record has and which of them it is, to trace a duplicate flag."""
+    return profiling.numbered_copies(load_reports(spark, data_dir))
+
+
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that tolerant parsing would silently alter, for their senders to fix."""
     return profiling.malformed_lines(load_table(spark, data_dir, "raw_lines"))

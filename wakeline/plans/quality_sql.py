@@ -36,6 +36,11 @@ SELECT {FIELDS}, count(*) AS copies, count(DISTINCT source_file) AS file_count,
     min(source_file) AS first_file, max(source_file) AS last_file
 FROM position_reports GROUP BY ALL HAVING count(*) > 1"""
 
+DUPLICATE_RANKS = f"""
+SELECT *, count(*) OVER (PARTITION BY {FIELDS}) AS copies,
+    row_number() OVER (PARTITION BY {FIELDS} ORDER BY source_file) AS copy_no
+FROM position_reports"""
+
 _BAD_FIELDS = ", ".join(
     f"CASE WHEN fields[{position}] <> '' AND {name} IS NULL THEN '{name}' END"
     for position, name in enumerate(FIELDS.split(", "), start=1)
