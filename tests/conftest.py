@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     """A session in a time zone far from UTC, so that every test also shows that the zone does not matter."""
     settings = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("wakeline-tests", "local[*]", 8, settings)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import JULY, NAN, assert_rows, frame, report
-from wakeline.operators import classify, profiling, quality_report
+from wakeline.operators import classify, quality_report
 from wakeline.schema import DELIVERED_FIELDS
 from wakeline.session import session_settings
 from wakeline.sources.tables import load_reports
@@ -58,18 +58,11 @@ def test_soft_faults_are_nulled_only_in_clean_rows(spark):
     assert_rows(classify.quarantine_part(judged).select(movement), [(511.0, -1.0, 90.0, True)])
 
 
-def test_the_single_shuffle_route_gives_the_same_clean_rows(spark, awkward_dir):
+def test_the_single_scan_route_gives_the_same_clean_rows(spark, awkward_dir):
     reports = load_reports(spark, awkward_dir)
     assert_rows(classify.clean_table_rows(reports), classify.clean_part(classify.judge(reports)))
 
 
-@pytest.mark.parametrize("lot_size", [1, 2, 7])
-def test_the_size_of_lots_never_changes_a_result(spark, awkward_dir, lot_size):
-    reports = load_reports(spark, awkward_dir)
-    assert_rows(classify.spell_out(classify.judge(reports, copies_per_row=lot_size)), classify.classify(reports))
-    assert_rows(profiling.numbered_copies(reports, lot_size), profiling.numbered_copies(reports))
-
-
 def test_a_flood_of_copies_is_spread_over_tasks(spark):
     values = [F.lit(value).alias(name) for name, value in zip(DELIVERED_FIELDS, report())]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from tests.support import assert_rows, run_sql
+from wakeline.jobs.preprocess import Outputs
 from wakeline.plans import catalog
 
 PLANS = catalog()
@@ -30,5 +31,11 @@ def test_plan_returns_what_its_statement_does(spark, request, tables, name):
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in STATEMENTS])
 def test_plan_without_statement_copes_with_empty_tables(spark, empty_dir, name):
-    expected = [("total", None, 0)] if name == "approx_distinct_vessels" else []
-    assert_rows(PLANS[name](spark, empty_dir), expected)
+    result = PLANS[name](spark, empty_dir)
+    if name == "preprocess_output_sizes":
+        # The folders are made even when there is nothing to put in them.
+        outputs = Outputs("processed").paths().values()
+        assert {row.path for row in result.collect()} == {"raw", "processed", "processed/quality_report", *outputs}
+        assert_rows(result.where("path = 'raw'"), [("raw", 1, 0, 0, "0 B")])
+    else:
+        assert_rows(result, [("total", None, 0)] if name == "approx_distinct_vessels" else [])

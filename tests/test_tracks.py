@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
-from wakeline.operators import encounters, seaways, tracks, voyages
-from wakeline.operators.simplify import simplify
+from wakeline.operators import encounters, seaways, simplify, tracks, voyages
 from wakeline.plans.common_sql import FIXES
 from wakeline.plans.tracks import simplify_tracks
 from wakeline.session import session_settings
@@ -53,10 +52,13 @@ def test_simplified_tracks_equal_plain_recursion_wherever_batches_end(spark, req
 
 
 @pytest.mark.parametrize("step", [0.00025, 40.00001])
-def test_simplification_settles_ties_and_the_exact_tolerance(spark, step):
+@pytest.mark.parametrize("section_fixes", [simplify.MAX_SECTION_FIXES, 9])
+def test_simplification_settles_ties_and_the_exact_tolerance_in_any_sections(spark, monkeypatch, step, section_fixes):
+    monkeypatch.setattr(simplify, "MAX_SECTION_FIXES", section_fixes)
     rng = random.Random(4)
-    fixes = [(f"v{v:03}", n, rng.randint(-2, 2) * step, rng.randint(-2, 2) * step) for v in range(300) for n in range(v % 15)]
-    assert_rows(simplify(frame(spark, fixes, FIX_SCHEMA)), simplified_by_recursion(fixes))
+    instants = [(f"v{vessel:03}", ts) for vessel in range(300) for ts in range(vessel % 15)]
+    fixes = [(*instant, rng.randint(-2, 2) * step, rng.randint(-2, 2) * step) for instant in instants]
+    assert_rows(simplify.simplify(frame(spark, fixes, FIX_SCHEMA)), simplified_by_recursion(fixes))
 
 
 def distances_by_dijkstra(fixes, ports):
@@ -87,7 +89,9 @@ def test_sea_distances_equal_plain_dijkstra_whatever_the_tiles(spark, request, t
     assert_rows(seaways.distance_to_port(fixes, zones, tile_cells), distances_by_dijkstra(sorted_fixes(data_dir), ports))
 
 
-def test_no_meeting_is_missed_or_doubled_anywhere_on_the_globe(spark):
+@pytest.mark.parametrize("crowd_sample_share", [0.0, 1.0], ids=["whole cubes", "cubes in blocks"])
+def test_no_meeting_is_missed_or_doubled_anywhere_on_the_globe(spark, monkeypatch, crowd_sample_share):
+    monkeypatch.setattr(encounters, "CROWD_SAMPLE_SHARE", crowd_sample_share)
     rng = random.Random(5)
     places = []
     for lon, lat in [(0, 0), (180, 0), (90, 0), (23.6, 37.9), (-135, -70), (180, 85), (0, 90), (0, -90)]:
@@ -96,7 +100,7 @@ def test_no_meeting_is_missed_or_doubled_anywhere_on_the_globe(spark):
             x, y = (lon + rng.uniform(-spread, spread) + 180) % 360 - 180, lat + rng.uniform(-0.008, 0.008)
             places.append((f"v{len(places):03}", 0, x, min(max(y, -90.0), 90.0)))
     pairs = [(a[0], b[0], 0, 1000 * haversine_km(*a[2:], *b[2:])) for a, b in combinations(places, 2)]
-    found = encounters.meetings(frame(spark, places, FIX_SCHEMA.replace("timestamp", "minute_ts")), 300.0)
+    found = encounters.meetings(frame(spark, places, FIX_SCHEMA).withColumn("speed", F.lit(5.0)), 300.0)
     assert_rows(found, [pair for pair in pairs if pair[3] <= 300])
 
 

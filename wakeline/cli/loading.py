@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from wakeline.cli.options import add_command, add_delivery_options, delivery, display
-from wakeline.jobs.preprocess import preprocess_reports
+from wakeline.jobs.preprocess import preprocess_files
 from wakeline.jobs.resumable import ResumableLoad
 from wakeline.jobs.store import PositionStore
 from wakeline.operators import merge
@@ -45,7 +45,15 @@ def sample(spark: SparkSession, options: Namespace) -> None:
 
 def preprocess(spark: SparkSession, options: Namespace) -> None:
     """Turn raw CSV files into a clean table, a quarantine table and a quality report."""
-    for name, records in preprocess_reports(delivery(spark, options), options.output_base, options.mode).items():
+    counters = preprocess_files(
+        spark,
+        options.input,
+        options.output_base,
+        options.mode,
+        options.exclude_file_regex,
+        full_paths=options.full_paths,
+    )
+    for name, records in counters.items():
         print(f"{name}: {records}")
 
 

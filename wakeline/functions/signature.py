@@ -21,8 +21,8 @@ def shortest_text(value: Column) -> Column:
     """
     size = F.abs(value)
     has_exponent = ((size > 0.0) & (size < 1e-3)) | ((size >= 1e7) & (size < math.inf))
-    *shorter, longest = (F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16))
-    padded = F.coalesce(*[F.when(text.cast("double") == value, text) for text in shorter], longest)
+    sufficient = [F.when(F.format_string(form, value).cast("double") == value, form) for form in ("%.14E", "%.15E")]
+    padded = F.printf(F.coalesce(*sufficient, F.lit("%.16E")), value)
     trimmed = F.regexp_replace(padded, r"(\.\d+?)0*E\+?(-?)0*(?=\d)", "$1E$2")
     return F.when(has_exponent, trimmed).otherwise(value.cast("string"))
 

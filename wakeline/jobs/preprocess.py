@@ -1,4 +1,8 @@
-"""The main job: from raw CSV files to a clean table, a quarantine table and a quality report."""
+"""The main job: from raw CSV files to a clean table, a quarantine table and a quality report.
+
+The files are parsed once and shuffled once, into stretches of time. That shuffle brings copies together and also lays
+the rows out for the clean table, whose files then each cover their own part of a month.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -12,7 +16,7 @@ from wakeline.operators import classify, quality_report
 from wakeline.schema import CLEAN_SCHEMA, MONTH_KEYS, QUARANTINE_SCHEMA
 from wakeline.session import run_together
 from wakeline.sources import filesystem
-from wakeline.sources.partitioned import REPLACE_PARTITIONS, SAVE_MODES, read_table, write_partitioned
+from wakeline.sources.partitioned import REPLACE_PARTITIONS, SAVE_MODES, read_table, write_in_place, write_partitioned
 from wakeline.sources.raw_csv import read_raw_files
 from wakeline.sources.scratch import cached, computed_once
 
@@ -62,19 +66,19 @@ class Outputs:
     def read_rows(self, spark: SparkSession) -> DataFrame:
         """The rows of both tables, each with its `destination`: `clean` or `quarantine`."""
         clean = read_table(spark, self.clean, CLEAN_SCHEMA).withColumn("destination", F.lit("clean"))
-        quarantine = read_table(spark, self.quarantine, QUARANTINE_SCHEMA).withColumn("destination", F.lit("quarantine"))
-        return clean.unionByName(quarantine, allowMissingColumns=True)
+        quarantine = read_table(spark, self.quarantine, QUARANTINE_SCHEMA)
+        return clean.unionByName(quarantine.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True)
 
 
 def write_outputs(judged: DataFrame, outputs: Outputs, mode: str) -> dict[str, int]:
-    """Write all four outputs of a judged, cached delivery under one save mode, and return its nine counters."""
+    """Write the four outputs of a delivery that is judged in time order and cached, and return its nine counters."""
     spark = judged.sparkSession
     outputs.check_writable(spark, mode)
     counters = quality_report.summarize_judged(judged).first().asDict()
     summary = spark.range(1, numPartitions=1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counters.items()])
     run_together(
         spark,
-        lambda: write_partitioned(classify.clean_part(judged), outputs.clean, mode),
+        lambda: write_in_place(classify.clean_part(judged), outputs.clean, mode),
         lambda: write_partitioned(classify.quarantine_part(judged), outputs.quarantine, mode, QUARANTINE_KEYS),
         lambda: summary.write.parquet(outputs.summary, mode),
         lambda: quality_report.reason_counts(summary).write.parquet(outputs.reason_counts, mode),
@@ -87,9 +91,11 @@ def write_outputs(judged: DataFrame, outputs: Outputs, mode: str) -> dict[str, i
 
 
 def preprocess_reports(reports: DataFrame, output_dir: str, mode: str = "overwrite") -> dict[str, int]:
-    """Judge delivered reports once, write the four outputs and return the quality summary's counters."""
-    with cached(classify.judge(reports)) as judged:
-        return write_outputs(judged, Outputs(output_dir), mode)
+    """Judge delivered reports, write the four outputs under one save mode and return the summary's counters."""
+    outputs = Outputs(output_dir)
+    outputs.check_writable(reports.sparkSession, mode)
+    with cached(classify.judge(reports, in_time_order=True)) as judged:
+        return write_outputs(judged, outputs, mode)
 
 
 def preprocess_files(
@@ -101,11 +107,22 @@ def preprocess_files(
     **read_options,
 ) -> dict[str, int]:
     """Preprocess raw CSV files. See `read_raw_files` for `exclude` and further options."""
-    return preprocess_reports(read_raw_files(spark, input_glob, exclude, **read_options), output_dir, mode)
+    with cached(read_raw_files(spark, input_glob, exclude, **read_options)) as reports:
+        return preprocess_reports(reports, output_dir, mode)
+
+
+def write_clean_table(reports: DataFrame, path: str, mode: str = "error") -> None:
+    """Write only the clean table of a delivery."""
+    write_in_place(classify.clean_part(classify.judge(classify.usable_reports(reports), in_time_order=True)), path, mode)
+
+
+def write_quarantine_table(reports: DataFrame, path: str, mode: str = "error") -> None:
+    """Write only the quarantine table of a delivery."""
+    write_partitioned(classify.quarantine_part(classify.judge(reports)), path, mode, QUARANTINE_KEYS)
 
 
 def write_batch(judged: DataFrame, outputs: Outputs, batch: int) -> None:
-    """Add one numbered batch of a longer load to the clean and the quarantine table.
+    """Add one numbered batch of a longer load, judged in time order, to the clean and the quarantine table.
 
     The number is the innermost partition of both. Writing the same batch again replaces precisely its own folders,
     so a batch that was interrupted can be repeated without doubling any row.
@@ -114,6 +131,6 @@ def write_batch(judged: DataFrame, outputs: Outputs, batch: int) -> None:
         clean, quarantine = classify.clean_part(numbered), classify.quarantine_part(numbered)
         run_together(
             judged.sparkSession,
-            lambda: write_partitioned(clean, outputs.clean, REPLACE_PARTITIONS, [*MONTH_KEYS, "batch"]),
+            lambda: write_in_place(clean, outputs.clean, REPLACE_PARTITIONS, [*MONTH_KEYS, "batch"]),
             lambda: write_partitioned(quarantine, outputs.quarantine, REPLACE_PARTITIONS, [*QUARANTINE_KEYS, "batch"]),
         )

@@ -1,16 +1,20 @@
 """Preprocessing a long delivery in batches of whole files, so that a stop costs one batch and not the whole load."""
 
 import logging
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
+from wakeline.functions.quality import has_soft_issues
 from wakeline.jobs.preprocess import Outputs, write_batch
 from wakeline.operators.classify import judge
 from wakeline.schema import CLEAN_SCHEMA, MOVEMENT_FIELDS, QUARANTINE_SCHEMA, REPORT_FIELDS
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import in_months, months_of, read_table
+from wakeline.sources.scratch import cached, materialize
 
 # Clean rows keep the values that were nulled, because later batches must compare records as they were delivered.
 _BATCH_COLUMNS = "as_delivered struct<heading: double, speed: double, course: double>, batch int"
@@ -34,6 +38,11 @@ class ResumableLoad:
         self._ledger = f"{output_dir}/ledger"
         self.outputs = Outputs(output_dir)
 
+    @cached_property
+    def delivered_files(self) -> DataFrame:
+        """The `source_file` of every file in the delivery, found once rather than for each batch."""
+        return materialize(self._reports.select("source_file").distinct(), "delivered-files")
+
     def run(self) -> None:
         """Load every file that is not finished yet."""
         while (batch := self.write_next_batch()) is not None:
@@ -44,11 +53,12 @@ class ResumableLoad:
         batch = self._done_batches()
         if not filesystem.exists(self._spark, f"{self._entry(batch)}/_PLANNED") and not self._plan(batch):
             return None
-        rows = self._rows_of(self._files([batch]))
-        sightings = rows.unionByName(self._earlier_records(rows, batch), allowMissingColumns=True) if batch else rows
-        judged = judge(sightings, loaded_before=F.isnull("source_file"))
-        as_delivered = F.when(F.col("quality_has_soft_issues"), F.struct(*MOVEMENT_FIELDS))
-        write_batch(judged.withColumn("as_delivered", as_delivered), self.outputs, batch)
+        with cached(self._rows_of(self._files([batch]))) as rows:
+            earlier = self._earlier_records(rows, batch) if batch else rows.limit(0)
+            sightings = rows.unionByName(earlier, allowMissingColumns=True)
+            judged = judge(sightings, loaded_before=F.isnull("source_file"), in_time_order=True)
+            as_delivered = F.when(has_soft_issues(), F.struct(*MOVEMENT_FIELDS))
+            write_batch(judged.withColumn("as_delivered", as_delivered), self.outputs, batch)
         return batch
 
     def mark_done(self, batch: int) -> None:
@@ -71,14 +81,14 @@ class ResumableLoad:
     def _done_batches(self) -> int:
         return len(filesystem.glob(self._spark, f"{self._entry('*')}/_DONE"))
 
-    def _files(self, batches) -> DataFrame:
+    def _files(self, batches: Iterable[int]) -> DataFrame:
         return self._spark.read.schema("source_file string").parquet(*map(self._entry, batches))
 
     def _plan(self, batch: int) -> bool:
         """List the next files by name in the ledger, and say whether there were any."""
         for table in (self.outputs.clean, self.outputs.quarantine):
             filesystem.make_folder(self._spark, table)
-        waiting = self._reports.select("source_file").distinct().join(self.finished_files(), "source_file", "left_anti")
+        waiting = self.delivered_files.join(self.finished_files(), "source_file", "left_anti")
         waiting.orderBy("source_file").limit(self._files_per_batch).write.parquet(self._entry(batch), "overwrite")
         if self._files([batch]).isEmpty():
             return False

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
 from wakeline.operators import classify, merge

@@ -33,9 +33,9 @@ class _Detail(NamedTuple):
 _LEVELS = (_Detail(40, 16, 2), _Detail(20, 8, 1), _Detail(8, 8, 0.5), _Detail(0, 0, 2), _Detail(0, 0, 0))
 
 
-def with_arrivals(fixes: DataFrame, ports: ZoneIndex) -> DataFrame:
+def with_arrivals(points: DataFrame, ports: ZoneIndex) -> DataFrame:
     """The fixes at sea whose vessel is next in port within three hours, with `arrival_ts` and their `velocity`."""
-    located = ports.join(fixes, "left").select(*fixes.columns, F.isnotnull("zone_id").alias("in_port"))
+    located = ports.join(points, "left").select(*points.columns, F.isnotnull("zone_id").alias("in_port"))
     backwards = Window.partitionBy("vessel_id", "day_no").orderBy(F.desc("timestamp"))
     next_in_port = F.min(F.when(F.col("in_port"), F.col("timestamp"))).over(tracks.so_far(backwards))
     return (
@@ -92,9 +92,9 @@ def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     return matched.select(*examples.columns, best_guess.alias("predicted_minutes"))
 
 
-def backtest(fixes: DataFrame, zones: DataFrame, cutoff_ts: int) -> DataFrame:
+def backtest(points: DataFrame, zones: DataFrame, cutoff_ts: int) -> DataFrame:
     """Learn from the arrivals before the cutoff and predict for the fixes after it."""
     ports, ts = ZoneIndex(of_kind(zones, "port")), F.col("timestamp")
-    model = fit(with_arrivals(fixes.where(ts < cutoff_ts), ports))
-    recent = with_arrivals(fixes.where(ts >= cutoff_ts - tracks.MAX_SILENCE_MS), ports).where(ts >= cutoff_ts)
+    model = fit(with_arrivals(points.where(ts < cutoff_ts), ports))
+    recent = with_arrivals(points.where(ts >= cutoff_ts - tracks.MAX_SILENCE_MS), ports).where(ts >= cutoff_ts)
     return predict(model, recent).select("vessel_id", "timestamp", "arrival_ts", "predicted_minutes")

@@ -21,7 +21,7 @@ _MAX_TRAINING_MISS_KM = 1.0
 _AXES = ("east", "north")
 
 
-def with_targets(fixes: DataFrame) -> DataFrame:
+def with_targets(points: DataFrame) -> DataFrame:
     """The fixes that have a `target`: the vessel's first fix from ten minutes on, if that is within fifteen.
 
     Each fix posts a question ten minutes after its own time. Going back through the day, a question takes the fix met
@@ -30,7 +30,7 @@ def with_targets(fixes: DataFrame) -> DataFrame:
     fix, asks = this_fix(), F.col("asks")
     backwards = Window.partitionBy("vessel_id", "day_no").orderBy(F.desc("at_ts"), asks)
     return (
-        tracks.day_slices(fixes, tracks.MAX_SILENCE_MS, MAX_HORIZON_MS)
+        tracks.day_slices(points, tracks.MAX_SILENCE_MS, MAX_HORIZON_MS)
         .withColumn("previous", F.lag(fix).over(tracks.along_day()))
         .withColumn("asks", F.explode(F.lit([False, True])))
         .withColumn("at_ts", F.try_add("timestamp", F.when(asks, MIN_HORIZON_MS).otherwise(0)))
@@ -46,12 +46,12 @@ def _ways_made_good_km(axis: str) -> list[Column]:
     return [first_known(reported, tracked)[axis] * hours, first_known(tracked, reported)[axis] * hours]
 
 
-def fit(fixes: DataFrame) -> LinearModel:
-    """Learn from fixes with `speed` and `course`. East and north are two examples for the same weights."""
+def fit(points: DataFrame) -> LinearModel:
+    """Learn from track points with `speed` and `course`. East and north are two examples for the same weights."""
     actual_km = dict(zip(_AXES, offset_km(this_fix(), F.col("target"))))
     by_axis = [F.array(*_ways_made_good_km(axis), actual_km[axis]) for axis in _AXES]
     reckoned, tracked, actual = (F.col("km")[index] for index in range(3))
-    examples = with_targets(fixes).select(F.explode(F.array(*by_axis)).alias("km"))
+    examples = with_targets(points).select(F.explode(F.array(*by_axis)).alias("km"))
     steady = examples.where(F.abs(actual - reckoned) <= _MAX_TRAINING_MISS_KM)
     return DEAD_RECKONING.refit(steady, [reckoned, tracked], actual)
 
@@ -68,8 +68,8 @@ def forecast(model: LinearModel, examples: DataFrame) -> DataFrame:
     )
 
 
-def backtest(fixes: DataFrame, cutoff_ts: int) -> DataFrame:
+def backtest(points: DataFrame, cutoff_ts: int) -> DataFrame:
     """Learn from everything before the cutoff and forecast from every fix after it."""
     ts = F.col("timestamp")
-    recent = with_targets(fixes.where(ts >= cutoff_ts - tracks.MAX_SILENCE_MS)).where(ts >= cutoff_ts)
-    return forecast(fit(fixes.where(ts < cutoff_ts)), recent)
+    recent = with_targets(points.where(ts >= cutoff_ts - tracks.MAX_SILENCE_MS)).where(ts >= cutoff_ts)
+    return forecast(fit(points.where(ts < cutoff_ts)), recent)

@@ -28,19 +28,19 @@ _MIN_PEERS = 3
 _MIN_SPREAD_KNOTS = 1.0
 
 
-def trip_marks(fixes: DataFrame) -> DataFrame:
+def trip_marks(points: DataFrame) -> DataFrame:
     """The marks of every trip: `along_km`, place, compass `sector` and `knots`, beside the trip's times and length.
 
     Legs that are impossibly fast, or so slow that they are only a moored vessel's jitter, add no distance.
     """
     origin, km, so_far_km = F.col("origin"), F.col("km"), F.col("so_far_km")
     leg_kmh = km / (elapsed_ms(origin["timestamp"], F.col("timestamp")) / HOUR_MS)
-    with_origin = tracks.with_previous(fixes).withColumnRenamed("previous", "origin")
+    with_origin = tracks.with_previous(points).withColumnRenamed("previous", "origin")
     legs = (
         tracks.with_piece_start(tracks.with_day_neighbours(with_origin))
         .withColumn("km", geo.distance_km(origin, geo.this_fix()))
         .withColumn("km", F.when(leg_kmh.between(SLOW_KNOTS * geo.KMH_PER_KNOT, geo.MAX_KMH), km))
-        .withColumn("so_far_km", F.sum(km).over(tracks.so_far(tracks.along_day())))
+        .withColumn("so_far_km", F.sum(km).over(tracks.so_far(tracks.along_day("piece_ts"))))
     )
     sector = geo.compass_sector(geo.bearing(origin, geo.this_fix()))
     mark = F.struct("so_far_km", "lon", "lat", sector.alias("sector"), (leg_kmh / geo.KMH_PER_KNOT).alias("knots"))

@@ -15,9 +15,9 @@ MEAN_OF_LEGS = LinearModel((0.5, 0.5, 1.0, 0.0))
 _NORM_CELLS_PER_DEGREE = 100
 
 
-def with_leg_speeds(fixes: DataFrame) -> DataFrame:
+def with_leg_speeds(points: DataFrame) -> DataFrame:
     """Each fix's own `speed`, and the knots that the legs into and out of it imply."""
-    return tracks.with_neighbours(fixes).select(
+    return tracks.with_neighbours(points).select(
         "vessel_id",
         "timestamp",
         "speed",
@@ -33,15 +33,21 @@ def _leg_features() -> list[Column]:
     return [*[F.coalesce(case, F.lit(0.0)) for case in cases], either.isNull().cast("double")]
 
 
-def estimate_speeds(fixes: DataFrame, cutoff_ts: int) -> DataFrame:
-    """`estimated_speed` from geometry alone, for the fixes without a speed and all those from the cutoff on.
+def fit(legs: DataFrame) -> LinearModel:
+    """Learn from the rows of `with_leg_speeds` whose speed is physically possible."""
+    return MEAN_OF_LEGS.refit(legs.where(F.col("speed") <= _MAX_KNOTS), _leg_features(), F.col("speed"))
 
-    The model learns from earlier fixes whose speed is physically possible.
-    """
-    legs, speed, is_history = materialize(with_leg_speeds(fixes), "legs"), F.col("speed"), F.col("timestamp") < cutoff_ts
-    model = MEAN_OF_LEGS.refit(legs.where(is_history & (speed <= _MAX_KNOTS)), _leg_features(), speed)
-    estimate = F.greatest(model.predict(_leg_features()), F.lit(0.0)).alias("estimated_speed")
-    return legs.where(speed.isNull() | ~is_history).select("vessel_id", "timestamp", speed, estimate)
+
+def estimate(model: LinearModel, legs: DataFrame) -> DataFrame:
+    """Each row of `with_leg_speeds` with its own `speed` and the `estimated_speed` from geometry alone."""
+    knots = F.greatest(model.predict(_leg_features()), F.lit(0.0))
+    return legs.select("vessel_id", "timestamp", "speed", knots.alias("estimated_speed"))
+
+
+def estimate_speeds(points: DataFrame, cutoff_ts: int) -> DataFrame:
+    """Learn from the fixes before the cutoff, and estimate for those without a speed and all from the cutoff on."""
+    legs, is_history = materialize(with_leg_speeds(points), "legs"), F.col("timestamp") < cutoff_ts
+    return estimate(fit(legs.where(is_history)), legs.where(F.isnull("speed") | ~is_history))
 
 
 def speed_norms(fixes: DataFrame, min_fixes: int = 30, min_spread: float = 0.5) -> DataFrame:

@@ -50,7 +50,10 @@ def _predict_types(vessels: DataFrame) -> DataFrame:
 
     as_vector = {"features": array_to_vector(F.col("features"))}
     class_no = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double")
-    examples = train.withColumns({**as_vector, "class_no": class_no}).where(F.col("class_no") >= 0)
+    # One spare class is declared: a two-class model carries a summary that holds the session and cannot go to tasks.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes) + 1}}
+    numbered = train.withColumns({**as_vector, "class_no": class_no}).withMetadata("class_no", nominal)
+    examples = numbered.where(F.col("class_no") >= 0)
     forest = RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=7, seed=SEED).fit(examples)
     predicted = forest.transform(vessels.withColumns(as_vector))
     return predicted.withColumn("predicted_type", F.get(F.lit(classes), F.col("prediction").cast("int")))

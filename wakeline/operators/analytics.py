@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wakeline.functions.aggregates import exact_column, metric_statistics, record_count
+from wakeline.operators.classify import as_positions, clean_reports
 from wakeline.operators.filters import NO_FILTERS, Filters, require_columns
+from wakeline.schema import REPORT_FIELDS
 
 # What a listing and a statistics table show unless told otherwise.
 DEFAULT_COLUMNS = ("timestamp", "vessel_id", "lon", "lat", "speed", "year", "month")
@@ -15,6 +17,8 @@ DEFAULT_ROW_LIMIT = 20
 DEFAULT_METRICS = ("speed",)
 DEFAULT_GROUP_LIMIT = 50
 
+_BUCKETS_PER_ROW = 8
+
 
 def count_positions(positions: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """One row with the number of `records` that pass the filters."""
@@ -59,6 +63,38 @@ def list_positions(
     return _first_rows(filters.apply(positions), sort_by, descending, shown, limit).select(*map(exact_column, shown))
 
 
+def leading_times(positions: DataFrame, count: int, newest: bool) -> Column:
+    """A time filter that keeps at least the first `count` distinct timestamps of the positions, and seldom many more.
+
+    Timestamps are hashed into buckets and each bucket keeps only its first. These are all different, so the one at
+    place `count` is a safe bound, and no task has more than one value per bucket to shuffle.
+    """
+    ts, bound = F.col("timestamp"), F.col("bound")
+    bucket = F.pmod(F.hash(ts), F.lit(_BUCKETS_PER_ROW * max(count, 1)))
+    firsts = positions.groupBy(bucket).agg((F.max(ts) if newest else F.min(ts)).alias("bound"))
+    last = firsts.orderBy(bound.desc() if newest else bound).offset(max(count - 1, 0)).first()
+    if last is None:
+        return F.lit(True)
+    return ts >= last.bound if newest else ts <= last.bound
+
+
+def list_delivered_positions(
+    reports: DataFrame,
+    filters: Filters = NO_FILTERS,
+    columns: Sequence[str] = DEFAULT_COLUMNS,
+    newest_first: bool = False,
+    limit: int = DEFAULT_ROW_LIMIT,
+) -> DataFrame:
+    """A listing in time order straight from a delivery, as `list_positions` would give it from its clean table.
+
+    Copies share their timestamp, so only the few reports that are early or late enough need their copies removed.
+    """
+    in_period = reports.where(filters.implied_times())
+    matches = filters.apply(as_positions(in_period.select(*REPORT_FIELDS)))
+    candidates = in_period.where(leading_times(matches, limit, newest_first))
+    return list_positions(clean_reports(candidates), filters, columns, "timestamp", newest_first, limit)
+
+
 def grouped_statistics(
     positions: DataFrame,
     filters: Filters = NO_FILTERS,
@@ -79,6 +115,7 @@ def grouped_statistics(
     if not_numeric:
         raise ValueError(f"Metrics must be numeric columns: {', '.join(not_numeric)}")
 
-    groups = filters.apply(positions).groupBy(*map(exact_column, keys)).agg(record_count(), *metric_statistics(*metrics))
+    statistics = [record_count(), *metric_statistics(*metrics)]
+    groups = filters.apply(positions).groupBy(*map(exact_column, keys)).agg(*statistics)
     require_columns(groups, filter(None, [order_by]))
     return _first_rows(groups, order_by, descending, keys, limit)

@@ -1,7 +1,7 @@
 """Judging delivered reports and splitting them into clean and quarantined rows.
 
 Of the copies of a record, the first by `source_file` is the original and all others are duplicates. A stuck receiver
-can repeat one record billions of times, so copies are counted rather than gathered: a *judged* row stands for
+can repeat one record billions of times, so such copies are counted rather than gathered: a *judged* row stands for
 `copies` identical input rows, and is only spelled out again where the rows themselves are wanted.
 """
 
@@ -10,72 +10,87 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import quality
 from wakeline.functions.clock import event_time_columns, month_columns
-from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
+from wakeline.operators.floods import split_floods
+from wakeline.schema import DELIVERED_FIELDS, MEASURES, REPORT_FIELDS
 
-COPIES_PER_ROW = 50_000
+COPIES_PER_LOT = 10_000
 
 
-def with_faults(rows: DataFrame) -> DataFrame:
-    """Add the fault flags, the reason list and the soft-issue flag to reports that already have `duplicate_row`."""
-    return rows.withColumns(quality.fault_flags()).withColumns(
-        {"quarantine_reason_codes": quality.reason_codes(), "quality_has_soft_issues": quality.has_soft_issues()}
+def deal_in_lots(tallies: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Cut each row's range of copy numbers into lots, `first_copy` to `last_copy`, and scatter them over all cores."""
+    cores = tallies.sparkSession.sparkContext.defaultParallelism
+    return (
+        tallies.where(first <= last)
+        .withColumn("first_copy", F.explode(F.sequence(first, last, F.lit(COPIES_PER_LOT))))
+        .withColumn("last_copy", F.least(last, F.col("first_copy") + COPIES_PER_LOT - 1))
+        .repartition(cores, *DELIVERED_FIELDS, "first_copy")
     )
 
 
-def judge(reports: DataFrame, loaded_before: Column | None = None, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
-    """Return the judged rows of a delivery: its columns, the number of `copies` and every fault.
+def _pick_originals(contenders: DataFrame, in_time_order: bool) -> DataFrame:
+    # The hash lets a range boundary fall among the records of one busy timestamp, but never between two copies.
+    keyed = contenders.withColumn("record_hash", F.hash(*REPORT_FIELDS))
+    if in_time_order:
+        keyed = keyed.repartitionByRange("timestamp", "record_hash")
+    record = Window.partitionBy("timestamp", "record_hash", "vessel_id", *MEASURES)
+    is_duplicate = F.row_number().over(record.orderBy(F.desc("is_marker"), "source_file")) > 1
+    return keyed.withColumn("duplicate_row", is_duplicate)
 
-    Each file sends a single contender for being a record's original. Its other copies are duplicates whatever
-    happens, and are scattered over the cluster in lots of at most `copies_per_row`.
+
+def judge(reports: DataFrame, loaded_before: Column | None = None, in_time_order: bool = False) -> DataFrame:
+    """Return the judged rows of a delivery: its columns, the number of `copies` and `duplicate_row`.
+
+    Ordinary rows are shuffled once. Of a flood, each file sends a single contender for being the original; its other
+    copies are duplicates whatever happens. The input is sampled first, so cache it if it is costly to produce.
 
     Args:
         loaded_before: marks input rows that only name a record which an earlier load has stored. Such a row takes
             the place of the original and is not returned.
+        in_time_order: give each task one stretch of time, so that clean rows can be written by month where they are.
     """
     marker = F.lit(False) if loaded_before is None else loaded_before
-    tallies = reports.groupBy(*DELIVERED_FIELDS, marker.alias("is_marker")).agg((F.count("*") - 1).alias("surplus"))
-
-    lot, surplus = F.col("lot"), F.col("surplus")
-    is_contender = lot == 0
-    rivals = Window.partitionBy(*REPORT_FIELDS, "lane").orderBy(F.desc("is_marker"), "source_file")
-    ranked = (
-        tallies.withColumn("lot", F.explode(F.sequence(F.lit(0), F.ceil(surplus / copies_per_row).cast("int"))))
-        .withColumn("lane", F.when(~is_contender, F.hash("source_file", lot)))
-        .withColumn("duplicate_row", ~is_contender | (F.row_number().over(rivals) > 1))
-        .where(~F.col("is_marker"))
+    ordinary, flooded = split_floods(reports.select(*DELIVERED_FIELDS, marker.alias("is_marker")))
+    tallies = flooded.groupBy(*flooded.columns).count()
+
+    ranked = _pick_originals(ordinary.unionByName(tallies.drop("count")), in_time_order).withColumn("copies", F.lit(1))
+    surplus = deal_in_lots(tallies, F.lit(2), F.col("count")).withColumns(
+        {"copies": (F.col("last_copy") - F.col("first_copy") + 1).cast("int"), "duplicate_row": F.lit(True)}
     )
-    lot_size = F.least(surplus - (lot - 1).cast("bigint") * copies_per_row, F.lit(copies_per_row))
-    copies = F.when(is_contender, 1).otherwise(lot_size)
-    return with_faults(ranked.select(copies.alias("copies"), *DELIVERED_FIELDS, "duplicate_row"))
+    judged = ranked.unionByName(surplus, allowMissingColumns=True)
+    return judged.where(~F.col("is_marker")).select("copies", *DELIVERED_FIELDS, "duplicate_row")
 
 
 def spell_out(judged: DataFrame) -> DataFrame:
     """One row for each input row that the judged rows stand for."""
-    return judged.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    return judged.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copies")
+
+
+def with_faults(rows: DataFrame) -> DataFrame:
+    """Add the fault flags, the reason list and the soft-issue flag to reports that already have `duplicate_row`."""
+    return rows.withColumns(quality.fault_flags()).withColumns(
+        {"quarantine_reason_codes": quality.reason_codes(), "quality_has_soft_issues": quality.has_soft_issues()}
+    )
 
 
 def classify(reports: DataFrame) -> DataFrame:
     """Every input row, unchanged, with its faults."""
-    return spell_out(judge(reports))
+    return with_faults(spell_out(judge(reports)))
 
 
-def _has_hard_fault() -> Column:
-    return F.col("missing_required") | F.col("invalid_geo") | F.col("duplicate_row")
+def _is_clean() -> Column:
+    return quality.is_usable() & ~F.col("duplicate_row")
 
 
 def clean_part(judged: DataFrame) -> DataFrame:
     """The rows of the clean table: no hard fault, bad movement values nulled, event time added."""
-    return (
-        judged.where(~_has_hard_fault())
-        .drop("copies")
-        .withColumns({**quality.repaired_movement(), **event_time_columns()})
-    )
+    clean = with_faults(judged.where(_is_clean()).drop("copies"))
+    return clean.withColumns({**quality.repaired_movement(), **event_time_columns()})
 
 
 def quarantine_part(judged: DataFrame) -> DataFrame:
     """The rows of the quarantine table: values as delivered, with event time and the main reason."""
+    rejected = with_faults(judged.where(~_is_clean().eqNullSafe(True)))
     primary = F.get("quarantine_reason_codes", 0)
-    rejected = judged.where(_has_hard_fault())
     return spell_out(rejected.withColumns({**event_time_columns(), "quarantine_reason_primary": primary}))
 
 
@@ -89,16 +104,21 @@ def usable_reports(reports: DataFrame) -> DataFrame:
     return reports.where(quality.is_usable())
 
 
+def as_positions(reports: DataFrame) -> DataFrame:
+    """Usable reports with bad movement values nulled and with `year` and `month`, copies included."""
+    return usable_reports(reports).withColumns({**quality.repaired_movement(), **month_columns()})
+
+
 def clean_reports(reports: DataFrame) -> DataFrame:
-    """The clean rows' report fields, `source_file`, `year` and `month`, in a single shuffle."""
-    return originals(usable_reports(reports)).withColumns({**quality.repaired_movement(), **month_columns()})
+    """The clean rows' report fields, `source_file`, `year` and `month`, in one scan and one shuffle."""
+    return as_positions(originals(reports))
 
 
 def repaired_reports(reports: DataFrame) -> DataFrame:
     """Every usable report with the columns of the clean table, copies included."""
-    return clean_part(with_faults(usable_reports(reports).withColumn("duplicate_row", F.lit(False))))
+    return clean_part(reports.withColumn("duplicate_row", F.lit(False)))
 
 
 def clean_table_rows(reports: DataFrame) -> DataFrame:
-    """The same rows as `clean_part(judge(reports))`, in a single shuffle, for when no quarantine is wanted."""
+    """The same rows as `clean_part(judge(reports))`, in one scan, for when no quarantine is wanted."""
     return repaired_reports(originals(reports))

@@ -7,18 +7,27 @@ from wakeline.functions.clock import DAY_MS, MINUTE_MS, period_index, period_sta
 from wakeline.functions.geo import EARTH_RADIUS_KM, distance_km, place
 from wakeline.functions.quality import SLOW_KNOTS
 from wakeline.operators.graph import connected_components
+from wakeline.operators.joins import lookup_table
+from wakeline.operators.tracks import day_slices
 
 _AXES = ("x", "y", "z")
+_CUBE_MINUTE = ["minute_ts", *_AXES]
 # Edge of a grid cube, in meeting distances. Larger cubes mean fewer copies of a place but more pairs to measure.
 _CUBE_EDGE = 4
 
+# Crowds are found in a sample of the points, and cut into blocks of some thousand vessels.
+CROWD_SAMPLE_SHARE = 0.01
+SAMPLED_VESSELS_PER_BLOCK = 10
 
-def minute_places(fixes: DataFrame) -> DataFrame:
+
+def _minute_places(points: DataFrame) -> DataFrame:
     """Where each vessel was in each minute that it was under way: at its earliest moving fix of that minute."""
     return (
-        fixes.where(F.col("speed") > SLOW_KNOTS)
-        .groupBy(period_start(F.col("timestamp"), MINUTE_MS).alias("minute_ts"), "vessel_id")
+        day_slices(points)
+        .where(F.col("speed") > SLOW_KNOTS)
+        .groupBy("vessel_id", "day_no", period_start(F.col("timestamp"), MINUTE_MS).alias("minute_ts"))
         .agg(F.min_by("lon", "timestamp").alias("lon"), F.min_by("lat", "timestamp").alias("lat"))
+        .drop("day_no")
     )
 
 
@@ -38,23 +47,56 @@ def _in_cubes(places: DataFrame, distance_m: float) -> DataFrame:
     edge_m = _CUBE_EDGE * reach_m
     filed = places.withColumns(dict(zip(_AXES, _space_coordinates_m()))).withColumn("lent", F.lit(0))
     for bit, axis in enumerate(_AXES):
-        cubes = F.sequence(F.floor(F.col(axis) / edge_m).cast("int"), F.floor((F.col(axis) + reach_m) / edge_m).cast("int"))
+        own, farthest = (F.floor((F.col(axis) + ahead_m) / edge_m).cast("int") for ahead_m in (0.0, reach_m))
         filed = (
-            filed.select("*", F.posexplode(cubes).alias("step", "cube"))
+            filed.select("*", F.posexplode(F.sequence(own, farthest)).alias("step", "cube"))
             .withColumns({axis: F.col("cube"), "lent": F.col("lent") + F.shiftleft("step", bit)})
             .drop("step", "cube")
         )
     return filed
 
 
-def meetings(places: DataFrame, distance_m: float) -> DataFrame:
-    """Every pair of vessels whose places in one minute are within the distance, exactly once, with its `metres`."""
-    filed = _in_cubes(places, distance_m)
-    a, b = (place(F.col(f"{side}.lon"), F.col(f"{side}.lat")) for side in "ab")
+def _crowds(points: DataFrame, distance_m: float) -> DataFrame:
+    """The cubes and minutes with too many vessels for one task to measure, and into how many `blocks` to cut each."""
+    moving = points.where(F.col("speed") > SLOW_KNOTS).sample(CROWD_SAMPLE_SHARE, seed=0)
+    return (
+        _in_cubes(moving.withColumn("minute_ts", period_start(F.col("timestamp"), MINUTE_MS)), distance_m)
+        .groupBy(*_CUBE_MINUTE)
+        .agg(F.ceil(F.count_distinct("vessel_id") / SAMPLED_VESSELS_PER_BLOCK).cast("int").alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+
+
+def _with_pairings(filed: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Send each place to the `pairing` of its block with every block of its cube. Outside crowds there is just one.
+
+    `side` is 0 in the pairing of a block with itself, and otherwise 1 for one of the two blocks and -1 for the other.
+    """
+    blocks, partner = F.coalesce("blocks", F.lit(1)), F.col("partner")
+    block = F.pmod(F.hash("vessel_id"), blocks)
+    return (
+        filed.join(lookup_table(crowds, "crowds"), _CUBE_MINUTE, "left")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(
+            *filed.columns,
+            (F.least(block, partner).cast("bigint") * blocks + F.greatest(block, partner)).alias("pairing"),
+            F.signum(block - partner).cast("int").alias("side"),
+        )
+    )
+
+
+def meetings(points: DataFrame, distance_m: float) -> DataFrame:
+    """Every pair of vessels whose places in one minute are within the distance, exactly once, with its `metres`.
+
+    Only places that share a cube are measured, so the work stays within a fixed multiple of the meetings found.
+    """
+    filed = _with_pairings(_in_cubes(_minute_places(points), distance_m), _crowds(points, distance_m))
+    a, b = (place(F.col(f"{name}.lon"), F.col(f"{name}.lat")) for name in "ab")
+    only_here = (F.col("a.lent").bitwiseAND(F.col("b.lent")) == 0) & (F.col("a.side") + F.col("b.side") == 0)
     return (
         filed.alias("a")
-        .join(filed.alias("b"), ["minute_ts", *_AXES])
-        .where((F.col("a.lent").bitwiseAND(F.col("b.lent")) == 0) & (F.col("a.vessel_id") < F.col("b.vessel_id")))
+        .join(filed.alias("b").hint("merge"), [*_CUBE_MINUTE, "pairing"])
+        .where(only_here & (F.col("a.vessel_id") < F.col("b.vessel_id")))
         .select(
             F.col("a.vessel_id").alias("vessel_a"),
             F.col("b.vessel_id").alias("vessel_b"),
@@ -65,10 +107,10 @@ def meetings(places: DataFrame, distance_m: float) -> DataFrame:
     )
 
 
-def close_encounters(fixes: DataFrame, distance_m: float = 300.0) -> DataFrame:
+def close_encounters(points: DataFrame, distance_m: float = 300.0) -> DataFrame:
     """For each pair of moving vessels and day: in how many minutes they met, when first, and how closely."""
     return (
-        meetings(minute_places(fixes), distance_m)
+        meetings(points, distance_m)
         .groupBy("vessel_a", "vessel_b", period_index(F.col("minute_ts"), DAY_MS).alias("day_no"))
         .agg(
             utc_date(F.min("minute_ts")).alias("event_date"),

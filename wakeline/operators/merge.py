@@ -7,9 +7,7 @@ from wakeline.functions.clock import month_columns
 from wakeline.functions.ordering import reversed_nulls_last
 from wakeline.operators.filters import all_of
 from wakeline.operators.joins import same_values
-from wakeline.schema import MEASURES, MONTH_KEYS, REPORT_FIELDS
-
-INSTANT_KEYS = ("timestamp", "vessel_id")
+from wakeline.schema import INSTANT_KEYS, MEASURES, MONTH_KEYS, REPORT_FIELDS
 
 
 def _both_sides(incoming: DataFrame, stored: DataFrame) -> DataFrame:

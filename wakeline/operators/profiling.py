@@ -9,7 +9,8 @@ from pyspark.sql.types import DoubleType, StringType
 from wakeline.functions import raw_layout
 from wakeline.functions.aggregates import record_count, total
 from wakeline.functions.clock import utc_date
-from wakeline.operators.classify import COPIES_PER_ROW, usable_reports
+from wakeline.operators.classify import deal_in_lots, usable_reports
+from wakeline.operators.floods import split_floods, within_instants
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
 _MONTH_IN_FILE_NAME = r"(\d{4})-(0[1-9]|1[0-2])"
@@ -35,8 +36,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return malformed.join(headers, ["source_file", "line_no"], "left_anti")
 
 
-def duplicate_groups(reports: DataFrame) -> DataFrame:
-    """Each record that was delivered more than once, with its number of copies and the files they came in."""
+def _repeated_records(reports: DataFrame) -> DataFrame:
     return (
         reports.groupBy(*DELIVERED_FIELDS)
         .count()
@@ -51,23 +51,28 @@ def duplicate_groups(reports: DataFrame) -> DataFrame:
     )
 
 
-def numbered_copies(reports: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
+def duplicate_groups(reports: DataFrame) -> DataFrame:
+    """Each record that was delivered more than once, with its number of copies and the files they came in."""
+    return within_instants(reports, _repeated_records)
+
+
+def numbered_copies(reports: DataFrame) -> DataFrame:
     """Every report with its record's number of `copies` and its own `copy_no` among them, from 1 in file order.
 
-    The window sees one tally per record and file. Numbers are then dealt out in lots that are spread over the cluster,
-    so a record with billions of copies is never sorted or spelled out by one task.
+    Of a flood, the window sees one tally per record and file. Its numbers are then dealt out in lots, so a record
+    with billions of copies is never sorted or spelled out by one task.
     """
-    record, first, last = Window.partitionBy(*REPORT_FIELDS).orderBy("source_file"), F.col("first"), F.col("last")
-    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lots = (
-        reports.groupBy(*DELIVERED_FIELDS)
-        .count()
-        .withColumns({"copies": F.sum("count").over(whole_record), "last": F.sum("count").over(record)})
-        .withColumn("first", F.explode(F.sequence(last - F.col("count") + 1, last, F.lit(copies_per_row))))
-        .repartition(*REPORT_FIELDS, "first")
-    )
-    numbers = F.sequence(first, F.least(last, first + copies_per_row - 1))
-    return lots.select(*DELIVERED_FIELDS, "copies", F.explode(numbers).alias("copy_no"))
+    record = Window.partitionBy(*REPORT_FIELDS).orderBy("source_file")
+    sums = {
+        "copies": F.sum("count").over(record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "copy_no": F.sum("count").over(record.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    }
+    ordinary, flooded = split_floods(reports)
+    singly = ordinary.withColumn("count", F.lit(1)).withColumns(sums)
+    tallies, last = flooded.groupBy(*DELIVERED_FIELDS).count().withColumns(sums), F.col("copy_no")
+    lots = deal_in_lots(tallies, last - F.col("count") + 1, last)
+    by_lot = lots.withColumn("copy_no", F.explode(F.sequence("first_copy", "last_copy")))
+    return singly.unionByName(by_lot, allowMissingColumns=True).select(*DELIVERED_FIELDS, *sums)
 
 
 def _profile_column(rows: DataFrame, name: str) -> DataFrame:
@@ -96,17 +101,15 @@ def column_profile(reports: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [_profile_column(reports, name) for name in REPORT_FIELDS])
 
 
+def _disputed_instants(places: DataFrame) -> DataFrame:
+    extent = [pick(axis).alias(f"{pick.__name__}_{axis}") for axis in ("lon", "lat") for pick in (F.min, F.max)]
+    instants = places.distinct().groupBy("vessel_id", "timestamp").agg(F.count("*").alias("places"), *extent)
+    return instants.where(F.col("places") > 1)
+
+
 def conflicting_reports(reports: DataFrame) -> DataFrame:
     """The instants at which a vessel is reported in more than one place, with the extent of those places."""
-    extent = [pick(axis).alias(f"{pick.__name__}_{axis}") for axis in ("lon", "lat") for pick in (F.min, F.max)]
-    return (
-        usable_reports(reports)
-        .select("timestamp", "vessel_id", "lon", "lat")
-        .distinct()
-        .groupBy("vessel_id", "timestamp")
-        .agg(F.count("*").alias("places"), *extent)
-        .where(F.col("places") > 1)
-    )
+    return within_instants(usable_reports(reports).select("timestamp", "vessel_id", "lon", "lat"), _disputed_instants)
 
 
 def late_reports(reports: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def _centre(x: str, y: str) -> Column:
     return place((F.col(x) + 0.5) / CELLS_PER_DEGREE, (F.col(y) + 0.5) / CELLS_PER_DEGREE)
 
 
-def _sailed_steps(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+def _sailed_steps(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Each cell with every touching cell (`to_x`, `to_y`) that a vessel came from, and whether it was then in port."""
     (x, y), (from_x, from_y) = _cell_of(this_fix()), _cell_of(F.col("previous"))
     touches = F.greatest(F.abs(x - from_x), F.abs(y - from_y)) == 1
     in_port = F.isnotnull("zone_id")
     return (
         ZoneIndex(of_kind(zones, "port"))
-        .join(tracks.with_previous(fixes, _MAX_STEP_MS), "left")
+        .join(tracks.with_previous(points, _MAX_STEP_MS), "left")
         .where(touches | in_port)
         .select(x, y, F.when(touches, from_x), F.when(touches, from_y), in_port)
         .toDF(*_CELL, "to_x", "to_y", "in_port")
@@ -108,9 +108,9 @@ def shortest_distances(links: DataFrame, sources: DataFrame, tile_cells: int = T
             return known.drop("fresh")
 
 
-def distance_to_port(fixes: DataFrame, zones: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def distance_to_port(points: DataFrame, zones: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """How far each sailed grid cell is from the nearest port along sailed links; null if no way leads to one."""
-    steps = materialize(_sailed_steps(fixes, zones), "steps")
+    steps = materialize(_sailed_steps(points, zones), "steps")
     one_way = steps.where(F.isnotnull("to_x")).drop("in_port")
     links = materialize(
         one_way.union(one_way.select("to_x", "to_y", *_CELL))

@@ -1,30 +1,40 @@
 """Douglas-Peucker simplification of daily tracks.
 
 Spark spreads the vessel-days over the cluster and sorts them. Inside a task, every segment of every track in an Arrow
-batch is split at once, so Python runs once per level of the recursion rather than once per track or point.
+batch is split at once, so Python runs once per level of the recursion rather than once per track or point. A
+day with too many fixes for one task first has its upper levels split by Spark aggregations, which give the same result.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wakeline.functions.clock import DAY_MS, period_index
+from wakeline.functions.ordering import newest_first
+from wakeline.operators.joins import broadcast_if_small, lookup_table
 from wakeline.operators.tracks import day_slices
 from wakeline.session import ship_with_tasks
+from wakeline.sources.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(__name__)
 
 # Tracks are drawn on a plane of whole numbers, with this many steps to a degree.
 STEPS_PER_DEGREE = 100_000
+# The most fixes of one track that a task holds in memory.
+MAX_SECTION_FIXES = 1_000_000
 _EXACT_IN_A_DOUBLE = 2.0**53
+_DAY = ["vessel_id", "day_no"]
 
 
 def _scaled_distances(x: np.ndarray, y: np.ndarray, point, start, end, dtype) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances of points from their segments as whole-number fractions: numerators and denominators."""
-    px, py, dx, dy = (d.astype(dtype) for d in (x[point] - x[start], y[point] - y[start], x[end] - x[start], y[end] - y[start]))
+    px, py, dx, dy = ((axis[other] - axis[start]).astype(dtype) for other in (point, end) for axis in (x, y))
     length, along = dx * dx + dy * dy, px * dx + py * dy
     scale = np.maximum(length, 1)
     to_an_end = np.where(along <= 0, px * px + py * py, (px - dx) ** 2 + (py - dy) ** 2)
@@ -65,8 +75,8 @@ def kept_points(x: np.ndarray, y: np.ndarray, track_starts: np.ndarray, toleranc
 
 
 def _track_starts(fixes: pa.Table) -> np.ndarray:
-    vessel, day = fixes["vessel_id"], fixes["day_no"]
-    changes = pc.or_(pc.not_equal(vessel[1:], vessel[:-1]), pc.not_equal(day[1:], day[:-1]))
+    vessel, section = fixes["vessel_id"], fixes["section"]
+    changes = pc.or_(pc.not_equal(vessel[1:], vessel[:-1]), pc.not_equal(section[1:], section[:-1]))
     return np.concatenate([[0], np.flatnonzero(changes.to_numpy()) + 1])
 
 
@@ -96,7 +106,73 @@ def _simplify_partition(tolerance: int, batches: Iterator[pa.RecordBatch]) -> It
         yield from fixes.filter(kept).to_batches()
 
 
-def simplify(fixes: DataFrame, tolerance: int = 50) -> DataFrame:
+def _simplify_sections(sections: DataFrame, tolerance: int) -> DataFrame:
+    """Simplify each `section` of each vessel by itself. No section may be spread over several partitions."""
+    in_order = sections.sortWithinPartitions("vessel_id", "section", "timestamp")
+    return in_order.mapInArrow(partial(_simplify_partition, tolerance), sections.schema).drop("section")
+
+
+def _within_segment() -> Column:
+    return F.col("timestamp").between(F.col("start.timestamp"), F.col("end.timestamp"))
+
+
+def _with_farthest(fixes: DataFrame, segments: DataFrame, tolerance: int) -> DataFrame:
+    """Each segment with its number of `fixes`, the `farthest` of them and whether the track `bends` enough there."""
+    exact = "decimal(16, 0)"
+    px, py, dx, dy = (F.col(other)[axis] - F.col("start")[axis] for other in ("point", "end") for axis in "xy")
+    length, along, across = dx * dx + dy * dy, px * dx + py * dy, (px * dy - py * dx).cast(exact)
+    scale = F.greatest(length, F.lit(1)).cast(exact)
+    to_an_end = F.when(along <= 0, px * px + py * py).otherwise((px - dx) * (px - dx) + (py - dy) * (py - dy))
+    distance = F.when((along > 0) & (along < length), across * across).otherwise(to_an_end.cast(exact) * scale)
+    return (
+        fixes.join(broadcast_if_small(segments), _DAY)
+        .where(_within_segment())
+        .withColumn("distance", distance)
+        .groupBy(*_DAY, "start", "end")
+        .agg(
+            F.count("*").alias("fixes"),
+            F.max_by("point", F.struct("distance", newest_first("timestamp"))).alias("farthest"),
+            F.bool_or(F.col("distance") > scale * tolerance**2).alias("bends"),
+        )
+    )
+
+
+def _cut_into_sections(days: DataFrame, tolerance: int) -> DataFrame:
+    """Split long tracks at their farthest fixes until every `section` fits a task, or is straight and only two ends."""
+    plane = [F.round(F.col(name) * STEPS_PER_DEGREE).cast("bigint") for name in ("lon", "lat")]
+    point = F.struct("timestamp", plane[0].alias("x"), plane[1].alias("y"))
+    fixes = materialize(days.withColumn("point", point), "long-tracks")
+    halves = [F.struct(F.col(a).alias("start"), F.col(b).alias("end")) for a, b in pairwise(("start", "farthest", "end"))]
+    too_long = F.col("bends") & (F.col("fixes") > MAX_SECTION_FIXES)
+
+    segments, settled = fixes.groupBy(*_DAY).agg(F.min("point").alias("start"), F.max("point").alias("end")), []
+    while True:
+        measured = _with_farthest(fixes, segments, tolerance)
+        measured, left = materialize_and_measure(measured, "segments", to_split=F.count_if(too_long))
+        settled.append(measured.where(~too_long))
+        if not left["to_split"]:
+            break
+        segments = measured.where(too_long).select(*_DAY, F.inline(F.array(*halves)))
+
+    is_end = F.col("timestamp").isin(F.col("start.timestamp"), F.col("end.timestamp"))
+    return (
+        fixes.join(lookup_table(reduce(DataFrame.union, settled), "sections"), _DAY)
+        .where(is_end | (F.col("bends") & _within_segment()))
+        .select("vessel_id", "timestamp", "lon", "lat", F.col("start.timestamp").alias("section"))
+        .repartition("vessel_id", "section")
+    )
+
+
+def simplify(points: DataFrame, tolerance: int = 50) -> DataFrame:
     """The fixes needed to draw each vessel's daily track to within `tolerance` steps, about a metre each."""
-    days = day_slices(fixes).repartition("vessel_id", "day_no").sortWithinPartitions("vessel_id", "timestamp")
-    return days.mapInArrow(partial(_simplify_partition, tolerance), days.schema).drop("day_no")
+    day_no = period_index(F.col("timestamp"), DAY_MS).alias("day_no")
+    dated = points.select("vessel_id", "timestamp", "lon", "lat", day_no)
+    long_days = dated.groupBy(*_DAY).count().where(F.col("count") > MAX_SECTION_FIXES)
+    if long_days.isEmpty():
+        return _simplify_sections(day_slices(dated).withColumnRenamed("day_no", "section"), tolerance)
+
+    long_days = lookup_table(long_days, "long-days")
+    short, long = (day_slices(dated.join(long_days, _DAY, how)) for how in ("left_anti", "left_semi"))
+    whole_days = _simplify_sections(short.withColumnRenamed("day_no", "section"), tolerance)
+    # Neighbouring sections both keep the fix at which they meet.
+    return whole_days.unionByName(_simplify_sections(_cut_into_sections(long, tolerance), tolerance).distinct())

@@ -1,9 +1,10 @@
 """Working along each vessel's track in time order, without ever giving a whole track to one task.
 
-A *fix* is a vessel's one position at an instant. A single ferry can send a large share of all fixes, so windows run
-over one vessel and UTC day, which holds at most one fix per millisecond. What happens across midnight is restored in
-one of two ways: fixes near midnight are lent to the next day (`day_slices`), or the few rows at the ends of each day
-meet in a second, small window (`bridge_days`, `runs`).
+A *point* is the time, place and chosen movement values of a usable report. A *fix* is a vessel's one point at an
+instant: the smallest, if it has several. A single ferry can send a large share of all fixes, so windows run over one
+vessel and UTC day, which holds at most one fix per millisecond. What happens across midnight is restored in one of two
+ways: fixes near midnight are lent to the next day (`day_slices`), or the few rows at the ends of each day meet in a
+second, small window (`bridge_days`, `runs`).
 """
 
 from collections.abc import Sequence
@@ -16,22 +17,38 @@ from wakeline.functions.geo import this_fix
 from wakeline.functions.ordering import nulls_last
 from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
+from wakeline.operators.floods import split_floods
+from wakeline.schema import INSTANT_KEYS
 
 # A vessel that says nothing for longer than this is no longer being tracked.
 MAX_SILENCE_MS = 30 * MINUTE_MS
 
 
+def _points(reports: DataFrame, movement: Sequence[str]) -> DataFrame:
+    repaired = {**repaired_movement(), "speed": finite_speed()}
+    values = [repaired[name].alias(name) for name in movement]
+    return usable_reports(reports).select("vessel_id", "timestamp", "lon", "lat", *values)
+
+
+def _smallest_per(points: DataFrame, *keys: str) -> DataFrame:
+    """Each key's smallest row, going by the other columns in order with nulls last."""
+    smallest = F.min(F.struct(*nulls_last(*[name for name in points.columns if name not in keys])))
+    columns = [name if name in keys else f"smallest.{name}" for name in points.columns]
+    return points.groupBy(*keys).agg(smallest.alias("smallest")).select(*columns)
+
+
 def to_fixes(reports: DataFrame, *movement: str) -> DataFrame:
-    """One row per vessel and instant of the usable reports: the smallest by place and then by the `movement` columns.
+    """The fixes in no particular order, with the `movement` columns asked for. Values that cannot be used are null."""
+    return _smallest_per(_points(reports, movement), *INSTANT_KEYS)
+
 
-    The movement columns that are asked for are kept, with values that cannot be used nulled and ranked last.
+def track_points(reports: DataFrame, *movement: str) -> DataFrame:
+    """The input for work along tracks: the columns of `to_fixes`, but with only floods reduced to one point so far.
+
+    `day_slices` settles all other instants in the sort that it needs anyway, which saves a whole shuffle.
     """
-    usable = usable_reports(reports).withColumns({**repaired_movement(), "speed": finite_speed()})
-    return (
-        usable.groupBy("timestamp", "vessel_id")
-        .agg(F.min(F.struct("lon", "lat", *nulls_last(*movement))).alias("fix"))
-        .select("vessel_id", "timestamp", *[f"fix.{name}" for name in ("lon", "lat", *movement)])
-    )
+    ordinary, flooded = split_floods(_points(reports, movement))
+    return ordinary.unionByName(_smallest_per(flooded, *INSTANT_KEYS))
 
 
 def along_day(*keys: str) -> WindowSpec:
@@ -49,11 +66,15 @@ def since_previous_ms() -> Column:
     return elapsed_ms(F.col("previous.timestamp"), F.col("timestamp"))
 
 
-def day_slices(fixes: DataFrame, back_ms: int = 0, ahead_ms: int = 0) -> DataFrame:
-    """Give each fix its `day_no`, and lend it to any other day whose fixes may look that far back or ahead to it."""
+def day_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0) -> DataFrame:
+    """The fixes, gathered by vessel and `day_no` and in time order, so that windows over a day need no more shuffling.
+
+    A fix is also lent to any other day whose fixes may look that far back or ahead to it.
+    """
     ts = F.col("timestamp")
     days = F.sequence(period_index(ts - float(ahead_ms), DAY_MS), period_index(ts + float(back_ms), DAY_MS))
-    return fixes.withColumn("day_no", F.explode(days) if back_ms or ahead_ms else period_index(ts, DAY_MS))
+    dated = points.withColumn("day_no", F.explode(days) if back_ms or ahead_ms else period_index(ts, DAY_MS))
+    return _smallest_per(dated.repartition("vessel_id", "day_no"), "vessel_id", "day_no", "timestamp")
 
 
 def in_own_day() -> Column:
@@ -75,17 +96,17 @@ def neighbours_within(reach_ms: int) -> dict[str, Column]:
     }
 
 
-def with_neighbours(fixes: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
+def with_neighbours(points: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
     """Add each fix's `previous` and `next` fix, null where there is none within `reach_ms`."""
-    linked = with_day_neighbours(day_slices(fixes, reach_ms, reach_ms))
+    linked = with_day_neighbours(day_slices(points, reach_ms, reach_ms))
     return linked.where(in_own_day()).withColumns(neighbours_within(reach_ms))
 
 
-def with_previous(fixes: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
+def with_previous(points: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
     """Add `previous`: all columns of the vessel's fix before, or null if there is none within `reach_ms`."""
-    fix = F.struct(*[name for name in fixes.columns if name != "vessel_id"])
+    fix = F.struct(*[name for name in points.columns if name != "vessel_id"])
     return (
-        day_slices(fixes, back_ms=reach_ms)
+        day_slices(points, back_ms=reach_ms)
         .withColumn("previous", F.lag(fix).over(along_day()))
         .where(in_own_day())
         .withColumn("previous", F.when(since_previous_ms() <= reach_ms, F.col("previous")))

@@ -1,4 +1,7 @@
-"""What single vessels did: distances, trips, stops, bad positions and tracks on a regular clock."""
+"""What single vessels did: distances, trips, stops, bad positions and tracks on a regular clock.
+
+Every function takes the rows of `tracks.track_points`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +13,10 @@ from wakeline.functions.quality import SLOW_KNOTS
 from wakeline.operators import tracks
 
 
-def daily_distance(fixes: DataFrame) -> DataFrame:
+def daily_distance(points: DataFrame) -> DataFrame:
     """Distance sailed and time tracked for each vessel and day, leaving out silences and impossible jumps."""
     km, ms = F.col("leg_km"), F.col("leg_ms")
-    legs = tracks.with_previous(fixes).withColumns(
+    legs = tracks.with_previous(points).withColumns(
         {"leg_km": distance_km(F.col("previous"), this_fix()), "leg_ms": F.col("timestamp") - F.col("previous.timestamp")}
     )
     counts = km / (ms / HOUR_MS) <= MAX_KMH
@@ -30,11 +33,11 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
     )
 
 
-def position_spikes(fixes: DataFrame) -> DataFrame:
+def position_spikes(points: DataFrame) -> DataFrame:
     """The fixes that a vessel could neither have reached from the fix before nor left for the fix after."""
     speeds = {"kmh_in": implied_kmh(F.col("previous"), this_fix()), "kmh_out": implied_kmh(this_fix(), F.col("next"))}
     is_spike = (speeds["kmh_in"] > MAX_KMH) & (speeds["kmh_out"] > MAX_KMH)
-    undecided_or_spikes = tracks.with_day_neighbours(tracks.day_slices(fixes)).where(tracks.at_day_end() | is_spike)
+    undecided_or_spikes = tracks.with_day_neighbours(tracks.day_slices(points)).where(tracks.at_day_end() | is_spike)
     return (
         tracks.bridge_days(undecided_or_spikes)
         .where(is_spike)
@@ -43,21 +46,21 @@ def position_spikes(fixes: DataFrame) -> DataFrame:
     )
 
 
-def trips(fixes: DataFrame) -> DataFrame:
+def trips(points: DataFrame) -> DataFrame:
     """Cut each track at its long silences and describe every trip.
 
     A silence parts any two trips, so a vessel has at most 48 a day and numbering them in one window is safe.
     """
     number = F.row_number().over(Window.partitionBy("vessel_id").orderBy("start_ts")).cast("bigint")
     described = ("start_ts", "end_ts", "fixes", "start_lon", "start_lat", "end_lon", "end_lat")
-    every_fix = tracks.with_day_neighbours(tracks.day_slices(fixes))
+    every_fix = tracks.with_day_neighbours(tracks.day_slices(points))
     return tracks.runs(every_fix).select("vessel_id", number.alias("trip_no"), *described)
 
 
-def stops(fixes: DataFrame, min_duration_ms: int = 20 * MINUTE_MS) -> DataFrame:
+def stops(points: DataFrame, min_duration_ms: int = 20 * MINUTE_MS) -> DataFrame:
     """When and where vessels lay still. Fixes without a speed neither belong to a stop nor end one."""
     is_slow = F.col("speed") <= SLOW_KNOTS
-    linked = tracks.with_day_neighbours(tracks.day_slices(fixes.where(F.isnotnull("speed"))))
+    linked = tracks.with_day_neighbours(tracks.day_slices(points).where(F.isnotnull("speed")))
     slow = linked.withColumn("was_slow", F.lag(is_slow).over(tracks.along_day())).where(is_slow)
     return (
         tracks.runs(slow, follows_member=F.col("was_slow"))
@@ -66,7 +69,7 @@ def stops(fixes: DataFrame, min_duration_ms: int = 20 * MINUTE_MS) -> DataFrame:
     )
 
 
-def resample(fixes: DataFrame, tick_ms: int = 5 * MINUTE_MS) -> DataFrame:
+def resample(points: DataFrame, tick_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Each vessel's place at every clock tick that it was tracked, interpolated between fixes. Silences stay empty."""
     ts, previous, tick_ts = F.col("timestamp"), F.col("previous"), F.col("tick_ts")
     # A fix answers for the ticks after the fix before, up to its own time. After a silence that is its own time alone.
@@ -80,7 +83,7 @@ def resample(fixes: DataFrame, tick_ms: int = 5 * MINUTE_MS) -> DataFrame:
         for axis in ("lon", "lat")
     ]
     return (
-        tracks.with_previous(fixes)
+        tracks.with_previous(points)
         .withColumn("tick_ts", F.explode(F.when(last_tick >= first_ms, F.sequence(last_tick, first_ms, F.lit(-tick_ms)))))
         .select("vessel_id", tick_ts, *coordinates, (tick_ts != ts).alias("interpolated"))
     )

@@ -88,9 +88,9 @@ def zone_traffic(positions: DataFrame, zones: DataFrame) -> DataFrame:
     return every_zone.fillna(0, ["records", "vessels", "slow_records"])
 
 
-def zone_visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
     """When each vessel entered and left each zone. One fix outside, or a long silence, ends a visit."""
-    inside = ZoneIndex(zones).join(tracks.with_day_neighbours(tracks.day_slices(fixes)))
+    inside = ZoneIndex(zones).join(tracks.with_day_neighbours(tracks.day_slices(points)))
     was_inside = inside_zone(F.col("previous.lon"), F.col("previous.lat"))
     return tracks.runs(inside, ["zone_id"], was_inside).select(
         "zone_id", "vessel_id", F.col("start_ts").alias("enter_ts"), F.col("end_ts").alias("leave_ts"), "fixes"
@@ -102,8 +102,7 @@ def port_passages(fixes: DataFrame, zones: DataFrame, max_duration_ms: int = 12
 
     Where ports overlap, a fix belongs to the one with the smallest id.
     """
-    in_port = ZoneIndex(of_kind(zones, "port")).join(fixes)
-    calls = in_port.groupBy("timestamp", "vessel_id").agg(F.min("zone_id").alias("zone_id"))
+    calls = ZoneIndex(of_kind(zones, "port")).join(fixes).select("vessel_id", "timestamp", "zone_id")
     return (
         tracks.with_previous(calls, max_duration_ms)
         .where(F.col("previous.zone_id") != F.col("zone_id"))

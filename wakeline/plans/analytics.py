@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.analytics import count_each, grouped_statistics, list_positions
+from wakeline.operators.analytics import count_each, grouped_statistics, list_delivered_positions, list_positions
 from wakeline.operators.classify import clean_reports
 from wakeline.operators.filters import NO_FILTERS, Filters
 from wakeline.operators.requests import answer_requests
@@ -26,12 +26,12 @@ STANDARD_COUNTS = {
 
 
 def _clean(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Clean rows straight from the delivery. Filters pass below the removal of copies, so only matches are shuffled."""
+    """Clean rows straight from the delivery. Filters go before the removal of copies, so only matches are shuffled."""
     return clean_reports(load_reports(spark, data_dir).where(filters.implied_times()))
 
 
 def _show(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, **options) -> DataFrame:
-    return list_positions(_clean(spark, data_dir, filters), filters, **options)
+    return list_delivered_positions(load_reports(spark, data_dir), filters, **options)
 
 
 def _stats(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, **options) -> DataFrame:
@@ -56,41 +56,41 @@ def analytics_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def show_vessel_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start of the busiest ferry's track in December 2018."""
-    return _show(spark, data_dir, Filters(vessel_id=BUSIEST_FERRY, year=2018, month=12), sort_by="timestamp", limit=30)
+    return _show(spark, data_dir, Filters(vessel_id=BUSIEST_FERRY, year=2018, month=12), limit=30)
 
 
 def show_time_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first positions of 1 July 2018, of all vessels."""
-    return _show(spark, data_dir, Filters(from_ts=1530403200000, to_ts=1530489599000), sort_by="timestamp", limit=25)
+    return _show(spark, data_dir, Filters(from_ts=1530403200000, to_ts=1530489599000), limit=25)
 
 
 def show_newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest positions of all, with few columns."""
     columns = ("timestamp", "vessel_id", "speed")
-    return _show(spark, data_dir, columns=columns, sort_by="timestamp", descending=True, limit=25)
+    return _show(spark, data_dir, columns=columns, newest_first=True, limit=25)
 
 
 def show_hidden_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest positions north-east of a point, sorted by a time that is not shown."""
     filters, columns = Filters(where=("lon > 23.6", "lat > 37.7")), ("vessel_id", "speed", "lon", "lat")
-    return _show(spark, data_dir, filters, columns=columns, sort_by="timestamp", descending=True, limit=10)
+    return _show(spark, data_dir, filters, columns=columns, newest_first=True, limit=10)
 
 
 def show_course_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick, unsorted look at fast eastbound traffic."""
+    """A quick look at fast eastbound traffic."""
     filters = Filters(where=("speed >= 12", "course >= 45 AND course <= 135"))
     return _show(spark, data_dir, filters, columns=("timestamp", "vessel_id", "speed", "course", "lon", "lat"))
 
 
 def show_speed_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick, unsorted look at positions of July 2018 at 15 knots or more."""
+    """A quick look at positions of July 2018 at 15 knots or more."""
     return _show(spark, data_dir, Filters(year=2018, month=7, min_speed=15.0), limit=10)
 
 
 def show_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compact table of the last positions of July 2018 that comes out the same on every run, for a report."""
     filters, columns = Filters(year=2018, month=7), ("timestamp", "vessel_id", "speed", "lon", "lat")
-    return _show(spark, data_dir, filters, columns=columns, sort_by="timestamp", descending=True)
+    return _show(spark, data_dir, filters, columns=columns, newest_first=True)
 
 
 def stats_busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:

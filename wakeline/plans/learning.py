@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import epoch_ms
 from wakeline.learning import arrival, forecast, routes, speed, vessels
 from wakeline.operators.classify import usable_reports
-from wakeline.operators.tracks import to_fixes
+from wakeline.operators.tracks import to_fixes, track_points
 from wakeline.sources.tables import load_reports, load_table
 
 # Reports from this instant on, and ship types declared from this one on, are held out from learning.
@@ -27,12 +27,12 @@ def cluster_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vessel is expected about ten minutes after every held-out fix."""
-    return forecast.backtest(to_fixes(load_reports(spark, data_dir), "speed", "course"), REPORT_CUTOFF_TS)
+    return forecast.backtest(track_points(load_reports(spark, data_dir), "speed", "course"), REPORT_CUTOFF_TS)
 
 
 def estimate_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed as learned from track geometry, for the fixes that lack one and for the held-out fixes."""
-    return speed.estimate_speeds(to_fixes(load_reports(spark, data_dir), "speed"), REPORT_CUTOFF_TS)
+    return speed.estimate_speeds(track_points(load_reports(spark, data_dir), "speed"), REPORT_CUTOFF_TS)
 
 
 def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,15 @@ def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_port_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes to port predicted at every held-out fix that was followed by an arrival within three hours."""
-    fixes = to_fixes(load_reports(spark, data_dir), "speed", "course")
-    return arrival.backtest(fixes, load_table(spark, data_dir, "sea_zones"), REPORT_CUTOFF_TS)
+    points = track_points(load_reports(spark, data_dir), "speed", "course")
+    return arrival.backtest(points, load_table(spark, data_dir, "sea_zones"), REPORT_CUTOFF_TS)
 
 
 def discover_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area's customary routes, found by grouping whole trips by shape, each with a representative line."""
-    return routes.discover_routes(routes.trip_marks(to_fixes(load_reports(spark, data_dir))))
+    return routes.discover_routes(routes.trip_marks(track_points(load_reports(spark, data_dir))))
 
 
 def unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips ranked by how far their path, pace and hour of departure lie from normal traffic."""
-    return routes.unusual_trips(routes.trip_marks(to_fixes(load_reports(spark, data_dir))))
+    return routes.unusual_trips(routes.trip_marks(track_points(load_reports(spark, data_dir))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.raw_layout import SAMPLE_MARK
-from wakeline.jobs.preprocess import QUARANTINE_KEYS, Outputs, preprocess_files, write_outputs
+from wakeline.jobs.preprocess import Outputs, preprocess_files, write_clean_table, write_outputs, write_quarantine_table
 from wakeline.jobs.resumable import ResumableLoad
 from wakeline.operators import classify
 from wakeline.operators.analytics import grouped_statistics
@@ -16,7 +16,7 @@ from wakeline.schema import CLEAN_SCHEMA, DELIVERED_FIELDS, MONTH_KEYS, QUARANTI
 from wakeline.session import run_together
 from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.listing import list_tree
-from wakeline.sources.partitioned import SAVE_MODES, read_positions, read_table, write_partitioned
+from wakeline.sources.partitioned import SAVE_MODES, read_positions, read_table
 from wakeline.sources.raw_csv import read_raw_files
 from wakeline.sources.scratch import computed_once, scratch_folder
 from wakeline.sources.tables import load_reports, load_table
@@ -79,14 +79,14 @@ def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table by year and month, and read it back."""
     path = Outputs(scratch_folder(spark, "processed")).clean
-    write_partitioned(classify.clean_table_rows(load_reports(spark, data_dir)), path)
+    write_clean_table(load_reports(spark, data_dir), path)
     return read_table(spark, path, CLEAN_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejected reports by their main reason, and read them back."""
     path = Outputs(scratch_folder(spark, "processed")).quarantine
-    write_partitioned(classify.quarantine_part(classify.judge(load_reports(spark, data_dir))), path, keys=QUARANTINE_KEYS)
+    write_quarantine_table(load_reports(spark, data_dir), path)
     return read_table(spark, path, QUARANTINE_SCHEMA)
 
 
@@ -117,8 +117,8 @@ def preprocess_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = load_reports(spark, data_dir)
     is_earlier = F.col("source_file") < "raw/2018-07"
     with (
-        computed_once(classify.judge(reports.where(is_earlier))) as first,
-        computed_once(classify.judge(reports.where(~is_earlier))) as second,
+        computed_once(classify.judge(reports.where(is_earlier), in_time_order=True)) as first,
+        computed_once(classify.judge(reports.where(~is_earlier), in_time_order=True)) as second,
     ):
         trials = [lambda mode=mode: _run_twice(first, second, mode) for mode in SAVE_MODES]
         return reduce(DataFrame.union, run_together(spark, *trials))

@@ -4,62 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import encounters, seaways, voyages, zones
 from wakeline.operators.simplify import simplify
-from wakeline.operators.tracks import to_fixes
+from wakeline.operators.tracks import to_fixes, track_points
 from wakeline.sources.tables import load_reports, load_table
 
 
-def _fixes(spark: SparkSession, data_dir: str, *movement: str) -> DataFrame:
-    return to_fixes(load_reports(spark, data_dir), *movement)
+def _points(spark: SparkSession, data_dir: str, *movement: str) -> DataFrame:
+    return track_points(load_reports(spark, data_dir), *movement)
 
 
 def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance sailed and time tracked for each vessel and day."""
-    return voyages.daily_distance(_fixes(spark, data_dir))
+    return voyages.daily_distance(_points(spark, data_dir))
 
 
 def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions that pass the range checks but lie impossibly far from the vessel's track."""
-    return voyages.position_spikes(_fixes(spark, data_dir))
+    return voyages.position_spikes(_points(spark, data_dir))
 
 
 def vessel_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's trips, parted by silences of more than half an hour."""
-    return voyages.trips(_fixes(spark, data_dir))
+    return voyages.trips(_points(spark, data_dir))
 
 
 def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mooring and anchoring stops of twenty minutes or more, with place and duration."""
-    return voyages.stops(_fixes(spark, data_dir, "speed"))
+    return voyages.stops(_points(spark, data_dir, "speed"))
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a common five-minute clock, for replay and comparison."""
-    return voyages.resample(_fixes(spark, data_dir))
+    return voyages.resample(_points(spark, data_dir))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's daily track thinned to the points needed to draw it."""
-    return simplify(_fixes(spark, data_dir))
+    return simplify(_points(spark, data_dir))
 
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vessel entered and left each port, anchorage or watched area."""
-    return zones.zone_visits(_fixes(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
+    return zones.zone_visits(_points(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
 
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages between each pair of ports and how long they take."""
-    return zones.port_flows(_fixes(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
+    return zones.port_flows(to_fixes(load_reports(spark, data_dir)), load_table(spark, data_dir, "sea_zones"))
 
 
 def sea_distance_to_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stretch of water is from the nearest port along ways that vessels really sail."""
-    return seaways.distance_to_port(_fixes(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
+    return seaways.distance_to_port(_points(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of moving vessels that came within 300 metres: escorts, meetings and near misses."""
-    return encounters.close_encounters(_fixes(spark, data_dir, "speed"))
+    return encounters.close_encounters(_points(spark, data_dir, "speed"))
 
 
 def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,22 +10,20 @@ from pyspark.sql.types import StructType
 from wakeline.schema import MONTH_KEYS, STORE_SCHEMA
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
-# A further mode for `write_partitioned`: overwrite just the partitions that receive rows.
+# A further mode for the writers here: overwrite just the partitions that receive rows.
 REPLACE_PARTITIONS = "replace_partitions"
 
 Month = tuple[int | None, int | None]
 
 
-def write_partitioned(rows: DataFrame, path: str, mode: str = "error", keys: Sequence[str] = MONTH_KEYS) -> None:
-    """Write reports as Parquet partitioned by `keys`, each file in time order.
+def write_in_place(rows: DataFrame, path: str, mode: str = "error", keys: Sequence[str] = MONTH_KEYS) -> None:
+    """Write reports as Parquet partitioned by `keys` without a shuffle, for tasks that each hold few partitions.
 
-    The rebalance lets Spark cut a heavy partition across many tasks and pack light ones together, so a busy month
-    neither stalls in one task nor scatters into tiny files. Time order lets a time filter skip most pages.
+    Each file is in time order, which lets a time filter skip most pages.
     """
     replacing = mode == REPLACE_PARTITIONS
     (
-        rows.hint("rebalance", *keys)
-        .sortWithinPartitions(*keys, "timestamp")
+        rows.sortWithinPartitions(*keys, "timestamp")
         .write.mode("overwrite" if replacing else mode)
         .option("partitionOverwriteMode", "dynamic" if replacing else "static")
         .partitionBy(*keys)
@@ -33,6 +31,15 @@ def write_partitioned(rows: DataFrame, path: str, mode: str = "error", keys: Seq
     )
 
 
+def write_partitioned(rows: DataFrame, path: str, mode: str = "error", keys: Sequence[str] = MONTH_KEYS) -> None:
+    """Write reports that lie in any order as Parquet partitioned by `keys`.
+
+    The rebalance lets Spark cut a heavy partition across many tasks and pack light ones together, so a busy month
+    neither stalls in one task nor scatters into tiny files.
+    """
+    write_in_place(rows.hint("rebalance", *keys), path, mode, keys)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table of known schema, with partition columns in their declared place. It may hold no files."""
     fields = StructType.fromDDL(schema)

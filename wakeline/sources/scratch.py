@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wakeline.session import session_settings
 from wakeline.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,7 +48,9 @@ def materialize_and_measure(frame: DataFrame, purpose: str, **aggregates: Column
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory and on disk inside a block. Lost blocks are recomputed from the lineage."""
-    frame.persist()
+    # Without this, a small frame keeps every shuffle partition and would be written as hundreds of tiny files.
+    with session_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -16,7 +16,7 @@ from wakeline.functions.quality import SLOW_KNOTS, finite_speed
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.tracks import MAX_SILENCE_MS, so_far
 from wakeline.operators.zones import ZoneIndex
-from wakeline.sources.scratch import computed_once
+from wakeline.sources.scratch import cached, computed_once
 from wakeline.streaming.job import StreamJob, sightings
 from wakeline.streaming.keyed_table import KeyedTable
 
@@ -46,11 +46,11 @@ class ReportingGaps(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        keys = ["vessel_id", "start_ts"]
         schema = "vessel_id string, start_ts bigint, end_ts bigint, lon double, lat double, speed double"
         # When each vessel was heard: every spell with its last fix and the start of the next spell.
-        self._spells = KeyedTable(spark, f"{output_dir}/spells", f"{schema}, next_ts bigint", keys)
-        self._gaps = KeyedTable(spark, f"{output_dir}/gaps", schema, keys)
+        self._spells = KeyedTable(spark, f"{output_dir}/spells", f"{schema}, next_ts bigint", ["vessel_id", "start_ts"])
+        # A gap is filed under the spell that it follows, so it changes or goes whenever that spell does.
+        self._gaps = KeyedTable(spark, f"{output_dir}/gaps", f"{schema}, spell_ts bigint", ["vessel_id", "spell_ts"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable_reports(stream).select("vessel_id", "timestamp", "lon", "lat", finite_speed().alias("speed"))
@@ -68,16 +68,18 @@ class ReportingGaps(StreamJob):
                 .drop("earliest_ts")
             )
             merged = _merge_spells(affected.drop("next_ts").unionByName(arrived), *rule).withColumn("next_ts", next_ts)
-            self._spells.replace(batch_id, affected, merged)
-            self._gaps.replace(batch_id, self._gaps_after(affected), self._gaps_after(merged))
+            with cached(self._spells.differences(affected, merged)) as changed:
+                self._spells.apply(batch_id, changed)
+                self._gaps.apply(batch_id, self._gaps_after(changed))
 
     def result(self) -> DataFrame:
-        return self._gaps.read()
+        return self._gaps.read().drop("spell_ts")
 
     @staticmethod
     def _gaps_after(spells: DataFrame) -> DataFrame:
-        ended_under_way = spells.where(F.isnotnull("next_ts") & (F.col("speed") > SLOW_KNOTS))
-        return ended_under_way.withColumns({"start_ts": F.col("end_ts"), "end_ts": F.col("next_ts")})
+        ends_in_a_gap = F.isnotnull("next_ts") & (F.col("speed") > SLOW_KNOTS)
+        times = {"spell_ts": F.col("start_ts"), "start_ts": F.col("end_ts"), "end_ts": F.col("next_ts")}
+        return spells.withColumns({**times, "withdrawn": ~ends_in_a_gap.eqNullSafe(True)})
 
 
 class SpeedingEpisodes(StreamJob):

@@ -40,22 +40,27 @@ class KeyedTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert the rows, each replacing the row of its key."""
-        self._write(batch_id, rows.select(*self._columns, F.lit(False).alias("withdrawn")))
+        self.apply(batch_id, rows.withColumn("withdrawn", F.lit(False)))
 
     def replace(self, batch_id: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Put `new_rows` in the place of `old_rows`: write those that differ and withdraw the keys that are gone."""
+        """Put `new_rows` in the place of `old_rows`."""
+        self.apply(batch_id, self.differences(old_rows, new_rows))
+
+    def differences(self, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """The changes from one set of rows to another: the rows that differ, and as `withdrawn` the keys now gone."""
         old = old_rows.select(*self._keys, F.struct(*self._values).alias("old"))
         new = new_rows.select(*self._keys, F.struct(*self._values).alias("new"))
         differing = old.join(new, self._keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        self._write(batch_id, differing.select(*self._keys, "new.*", F.isnull("new").alias("withdrawn")))
+        return differing.select(*self._keys, "new.*", F.isnull("new").alias("withdrawn"))
 
-    def _write(self, batch_id: int, changes: DataFrame) -> None:
-        rows, kind = changes.withColumn("version", F.lit(batch_id).cast("bigint")), "changes"
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Store a batch's changes: rows of the table, each with whether its key is `withdrawn`."""
+        version = F.lit(batch_id).cast("bigint")
+        rows, kind = changes.select(*self._columns, "withdrawn", version.alias("version")), "changes"
         earlier = self._folders(batch_id)
         if len(earlier) >= BATCHES_PER_SNAPSHOT:
             current = self._newest(self._versions(earlier).unionByName(rows))
-            rows = current.withColumns({"withdrawn": F.lit(False), "version": F.lit(batch_id).cast("bigint")})
-            kind = "snapshot"
+            rows, kind = current.withColumns({"withdrawn": F.lit(False), "version": version}), "snapshot"
         folder = f"{self._path}/{batch_id:012d}-{kind}"
         rows.hint("rebalance").write.parquet(folder, "overwrite")
         filesystem.write_text(self._spark, f"{folder}/_DONE")

@@ -8,6 +8,7 @@ from wakeline.jobs.preprocess import Outputs, write_batch
 from wakeline.operators.classify import judge
 from wakeline.schema import REPORT_FIELDS
 from wakeline.sources import filesystem
+from wakeline.sources.scratch import cached
 from wakeline.streaming.job import StreamJob, sightings
 from wakeline.streaming.keyed_table import KeyedTable
 
@@ -31,7 +32,8 @@ class Preprocess(StreamJob):
         return stream.withColumn("loaded_before", F.lit(False)).unionByName(markers, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(judge(batch, loaded_before=F.col("loaded_before")), self._outputs, batch_id)
+        with cached(batch):
+            write_batch(judge(batch, F.col("loaded_before"), in_time_order=True), self._outputs, batch_id)
 
     def result(self) -> DataFrame:
         return self._outputs.read_rows(self.spark)
