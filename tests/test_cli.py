@@ -1,28 +1,10 @@
-import shlex
-
-import pytest
-
 from tests.support import JULY, frame, report
-from wakeline import cli
 from wakeline.functions.raw_layout import HEADER
 from wakeline.schema import RAW_LINE_SCHEMA
 
 LONG_ID = "f" * 64
 
 
-@pytest.fixture
-def wakeline(spark, monkeypatch, capsys):
-    """Run a command line in the test session and return what it printed, without the padding of tables."""
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-
-    def run(command_line, status=0):
-        assert cli.main(shlex.split(command_line)) == status
-        printed = capsys.readouterr()
-        return printed.err if status else printed.out.replace(" ", "")
-
-    return run
-
-
 def write_csv(path, *lines):
     path.parent.mkdir(exist_ok=True)
     path.write_text("\n".join([HEADER, *lines]))

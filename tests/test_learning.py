@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
+from tests.support import DAY, FIX_SCHEMA, HOUR, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
 from wakeline.learning import arrival, forecast, routes, speed, vessels
 from wakeline.learning.least_squares import LinearModel
 from wakeline.operators.classify import usable_reports
@@ -147,7 +147,7 @@ def strait_marks(spark):
     fixes += [*crossing(rng, "detour", morning, bulge=-0.15), *crossing(rng, "racer", morning, minutes=20)]
     fixes += crossing(rng, "night", JULY + 2 * HOUR)
     fixes += [("east-0", morning + 30_000, 0.0, 0.0), ("moored", JULY, 23.0, 37.5), ("moored", JULY + MINUTE, 23.0, 37.5)]
-    return routes.trip_marks(frame(spark, fixes, "vessel_id string, timestamp bigint, lon double, lat double"))
+    return routes.trip_marks(frame(spark, fixes, FIX_SCHEMA))
 
 
 def test_routes_tell_directions_and_ways_apart_despite_spikes_and_midnight(strait_marks):
@@ -159,6 +159,16 @@ def test_routes_tell_directions_and_ways_apart_despite_spikes_and_midnight(strai
     assert tuple(map(float, middle.split())) == pytest.approx((23.15, 37.6), abs=0.01)
 
 
+def test_a_ferry_that_never_stops_reporting_makes_one_trip_per_crossing(spark):
+    rng, fixes = random.Random(10), []
+    for number in range(40):
+        fixes += crossing(rng, "ferry", JULY + number * 80 * MINUTE, eastward=number % 2 == 0)
+        vessel, arrival_ts, *berth = fixes[-1]
+        fixes += [(vessel, ts, *berth) for ts in range(arrival_ts + 5_000, arrival_ts + 20 * MINUTE, 5_000)]
+    found = routes.discover_routes(routes.trip_marks(frame(spark, fixes, FIX_SCHEMA)))
+    assert_rows(found.select("trips", F.round("start_lon", 1), F.round("end_lon", 1)), [(20, 23.0, 23.3), (20, 23.3, 23.0)])
+
+
 def test_the_odd_trips_rank_first_each_for_its_own_reason(strait_marks):
     ranking = routes.unusual_trips(strait_marks).collect()
     assert [trip.rank for trip in ranking] == list(range(1, 64))

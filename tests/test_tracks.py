@@ -8,15 +8,13 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
+from tests.support import DAY, FIX_SCHEMA, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
 from wakeline.operators import encounters, seaways, simplify, tracks, voyages
 from wakeline.plans.common_sql import FIXES
 from wakeline.plans.tracks import simplify_tracks
 from wakeline.session import session_settings
 from wakeline.sources.tables import load_reports, load_table
 
-FIX_SCHEMA = "vessel_id string, timestamp bigint, lon double, lat double"
-
 
 def sorted_fixes(data_dir):
     return rows_of(run_sql(data_dir, f"WITH {FIXES} SELECT vessel_id, timestamp, lon, lat FROM fixes ORDER BY ALL"))

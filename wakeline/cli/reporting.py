@@ -1,10 +1,12 @@
-"""Commands that report on benchmark runs and on storage."""
+"""Commands that time requests and report on those runs and on storage."""
 
-from argparse import Namespace
+from argparse import REMAINDER, ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
+from wakeline.cli import analysis
 from wakeline.cli.options import add_command, display
+from wakeline.jobs.benchmark import Benchmark, run_benchmark
 from wakeline.jobs.run_report import write_run_report
 from wakeline.operators.finished_runs import recorded_iterations
 from wakeline.operators.run_timings import summarize_runs
@@ -15,6 +17,23 @@ from wakeline.sources.reports import write_json
 from wakeline.sources.run_files import read_run_files
 
 
+def benchmark(spark: SparkSession, options: Namespace) -> None:
+    """Time a count, show, stats, export or query command several times, and record the run."""
+    parser = ArgumentParser(prog="wakeline benchmark")
+    analysis.add_commands(parser.add_subparsers(dest="command", required=True, metavar="COMMAND"))
+    request = parser.parse_args(options.request)
+    inputs = {"raw": options.raw_input, "processed": getattr(request, "input", None)}
+    settings = Benchmark(
+        options.benchmark_name or request.command,
+        ["wakeline", *options.request],
+        {stage: path for stage, path in inputs.items() if path},
+        options.repeats,
+        options.timeout_sec,
+        options.dry_run,
+    )
+    print(f"run: {run_benchmark(spark, settings, lambda: request.run(spark, request), options.runs_dir)}")
+
+
 def run_summaries(spark: SparkSession, options: Namespace) -> None:
     """Summarise the recorded iterations of every run, finished or not, as JSON."""
     iterations = recorded_iterations(read_run_files(spark, options.runs_dir))
@@ -35,6 +54,15 @@ def size(spark: SparkSession, options: Namespace) -> None:
 
 def add_commands(commands) -> None:
     """Register this module's commands."""
+    parser = add_command(commands, "benchmark", benchmark)
+    parser.add_argument("--runs-dir", default="runs", help="folder tree of runs (default: %(default)s)")
+    parser.add_argument("--benchmark-name", help="the name under which reports pool runs (default: the command)")
+    parser.add_argument("--raw-input", help="folder of the raw files, to note their size with the run")
+    parser.add_argument("--repeats", type=int, default=Benchmark.repeats, help="iterations (default: %(default)s)")
+    parser.add_argument("--timeout-sec", type=int, default=0, help="cancel an iteration after this long; 0 for never")
+    parser.add_argument("--dry-run", action="store_true", help="record the run without running the command")
+    parser.add_argument("request", nargs=REMAINDER, help="the command to time, with its own options")
+
     runs_help = "folder tree of runs, or a .parquet archive of their files (default: %(default)s)"
 
     parser = add_command(commands, "run-summaries", run_summaries)

@@ -28,7 +28,7 @@ def with_targets(points: DataFrame) -> DataFrame:
     last, so the cost is a sort however many fixes those minutes hold.
     """
     fix, asks = this_fix(), F.col("asks")
-    backwards = Window.partitionBy("vessel_id", "day_no").orderBy(F.desc("at_ts"), asks)
+    backwards = Window.partitionBy(*tracks.DAY_KEYS).orderBy(F.desc("at_ts"), asks)
     return (
         tracks.day_slices(points, tracks.MAX_SILENCE_MS, MAX_HORIZON_MS)
         .withColumn("previous", F.lag(fix).over(tracks.along_day()))

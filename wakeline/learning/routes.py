@@ -1,7 +1,8 @@
 """The customary routes of an area, and the trips that stand out from its traffic.
 
-Both start from *marks*: the fixes at which a trip completes another half kilometre. Marks describe a trip the same way
-however often its vessel reports, and there is a bound on how many a day of sailing can leave.
+A trip here ends when its vessel lies still or is silent for a quarter of an hour, so a ferry that never stops reporting
+still makes one trip per crossing. Both jobs start from *marks*: the fixes at which a trip completes another half
+kilometre. Marks describe a trip the same way however often its vessel reports, and there is at most one a minute.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from wakeline.operators.joins import lookup_table
 from wakeline.operators.ranking import with_rank
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
+MAX_PAUSE_MS = 15 * MINUTE_MS
 MARK_KM = 0.5
 # Anything shorter is shifting berth rather than a trip.
 MIN_TRIP_KM = 2.0
@@ -31,31 +33,36 @@ _MIN_SPREAD_KNOTS = 1.0
 def trip_marks(points: DataFrame) -> DataFrame:
     """The marks of every trip: `along_km`, place, compass `sector` and `knots`, beside the trip's times and length.
 
-    Legs that are impossibly fast, or so slow that they are only a moored vessel's jitter, add no distance.
+    Legs that are impossibly fast, or so slow that they are only a moored vessel's jitter, are not part of any trip.
     """
-    origin, km, so_far_km = F.col("origin"), F.col("km"), F.col("so_far_km")
-    leg_kmh = km / (elapsed_ms(origin["timestamp"], F.col("timestamp")) / HOUR_MS)
-    with_origin = tracks.with_previous(points).withColumnRenamed("previous", "origin")
-    legs = (
-        tracks.with_piece_start(tracks.with_day_neighbours(with_origin))
-        .withColumn("km", geo.distance_km(origin, geo.this_fix()))
-        .withColumn("km", F.when(leg_kmh.between(SLOW_KNOTS * geo.KMH_PER_KNOT, geo.MAX_KMH), km))
-        .withColumn("so_far_km", F.sum(km).over(tracks.so_far(tracks.along_day("piece_ts"))))
+    previous, km, day_km = F.col("previous"), F.col("km"), F.col("day_km")
+    sailed = (
+        tracks.with_previous(points, MAX_PAUSE_MS, every_ms=MINUTE_MS)
+        .withColumn("km", geo.distance_km(previous, geo.this_fix()))
+        .withColumn("knots", km / (tracks.since_previous_ms() / HOUR_MS) / geo.KMH_PER_KNOT)
+        .where(F.col("knots").between(SLOW_KNOTS, geo.MAX_KMH / geo.KMH_PER_KNOT))
+        .withColumn("sector", geo.compass_sector(geo.bearing(previous, geo.this_fix())))
+    )
+    legs = tracks.with_piece_start(tracks.with_day_neighbours(sailed), MAX_PAUSE_MS)
+    is_mark = F.ceil(day_km / MARK_KM) > F.ceil((day_km - km) / MARK_KM)
+    pieces = tracks.run_pieces(
+        legs.withColumn("day_km", F.sum(km).over(tracks.so_far(tracks.along_day()))),
+        MAX_PAUSE_MS,
+        (),
+        F.sum(km).alias("km"),
+        F.min(day_km - km).alias("day_km_at_start"),
+        F.collect_list(F.when(is_mark, F.struct("day_km", "lon", "lat", "sector", "knots"))).alias("marks"),
     )
-    sector = geo.compass_sector(geo.bearing(origin, geo.this_fix()))
-    mark = F.struct("so_far_km", "lon", "lat", sector.alias("sector"), (leg_kmh / geo.KMH_PER_KNOT).alias("knots"))
-    is_mark = F.ceil(so_far_km / MARK_KM) > F.ceil((so_far_km - km) / MARK_KM)
-    pieces = tracks.run_pieces(legs, (), F.sum(km).alias("km"), F.collect_list(F.when(is_mark, mark)).alias("marks"))
 
     trip = Window.partitionBy("vessel_id", "lane", "start_ts")
     return (
-        pieces.withColumn("earlier_km", F.sum(km).over(trip.orderBy("piece_ts")) - km)
+        pieces.withColumn("offset_km", F.sum(km).over(trip.orderBy("piece_ts")) - km - F.col("day_km_at_start"))
         .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(km).over(trip)})
         .where(F.col("length_km") >= MIN_TRIP_KM)
         # The days of a vessel that never pauses have just met in one task; they part again before being unpacked.
-        .repartition("vessel_id", "day_no")
-        .select(*_TRIP, "earlier_km", F.inline("marks"))
-        .select(*_TRIP, (F.col("earlier_km") + so_far_km).alias("along_km"), "lon", "lat", "sector", "knots")
+        .repartition(*tracks.DAY_KEYS)
+        .select(*_TRIP, "offset_km", F.inline("marks"))
+        .select(*_TRIP, (F.col("offset_km") + day_km).alias("along_km"), "lon", "lat", "sector", "knots")
     )
 
 

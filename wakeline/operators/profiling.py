@@ -56,6 +56,34 @@ def duplicate_groups(reports: DataFrame) -> DataFrame:
     return within_instants(reports, _repeated_records)
 
 
+def _with_first_file(reports: DataFrame) -> DataFrame:
+    return reports.distinct().withColumn("first_file", F.min("source_file").over(Window.partitionBy(*REPORT_FIELDS)))
+
+
+def file_overlaps(reports: DataFrame) -> DataFrame:
+    """How many of each file's usable records came first in which other file, and what share of the file they are.
+
+    A record is only set against its first file, so one that many files repeat gives one row for each, not each pair.
+    """
+    sightings = within_instants(usable_reports(reports), _with_first_file)
+    shared = F.col("shared_records")
+    return (
+        sightings.groupBy("source_file", "first_file")
+        .agg(F.count("*").alias("shared_records"))
+        .withColumn("share_of_file", shared / F.sum(shared).over(Window.partitionBy("source_file")))
+        .where(F.col("source_file") != F.col("first_file"))
+    )
+
+
+def vessel_id_variants(reports: DataFrame) -> DataFrame:
+    """The ids that differ from a more frequent `usual_id` only by case or padding, with the usable reports of both."""
+    tidied = F.lower(F.btrim("vessel_id", F.lit(" \t")))
+    spellings = Window.partitionBy(tidied).orderBy(F.desc("records"), "vessel_id")
+    usual = {"usual_id": F.first("vessel_id").over(spellings), "usual_records": F.first("records").over(spellings)}
+    counted = usable_reports(reports).groupBy("vessel_id").agg(record_count())
+    return counted.withColumns(usual).where(F.col("vessel_id") != F.col("usual_id"))
+
+
 def numbered_copies(reports: DataFrame) -> DataFrame:
     """Every report with its record's number of `copies` and its own `copy_no` among them, from 1 in file order.
 

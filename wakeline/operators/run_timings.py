@@ -69,6 +69,26 @@ def list_runs(iterations: DataFrame, meta: DataFrame) -> DataFrame:
     return listing.orderBy("mode", "run_timestamp", "run_dir")
 
 
+def iteration_cells() -> dict[str, Column]:
+    """What a readable list shows of each iteration."""
+    return {
+        "iteration": F.col("iteration"),
+        "started_at_utc": F.col("started_at_utc"),
+        "duration_s": seconds_text(F.col("duration_seconds")),
+        "return_code": F.col("return_code"),
+        "outcome": F.when(_is_ok(), "ok").when(F.col("timed_out"), "timed out").otherwise("failed"),
+        "stdout_file": F.col("stdout_file"),
+        "stderr_file": F.col("stderr_file"),
+    }
+
+
+def list_iterations(iterations: DataFrame, meta: DataFrame) -> DataFrame:
+    """A readable line for each iteration, run by run, with its benchmark and the logs to look at."""
+    named = iterations.join(meta.select("run_dir", "benchmark_name"), "run_dir", "left")
+    cells = {"benchmark_name": label(F.col("benchmark_name")), **iteration_cells()}
+    return named.withColumns(cells).select("run_dir", *cells).orderBy("run_dir", "iteration")
+
+
 def _ok_totals(iterations: DataFrame) -> DataFrame:
     """Each run's ok time and count. Reducing to runs first keeps a long run from skewing the join to metadata."""
     return iterations.groupBy("run_dir", "mode").agg(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
-from wakeline.functions.paths import parent
+from wakeline.functions.paths import base_name, parent
 from wakeline.functions.text import size_text
 
+FULL_FILE_BYTES = 128 * 1024 * 1024
+
 
 def folder_sizes(entries: DataFrame) -> DataFrame:
     """For every folder of a recursive listing, the folders (itself included), files and bytes beneath it.
@@ -31,3 +33,20 @@ def folder_sizes(entries: DataFrame) -> DataFrame:
         .drop("is_listed")
         .withColumn("content_size_human", size_text(F.col("content_size_bytes")))
     )
+
+
+def compaction_candidates(entries: DataFrame, full_file_bytes: int = FULL_FILE_BYTES) -> DataFrame:
+    """The folders whose Parquet files would fit in fewer full-sized ones, those with the most to save first."""
+    path = F.col("path")
+    needed = F.greatest(F.ceil(F.sum("size_bytes") / full_file_bytes), F.lit(1))
+    return (
+        entries.where(~F.col("is_dir") & base_name(path).rlike(r"^[^_.].*\.parquet$"))
+        .groupBy(parent(path).alias("path"))
+        .agg(
+            F.count("*").alias("data_files"),
+            F.sum("size_bytes").alias("size_bytes"),
+            (F.count("*") - needed).alias("surplus_files"),
+        )
+        .where(F.col("surplus_files") > 0)
+        .orderBy(F.desc("surplus_files"), "path")
+    )

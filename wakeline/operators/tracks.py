@@ -22,6 +22,7 @@ from wakeline.schema import INSTANT_KEYS
 
 # A vessel that says nothing for longer than this is no longer being tracked.
 MAX_SILENCE_MS = 30 * MINUTE_MS
+DAY_KEYS = ["vessel_id", "day_no"]
 
 
 def _points(reports: DataFrame, movement: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def track_points(reports: DataFrame, *movement: str) -> DataFrame:
 
 def along_day(*keys: str) -> WindowSpec:
     """One vessel's rows of one `day_no`, in time order."""
-    return Window.partitionBy("vessel_id", "day_no", *keys).orderBy("timestamp")
+    return Window.partitionBy(*DAY_KEYS, *keys).orderBy("timestamp")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -66,15 +67,19 @@ def since_previous_ms() -> Column:
     return elapsed_ms(F.col("previous.timestamp"), F.col("timestamp"))
 
 
-def day_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0) -> DataFrame:
+def day_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms: int = 0) -> DataFrame:
     """The fixes, gathered by vessel and `day_no` and in time order, so that windows over a day need no more shuffling.
 
-    A fix is also lent to any other day whose fixes may look that far back or ahead to it.
+    A fix is also lent to any other day whose fixes may look that far back or ahead to it. With `every_ms`, a track is
+    reduced to its first fix in each period of that length.
     """
     ts = F.col("timestamp")
     days = F.sequence(period_index(ts - float(ahead_ms), DAY_MS), period_index(ts + float(back_ms), DAY_MS))
     dated = points.withColumn("day_no", F.explode(days) if back_ms or ahead_ms else period_index(ts, DAY_MS))
-    return _smallest_per(dated.repartition("vessel_id", "day_no"), "vessel_id", "day_no", "timestamp")
+    gathered = dated.repartition(*DAY_KEYS)
+    if every_ms:
+        return _smallest_per(gathered.withColumn("slot", period_index(ts, every_ms)), *DAY_KEYS, "slot").drop("slot")
+    return _smallest_per(gathered, *DAY_KEYS, "timestamp")
 
 
 def in_own_day() -> Column:
@@ -102,11 +107,11 @@ def with_neighbours(points: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFr
     return linked.where(in_own_day()).withColumns(neighbours_within(reach_ms))
 
 
-def with_previous(points: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
+def with_previous(points: DataFrame, reach_ms: int = MAX_SILENCE_MS, every_ms: int = 0) -> DataFrame:
     """Add `previous`: all columns of the vessel's fix before, or null if there is none within `reach_ms`."""
     fix = F.struct(*[name for name in points.columns if name != "vessel_id"])
     return (
-        day_slices(points, back_ms=reach_ms)
+        day_slices(points, back_ms=reach_ms, every_ms=every_ms)
         .withColumn("previous", F.lag(fix).over(along_day()))
         .where(in_own_day())
         .withColumn("previous", F.when(since_previous_ms() <= reach_ms, F.col("previous")))
@@ -131,21 +136,23 @@ def bridge_days(linked: DataFrame) -> DataFrame:
     )
 
 
-def with_piece_start(members: DataFrame, keys: Sequence[str] = (), follows_member: Column | None = None) -> DataFrame:
+def with_piece_start(
+    members: DataFrame, max_pause_ms: int, keys: Sequence[str] = (), follows_member: Column | None = None
+) -> DataFrame:
     """Add `piece_ts`: when the part of the fix's run that lies in its day began. See `runs` for the arguments."""
-    continues = since_previous_ms() <= MAX_SILENCE_MS
+    continues = since_previous_ms() <= max_pause_ms
     if follows_member is not None:
         continues &= follows_member
     start = F.when(~continues.eqNullSafe(True), F.col("timestamp"))
     return members.withColumn("piece_ts", F.max(start).over(so_far(along_day(*keys))))
 
 
-def run_pieces(pieced: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def run_pieces(pieced: DataFrame, max_pause_ms: int, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Reduce rows that have `piece_ts` to one row per piece, with its `end_ts` and the `start_ts` of its whole run.
 
     Only pieces that touch an end of their day can continue in another, so only those share a vessel's window.
     """
-    pieces = pieced.groupBy("vessel_id", "day_no", *keys, "piece_ts").agg(
+    pieces = pieced.groupBy(*DAY_KEYS, *keys, "piece_ts").agg(
         F.max("timestamp").alias("end_ts"),
         F.bool_or(F.isnull("previous")).alias("opens_day"),
         F.bool_or(F.isnull("next")).alias("closes_day"),
@@ -156,7 +163,7 @@ def run_pieces(pieced: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     silence = elapsed_ms(F.lag(F.when(closes_day, F.col("end_ts"))).over(in_order), piece_ts)
     return (
         pieces.withColumn("lane", F.when(~opens_day & ~closes_day, piece_ts))
-        .withColumn("continues", (opens_day & (silence <= MAX_SILENCE_MS)).eqNullSafe(True))
+        .withColumn("continues", (opens_day & (silence <= max_pause_ms)).eqNullSafe(True))
         .withColumn("start_ts", F.max(F.when(~F.col("continues"), piece_ts)).over(so_far(in_order)))
         .drop("opens_day", "closes_day", "continues")
     )
@@ -175,7 +182,8 @@ def runs(members: DataFrame, keys: Sequence[str] = (), follows_member: Column |
     """
     axes = ("lon", "lat")
     pieces = run_pieces(
-        with_piece_start(members, keys, follows_member),
+        with_piece_start(members, MAX_SILENCE_MS, keys, follows_member),
+        MAX_SILENCE_MS,
         keys,
         F.count("*").alias("fixes"),
         *[F.min_by(axis, "timestamp").alias(f"start_{axis}") for axis in axes],

@@ -56,6 +56,16 @@ def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numbered_copies(load_reports(spark, data_dir))
 
 
+def file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files repeat records of which earlier ones, to find redeliveries and receivers that overlap."""
+    return profiling.file_overlaps(load_reports(spark, data_dir))
+
+
+def vessel_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt vessel ids. Ids are compared exactly everywhere, so each of these takes reports from a real track."""
+    return profiling.vessel_id_variants(load_reports(spark, data_dir))
+
+
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that tolerant parsing would silently alter, for their senders to fix."""
     return profiling.malformed_lines(load_table(spark, data_dir, "raw_lines"))

@@ -77,3 +77,15 @@ WITH named AS (
 SELECT source_file, date_diff('month', epoch_ms(timestamp)::DATE, file_month)::INT AS months_late,
     count(*) AS records, min(timestamp) AS first_ts, max(timestamp) AS last_ts
 FROM named GROUP BY ALL"""
+
+FILE_OVERLAPS = f"""WITH {USABLE},
+sightings AS (SELECT DISTINCT *, min(source_file) OVER (PARTITION BY {FIELDS}) AS first_file FROM usable),
+sizes AS (SELECT source_file, count(*) AS records FROM sightings GROUP BY ALL)
+SELECT source_file, first_file, count(*) AS shared_records, count(*) / any_value(records) AS share_of_file
+FROM sightings JOIN sizes USING (source_file) WHERE source_file <> first_file GROUP BY ALL"""
+
+VESSEL_ID_VARIANTS = f"""WITH {USABLE},
+ids AS (SELECT vessel_id, lower(trim(vessel_id, ' ' || chr(9))) AS tidied, count(*) AS records FROM usable GROUP BY ALL),
+usual AS (SELECT DISTINCT ON (tidied) * FROM ids ORDER BY records DESC, vessel_id)
+SELECT ids.vessel_id, ids.records, usual.vessel_id AS usual_id, usual.records AS usual_records
+FROM ids JOIN usual USING (tidied) WHERE ids.vessel_id <> usual.vessel_id"""

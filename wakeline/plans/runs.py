@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs.run_report import CSV_COLUMNS, RunReport, write_run_report
-from wakeline.operators import run_timings
-from wakeline.operators.storage import folder_sizes
+from wakeline.operators import run_timings, storage
 from wakeline.sources.reports import write_json
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import load_table, table_path
@@ -48,6 +47,11 @@ def run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_timings.list_runs(*_iterations_and_meta(spark, data_dir))
 
 
+def run_iteration_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable list of every run's iterations, to see which one failed or lagged and where its logs are."""
+    return run_timings.list_iterations(*_iterations_and_meta(spark, data_dir))
+
+
 def run_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster against standalone timings for every benchmark."""
     return run_timings.compare_modes(*_iterations_and_meta(spark, data_dir))
@@ -65,4 +69,9 @@ def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders, files and bytes beneath every stored folder."""
-    return folder_sizes(load_table(spark, data_dir, "storage_entries"))
+    return storage.folder_sizes(load_table(spark, data_dir, "storage_entries"))
+
+
+def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored folders with more Parquet files than their content needs, to decide what to compact first."""
+    return storage.compaction_candidates(load_table(spark, data_dir, "storage_entries"))

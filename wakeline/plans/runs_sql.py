@@ -128,3 +128,15 @@ SELECT path, dir_count, file_count, n AS content_size_bytes,
         WHEN n < 1024 ** 4 THEN printf('%.2f GiB', n / 1024 ** 3)
         ELSE printf('%.2f TiB', n / 1024 ** 4) END AS content_size_human
 FROM sizes"""
+
+RUN_ITERATION_LISTING = """SELECT run_dir, coalesce(nullif(benchmark_name, ''), 'n/a') AS benchmark_name,
+  iteration, started_at_utc, printf('%.3f', duration_seconds) AS duration_s, return_code,
+  CASE WHEN return_code = 0 THEN 'ok' WHEN timed_out THEN 'timed out' ELSE 'failed' END AS outcome,
+  stdout_file, stderr_file
+FROM run_iterations LEFT JOIN run_meta USING (run_dir) ORDER BY run_dir, iteration"""
+
+COMPACTION_CANDIDATES = """WITH folders AS (
+  SELECT regexp_extract(path, '^(.*)/', 1) AS path, count(*) AS data_files, sum(size_bytes)::BIGINT AS size_bytes
+  FROM storage_entries WHERE NOT is_dir AND regexp_matches(path, '/[^/_.][^/]*[.]parquet$') GROUP BY 1)
+SELECT *, data_files - greatest((size_bytes + 134217727) // 134217728, 1) AS surplus_files
+FROM folders WHERE surplus_files > 0 ORDER BY surplus_files DESC, path"""

@@ -1,17 +1,18 @@
 """Turning a table of delivered lines into text files in the raw folder.
 
-Spark's writers choose their own file names, while a delivery has to keep the sender's. Tasks therefore sort and
-write bounded pieces of each file in parallel, and a last step joins a file's pieces as a plain byte stream. Every
-write goes to a private name first and is then moved into place, so a repeated or lost task does no harm.
+Spark's writers choose their own file names, while a delivery has to keep the sender's. Spark therefore sorts and writes
+bounded pieces of each file in parallel, and a last step joins a file's pieces as a plain byte stream. That step writes
+to a private name first and then moves the file into place, so a repeated or lost task does no harm.
 """
 
 import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.raw_layout import HEADER, is_data_file
@@ -23,62 +24,68 @@ from wakeline.sources.task_files import open_location
 
 ship_with_tasks(__name__)
 
-LINES_PER_PIECE = 200_000
-_COPY_BUFFER_BYTES = 8 * 1024 * 1024
-_MANIFEST_SCHEMA = "source_file string, line_count bigint, size_bytes bigint, has_header boolean"
+LINES_PER_PIECE = 2_000_000
+_BYTES_PER_JOINING_TASK = 256 * 1024 * 1024
+_COPY_BUFFER_BYTES = 1024 * 1024
 
 
-@contextmanager
-def _atomic_output(staging: str, target: str) -> Iterator[pa.NativeFile]:
-    system, draft = open_location(f"{staging}/{uuid.uuid4().hex}.draft")
-    with system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    system.move(draft, open_location(target)[1])
+def _file_key() -> Column:
+    """A stand-in for the file's name that is safe as the name of a folder."""
+    return F.sha2("source_file", 256).alias("file_key")
 
 
-def _write_piece(staging: str, lines: pa.Table) -> pa.Table:
-    name = lines["source_file"][0].as_py()
-    if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"Not a bare file name: {name!r}")
-    texts = lines.select(["line_no", "line"]).sort_by("line_no")["line"].to_pylist()
-    content = ("\n".join(texts) + "\n").encode()
-    piece_path = f"{staging}/{uuid.uuid4().hex}.piece"
-    with _atomic_output(staging, piece_path) as stream:
-        stream.write(content)
-    piece = {"source_file": name, "line_count": len(texts), "size_bytes": len(content), "has_header": texts[0] == HEADER}
-    return pa.Table.from_pylist([{**piece, "piece": lines["piece"][0].as_py(), "piece_path": piece_path}])
+def _write_pieces(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
+    (
+        lines.select(_file_key(), F.floor(F.col("line_no") / lines_per_piece).alias("piece"), "line_no", "line")
+        .repartition("file_key", "piece")
+        .sortWithinPartitions("file_key", "piece", "line_no")
+        .drop("line_no")
+        .write.partitionBy("file_key", "piece")
+        .text(folder, compression="none", lineSep="\n")
+    )
 
 
-def _join_pieces(staging: str, raw_dir: str, pieces: pa.Table) -> pa.Table:
-    ordered = pieces.sort_by("piece").to_pydict()
-    name = ordered["source_file"][0]
-    with _atomic_output(staging, f"{raw_dir}/{name}") as stream:
-        for system, path in map(open_location, ordered["piece_path"]):
-            with system.open_input_stream(path, compression=None) as piece:
-                shutil.copyfileobj(piece, stream, _COPY_BUFFER_BYTES)
-    totals = {column: sum(ordered[column]) for column in ("line_count", "size_bytes")}
-    return pa.Table.from_pylist([{"source_file": name, **totals, "has_header": ordered["has_header"][0]}])
+def _pieces_in_order(system: fs.FileSystem, folder: str) -> list[str]:
+    entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
+    parts = [entry.path for entry in entries if entry.base_name.startswith("part-")]
+    return sorted(parts, key=lambda path: (int(path.split("/")[-2].removeprefix("piece=")), path))
+
+
+def _join_pieces(staging: str, raw_dir: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (system, staging_path), (_, raw_path) = open_location(staging), open_location(raw_dir)
+    for batch in files:
+        for name, key in zip(batch["source_file"].to_pylist(), batch["file_key"].to_pylist()):
+            if "/" in name or name in ("", ".", ".."):
+                raise ValueError(f"Not a bare file name: {name!r}")
+            draft = f"{staging_path}/{uuid.uuid4().hex}.draft"
+            with system.open_output_stream(draft, compression=None) as whole:
+                for path in _pieces_in_order(system, f"{staging_path}/pieces/file_key={key}"):
+                    with system.open_input_stream(path, compression=None) as piece:
+                        shutil.copyfileobj(piece, whole, _COPY_BUFFER_BYTES)
+            system.move(draft, f"{raw_path}/{name}")
+        yield batch
 
 
 def land_files(lines: DataFrame, raw_dir: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """Write each `source_file` of a table of numbered lines as one UTF-8 file, replacing any of the same name.
 
-    Returns the manifest: per file its `line_count`, `size_bytes`, `has_header` and whether it is `selected` for
-    preprocessing.
+    Returns the manifest: per file its `line_count`, the `size_bytes` that its lines add up to, `has_header` and
+    whether it is `selected` for preprocessing.
     """
     spark = lines.sparkSession
     raw_dir = filesystem.qualified(spark, raw_dir)
+    files = lines.groupBy("source_file").agg(
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("line") + 1).alias("size_bytes"),
+        F.min_by(F.col("line") == HEADER, "line_no").alias("has_header"),
+        _file_key(),
+    )
     with filesystem.staging_folder(spark, raw_dir) as staging:
-        landed = (
-            lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-            .groupBy("source_file", "piece")
-            .applyInArrow(
-                lambda piece: _write_piece(staging, piece), f"{_MANIFEST_SCHEMA}, piece bigint, piece_path string"
-            )
-            .groupBy("source_file")
-            .applyInArrow(lambda pieces: _join_pieces(staging, raw_dir, pieces), _MANIFEST_SCHEMA)
-        )
-        manifest = materialize(landed, "manifest")
+        _write_pieces(lines, f"{staging}/pieces", lines_per_piece)
+        # The list of files is tiny however much they hold, so left alone Spark would give all of them to one task.
+        tasks = filesystem.size_bytes(spark, staging) // _BYTES_PER_JOINING_TASK + 1
+        landed = files.repartition(tasks, "file_key").mapInArrow(partial(_join_pieces, staging, raw_dir), files.schema)
+        manifest = materialize(landed.drop("file_key"), "manifest")
     return manifest.withColumn("selected", is_data_file(F.col("source_file")))
 
 

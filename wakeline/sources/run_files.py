@@ -19,7 +19,8 @@ DOCUMENT_SCHEMAS = {
         f"repeats bigint, data_sizes struct<raw: {_SIZE}, processed: {_SIZE}>"
     ),
     "results.json": (
-        "results array<struct<iteration: bigint, duration_seconds: double, return_code: bigint, timed_out: boolean>>"
+        "results array<struct<iteration: bigint, started_at_utc: string, duration_seconds: double, "
+        "return_code: bigint, timed_out: boolean, stdout_file: string, stderr_file: string>>"
     ),
 }
 _STRICT_JSON = {"allowSingleQuotes": "false"}
