@@ -27,8 +27,16 @@ TABLE_NAMES = (
 )
 NAN, INF = float("nan"), float("inf")
 JULY = epoch_ms(2018, 7)
-FILES = ("raw/2018-01_a.csv", "raw/2018-06_b.csv", "raw/2018-07_a.csv", "raw/2018-13_2018-12.csv", "raw/undated.csv", "é")
-ODD_IDS = ("\t", " a", "a ", "A", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "#1", "ünï", "\U0001f6a2", "～")
+FILES = (
+    "raw/2018-01_a.csv",
+    "raw/2018-06_b.csv",
+    "raw/2018-07_a.csv",
+    "raw/2018-13_2018-12.csv",
+    "raw/undated.csv",
+    "é",
+)
+_NON_ASCII_IDS = ("ünï", "\U0001f6a2", "～")
+ODD_IDS = ("\t", " a", "a ", "A", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "#1", *_NON_ASCII_IDS)
 # Silences on, just under and just over every limit that the track rules know.
 STEPS_MS = (1, 20_000, 60_000, 60_000, 300_000, 600_000, 600_001, 900_000, 1_200_000, 1_800_000, 1_800_001)
 
@@ -44,7 +52,8 @@ def _wandering(rng, vessel, start_ts, count):
             lat = round(min(max(lat + rng.choice((-0.01, -0.002, 0.0, 0.002, 0.01)), 37.78), 37.83), 3)
         place = (lon, lat) if rng.random() < 0.95 else rng.choice(((0.0, 0.0), (lat, lon), (lon - 180, -lat)))
         stated = speed if rng.random() < 0.93 else rng.choice((None, -1.0, 102.3))
-        yield ts, vessel, *place, rng.choice((None, 0.0, 360.0, 511.0)), stated, rng.choice((45.0, 90.0, 135.0, 360.0, None))
+        heading, course = rng.choice((None, 0.0, 360.0, 511.0)), rng.choice((45.0, 90.0, 135.0, 360.0, None))
+        yield ts, vessel, *place, heading, stated, course
 
 
 def _convoys():
@@ -63,7 +72,8 @@ def _faulty():
     ts = JULY + HOUR_MS
     yield from [(None,) * 7] * 4
     yield from [(ts, vessel, 23.7, 37.8, 1.0, 2.0, 3.0) for vessel in (None, "", "   ", *ODD_IDS)]
-    yield from [(ts, "geo", lon, lat, None, None, None) for lon in (None, -180.0, 180.01, NAN) for lat in (None, 90.0, -INF)]
+    for lon in (None, -180.0, 180.01, NAN):
+        yield from [(ts, "geo", lon, lat, None, None, None) for lat in (None, 90.0, -INF)]
     yield from [(None, "no-clock", 181.0, 37.0, -1.0, -1.0, 361.0)] * 2
     odd_values = (None, NAN, INF, -INF, -1.0, 0.0, 400.0)
     yield from [(epoch_ms(2018, 5), "soft", 23.7, 37.8, a, b, a) for a in odd_values for b in odd_values]
@@ -71,7 +81,8 @@ def _faulty():
     clocks = (epoch_ms(1, 1, 2), epoch_ms(1582, 10, 10), -1, 0, JULY - 1, epoch_ms(2019) - 1, epoch_ms(9999, 12, 30))
     yield from [(clock, "clock", 23.7, 37.8, 1.0, 2.0, 3.0) for clock in clocks]
     berths = [(0.001 + 0.002 * x, 0.001 + 0.002 * y) for x, y in ((-1, -1), (0, 0), (1, -1), (2, -2), (1, -3), (4, 0))]
-    yield from [(ts + n, f"berth-{lon:.3f}-{lat:.3f}", lon, lat, 0.0, 0.0, 0.0) for lon, lat in berths for n in range(10)]
+    for lon, lat in berths:
+        yield from [(ts + n, f"berth-{lon:.3f}-{lat:.3f}", lon, lat, 0.0, 0.0, 0.0) for n in range(10)]
 
 
 def position_reports():
@@ -150,7 +161,10 @@ def vessel_registry():
         ("never-heard", epoch_ms(2020), "cargo", "Ghost", 50.0),
         (None, JULY, "cargo", "Nobody", 1.0),
         (" ", JULY, "cargo", "Blank", 1.0),
-        *[(BUSIEST_FERRY, JULY - DAY_MS + n * HOUR_MS, ("passenger", "high_speed")[n % 2], "F", 9.0) for n in range(90)],
+        *[
+            (BUSIEST_FERRY, JULY - DAY_MS + n * HOUR_MS, ("passenger", "high_speed")[n % 2], "F", 9.0)
+            for n in range(90)
+        ],
     ]
 
 
@@ -229,7 +243,8 @@ def run_files():
         return json.dumps({**counts, "durations_seconds_ok": durations, "duration_avg_seconds_ok": 2}, indent=2)
 
     def meta(name, human):
-        return json.dumps({"benchmark_name": name, "master": "", "data_sizes": _sizes(5, human), "repeats": 3}, indent=2)
+        settings = {"benchmark_name": name, "master": "", "data_sizes": _sizes(5, human), "repeats": 3}
+        return json.dumps(settings, indent=2)
 
     folders = {
         "one/runs/cluster/t1": (summary(1.0, 2), meta('a|"b"', "9 B")),
@@ -260,7 +275,8 @@ def run_files():
 
 
 def storage_entries():
-    folders = ("/sea_1", "/sea_10", "/sea_1/raw", "/sea_1/empty", "/Sea_1", "/sea_10/é b", "/sea_10/unlisted/deep", "/tib")
+    folders = ("/sea_1", "/sea_10", "/sea_1/raw", "/sea_1/empty")
+    folders += ("/Sea_1", "/sea_10/é b", "/sea_10/unlisted/deep", "/tib")
     files = {"/sea_1/raw/a": 1152, "/sea_1/_SUCCESS": 0, "/sea_10/é b/x": 1048575, "/sea_10/unlisted/deep/y": 1408}
     files |= {"/sea_10/unlisted/z": 2**30, "/Sea_1/small": 1023, "/tib/huge": 2**52, "/top_file": 1, "/sea_1.bak": 9}
     return [{"path": path, "is_dir": path in folders, "size_bytes": files.get(path, 0)} for path in (*folders, *files)]
@@ -269,8 +285,10 @@ def storage_entries():
 def tables():
     """The rows of every table, as tuples or as dictionaries of the columns that matter."""
     reports = position_reports()
-    makers = (raw_lines, vessel_registry, sea_zones, saved_requests, run_iterations, run_meta, run_files, storage_entries)
-    return {"position_reports": reports, "stored_positions": stored_positions(reports)} | {f.__name__: f() for f in makers}
+    makers = (raw_lines, vessel_registry, sea_zones, saved_requests)
+    makers += (run_iterations, run_meta, run_files, storage_entries)
+    others = {make.__name__: make() for make in makers}
+    return {"position_reports": reports, "stored_positions": stored_positions(reports), **others}
 
 
 def write_tables(folder, like_dir, rows_by_table) -> str:

@@ -16,7 +16,8 @@ def document(folder, name):
 def test_a_timed_command_is_found_by_the_report_job(spark, wakeline, tmp_path):
     clean, runs = str(tmp_path / "clean"), str(tmp_path / "runs")
     write_clean_table(frame(spark, [report(), report(speed=30.0)]), clean)
-    wakeline(f"benchmark --runs-dir {runs} --repeats 2 --raw-input {tmp_path}/gone count --input {clean} --min-speed 20")
+    request = f"count --input {clean} --min-speed 20"
+    wakeline(f"benchmark --runs-dir {runs} --repeats 2 --raw-input {tmp_path}/gone {request}")
 
     (folder,) = Path(runs, "standalone").iterdir()
     assert (folder / "stdout-2.log").read_text() == "1\n"

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -33,8 +34,9 @@ def components_by_search(edges):
 def test_components_of_chains_stars_loops_and_random_edges(spark):
     rng = random.Random(6)
     shuffled = rng.sample(range(1000, 1300), 300)
-    edges = [(n, n + 1) for n in range(300)] + list(zip(shuffled, shuffled[1:])) + [(2999, n) for n in range(2000, 2100)]
-    edges += [(5000, 5000), (5001, 5002), (5002, 5001)] + [tuple(rng.choices(range(6000, 6400), k=2)) for _ in range(220)]
+    edges = [*pairwise(range(301)), *pairwise(shuffled), *[(2999, n) for n in range(2000, 2100)]]
+    edges += [(5000, 5000), (5001, 5002), (5002, 5001)]
+    edges += [tuple(rng.choices(range(6000, 6400), k=2)) for _ in range(220)]
     assert_rows(connected_components(frame(spark, edges, "a int, b int")), components_by_search(edges))
 
 
@@ -48,7 +50,8 @@ def test_percentiles_are_exact(spark):
         "wide": [rng.gauss(0, 100) for _ in range(1001)],
     }
     shares = {"p0": 0.0, "p50": 0.5, "p90": 0.9, "p100": 1.0}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, pairs, "key string, value double")
     expected = [(key, *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()]
     assert_rows(exact_percentiles(rows.groupBy("key", "value").count(), ["key"], "value", shares), expected)
 

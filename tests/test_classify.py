@@ -40,7 +40,8 @@ def reports(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_rule_gives_its_code_with_and_without_ansi(spark, reports, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        judged = classify.classify(reports).select(*DELIVERED_FIELDS, "quarantine_reason_codes", "quality_has_soft_issues")
+        verdicts = ("quarantine_reason_codes", "quality_has_soft_issues")
+        judged = classify.classify(reports).select(*DELIVERED_FIELDS, *verdicts)
         assert_rows(judged, [(*row, codes, soft) for row, codes, soft in CASES])
 
 

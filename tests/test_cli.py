@@ -11,8 +11,9 @@ def write_csv(path, *lines):
 
 
 def test_from_delivered_lines_to_answers(spark, wakeline, tmp_path):
-    lines = [HEADER, f"{JULY},{LONG_ID},23.5,37.5,1,16,1", f"{JULY + 1},b,23.7,37.5,1,4,1", f"{JULY - 1},b,23,37,1,9,1", ","]
-    frame(spark, [("july.csv", n, line) for n, line in enumerate(lines)], RAW_LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    sound = [f"{JULY},{LONG_ID},23.5,37.5,1,16,1", f"{JULY + 1},b,23.7,37.5,1,4,1", f"{JULY - 1},b,23,37,1,9,1"]
+    lines = [("july.csv", n, line) for n, line in enumerate([HEADER, *sound, ","])]
+    frame(spark, lines, RAW_LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
     assert "|july.csv|5|" in wakeline(f"land --lines {tmp_path}/lines --raw-dir {tmp_path}/raw")
     wakeline(f"sample --input {tmp_path}/raw --raw-dir {tmp_path}/raw --size 2")
     printed = wakeline(f"preprocess --input '{tmp_path}/raw/*.csv' --output-base {tmp_path}/out")
@@ -21,9 +22,11 @@ def test_from_delivered_lines_to_answers(spark, wakeline, tmp_path):
     clean = f"--input {tmp_path}/out/clean"
     assert wakeline(f"count {clean} --year 2018 --month 7 --vessel-id ''") == "2\n"
     assert wakeline(f"count {clean} --where 'lon > 23' --where 'speed < 10'") == "1\n"
-    assert f"|{LONG_ID}|16.0|" in wakeline(f"show {clean} --select 'vessel_id, speed,' --sort-by speed --sort-desc --limit 1")
+    fastest = wakeline(f"show {clean} --select 'vessel_id, speed,' --sort-by speed --sort-desc --limit 1")
+    assert f"|{LONG_ID}|16.0|" in fastest
     assert "|quality_has_soft_issues|" in wakeline(f"show {clean} --select '*'")
-    assert "|7|2|4.0|16.0|10.0|6.0|\n|6|1|" in wakeline(f"stats {clean} --group-by month --order-by records --order-desc")
+    months = wakeline(f"stats {clean} --group-by month --order-by records --order-desc")
+    assert "|7|2|4.0|16.0|10.0|6.0|\n|6|1|" in months
     assert "|3|" in wakeline(f"stats {clean} --group-by , --metrics ''")
     wakeline(f"export {clean} --min-speed 9 --output {tmp_path}/export")
     assert spark.read.csv(f"{tmp_path}/export", header=True).count() == 2
@@ -31,7 +34,8 @@ def test_from_delivered_lines_to_answers(spark, wakeline, tmp_path):
 
     assert "Missing columns in input dataset: Speed" in wakeline(f"show {clean} --sort-by Speed", status=1)
     assert "knots" in wakeline(f"count {clean} --where 'knots > 1'", status=1)
-    assert "exists" in wakeline(f"preprocess --input {tmp_path}/raw --output-base {tmp_path}/out --mode error", status=1)
+    refusal = wakeline(f"preprocess --input {tmp_path}/raw --output-base {tmp_path}/out --mode error", status=1)
+    assert "exists" in refusal
 
 
 def test_maintaining_a_store(wakeline, tmp_path):
@@ -52,7 +56,8 @@ def test_maintaining_a_store(wakeline, tmp_path):
 def test_resuming_a_load_of_csv_files(wakeline, tmp_path):
     for name in ("a b.csv", "c.csv"):
         write_csv(tmp_path / "raw" / name, f"{JULY},v,23,37,511,1,1")
-    assert wakeline(f"resume --input {tmp_path}/raw --output-base {tmp_path} --files-per-batch 1") == "finished_files:2\n"
+    printed = wakeline(f"resume --input {tmp_path}/raw --output-base {tmp_path} --files-per-batch 1")
+    assert printed == "finished_files:2\n"
     assert wakeline(f"count --input {tmp_path}/clean --month 7") == "1\n"
 
 
@@ -65,7 +70,8 @@ def test_streaming_from_an_inbox(spark, wakeline, tmp_path):
 
 def test_reports_and_ready_made_queries(spark, wakeline, awkward_dir, tmp_path):
     archive = f"--runs-dir {awkward_dir}/run_files.parquet"
-    assert f"report:{tmp_path}/reports/" in wakeline(f"run-report {archive} --output-root {tmp_path}/reports --latest-only")
+    printed = wakeline(f"run-report {archive} --output-root {tmp_path}/reports --latest-only")
+    assert f"report:{tmp_path}/reports/" in printed
     wakeline(f"run-summaries {archive} --output {tmp_path}/summaries")
     assert "|field_name|" in wakeline(f"query column_profile --data-dir {awkward_dir}")
     wakeline(f"query feed_outage_days --data-dir {awkward_dir} --output {tmp_path}/days")

@@ -19,7 +19,8 @@ def test_vessel_estimates_are_exact_for_a_small_fleet(spark, request, tables):
 
 
 def test_vessel_estimates_are_close_for_a_large_fleet_and_unmoved_by_repeats(spark):
-    reports = spark.range(300_000).select(F.col("id").cast("string").alias("vessel_id"), (F.col("id") % 3 * DAY).alias("timestamp"))
+    columns = {"vessel_id": F.col("id").cast("string"), "timestamp": F.col("id") % 3 * DAY}
+    reports = spark.range(300_000).withColumns(columns).drop("id")
     estimates = rows_of(active_vessel_estimates(reports))
     for period, _, vessels in estimates:
         assert vessels == pytest.approx(100_000 if period == "day" else 300_000, rel=0.03)

@@ -58,7 +58,8 @@ def test_the_route_for_floods_gives_the_same_result(spark, awkward_dir, monkeypa
 def test_floods_beyond_the_heaviest_are_still_judged_exactly(spark, awkward_dir, monkeypatch):
     treat_every_repeat_as_a_flood(monkeypatch, 2)
     monkeypatch.setattr(floods, "MAX_FLOODS", 3)
-    assert_rows(classify.classify(load_reports(spark, awkward_dir)), run_sql(awkward_dir, STATEMENTS["classify_reports"]))
+    expected = run_sql(awkward_dir, STATEMENTS["classify_reports"])
+    assert_rows(classify.classify(load_reports(spark, awkward_dir)), expected)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,8 @@ from wakeline.functions.signature import record_signature, shortest_text
 
 
 def evaluate(spark, values, data_type, expression):
-    return [row[0] for row in frame(spark, [(v,) for v in values], f"v {data_type}").select(expression(F.col("v"))).collect()]
+    rows = frame(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
 
 def shortest_digits(value):
@@ -35,9 +36,11 @@ def test_doubles_are_written_in_their_fewest_digits(spark):
 
 
 def test_signature_covers_the_report_fields_and_not_the_file(spark):
-    rows = [report(5, " é ", 23.61, None, NAN, 90.0, -0.0, file) for file in ("a.csv", "b.csv")] + [(None,) * 7 + ("c",)]
+    rows = [report(5, " é ", 23.61, None, NAN, 90.0, -0.0, file) for file in ("a.csv", "b.csv")]
+    rows.append((None,) * 7 + ("c",))
     texts = ["5|| é ||23.61||<NULL>||NaN||90.0||-0.0"] * 2 + ["||".join(["<NULL>"] * 7)]
-    assert_rows(frame(spark, rows).select(record_signature()), [(hashlib.sha256(t.encode()).hexdigest(),) for t in texts])
+    expected = [(hashlib.sha256(text.encode()).hexdigest(),) for text in texts]
+    assert_rows(frame(spark, rows).select(record_signature()), expected)
 
 
 def test_seconds_are_formatted_from_their_exact_binary_value(spark):
@@ -66,7 +69,8 @@ def test_calendar_parts_are_utc_in_any_session_zone(spark):
 
 
 def test_absurd_clocks_have_no_date_and_raise_no_error(spark):
-    rows = frame(spark, [(2**63 - 1,), (-(2**63),), (None,)], "timestamp bigint").withColumns(clock.event_time_columns())
+    clocks = frame(spark, [(2**63 - 1,), (-(2**63),), (None,)], "timestamp bigint")
+    rows = clocks.withColumns(clock.event_time_columns())
     assert_rows(rows.select("event_ts", "year", "month", "day"), [(None,) * 4] * 3)
 
 

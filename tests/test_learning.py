@@ -6,7 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, FIX_SCHEMA, HOUR, JULY, MINUTE, assert_rows, frame, haversine_km, report, rows_of, run_sql
+from tests.support import (
+    DAY,
+    FIX_SCHEMA,
+    HOUR,
+    JULY,
+    MINUTE,
+    assert_rows,
+    frame,
+    haversine_km,
+    report,
+    rows_of,
+    run_sql,
+)
 from wakeline.learning import arrival, forecast, routes, speed, vessels
 from wakeline.learning.least_squares import LinearModel
 from wakeline.operators.classify import usable_reports
@@ -54,7 +66,8 @@ def test_forecasts_more_than_halve_the_error_of_standing_still(spark, any_dir, i
 
 
 def test_speed_estimates_are_within_a_knot_and_a_half(spark, any_dir, is_real_traffic):
-    rows = [row for row, _ in paired(plans.estimate_speed(spark, any_dir), run_sql(any_dir, truth.SPEEDS_TO_ESTIMATE), 3)]
+    facts = run_sql(any_dir, truth.SPEEDS_TO_ESTIMATE)
+    rows = [row for row, _ in paired(plans.estimate_speed(spark, any_dir), facts, 3)]
     assert all(0 <= estimate < math.inf for *_, estimate in rows)
     if is_real_traffic:
         assert mean(abs(stated - estimate) for _, _, stated, estimate in rows if stated is not None) <= 1.5
@@ -72,7 +85,8 @@ def test_arrival_predictions_beat_the_median(spark, any_dir, is_real_traffic):
 
 
 def test_ship_types_are_learned_from_the_train_split(spark, any_dir, large_gulf_dir):
-    rows = [row for row, _ in paired(plans.classify_ship_type(spark, any_dir), run_sql(any_dir, truth.VESSEL_LABELS), 3)]
+    facts = run_sql(any_dir, truth.VESSEL_LABELS)
+    rows = [row for row, _ in paired(plans.classify_ship_type(spark, any_dir), facts, 3)]
     assert {guess for *_, guess in rows} <= {label for _, split, label, _ in rows if split == "train"}
     if any_dir == large_gulf_dir:
         assert mean(guess == label for _, split, label, guess in rows if split == "test") >= 0.5
@@ -120,13 +134,15 @@ def test_predictions_do_not_look_ahead(spark, gulf_dir):
     examples = arrival.backtest(fixes, zones, REPORT_CUTOFF_TS)
     now = examples.where(F.col("arrival_ts") - F.col("timestamp") > 20 * MINUTE).agg(F.max("timestamp")).first()[0]
     is_past = F.col("timestamp") <= now
-    other_future = {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in (("lon", 23.625), ("lat", 37.932), ("speed", 0.0))}
+    moored = {"lon": 23.625, "lat": 37.932, "speed": 0.0}
+    other_future = {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in moored.items()}
     for predict in (
         lambda rows: forecast.backtest(rows, REPORT_CUTOFF_TS),
         lambda rows: arrival.backtest(rows, zones, REPORT_CUTOFF_TS).drop("arrival_ts"),
     ):
         honest = predict(fixes).where(is_past)
-        assert_rows(predict(fixes.withColumns(other_future)).join(honest, ["vessel_id", "timestamp"], "left_semi"), honest)
+        misled = predict(fixes.withColumns(other_future))
+        assert_rows(misled.join(honest, ["vessel_id", "timestamp"], "left_semi"), honest)
 
 
 def crossing(rng, vessel, start_ts, bulge=0.0, minutes=60, eastward=True):
@@ -146,7 +162,8 @@ def strait_marks(spark):
     fixes += [fix for day in range(10) for fix in crossing(rng, "coastal", morning + day * DAY, bulge=0.1)]
     fixes += [*crossing(rng, "detour", morning, bulge=-0.15), *crossing(rng, "racer", morning, minutes=20)]
     fixes += crossing(rng, "night", JULY + 2 * HOUR)
-    fixes += [("east-0", morning + 30_000, 0.0, 0.0), ("moored", JULY, 23.0, 37.5), ("moored", JULY + MINUTE, 23.0, 37.5)]
+    fixes += [("moored", JULY, 23.0, 37.5), ("moored", JULY + MINUTE, 23.0, 37.5)]
+    fixes += [("east-0", morning + 30_000, 0.0, 0.0), ("east-0", morning + 20 * MINUTE, 0.0, 0.0)]
     return routes.trip_marks(frame(spark, fixes, FIX_SCHEMA))
 
 
@@ -166,13 +183,15 @@ def test_a_ferry_that_never_stops_reporting_makes_one_trip_per_crossing(spark):
         vessel, arrival_ts, *berth = fixes[-1]
         fixes += [(vessel, ts, *berth) for ts in range(arrival_ts + 5_000, arrival_ts + 20 * MINUTE, 5_000)]
     found = routes.discover_routes(routes.trip_marks(frame(spark, fixes, FIX_SCHEMA)))
-    assert_rows(found.select("trips", F.round("start_lon", 1), F.round("end_lon", 1)), [(20, 23.0, 23.3), (20, 23.3, 23.0)])
+    ends = found.select("trips", F.round("start_lon", 1), F.round("end_lon", 1))
+    assert_rows(ends, [(20, 23.0, 23.3), (20, 23.3, 23.0)])
 
 
 def test_the_odd_trips_rank_first_each_for_its_own_reason(strait_marks):
     ranking = routes.unusual_trips(strait_marks).collect()
     assert [trip.rank for trip in ranking] == list(range(1, 64))
-    assert {trip.vessel_id: trip.main_reason for trip in ranking[:3]} == {"detour": "path", "racer": "pace", "night": "hour"}
+    reasons = {trip.vessel_id: trip.main_reason for trip in ranking[:3]}
+    assert reasons == {"detour": "path", "racer": "pace", "night": "hour"}
 
 
 @pytest.mark.parametrize("tables", ["gulf_dir", "awkward_dir"])

@@ -51,7 +51,8 @@ def test_files_are_excluded_by_a_pattern_anywhere_in_their_path(spark, tmp_path)
         (tmp_path / name).write_text(f"{HEADER}\n{LINE}\n")
 
     def files_read(**options):
-        return sorted(row.source_file for row in raw_csv.read_raw_files(spark, f"{tmp_path}/*/*.csv", **options).collect())
+        rows = raw_csv.read_raw_files(spark, f"{tmp_path}/*/*.csv", **options)
+        return sorted(row.source_file for row in rows.collect())
 
     assert files_read() == ["a.csv", "c_SAMPLE.csv"]
     assert files_read(exclude="") == ["a.csv", "b_sample.csv", "c_SAMPLE.csv", "e.csv"]
@@ -88,7 +89,8 @@ def test_a_size_snapshot_counts_hidden_and_empty_entries(spark, tmp_path):
     (tmp_path / "a" / "part é").write_bytes(bytes(1100))
     (tmp_path / ".hidden").write_bytes(bytes(52))
     expected = [("", 3, 3, 1152, "1.12 KiB"), ("/a", 2, 2, 1100, "1.07 KiB"), ("/a/empty", 1, 0, 0, "0 B")]
-    assert_rows(folder_sizes(list_tree(spark, f"{tmp_path}/")), [(f"{tmp_path}{path}", *rest) for path, *rest in expected])
+    sizes = folder_sizes(list_tree(spark, f"{tmp_path}/"))
+    assert_rows(sizes, [(f"{tmp_path}{path}", *rest) for path, *rest in expected])
 
 
 def _session_stub(master, checkpoint_dir):

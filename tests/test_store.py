@@ -26,7 +26,8 @@ def parts(tmp_path, month="*"):
 
 
 def test_append_adds_only_new_records_and_rewrites_nothing(spark, store, tmp_path):
-    delivery = frame(spark, [report(JULY, heading=511.0, speed=NAN, file="n"), report(JULY + 1, file="n"), report(None)])
+    repeat, new = report(JULY, heading=511.0, speed=NAN, file="n"), report(JULY + 1, file="n")
+    delivery = frame(spark, [repeat, new, report(None)])
     before = parts(tmp_path)
     store.append_new(delivery)
     after = parts(tmp_path)

@@ -35,7 +35,10 @@ def at(minute, **values):
 
 
 def in_minutes(alerts, *columns):
-    return [((row.start_ts - JULY) // MINUTE, (row.end_ts - JULY) // MINUTE, *[row[c] for c in columns]) for row in alerts.collect()]
+    return [
+        ((row.start_ts - JULY) // MINUTE, (row.end_ts - JULY) // MINUTE, *[row[name] for name in columns])
+        for row in alerts.collect()
+    ]
 
 
 def test_late_reports_split_and_withdraw_gaps(spark, tmp_path, deliver):

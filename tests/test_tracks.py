@@ -84,7 +84,8 @@ def test_sea_distances_equal_plain_dijkstra_whatever_the_tiles(spark, request, t
     data_dir = request.getfixturevalue(tables)
     ports = rows_of(run_sql(data_dir, "SELECT min_lon, max_lon, min_lat, max_lat FROM sea_zones WHERE kind = 'port'"))
     fixes, zones = tracks.to_fixes(load_reports(spark, data_dir)), load_table(spark, data_dir, "sea_zones")
-    assert_rows(seaways.distance_to_port(fixes, zones, tile_cells), distances_by_dijkstra(sorted_fixes(data_dir), ports))
+    expected = distances_by_dijkstra(sorted_fixes(data_dir), ports)
+    assert_rows(seaways.distance_to_port(fixes, zones, tile_cells), expected)
 
 
 @pytest.mark.parametrize("crowd_sample_share", [0.0, 1.0], ids=["whole cubes", "cubes in blocks"])
@@ -105,7 +106,8 @@ def test_no_meeting_is_missed_or_doubled_anywhere_on_the_globe(spark, monkeypatc
 def test_a_vessel_that_never_pauses_is_one_trip_worked_on_by_many_tasks(spark):
     minutes = 60 * 24 * 60
     place = [F.lit(23.5).alias("lon"), F.lit(37.5).alias("lat"), F.lit(0.0).alias("speed")]
-    fixes = spark.range(minutes).select(F.lit("ferry").alias("vessel_id"), (F.col("id") * MINUTE).alias("timestamp"), *place)
+    timestamp = (F.col("id") * MINUTE).alias("timestamp")
+    fixes = spark.range(minutes).select(F.lit("ferry").alias("vessel_id"), timestamp, *place)
     last = (minutes - 1) * MINUTE
     assert_rows(voyages.trips(fixes), [("ferry", 1, 0, last, minutes, 23.5, 37.5, 23.5, 37.5)])
     assert_rows(voyages.stops(fixes), [("ferry", 0, last, minutes, 23.5, 37.5)])

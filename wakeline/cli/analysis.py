@@ -24,7 +24,12 @@ def count(spark: SparkSession, options: Namespace) -> None:
 def show(spark: SparkSession, options: Namespace) -> None:
     """List clean positions that pass the filters."""
     rows = analytics.list_positions(
-        _clean_table(spark, options), filters(options), options.select, options.sort_by, options.sort_desc, options.limit
+        _clean_table(spark, options),
+        filters(options),
+        options.select,
+        options.sort_by,
+        options.sort_desc,
+        options.limit,
     )
     display(rows, options.limit)
 

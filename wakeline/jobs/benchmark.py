@@ -29,6 +29,8 @@ from wakeline.sources.run_files import read_run_files
 # Return codes of an iteration, as a shell would give them.
 OK, FAILED, TIMED_OUT = 0, 1, 124
 
+Request = Callable[[], object]
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -87,7 +89,7 @@ def _time_limit(spark: SparkSession, seconds: int) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
-def _iterate(spark: SparkSession, benchmark: Benchmark, request: Callable[[], object], folder: str, number: int) -> dict:
+def _iterate(spark: SparkSession, benchmark: Benchmark, request: Request, folder: str, number: int) -> dict:
     """Run the request once and save what it printed. A failure is a result to record, not the end of the run."""
     printed, error, started_at, clock = io.StringIO(), "", _now(), time.perf_counter()
     try:
@@ -113,7 +115,7 @@ def _iterate(spark: SparkSession, benchmark: Benchmark, request: Callable[[], ob
     return result
 
 
-def run_benchmark(spark: SparkSession, benchmark: Benchmark, request: Callable[[], object], runs_dir: str) -> str:
+def run_benchmark(spark: SparkSession, benchmark: Benchmark, request: Request, runs_dir: str) -> str:
     """Time `request` in a new folder `<runs_dir>/<mode>/<time>`, and return that folder.
 
     `meta.json` is written first and `results.json` after every iteration. `summary.json` comes last and marks the run
@@ -133,7 +135,7 @@ def run_benchmark(spark: SparkSession, benchmark: Benchmark, request: Callable[[
         timed.append(_iterate(spark, benchmark, request, folder, len(timed) + 1))
         save("results.json", {"results": timed})
 
-    iterations = recorded_iterations(read_run_files(spark, folder))
-    reports.write_markdown(iterations.orderBy("iteration"), f"{folder}/iterations.md", benchmark.name, iteration_cells())
+    iterations = recorded_iterations(read_run_files(spark, folder)).orderBy("iteration")
+    reports.write_markdown(iterations, f"{folder}/iterations.md", benchmark.name, iteration_cells())
     save("summary.json", summarize_runs(iterations).first().asDict())
     return folder

@@ -113,7 +113,8 @@ def preprocess_files(
 
 def write_clean_table(reports: DataFrame, path: str, mode: str = "error") -> None:
     """Write only the clean table of a delivery."""
-    write_in_place(classify.clean_part(classify.judge(classify.usable_reports(reports), in_time_order=True)), path, mode)
+    judged = classify.judge(classify.usable_reports(reports), in_time_order=True)
+    write_in_place(classify.clean_part(judged), path, mode)
 
 
 def write_quarantine_table(reports: DataFrame, path: str, mode: str = "error") -> None:

@@ -45,7 +45,8 @@ class PositionStore:
     def replace_months(self, reports: DataFrame, months: Sequence[tuple[int, int]]) -> None:
         """Replace the given (year, month) partitions with the delivery's clean rows of those months."""
         in_period = any_of(Filters(year=year, month=month).implied_times() for year, month in months)
-        delivered = classify.usable_reports(reports.where(in_period)).withColumns(month_columns()).where(in_months(months))
+        dated = classify.usable_reports(reports.where(in_period)).withColumns(month_columns())
+        delivered = dated.where(in_months(months))
         incoming = classify.clean_table_rows(delivered).select(*self.read().columns)
         write_partitioned(incoming, self.path, REPLACE_PARTITIONS)
         # Spark only replaces partitions that receive rows; a month delivered as empty must lose its old rows too.

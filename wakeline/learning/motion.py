@@ -21,7 +21,8 @@ def kmh(of_velocity: Column) -> Column:
 def reported_velocity() -> Column:
     """The velocity that the fix's `speed` and `course` state; null if either is missing or the speed is impossible."""
     speed_kmh, course = F.col("speed") * KMH_PER_KNOT, F.radians("course")
-    return F.when((speed_kmh <= MAX_KMH) & course.isNotNull(), velocity(speed_kmh * F.sin(course), speed_kmh * F.cos(course)))
+    stated = velocity(speed_kmh * F.sin(course), speed_kmh * F.cos(course))
+    return F.when((speed_kmh <= MAX_KMH) & course.isNotNull(), stated)
 
 
 def tracked_velocity() -> Column:

@@ -128,7 +128,8 @@ def discover_routes(marks: DataFrame, tolerance_km: float = 3.0, min_trips: int
     """One row per customary route, busiest first: its traffic, its ends and its mean line as well-known text."""
     line = F.col("line")
     points = F.transform(line, lambda point: F.format_string("%.5f %.5f", point["lon"], point["lat"]))
-    ends = {f"{end}_{axis}": line[at][axis] for end, at in (("start", 0), ("end", WAYPOINTS - 1)) for axis in ("lon", "lat")}
+    start, end = line[0], line[WAYPOINTS - 1]
+    ends = {"start_lon": start["lon"], "start_lat": start["lat"], "end_lon": end["lon"], "end_lat": end["lat"]}
     return (
         assign_routes(materialize(trip_shapes(marks), "shapes"), tolerance_km)
         .groupBy("route_id")
@@ -209,11 +210,11 @@ def unusual_trips(marks: DataFrame) -> DataFrame:
         return F.coalesce((F.col(name) - mean) / spread, F.lit(0.0))
 
     scores = {name: standardised(name) for name in aspects}
-    greatest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()])
+    named_scores = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
     scored = trips.select(
         *_TRIP,
         F.round(sum(scores.values()), 6).alias("score"),
-        greatest["name"].alias("main_reason"),
+        F.greatest(*named_scores)["name"].alias("main_reason"),
         *[score.alias(f"{name}_score") for name, score in scores.items()],
     )
     return with_rank(scored, "score", ["vessel_id", "start_ts"]).orderBy("rank")

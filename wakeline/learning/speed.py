@@ -72,5 +72,6 @@ def flag_anomalies(fixes: DataFrame, norms: DataFrame, max_spreads: float = 3.0)
         fixes.where(F.isnotnull("speed"))
         .withColumns(cell_columns(_NORM_CELLS_PER_DEGREE))
         .join(lookup_table(norms, "speed-norms"), ["cell_x", "cell_y"], "left")
-        .select("vessel_id", "timestamp", "speed", "usual_speed", "usual_spread", departs.eqNullSafe(True).alias("anomalous"))
+        .withColumn("anomalous", departs.eqNullSafe(True))
+        .select("vessel_id", "timestamp", "speed", "usual_speed", "usual_spread", "anomalous")
     )

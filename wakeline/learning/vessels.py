@@ -70,7 +70,8 @@ def classify_ship_types(reports: DataFrame, registry: DataFrame, cutoff_ts: int)
     since = F.col("declared.since_ts")
     split = F.when(since < cutoff_ts, "train").when(since >= cutoff_ts, "test").otherwise("unlabelled")
     described = _movement_features(reports).join(labels, "vessel_id", "left")
-    vessels = described.select("vessel_id", split.alias("split"), F.col("declared.ship_type").alias("label"), "features")
+    label = F.col("declared.ship_type")
+    vessels = described.select("vessel_id", split.alias("split"), label.alias("label"), "features")
     return _predict_types(materialize(vessels, "vessels")).select("vessel_id", "split", "label", "predicted_type")
 
 

@@ -24,7 +24,8 @@ def anchorage_areas(positions: DataFrame, cells_per_degree: int = 500, min_slow_
         "dense-cells",
     )
     around = [F.struct((cell.cell_x + dx).alias("cell_x"), (cell.cell_y + dy).alias("cell_y")) for dx, dy in _TOUCHING]
-    touching = dense.select(cell.alias("origin"), F.explode(F.array(*around)).alias("cell")).join(dense, "cell", "left_semi")
+    candidates = dense.select(cell.alias("origin"), F.explode(F.array(*around)).alias("cell"))
+    touching = candidates.join(dense, "cell", "left_semi")
     return dense.join(connected_components(touching), cell == F.col("node")).select(
         "cell.*",
         "slow_records",

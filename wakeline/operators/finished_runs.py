@@ -1,6 +1,6 @@
 """Gathering finished benchmark runs from the files they left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
@@ -12,14 +12,14 @@ from wakeline.sources.run_files import run_documents
 
 def finished_runs(files: DataFrame) -> DataFrame:
     """One flat row per run that has a sound summary, with its metadata where that is sound too."""
-    meta = run_documents(files, "meta.json").withColumns(data_size_columns()).drop("mode", "run_timestamp", "data_sizes")
+    meta = run_documents(files, "meta.json").withColumns(data_size_columns())
     summaries = run_documents(files, "summary.json").withColumns(
         {
             "runs_dir": F.coalesce(parent(parent(F.col("run_dir"))), F.lit("")),
             "durations_seconds_ok": F.coalesce("durations_seconds_ok", F.array()),
         }
     )
-    return summaries.join(meta, "run_dir", "left")
+    return summaries.join(meta.drop("mode", "run_timestamp", "data_sizes"), "run_dir", "left")
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -31,6 +31,10 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_labels(name: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_set(label(F.col(name)))), ", ")
+
+
 def pool_runs(runs: DataFrame) -> DataFrame:
     """Timings over all ok iterations of each benchmark and mode, rather than a mean of the runs' means.
 
@@ -38,10 +42,7 @@ def pool_runs(runs: DataFrame) -> DataFrame:
     """
     durations = F.array_compact("durations_seconds_ok")
     run_seconds = F.aggregate(durations, F.lit(0.0), lambda seconds, duration: seconds + duration)
-    sizes = [
-        F.array_join(F.sort_array(F.collect_set(label(F.col(f"{stage}_content_size_human")))), ", ").alias(f"{stage}_size")
-        for stage in DATA_STAGES
-    ]
+    sizes = [_distinct_labels(f"{stage}_content_size_human").alias(f"{stage}_size") for stage in DATA_STAGES]
     return (
         runs.groupBy(label(F.col("benchmark_name")).alias("benchmark_name"), "mode")
         .agg(

@@ -54,7 +54,11 @@ def merge_by_instant(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     instants = (
         _both_sides(incoming.select(*INSTANT_KEYS, *values), stored.select(*INSTANT_KEYS, *values))
         .groupBy(*INSTANT_KEYS)
-        .agg(best(is_incoming).alias("new"), best(~is_incoming).alias("old"), F.count_if(~is_incoming).alias("old_rows"))
+        .agg(
+            best(is_incoming).alias("new"),
+            best(~is_incoming).alias("old"),
+            F.count_if(~is_incoming).alias("old_rows"),
+        )
     )
     outcome = (
         F.when(old.isNull(), "inserted")

@@ -45,7 +45,8 @@ def exact_percentiles(
     wanted_bands = (
         banded.groupBy(*keys, "band")
         .agg(F.sum(count).alias("count"))
-        .withColumns({"ahead": F.sum(count).over(group.orderBy("band")) - count, "group_size": F.sum(count).over(group)})
+        .withColumn("ahead", F.sum(count).over(group.orderBy("band")) - count)
+        .withColumn("group_size", F.sum(count).over(group))
         .where(any_of(holds_a_position))
         .drop("count")
     )

@@ -36,7 +36,8 @@ def speeds_by_ship_type(positions: DataFrame, registry: DataFrame) -> DataFrame:
 def vessel_directory(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """One line per vessel that is registered or was heard: its latest name and length, and when it was active."""
     latest = F.min(F.struct(newest_first("declared_ts"), *nulls_last("vessel_name", "length_m")))
-    declared = registry.where(has_vessel_id() & F.isnotnull("declared_ts")).groupBy("vessel_id").agg(latest.alias("latest"))
+    declarations = registry.where(has_vessel_id() & F.isnotnull("declared_ts"))
+    declared = declarations.groupBy("vessel_id").agg(latest.alias("latest"))
     heard = reports.groupBy("vessel_id").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),

@@ -42,7 +42,7 @@ def timing_texts() -> dict[str, Column]:
 
 def data_size_columns() -> dict[str, Column]:
     """The nested `data_sizes` of a run's metadata as flat columns."""
-    fields = {"input_path": "path", "content_size_bytes": "content_size_bytes", "content_size_human": "content_size_human"}
+    fields = {"input_path": "path", **{name: name for name in ("content_size_bytes", "content_size_human")}}
     return {
         f"{stage}_{name}": F.col("data_sizes")[stage][field] for stage in DATA_STAGES for name, field in fields.items()
     }

@@ -90,7 +90,8 @@ def shortest_distances(links: DataFrame, sources: DataFrame, tile_cells: int = T
     while True:
         with_news = known.where("fresh").withColumns(tile).select(*tile_keys).distinct()
         tile_links, tile_known = (
-            side.withColumns(tile).join(with_news, tile_keys, "left_semi").groupBy(*tile_keys) for side in (links, known)
+            side.withColumns(tile).join(with_news, tile_keys, "left_semi").groupBy(*tile_keys)
+            for side in (links, known)
         )
         offers = tile_links.cogroup(tile_known).applyInArrow(
             _settle_tile, "cell_x int, cell_y int, distance_km double, fresh boolean"

@@ -7,7 +7,6 @@ day with too many fixes for one task first has its upper levels split by Spark a
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +140,8 @@ def _cut_into_sections(days: DataFrame, tolerance: int) -> DataFrame:
     plane = [F.round(F.col(name) * STEPS_PER_DEGREE).cast("bigint") for name in ("lon", "lat")]
     point = F.struct("timestamp", plane[0].alias("x"), plane[1].alias("y"))
     fixes = materialize(days.withColumn("point", point), "long-tracks")
-    halves = [F.struct(F.col(a).alias("start"), F.col(b).alias("end")) for a, b in pairwise(("start", "farthest", "end"))]
+    farthest = F.col("farthest")
+    halves = [F.struct("start", farthest.alias("end")), F.struct(farthest.alias("start"), "end")]
     too_long = F.col("bends") & (F.col("fixes") > MAX_SECTION_FIXES)
 
     segments, settled = fixes.groupBy(*DAY_KEYS).agg(F.min("point").alias("start"), F.max("point").alias("end")), []

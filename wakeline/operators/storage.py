@@ -21,8 +21,9 @@ def folder_sizes(entries: DataFrame) -> DataFrame:
         F.count_if(~is_dir).alias("file_count"),
         total("size_bytes", ~is_dir).alias("content_size_bytes"),
     )
-    depths = F.sequence(F.lit(1), F.array_size(F.split(folder, "/")))
-    itself_and_ancestors = F.transform(depths, lambda depth: F.call_function("substring_index", folder, F.lit("/"), depth))
+    names = F.split(folder, "/")
+    depths = F.sequence(F.lit(1), F.array_size(names))
+    itself_and_ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
     is_listed = F.bool_or((F.col("path") == folder) & (F.col("dir_count") > 0))
     sums = [F.sum(name).alias(name) for name in ("dir_count", "file_count", "content_size_bytes")]
     return (

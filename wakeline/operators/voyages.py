@@ -15,9 +15,9 @@ from wakeline.operators import tracks
 
 def daily_distance(points: DataFrame) -> DataFrame:
     """Distance sailed and time tracked for each vessel and day, leaving out silences and impossible jumps."""
-    km, ms = F.col("leg_km"), F.col("leg_ms")
+    previous, km, ms = F.col("previous"), F.col("leg_km"), F.col("leg_ms")
     legs = tracks.with_previous(points).withColumns(
-        {"leg_km": distance_km(F.col("previous"), this_fix()), "leg_ms": F.col("timestamp") - F.col("previous.timestamp")}
+        {"leg_km": distance_km(previous, this_fix()), "leg_ms": F.col("timestamp") - previous["timestamp"]}
     )
     counts = km / (ms / HOUR_MS) <= MAX_KMH
     return (
@@ -75,6 +75,7 @@ def resample(points: DataFrame, tick_ms: int = 5 * MINUTE_MS) -> DataFrame:
     # A fix answers for the ticks after the fix before, up to its own time. After a silence that is its own time alone.
     first_ms = F.coalesce(previous["timestamp"] + 1, ts)
     last_tick = period_start(ts, tick_ms)
+    ticks = F.when(last_tick >= first_ms, F.sequence(last_tick, first_ms, F.lit(-tick_ms)))
     progress = (tick_ts - previous["timestamp"]) / (ts - previous["timestamp"])
     coordinates = [
         F.when(tick_ts == ts, F.col(axis))
@@ -84,6 +85,6 @@ def resample(points: DataFrame, tick_ms: int = 5 * MINUTE_MS) -> DataFrame:
     ]
     return (
         tracks.with_previous(points)
-        .withColumn("tick_ts", F.explode(F.when(last_tick >= first_ms, F.sequence(last_tick, first_ms, F.lit(-tick_ms)))))
+        .withColumn("tick_ts", F.explode(ticks))
         .select("vessel_id", tick_ts, *coordinates, (tick_ts != ts).alias("interpolated"))
     )

@@ -19,7 +19,8 @@ _STANDARD_COUNTS = {
 
 def _listing(columns: str, condition: str, direction: str, limit: int) -> str:
     ties = ", ".join(f"{name} NULLS FIRST" for name in columns.split(", "))
-    return f"WITH {CLEAN} SELECT {columns} FROM clean WHERE {condition} ORDER BY timestamp {direction}, {ties} LIMIT {limit}"
+    order = f"timestamp {direction}, {ties}"
+    return f"WITH {CLEAN} SELECT {columns} FROM clean WHERE {condition} ORDER BY {order} LIMIT {limit}"
 
 
 ANALYTICS_COUNT = f"WITH {CLEAN} " + " UNION ALL ".join(
@@ -38,13 +39,16 @@ ANALYTICS_STATS = f"""
 WITH {CLEAN} SELECT month, {statistics("speed")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY month"""
 
 STATS_BUSIEST_MONTHS = f"""
-WITH {CLEAN} SELECT month, {statistics("speed")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY records DESC, month"""
+WITH {CLEAN} SELECT month, {statistics("speed")}
+FROM clean WHERE year = 2018 GROUP BY month ORDER BY records DESC, month"""
 
 STATS_HEADING_COURSE = f"""
-WITH {CLEAN} SELECT month, {statistics("heading", "course")} FROM clean WHERE year = 2018 GROUP BY month ORDER BY month"""
+WITH {CLEAN} SELECT month, {statistics("heading", "course")}
+FROM clean WHERE year = 2018 GROUP BY month ORDER BY month"""
 
 STATS_YEAR_MONTH = f"""
-WITH {CLEAN} SELECT year, month, {statistics("speed", "course")} FROM clean GROUP BY ALL ORDER BY year, month LIMIT 24"""
+WITH {CLEAN} SELECT year, month, {statistics("speed", "course")}
+FROM clean GROUP BY ALL ORDER BY year, month LIMIT 24"""
 
 STATS_OVERALL = f"""
 WITH {CLEAN}

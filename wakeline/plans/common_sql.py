@@ -62,7 +62,8 @@ judged AS (
         list_filter([
             CASE WHEN missing_required THEN 'missing_required' END,
             CASE WHEN invalid_geo THEN 'invalid_geo' END,
-            CASE WHEN duplicate_row THEN 'duplicate_row' END], lambda code: code IS NOT NULL) AS quarantine_reason_codes,
+            CASE WHEN duplicate_row THEN 'duplicate_row' END],
+            lambda code: code IS NOT NULL) AS quarantine_reason_codes,
         invalid_speed OR invalid_heading OR invalid_course AS quality_has_soft_issues
     FROM flagged)"""
 
@@ -71,7 +72,8 @@ def statistics(*metrics: str) -> str:
     """`records` and the four statistics of each metric. DuckDB's deviation fails on NaN, so that case is set apart."""
     per_metric = [
         f"""min({m}) AS {m}_min, max({m}) AS {m}_max, avg({m}) AS {m}_avg,
-    CASE WHEN bool_or(NOT isfinite({m})) THEN 'NaN'::DOUBLE ELSE stddev_pop({m}) FILTER (isfinite({m})) END AS {m}_stddev"""
+    CASE WHEN bool_or(NOT isfinite({m})) THEN 'NaN'::DOUBLE
+        ELSE stddev_pop({m}) FILTER (isfinite({m})) END AS {m}_stddev"""
         for m in metrics
     ]
     return ",\n    ".join(["count(*) AS records", *per_metric])

@@ -53,7 +53,8 @@ def _rows_written(files: str) -> str:
     SELECT 'clean' AS output_name, count(*) AS n FROM judged WHERE len(quarantine_reason_codes) = 0
     UNION ALL SELECT 'quarantine', count(*) FROM judged WHERE len(quarantine_reason_codes) > 0
     UNION ALL SELECT 'summary', 1
-    UNION ALL SELECT 'reason_counts', count(DISTINCT code) FROM (SELECT unnest(quarantine_reason_codes) AS code FROM judged))"""
+    UNION ALL SELECT 'reason_counts', count(DISTINCT code)
+        FROM (SELECT unnest(quarantine_reason_codes) AS code FROM judged))"""
 
 
 PREPROCESS_SAVE_MODES = f"""

@@ -85,7 +85,8 @@ SELECT source_file, first_file, count(*) AS shared_records, count(*) / any_value
 FROM sightings JOIN sizes USING (source_file) WHERE source_file <> first_file GROUP BY ALL"""
 
 VESSEL_ID_VARIANTS = f"""WITH {USABLE},
-ids AS (SELECT vessel_id, lower(trim(vessel_id, ' ' || chr(9))) AS tidied, count(*) AS records FROM usable GROUP BY ALL),
+ids AS (
+    SELECT vessel_id, lower(trim(vessel_id, ' ' || chr(9))) AS tidied, count(*) AS records FROM usable GROUP BY ALL),
 usual AS (SELECT DISTINCT ON (tidied) * FROM ids ORDER BY records DESC, vessel_id)
 SELECT ids.vessel_id, ids.records, usual.vessel_id AS usual_id, usual.records AS usual_records
 FROM ids JOIN usual USING (tidied) WHERE ids.vessel_id <> usual.vessel_id"""

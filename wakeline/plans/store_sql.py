@@ -10,7 +10,8 @@ APPEND_NEW_REPORTS = f"""
 WITH {CLEAN}, {_STORED}
 SELECT * FROM stored
 UNION ALL
-SELECT * FROM clean n ANTI JOIN stored s ON n.timestamp = s.timestamp AND n.vessel_id = s.vessel_id AND {_SAME_VALUES}"""
+SELECT * FROM clean n
+ANTI JOIN stored s ON n.timestamp = s.timestamp AND n.vessel_id = s.vessel_id AND {_SAME_VALUES}"""
 
 REPLACE_MONTHS = f"""
 WITH {CLEAN}, {_STORED}

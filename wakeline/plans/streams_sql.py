@@ -19,7 +19,8 @@ _IN_ZONES = "usable JOIN sea_zones ON lon BETWEEN min_lon AND max_lon AND lat BE
 
 STREAM_PREPROCESS = f"""
 WITH {judged("position_reports")}
-SELECT 'clean' AS destination, {REPAIRED_FIELDS}, quarantine_reason_codes FROM judged WHERE len(quarantine_reason_codes) = 0
+SELECT 'clean' AS destination, {REPAIRED_FIELDS}, quarantine_reason_codes
+FROM judged WHERE len(quarantine_reason_codes) = 0
 UNION ALL
 SELECT 'quarantine', {FIELDS}, quarantine_reason_codes FROM judged WHERE len(quarantine_reason_codes) > 0"""
 
@@ -37,7 +38,8 @@ STREAM_LATEST_POSITIONS = f"""
 WITH {CLEAN}
 SELECT {FIELDS} FROM clean
 QUALIFY row_number() OVER (
-    PARTITION BY vessel_id ORDER BY timestamp DESC, lon, lat, heading NULLS LAST, speed NULLS LAST, course NULLS LAST) = 1"""
+    PARTITION BY vessel_id
+    ORDER BY timestamp DESC, lon, lat, heading NULLS LAST, speed NULLS LAST, course NULLS LAST) = 1"""
 
 STREAM_REPORTING_GAPS = f"""
 WITH {FIXES}

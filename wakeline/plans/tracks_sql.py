@@ -74,7 +74,8 @@ FROM steps WHERE from_zone_id <> to_zone_id AND ms <= 43200000 GROUP BY ALL"""
 
 _ENCOUNTERS = f"""{FIXES},
 places AS (
-    SELECT vessel_id, {period_start(60_000)} AS minute_ts, arg_min(lon, timestamp) AS lon, arg_min(lat, timestamp) AS lat
+    SELECT vessel_id, {period_start(60_000)} AS minute_ts,
+        arg_min(lon, timestamp) AS lon, arg_min(lat, timestamp) AS lat
     FROM fixes WHERE speed > 1 GROUP BY 1, 2),
 meetings AS (
     SELECT a.vessel_id AS vessel_a, b.vessel_id AS vessel_b, minute_ts,

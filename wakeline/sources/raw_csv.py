@@ -36,7 +36,8 @@ def read_raw_files(
     path = unescaped(F.col("_metadata.file_path"))
     if exclude:
         rows = rows.where(~path.rlike(exclude))
-    return rows.select(*REPORT_FIELDS, (path if full_paths else unescaped(F.col("_metadata.file_name"))).alias("source_file"))
+    source_file = path if full_paths else unescaped(F.col("_metadata.file_name"))
+    return rows.select(*REPORT_FIELDS, source_file.alias("source_file"))
 
 
 def write_export(reports: DataFrame, folder: str, mode: str = "error") -> None:

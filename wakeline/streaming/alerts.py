@@ -6,6 +6,7 @@ is ever read again.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,24 +22,31 @@ from wakeline.streaming.job import StreamJob, sightings
 from wakeline.streaming.keyed_table import KeyedTable
 
 
-def _slot_spells(instants: DataFrame, keys: Sequence[str], max_pause_ms: int, *aggregates: Column) -> DataFrame:
-    """Reduce rows to one spell per clock slot. A slot is too short to hide a long pause, and this takes no sort."""
-    spells = instants.withColumns({"start_ts": F.col("timestamp"), "end_ts": F.col("timestamp")})
-    return _combine(spells.withColumn("spell", period_start(F.col("timestamp"), max_pause_ms)), keys, aggregates)
+@dataclass(frozen=True)
+class _SpellRule:
+    """Whose spells they are, what pause ends one, and aggregates to keep, which must also work on their own output."""
 
+    keys: Sequence[str]
+    max_pause_ms: int
+    aggregates: Sequence[Column]
 
-def _merge_spells(spells: DataFrame, keys: Sequence[str], max_pause_ms: int, *aggregates: Column) -> DataFrame:
-    """Join the spells that overlap or nearly touch. However busy a key is, it brings at most two per clock slot."""
-    in_order = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
-    heard_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (elapsed_ms(heard_until, F.col("start_ts")) <= max_pause_ms).eqNullSafe(True)
-    opened = spells.withColumn("opens", F.when(~continues, F.col("start_ts")))
-    return _combine(opened.withColumn("spell", F.max("opens").over(so_far(in_order))), keys, aggregates)
+    def by_slot(self, instants: DataFrame) -> DataFrame:
+        """Reduce rows to one spell per clock slot. A slot is too short to hide a long pause, so no window is needed."""
+        ts = F.col("timestamp")
+        slots = {"start_ts": ts, "end_ts": ts, "spell": period_start(ts, self.max_pause_ms)}
+        return self._combine(instants.withColumns(slots))
 
+    def merge(self, spells: DataFrame) -> DataFrame:
+        """Join the spells that overlap or nearly touch. However busy a key is, it brings at most two per clock slot."""
+        in_order = Window.partitionBy(*self.keys).orderBy("start_ts", "end_ts")
+        heard_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = (elapsed_ms(heard_until, F.col("start_ts")) <= self.max_pause_ms).eqNullSafe(True)
+        opened = spells.withColumn("opens", F.when(~continues, F.col("start_ts")))
+        return self._combine(opened.withColumn("spell", F.max("opens").over(so_far(in_order))))
 
-def _combine(spells: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    return spells.groupBy(*keys, "spell").agg(*span, *aggregates).drop("spell")
+    def _combine(self, spells: DataFrame) -> DataFrame:
+        span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
+        return spells.groupBy(*self.keys, "spell").agg(*span, *self.aggregates).drop("spell")
 
 
 class ReportingGaps(StreamJob):
@@ -57,9 +65,10 @@ class ReportingGaps(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         last_fix = F.min(F.struct(newest_first("end_ts"), "lon", "lat", *nulls_last("speed")))
-        rule = (["vessel_id"], MAX_SILENCE_MS, *[last_fix[name].alias(name) for name in ("lon", "lat", "speed")])
+        kept = [last_fix[name].alias(name) for name in ("lon", "lat", "speed")]
+        rule = _SpellRule(["vessel_id"], MAX_SILENCE_MS, kept)
         next_ts = F.lead("start_ts").over(Window.partitionBy("vessel_id").orderBy("start_ts"))
-        with computed_once(_slot_spells(batch, *rule)) as arrived:
+        with computed_once(rule.by_slot(batch)) as arrived:
             earliest = arrived.groupBy("vessel_id").agg(F.min("start_ts").alias("earliest_ts"))
             affected = (
                 self._spells.read_before(batch_id, earliest.select("vessel_id"))
@@ -67,7 +76,7 @@ class ReportingGaps(StreamJob):
                 .where(F.isnull("next_ts") | (F.col("next_ts") >= F.col("earliest_ts")))
                 .drop("earliest_ts")
             )
-            merged = _merge_spells(affected.drop("next_ts").unionByName(arrived), *rule).withColumn("next_ts", next_ts)
+            merged = rule.merge(affected.drop("next_ts").unionByName(arrived)).withColumn("next_ts", next_ts)
             with cached(self._spells.differences(affected, merged)) as changed:
                 self._spells.apply(batch_id, changed)
                 self._gaps.apply(batch_id, self._gaps_after(changed))
@@ -101,8 +110,9 @@ class SpeedingEpisodes(StreamJob):
         return instants.withColumn("instants", F.col("is_new").cast("bigint"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rule = (self._KEYS, self.MAX_PAUSE_MS, F.sum("instants").alias("instants"), F.max("speed_max").alias("speed_max"))
-        with computed_once(_slot_spells(batch, *rule)) as arrived:
+        totals = [F.sum("instants").alias("instants"), F.max("speed_max").alias("speed_max")]
+        rule = _SpellRule(self._KEYS, self.MAX_PAUSE_MS, totals)
+        with computed_once(rule.by_slot(batch)) as arrived:
             earliest = arrived.groupBy(*self._KEYS).agg(F.min("start_ts").alias("earliest_ts"))
             affected = (
                 self._episodes.read_before(batch_id, earliest.select(*self._KEYS))
@@ -110,7 +120,7 @@ class SpeedingEpisodes(StreamJob):
                 .where(elapsed_ms(F.col("end_ts"), F.col("earliest_ts")) <= self.MAX_PAUSE_MS)
                 .drop("earliest_ts")
             )
-            self._episodes.replace(batch_id, affected, _merge_spells(affected.unionByName(arrived), *rule))
+            self._episodes.replace(batch_id, affected, rule.merge(affected.unionByName(arrived)))
 
     def result(self) -> DataFrame:
         return self._episodes.read()

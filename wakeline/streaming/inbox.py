@@ -17,10 +17,13 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Stream the Parquet files that appear anywhere beneath a folder. A backlog is worked off in bounded batches."""
     batch_bytes = _BYTES_PER_TASK * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(folder)
 
 
-def replay(job: StreamJob, table: DataFrame, split_by: Sequence[str] = ("source_file",), deliveries: int = 2) -> DataFrame:
+def replay(
+    job: StreamJob, table: DataFrame, split_by: Sequence[str] = ("source_file",), deliveries: int = 2
+) -> DataFrame:
     """Feed a whole table through a streaming job and return the job's result.
 
     The table is dealt into deliveries by a hash of `split_by`, so they arrive out of time order. The job is stopped
@@ -31,7 +34,8 @@ def replay(job: StreamJob, table: DataFrame, split_by: Sequence[str] = ("source_
     waiting, inbox = f"{work}/waiting", f"{work}/inbox"
     dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting)
-    state_partitions = max(spark.sparkContext.defaultParallelism, filesystem.size_bytes(spark, waiting) // _BYTES_PER_TASK)
+    full_tasks = filesystem.size_bytes(spark, waiting) // _BYTES_PER_TASK
+    state_partitions = max(spark.sparkContext.defaultParallelism, full_tasks)
 
     filesystem.make_folder(spark, inbox)
     for number, delivery in enumerate(filesystem.glob(spark, f"{waiting}/delivery=*")):

@@ -44,10 +44,12 @@ class HourlyStats(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         new_records = sightings(usable_reports(stream), REPORT_FIELDS).where("is_new")
-        return new_records.select(period_start(F.col("timestamp"), HOUR_MS).alias("hour_ts"), finite_speed().alias("speed"))
+        hour_ts = period_start(F.col("timestamp"), HOUR_MS)
+        return new_records.select(hour_ts.alias("hour_ts"), finite_speed().alias("speed"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        by_hour = batch.groupBy("hour_ts").agg(record_count(), *metric_statistics("speed"), F.count("speed").alias("speed_count"))
+        statistics = [record_count(), *metric_statistics("speed"), F.count("speed").alias("speed_count")]
+        by_hour = batch.groupBy("hour_ts").agg(*statistics)
         with computed_once(by_hour) as added:
             stored = self._hours.read_before(batch_id, added.select("hour_ts"))
             self._hours.upsert(batch_id, _pooled_hours(stored.unionByName(added)))

@@ -53,7 +53,8 @@ class FileQuality(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         line, flags = F.col("line"), quality.fault_flags()
         return (
-            stream.where(raw_layout.is_data_file(F.col("source_file")) & (F.col("line_no") != 1) & ~raw_layout.is_blank(line))
+            stream.where(raw_layout.is_data_file(F.col("source_file")))
+            .where((F.col("line_no") != 1) & ~raw_layout.is_blank(line))
             .select("source_file", F.inline(F.array(raw_layout.parsed_report(line))))
             .groupBy("source_file")
             .agg(
