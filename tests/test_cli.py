@@ -68,6 +68,16 @@ def test_streaming_from_an_inbox(spark, wakeline, tmp_path):
     assert "needs --zones" in wakeline(f"stream zone-occupancy {folders}", status=1)
 
 
+def test_streaming_raw_files_as_they_arrive(wakeline, tmp_path):
+    command = f"stream preprocess --csv --inbox {tmp_path}/raw --output {tmp_path}/out"
+    write_csv(tmp_path / "raw/b.csv", f"{JULY},a,23,37,1,9,1")
+    write_csv(tmp_path / "raw/b_sample.csv", f"{JULY},skipped,23,37,1,9,1")
+    wakeline(command)
+    write_csv(tmp_path / "raw/a.csv", f"{JULY},a,23,37,1,9,1", f"{JULY + 1},a,23,37,1,9,1")
+    assert wakeline(command).count("[duplicate_row]") == 1
+    assert wakeline(f"count --input {tmp_path}/out/clean") == "2\n"
+
+
 def test_reports_and_ready_made_queries(spark, wakeline, awkward_dir, tmp_path):
     archive = f"--runs-dir {awkward_dir}/run_files.parquet"
     printed = wakeline(f"run-report {archive} --output-root {tmp_path}/reports --latest-only")

@@ -1,4 +1,4 @@
-"""Floods take their own route through many jobs, and must come out just as ordinary rows would."""
+"""Floods and busy vessels take their own route through many jobs, and must come out just as ordinary rows would."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from wakeline.sources.tables import load_reports
 
 def treat_every_repeat_as_a_flood(monkeypatch, lot_size):
     monkeypatch.setattr(floods, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(floods, "MIN_SAMPLED_ROWS", 2)
+    monkeypatch.setattr(floods, "MIN_FLOOD_ROWS", 2)
     monkeypatch.setattr(classify, "COPIES_PER_LOT", lot_size)
 
 
@@ -47,8 +47,7 @@ def test_the_size_of_lots_never_changes_a_result(spark, awkward_dir, monkeypatch
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["clean_table", "quarantine_table", "stream_preprocess", "duplicate_groups", "conflicting_reports", "vessel_stops"],
+    "name", ["clean_table", "quarantine_table", "stream_preprocess", "duplicate_groups", "conflicting_reports"]
 )
 def test_the_route_for_floods_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
     treat_every_repeat_as_a_flood(monkeypatch, 2)
@@ -57,15 +56,50 @@ def test_the_route_for_floods_gives_the_same_result(spark, awkward_dir, monkeypa
 
 def test_floods_beyond_the_heaviest_are_still_judged_exactly(spark, awkward_dir, monkeypatch):
     treat_every_repeat_as_a_flood(monkeypatch, 2)
-    monkeypatch.setattr(floods, "MAX_FLOODS", 3)
+    monkeypatch.setattr(floods, "MAX_HEAVY_KEYS", 3)
     expected = run_sql(awkward_dir, STATEMENTS["classify_reports"])
     assert_rows(classify.classify(load_reports(spark, awkward_dir)), expected)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["classify_reports", "duplicate_groups", "duplicate_ranks", "conflicting_reports", "vessel_daily_distance"],
+    [
+        "vessel_daily_distance",
+        "position_spikes",
+        "vessel_trips",
+        "vessel_stops",
+        "resample_tracks",
+        "zone_visits",
+        "port_flows",
+        "close_encounters",
+        "simplify_tracks",
+        "forecast_positions",
+        "estimate_speed",
+        "predict_port_arrival",
+    ],
+)
+def test_cutting_busy_vessels_by_the_hour_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
+    plan = PLANS[name]
+    expected = run_sql(awkward_dir, STATEMENTS[name]) if name in STATEMENTS else plan(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(floods, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(tracks, "BUSY_DAY_REPORTS", 5)
+    assert_rows(plan(spark, awkward_dir), expected)
+
+
+def linked_fixes(reports):
+    return tracks.with_neighbours(tracks.track_points(reports))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        classify.classify,
+        profiling.duplicate_groups,
+        profiling.numbered_copies,
+        profiling.conflicting_reports,
+        linked_fixes,
+    ],
 )
-def test_without_floods_one_scan_and_one_shuffle_remain(spark, gulf_dir, name):
-    plan = physical_plan(PLANS[name](spark, gulf_dir))
+def test_without_floods_one_scan_and_one_shuffle_remain(spark, gulf_dir, job):
+    plan = physical_plan(job(load_reports(spark, gulf_dir)))
     assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 1)

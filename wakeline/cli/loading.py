@@ -3,7 +3,7 @@
 from argparse import Namespace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.cli.options import add_command, add_delivery_options, delivery, display
 from wakeline.jobs.preprocess import preprocess_files
@@ -17,7 +17,8 @@ from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.partitioned import SAVE_MODES
 from wakeline.sources.raw_csv import write_sample_file
 from wakeline.streaming import alerts, traffic, validation
-from wakeline.streaming.inbox import read_inbox
+from wakeline.streaming.inbox import read_inbox, read_raw_inbox
+from wakeline.streaming.job import StreamJob
 
 _STREAM_JOBS = {
     "preprocess": validation.Preprocess,
@@ -91,15 +92,25 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     display(PositionStore(spark, options.store).compact().orderBy("year", "month"), _ROWS_SHOWN)
 
 
-def stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a stored result current from the Parquet files that arrive in a folder."""
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     if options.job in _STREAM_JOBS:
-        job = _STREAM_JOBS[options.job](spark, options.output)
-    elif options.zones:
-        job = _ZONE_STREAM_JOBS[options.job](spark, options.output, spark.read.parquet(options.zones))
-    else:
+        return _STREAM_JOBS[options.job](spark, options.output)
+    if not options.zones:
         raise ValueError(f"{options.job} needs --zones")
-    arrivals = read_inbox(spark, options.inbox, RAW_LINE_SCHEMA if options.job == "file-quality" else DELIVERED_SCHEMA)
+    return _ZONE_STREAM_JOBS[options.job](spark, options.output, spark.read.parquet(options.zones))
+
+
+def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.job == "file-quality":
+        if options.csv:
+            raise ValueError("file-quality reads numbered lines from Parquet, not CSV")
+        return read_inbox(spark, options.inbox, RAW_LINE_SCHEMA)
+    return read_raw_inbox(spark, options.inbox) if options.csv else read_inbox(spark, options.inbox, DELIVERED_SCHEMA)
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a stored result current from the files that arrive in a folder."""
+    job, arrivals = _stream_job(spark, options), _arrivals(spark, options)
     if options.every:
         job.start(arrivals, processingTime=options.every).awaitTermination()
     else:
@@ -147,6 +158,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "stream", stream)
     parser.add_argument("job", choices=[*_STREAM_JOBS, *_ZONE_STREAM_JOBS])
     parser.add_argument("--inbox", required=True, help="folder in which reports arrive, or lines for file-quality")
+    parser.add_argument("--csv", action="store_true", help="reports arrive as raw CSV files rather than as Parquet")
     parser.add_argument("--output", required=True, help="folder for the result and its checkpoint")
     parser.add_argument("--zones", help="Parquet table of sea zones, for the jobs that need them")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")

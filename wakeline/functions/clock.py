@@ -24,7 +24,7 @@ def epoch_ms(year: int, month: int = 1, day: int = 1) -> int:
     return int(datetime(year, month, day, tzinfo=timezone.utc).timestamp()) * 1000
 
 
-def period_index(ts: Column, length_ms: int) -> Column:
+def period_index(ts: Column, length_ms: int | Column) -> Column:
     """Number of the period that holds `ts`, counting periods of the given length from the epoch."""
     return F.floor(ts / length_ms)
 

@@ -36,12 +36,12 @@ _LEVELS = (_Detail(40, 16, 2), _Detail(20, 8, 1), _Detail(8, 8, 0.5), _Detail(0,
 def with_arrivals(points: DataFrame, ports: ZoneIndex) -> DataFrame:
     """The fixes at sea whose vessel is next in port within three hours, with `arrival_ts` and their `velocity`."""
     located = ports.join(points, "left").select(*points.columns, F.isnotnull("zone_id").alias("in_port"))
-    backwards = Window.partitionBy(*tracks.DAY_KEYS).orderBy(F.desc("timestamp"))
+    backwards = Window.partitionBy(*tracks.SLICE_KEYS).orderBy(F.desc("timestamp"))
     next_in_port = F.min(F.when(F.col("in_port"), F.col("timestamp"))).over(tracks.so_far(backwards))
     return (
-        tracks.day_slices(located, tracks.MAX_SILENCE_MS, HORIZON_MS)
+        tracks.in_slices(located, tracks.MAX_SILENCE_MS, HORIZON_MS)
         .withColumns({"arrival_ts": next_in_port, "previous": F.lead(this_fix()).over(backwards)})
-        .where(tracks.in_own_day() & ~F.col("in_port") & (_remaining_ms() <= HORIZON_MS))
+        .where(tracks.in_own_slice() & ~F.col("in_port") & (_remaining_ms() <= HORIZON_MS))
         .withColumn("velocity", first_known(reported_velocity(), tracked_velocity()))
         .withColumns({"knots": kmh(F.col("velocity")) / KMH_PER_KNOT, "turns": _heading_in_turns(F.col("velocity"))})
     )

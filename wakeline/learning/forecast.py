@@ -28,15 +28,15 @@ def with_targets(points: DataFrame) -> DataFrame:
     last, so the cost is a sort however many fixes those minutes hold.
     """
     fix, asks = this_fix(), F.col("asks")
-    backwards = Window.partitionBy(*tracks.DAY_KEYS).orderBy(F.desc("at_ts"), asks)
+    backwards = Window.partitionBy(*tracks.SLICE_KEYS).orderBy(F.desc("at_ts"), asks)
     return (
-        tracks.day_slices(points, tracks.MAX_SILENCE_MS, MAX_HORIZON_MS)
-        .withColumn("previous", F.lag(fix).over(tracks.along_day()))
+        tracks.in_slices(points, tracks.MAX_SILENCE_MS, MAX_HORIZON_MS)
+        .withColumn("previous", F.lag(fix).over(tracks.along_slice()))
         .withColumn("asks", F.explode(F.lit([False, True])))
         .withColumn("at_ts", F.try_add("timestamp", F.when(asks, MIN_HORIZON_MS).otherwise(0)))
         .withColumn("target", F.last(F.when(~asks, fix), ignorenulls=True).over(tracks.so_far(backwards)))
         .withColumn("horizon_ms", elapsed_ms(F.col("timestamp"), F.col("target.timestamp")))
-        .where(asks & tracks.in_own_day() & F.col("horizon_ms").between(MIN_HORIZON_MS, MAX_HORIZON_MS))
+        .where(asks & tracks.in_own_slice() & F.col("horizon_ms").between(MIN_HORIZON_MS, MAX_HORIZON_MS))
         .withColumns({"reported": reported_velocity(), "tracked": tracked_velocity()})
     )
 

@@ -34,8 +34,9 @@ def trip_marks(points: DataFrame) -> DataFrame:
     """The marks of every trip: `along_km`, place, compass `sector` and `knots`, beside the trip's times and length.
 
     Legs that are impossibly fast, or so slow that they are only a moored vessel's jitter, are not part of any trip.
+    `log_km` counts the distance sailed since the start of a slice, like a ship's log.
     """
-    previous, km, day_km = F.col("previous"), F.col("km"), F.col("day_km")
+    previous, km, log_km = F.col("previous"), F.col("km"), F.col("log_km")
     sailed = (
         tracks.with_previous(points, MAX_PAUSE_MS, every_ms=MINUTE_MS)
         .withColumn("km", geo.distance_km(previous, geo.this_fix()))
@@ -43,26 +44,26 @@ def trip_marks(points: DataFrame) -> DataFrame:
         .where(F.col("knots").between(SLOW_KNOTS, geo.MAX_KMH / geo.KMH_PER_KNOT))
         .withColumn("sector", geo.compass_sector(geo.bearing(previous, geo.this_fix())))
     )
-    legs = tracks.with_piece_start(tracks.with_day_neighbours(sailed), MAX_PAUSE_MS)
-    is_mark = F.ceil(day_km / MARK_KM) > F.ceil((day_km - km) / MARK_KM)
+    legs = tracks.with_piece_start(tracks.with_slice_neighbours(sailed), MAX_PAUSE_MS)
+    is_mark = F.ceil(log_km / MARK_KM) > F.ceil((log_km - km) / MARK_KM)
     pieces = tracks.run_pieces(
-        legs.withColumn("day_km", F.sum(km).over(tracks.so_far(tracks.along_day()))),
+        legs.withColumn("log_km", F.sum(km).over(tracks.so_far(tracks.along_slice()))),
         MAX_PAUSE_MS,
         (),
         F.sum(km).alias("km"),
-        F.min(day_km - km).alias("day_km_at_start"),
-        F.collect_list(F.when(is_mark, F.struct("day_km", "lon", "lat", "sector", "knots"))).alias("marks"),
+        F.min(log_km - km).alias("log_km_at_start"),
+        F.collect_list(F.when(is_mark, F.struct("log_km", "lon", "lat", "sector", "knots"))).alias("marks"),
     )
 
     trip = Window.partitionBy("vessel_id", "lane", "start_ts")
     return (
-        pieces.withColumn("offset_km", F.sum(km).over(trip.orderBy("piece_ts")) - km - F.col("day_km_at_start"))
+        pieces.withColumn("offset_km", F.sum(km).over(trip.orderBy("piece_ts")) - km - F.col("log_km_at_start"))
         .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(km).over(trip)})
         .where(F.col("length_km") >= MIN_TRIP_KM)
-        # The days of a vessel that never pauses have just met in one task; they part again before being unpacked.
-        .repartition(*tracks.DAY_KEYS)
+        # The slices of a vessel that never pauses have just met in one task; they part again before being unpacked.
+        .repartition(*tracks.SLICE_KEYS)
         .select(*_TRIP, "offset_km", F.inline("marks"))
-        .select(*_TRIP, (F.col("offset_km") + day_km).alias("along_km"), "lon", "lat", "sector", "knots")
+        .select(*_TRIP, (F.col("offset_km") + log_km).alias("along_km"), "lon", "lat", "sector", "knots")
     )
 
 

@@ -19,6 +19,7 @@ SEED = 42
 _SPEED_BANDS = (SLOW_KNOTS, 3, 5, 7, 9, 11, 13, 15, 18, 22, 28, MAX_KMH / KMH_PER_KNOT)
 # Ship types are free text. The forest tells this many apart; rarer spellings are never predicted.
 _MAX_CLASSES = 100
+_VESSELS_PER_TASK = 20_000
 
 
 def _movement_features(reports: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def _movement_features(reports: DataFrame) -> DataFrame:
 
 def _predict_types(vessels: DataFrame) -> DataFrame:
     train = vessels.where(F.col("split") == "train")
-    classes = [row.label for row in train.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_CLASSES)]
+    class_sizes = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_CLASSES))
+    classes = list(class_sizes)
     if len(classes) < 2:
         return vessels.withColumn("predicted_type", F.lit(next(iter(classes), None)).cast("string"))
 
@@ -53,7 +55,9 @@ def _predict_types(vessels: DataFrame) -> DataFrame:
     # One spare class is declared: a two-class model carries a summary that holds the session and cannot go to tasks.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes) + 1}}
     numbered = train.withColumns({**as_vector, "class_no": class_no}).withMetadata("class_no", nominal)
-    examples = numbered.where(F.col("class_no") >= 0)
+    # The forest draws its samples by position, so a fixed arrangement makes it depend on the train vessels alone.
+    tasks = sum(class_sizes.values()) // _VESSELS_PER_TASK + 1
+    examples = numbered.where(F.col("class_no") >= 0).repartition(tasks, "vessel_id").sortWithinPartitions("vessel_id")
     forest = RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=7, seed=SEED).fit(examples)
     predicted = forest.transform(vessels.withColumns(as_vector))
     return predicted.withColumn("predicted_type", F.get(F.lit(classes), F.col("prediction").cast("int")))

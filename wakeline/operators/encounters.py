@@ -8,7 +8,7 @@ from wakeline.functions.geo import EARTH_RADIUS_KM, distance_km, place
 from wakeline.functions.quality import SLOW_KNOTS
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import lookup_table
-from wakeline.operators.tracks import day_slices
+from wakeline.operators.tracks import SLICE_KEYS, in_slices
 
 _AXES = ("x", "y", "z")
 _CUBE_MINUTE = ["minute_ts", *_AXES]
@@ -23,11 +23,11 @@ SAMPLED_VESSELS_PER_BLOCK = 10
 def _minute_places(points: DataFrame) -> DataFrame:
     """Where each vessel was in each minute that it was under way: at its earliest moving fix of that minute."""
     return (
-        day_slices(points)
+        in_slices(points)
         .where(F.col("speed") > SLOW_KNOTS)
-        .groupBy("vessel_id", "day_no", period_start(F.col("timestamp"), MINUTE_MS).alias("minute_ts"))
+        .groupBy(*SLICE_KEYS, period_start(F.col("timestamp"), MINUTE_MS).alias("minute_ts"))
         .agg(F.min_by("lon", "timestamp").alias("lon"), F.min_by("lat", "timestamp").alias("lat"))
-        .drop("day_no")
+        .drop("slice_no")
     )
 
 

@@ -1,4 +1,4 @@
-"""Telling floods from ordinary reports, so that only floods pay for being aggregated before a shuffle.
+"""Finding the few keys with very many rows, so that only those pay for being aggregated before a shuffle.
 
 A *flood* is a vessel and instant with very many rows: a stuck receiver repeating one record, a stuck clock, or the
 all-null rows of unreadable lines. Floods must be reduced where they are read. For all other rows that step removes
@@ -6,30 +6,38 @@ next to nothing and costs a second shuffle. A small sample tells the two kinds a
 row takes, and either route gives the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.schema import INSTANT_KEYS
 
-# An instant counts as a flood from some 10,000 rows, and one of 40,000 is missed less than once in a hundred million.
+# At this share, a flood of four times the least size is missed less than once in a hundred million.
 SAMPLE_SHARE = 0.001
-MIN_SAMPLED_ROWS = 10
-# Whatever is lighter than this many heavier floods holds less than a ten-thousandth of the rows.
-MAX_FLOODS = 10_000
+MIN_FLOOD_ROWS = 10_000
+# Whatever is lighter than this many heavier keys holds less than a ten-thousandth of the rows.
+MAX_HEAVY_KEYS = 10_000
 
 
-def split_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ordinary rows and the rows of floods. All rows of one vessel and instant are on the same side.
+def has_heavy_key(rows: DataFrame, keys: Sequence[str], min_rows: int, within: Column | None = None) -> Column:
+    """Whether a row's key has about `min_rows` rows or more: in all, or else for some one value of `within`.
 
-    Sampling scans the two key columns once more, so cache rows that are costly to produce. If there is no flood, the
-    optimizer removes whatever is built on the second frame.
+    Sampling scans the key columns at once, so cache rows that are costly to produce. Without a heavy key the test is
+    a constant, and the optimizer removes whatever is built on rows that pass it.
     """
-    instant = F.xxhash64(*INSTANT_KEYS)
-    sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(instant.alias("instant")).count()
-    floods = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(MAX_FLOODS)
-    in_flood = instant.isin([flood.instant for flood in floods])
+    key, enough = F.xxhash64(*keys), F.col("count") >= min_rows * SAMPLE_SHARE
+    sample = rows.sample(SAMPLE_SHARE, seed=0).withColumn("key", key)
+    if within is None:
+        heavy = sample.groupBy("key").count().where(enough)
+    else:
+        heavy = sample.groupBy("key", within).count().where(enough).groupBy("key").agg(F.max("count").alias("count"))
+    return key.isin([row.key for row in heavy.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)])
+
+
+def split_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary rows and the rows of floods. All rows of one vessel and instant are on the same side."""
+    in_flood = has_heavy_key(rows, INSTANT_KEYS, MIN_FLOOD_ROWS)
     return rows.where(~in_flood), rows.where(in_flood)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from wakeline.functions.aggregates import total
-from wakeline.functions.clock import DAY_MS, period_index
+from wakeline.functions.clock import HOUR_MS, period_index
 from wakeline.operators.filters import all_of
 from wakeline.sources.scratch import materialize_and_measure
 
@@ -60,7 +60,7 @@ def with_value_in_force(reports: DataFrame, changes: DataFrame, value: str) -> D
     longest_history, size_bytes = per_vessel.agg(F.max("rows"), total("size")).first()
     if size_bytes <= BROADCAST_LIMIT_BYTES and (longest_history or 0) <= MAX_CHANGES_PER_VESSEL:
         return _value_from_broadcast_spans(reports, changes, value)
-    return _value_from_merged_days(reports, changes, value)
+    return _value_from_merged_hours(reports, changes, value)
 
 
 def _value_from_broadcast_spans(reports: DataFrame, changes: DataFrame, value: str) -> DataFrame:
@@ -74,21 +74,21 @@ def _value_from_broadcast_spans(reports: DataFrame, changes: DataFrame, value: s
     return reports.join(F.broadcast(spans), in_span, "left").select(*reports.columns, value)
 
 
-def _value_from_merged_days(reports: DataFrame, changes: DataFrame, value: str) -> DataFrame:
-    """Sort reports and changes together one vessel-day at a time, each day opening with the value it inherits."""
-    dated_reports = reports.withColumn("day_no", period_index(F.col("timestamp"), DAY_MS))
-    dated_changes = changes.withColumn("day_no", period_index(F.col("since_ts"), DAY_MS))
+def _value_from_merged_hours(reports: DataFrame, changes: DataFrame, value: str) -> DataFrame:
+    """Sort reports and changes together one vessel and hour at a time, each hour opening with the value it inherits."""
+    dated_reports = reports.withColumn("hour_no", period_index(F.col("timestamp"), HOUR_MS))
+    dated_changes = changes.withColumn("hour_no", period_index(F.col("since_ts"), HOUR_MS))
 
-    earlier_days = Window.partitionBy("vessel_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy("vessel_id").orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        dated_changes.unionByName(dated_reports.select("vessel_id", "day_no"), allowMissingColumns=True)
-        .groupBy("vessel_id", "day_no")
+        dated_changes.unionByName(dated_reports.select("vessel_id", "hour_no"), allowMissingColumns=True)
+        .groupBy("vessel_id", "hour_no")
         .agg(F.max_by(value, "since_ts").alias("closing"))
-        .select("vessel_id", "day_no", F.last("closing", ignorenulls=True).over(earlier_days).alias(value))
+        .select("vessel_id", "hour_no", F.last("closing", ignorenulls=True).over(earlier_hours).alias(value))
     )
     # An opening has no timestamp and a change no `is_report`; nulls sort first, which puts both ahead of a report.
-    day_so_far = (
-        Window.partitionBy("vessel_id", "day_no")
+    hour_so_far = (
+        Window.partitionBy("vessel_id", "hour_no")
         .orderBy("timestamp", "is_report")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -96,7 +96,7 @@ def _value_from_merged_days(reports: DataFrame, changes: DataFrame, value: str)
         dated_reports.withColumn("is_report", F.lit(True))
         .unionByName(dated_changes.withColumnRenamed("since_ts", "timestamp"), allowMissingColumns=True)
         .unionByName(openings, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(day_so_far))
+        .withColumn(value, F.last(value, ignorenulls=True).over(hour_so_far))
         .where("is_report")
         .select(*reports.columns, value)
     )

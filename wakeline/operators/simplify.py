@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY_MS, period_index
 from wakeline.functions.ordering import newest_first
 from wakeline.operators.joins import broadcast_if_small, lookup_table
-from wakeline.operators.tracks import DAY_KEYS, day_slices
+from wakeline.operators.tracks import in_slices
 from wakeline.session import ship_with_tasks
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
@@ -28,6 +28,7 @@ STEPS_PER_DEGREE = 100_000
 # The most fixes of one track that a task holds in memory.
 MAX_SECTION_FIXES = 1_000_000
 _EXACT_IN_A_DOUBLE = 2.0**53
+_DAY = ["vessel_id", "day_no"]
 
 
 def _scaled_distances(x: np.ndarray, y: np.ndarray, point, start, end, dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +111,10 @@ def _simplify_sections(sections: DataFrame, tolerance: int) -> DataFrame:
     return in_order.mapInArrow(partial(_simplify_partition, tolerance), sections.schema).drop("section")
 
 
+def _whole_days(points: DataFrame) -> DataFrame:
+    return in_slices(points.select("vessel_id", "timestamp", "lon", "lat")).withColumnRenamed("slice_no", "section")
+
+
 def _within_segment() -> Column:
     return F.col("timestamp").between(F.col("start.timestamp"), F.col("end.timestamp"))
 
@@ -123,10 +128,10 @@ def _with_farthest(fixes: DataFrame, segments: DataFrame, tolerance: int) -> Dat
     to_an_end = F.when(along <= 0, px * px + py * py).otherwise((px - dx) * (px - dx) + (py - dy) * (py - dy))
     distance = F.when((along > 0) & (along < length), across * across).otherwise(to_an_end.cast(exact) * scale)
     return (
-        fixes.join(broadcast_if_small(segments), DAY_KEYS)
+        fixes.join(broadcast_if_small(segments), _DAY)
         .where(_within_segment())
         .withColumn("distance", distance)
-        .groupBy(*DAY_KEYS, "start", "end")
+        .groupBy(*_DAY, "start", "end")
         .agg(
             F.count("*").alias("fixes"),
             F.max_by("point", F.struct("distance", newest_first("timestamp"))).alias("farthest"),
@@ -144,18 +149,18 @@ def _cut_into_sections(days: DataFrame, tolerance: int) -> DataFrame:
     halves = [F.struct("start", farthest.alias("end")), F.struct(farthest.alias("start"), "end")]
     too_long = F.col("bends") & (F.col("fixes") > MAX_SECTION_FIXES)
 
-    segments, settled = fixes.groupBy(*DAY_KEYS).agg(F.min("point").alias("start"), F.max("point").alias("end")), []
+    segments, settled = fixes.groupBy(*_DAY).agg(F.min("point").alias("start"), F.max("point").alias("end")), []
     while True:
         measured = _with_farthest(fixes, segments, tolerance)
         measured, left = materialize_and_measure(measured, "segments", to_split=F.count_if(too_long))
         settled.append(measured.where(~too_long))
         if not left["to_split"]:
             break
-        segments = measured.where(too_long).select(*DAY_KEYS, F.inline(F.array(*halves)))
+        segments = measured.where(too_long).select(*_DAY, F.inline(F.array(*halves)))
 
     is_end = F.col("timestamp").isin(F.col("start.timestamp"), F.col("end.timestamp"))
     return (
-        fixes.join(lookup_table(reduce(DataFrame.union, settled), "sections"), DAY_KEYS)
+        fixes.join(lookup_table(reduce(DataFrame.union, settled), "sections"), _DAY)
         .where(is_end | (F.col("bends") & _within_segment()))
         .select("vessel_id", "timestamp", "lon", "lat", F.col("start.timestamp").alias("section"))
         .repartition("vessel_id", "section")
@@ -164,14 +169,13 @@ def _cut_into_sections(days: DataFrame, tolerance: int) -> DataFrame:
 
 def simplify(points: DataFrame, tolerance: int = 50) -> DataFrame:
     """The fixes needed to draw each vessel's daily track to within `tolerance` steps, about a metre each."""
-    day_no = period_index(F.col("timestamp"), DAY_MS).alias("day_no")
-    dated = points.select("vessel_id", "timestamp", "lon", "lat", day_no)
-    long_days = dated.groupBy(*DAY_KEYS).count().where(F.col("count") > MAX_SECTION_FIXES)
+    dated = points.withColumn("day_no", period_index(F.col("timestamp"), DAY_MS))
+    long_days = dated.groupBy(*_DAY).count().where(F.col("count") > MAX_SECTION_FIXES)
     if long_days.isEmpty():
-        return _simplify_sections(day_slices(dated).withColumnRenamed("day_no", "section"), tolerance)
+        return _simplify_sections(_whole_days(points), tolerance)
 
     long_days = lookup_table(long_days, "long-days")
-    short, long = (day_slices(dated.join(long_days, DAY_KEYS, how)) for how in ("left_anti", "left_semi"))
-    whole_days = _simplify_sections(short.withColumnRenamed("day_no", "section"), tolerance)
+    whole = _whole_days(dated.join(long_days, _DAY, "left_anti"))
+    cut = _cut_into_sections(in_slices(dated.join(long_days, _DAY, "left_semi")), tolerance)
     # Neighbouring sections both keep the fix at which they meet.
-    return whole_days.unionByName(_simplify_sections(_cut_into_sections(long, tolerance), tolerance).distinct())
+    return _simplify_sections(whole, tolerance).unionByName(_simplify_sections(cut, tolerance).distinct())

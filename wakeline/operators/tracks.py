@@ -1,10 +1,10 @@
 """Working along each vessel's track in time order, without ever giving a whole track to one task.
 
 A *point* is the time, place and chosen movement values of a usable report. A *fix* is a vessel's one point at an
-instant: the smallest, if it has several. A single ferry can send a large share of all fixes, so windows run over one
-vessel and UTC day, which holds at most one fix per millisecond. What happens across midnight is restored in one of two
-ways: fixes near midnight are lent to the next day (`day_slices`), or the few rows at the ends of each day meet in a
-second, small window (`bridge_days`, `runs`).
+instant: the smallest, if it has several. A single ferry can send a large share of all reports, so windows run over a
+*slice* of a track: one UTC day, or for a very busy vessel one hour, which cannot hold more than 3.6 million fixes.
+What happens across the end of a slice is restored in one of two ways: fixes near it are lent to the next slice
+(`in_slices`), or the few rows at the ends of all slices meet in a second, small window (`bridge_slices`, `runs`).
 """
 
 from collections.abc import Sequence
@@ -12,23 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY_MS, MINUTE_MS, elapsed_ms, period_index
-from wakeline.functions.geo import this_fix
+from wakeline.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, elapsed_ms, period_index
 from wakeline.functions.ordering import nulls_last
 from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
-from wakeline.operators.floods import split_floods
+from wakeline.operators.floods import has_heavy_key
 from wakeline.schema import INSTANT_KEYS
 
 # A vessel that says nothing for longer than this is no longer being tracked.
 MAX_SILENCE_MS = 30 * MINUTE_MS
-DAY_KEYS = ["vessel_id", "day_no"]
+# A vessel is busy if it has about this many reports on some day, which is more than one every two seconds.
+BUSY_DAY_REPORTS = 50_000
+SLICE_KEYS = ("vessel_id", "slice_no")
+TIME_AND_PLACE = ("timestamp", "lon", "lat")
 
 
 def _points(reports: DataFrame, movement: Sequence[str]) -> DataFrame:
     repaired = {**repaired_movement(), "speed": finite_speed()}
     values = [repaired[name].alias(name) for name in movement]
-    return usable_reports(reports).select("vessel_id", "timestamp", "lon", "lat", *values)
+    return usable_reports(reports).select("vessel_id", *TIME_AND_PLACE, *values)
 
 
 def _smallest_per(points: DataFrame, *keys: str) -> DataFrame:
@@ -44,17 +46,39 @@ def to_fixes(reports: DataFrame, *movement: str) -> DataFrame:
 
 
 def track_points(reports: DataFrame, *movement: str) -> DataFrame:
-    """The input for work along tracks: the columns of `to_fixes`, but with only floods reduced to one point so far.
+    """The input for work along tracks: the columns of `to_fixes`, and `slice_ms`, the length of the vessel's slices.
 
-    `day_slices` settles all other instants in the sort that it needs anyway, which saves a whole shuffle.
+    Only busy vessels are reduced to fixes here. `in_slices` does that for all others in the sort that it needs anyway,
+    which saves a whole shuffle.
     """
-    ordinary, flooded = split_floods(_points(reports, movement))
-    return ordinary.unionByName(_smallest_per(flooded, *INSTANT_KEYS))
+    points = _points(reports, movement)
+    is_busy = has_heavy_key(points, ["vessel_id"], BUSY_DAY_REPORTS, within=period_index(F.col("timestamp"), DAY_MS))
+    busy = _smallest_per(points.where(is_busy), *INSTANT_KEYS).withColumn("slice_ms", F.lit(HOUR_MS))
+    return points.where(~is_busy).withColumn("slice_ms", F.lit(DAY_MS)).unionByName(busy)
 
 
-def along_day(*keys: str) -> WindowSpec:
-    """One vessel's rows of one `day_no`, in time order."""
-    return Window.partitionBy(*DAY_KEYS, *keys).orderBy("timestamp")
+def in_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms: int = 0) -> DataFrame:
+    """The fixes, gathered by vessel and `slice_no` and in time order, so that windows over a slice shuffle no more.
+
+    Points without `slice_ms` are cut into days. A fix `is_lent` to any other slice whose fixes may look that far back
+    or ahead to it. With `every_ms`, a track is reduced to its first fix in each period of that length.
+    """
+    ts, length = F.col("timestamp"), F.col("slice_ms") if "slice_ms" in points.columns else DAY_MS
+    own_slice = period_index(ts, length)
+    if back_ms or ahead_ms:
+        reached = F.sequence(period_index(ts - float(ahead_ms), length), period_index(ts + float(back_ms), length))
+        cut = points.withColumn("slice_no", F.explode(reached)).withColumn("is_lent", F.col("slice_no") != own_slice)
+    else:
+        cut = points.withColumn("slice_no", own_slice)
+    gathered = cut.drop("slice_ms").repartition(*SLICE_KEYS)
+    if every_ms:
+        return _smallest_per(gathered.withColumn("slot", period_index(ts, every_ms)), *SLICE_KEYS, "slot").drop("slot")
+    return _smallest_per(gathered, *SLICE_KEYS, "timestamp")
+
+
+def along_slice(*keys: str) -> WindowSpec:
+    """The rows of one slice in time order."""
+    return Window.partitionBy(*SLICE_KEYS, *keys).orderBy("timestamp")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -62,75 +86,52 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def in_own_slice() -> Column:
+    """Filter that drops the lent fixes once the windows have run."""
+    return ~F.col("is_lent")
+
+
 def since_previous_ms() -> Column:
     """Time since the `previous` fix."""
     return elapsed_ms(F.col("previous.timestamp"), F.col("timestamp"))
 
 
-def day_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms: int = 0) -> DataFrame:
-    """The fixes, gathered by vessel and `day_no` and in time order, so that windows over a day need no more shuffling.
-
-    A fix is also lent to any other day whose fixes may look that far back or ahead to it. With `every_ms`, a track is
-    reduced to its first fix in each period of that length.
-    """
-    ts = F.col("timestamp")
-    days = F.sequence(period_index(ts - float(ahead_ms), DAY_MS), period_index(ts + float(back_ms), DAY_MS))
-    dated = points.withColumn("day_no", F.explode(days) if back_ms or ahead_ms else period_index(ts, DAY_MS))
-    gathered = dated.repartition(*DAY_KEYS)
-    if every_ms:
-        return _smallest_per(gathered.withColumn("slot", period_index(ts, every_ms)), *DAY_KEYS, "slot").drop("slot")
-    return _smallest_per(gathered, *DAY_KEYS, "timestamp")
-
-
-def in_own_day() -> Column:
-    """Filter that drops the lent fixes once the windows have run."""
-    return F.col("day_no") == period_index(F.col("timestamp"), DAY_MS)
+def with_slice_neighbours(sliced: DataFrame, fields: Sequence[str] = TIME_AND_PLACE) -> DataFrame:
+    """Add the given fields of the `previous` and `next` fix of the same slice; null at its ends."""
+    fix, in_order = F.struct(*fields), along_slice()
+    return sliced.withColumns({"previous": F.lag(fix).over(in_order), "next": F.lead(fix).over(in_order)})
 
 
-def with_day_neighbours(sliced: DataFrame) -> DataFrame:
-    """Add the time and place of the `previous` and `next` fix of the same day slice; null at its ends."""
-    fix = this_fix()
-    return sliced.withColumns({"previous": F.lag(fix).over(along_day()), "next": F.lead(fix).over(along_day())})
-
-
-def neighbours_within(reach_ms: int) -> dict[str, Column]:
-    """`previous` and `next`, nulled where they are further away in time than `reach_ms`."""
-    return {
-        name: F.when(F.abs(elapsed_ms(F.col(name)["timestamp"], F.col("timestamp"))) <= reach_ms, F.col(name))
-        for name in ("previous", "next")
-    }
+def _if_within(neighbour: str, reach_ms: int) -> Column:
+    apart_ms = F.abs(elapsed_ms(F.col(neighbour)["timestamp"], F.col("timestamp")))
+    return F.when(apart_ms <= reach_ms, F.col(neighbour))
 
 
 def with_neighbours(points: DataFrame, reach_ms: int = MAX_SILENCE_MS) -> DataFrame:
-    """Add each fix's `previous` and `next` fix, null where there is none within `reach_ms`."""
-    linked = with_day_neighbours(day_slices(points, reach_ms, reach_ms))
-    return linked.where(in_own_day()).withColumns(neighbours_within(reach_ms))
+    """Each fix with its vessel's `previous` and `next` fix, null where there is none within `reach_ms`."""
+    linked = with_slice_neighbours(in_slices(points, reach_ms, reach_ms)).where(in_own_slice())
+    return linked.withColumns({name: _if_within(name, reach_ms) for name in ("previous", "next")})
 
 
 def with_previous(points: DataFrame, reach_ms: int = MAX_SILENCE_MS, every_ms: int = 0) -> DataFrame:
-    """Add `previous`: all columns of the vessel's fix before, or null if there is none within `reach_ms`."""
-    fix = F.struct(*[name for name in points.columns if name != "vessel_id"])
-    return (
-        day_slices(points, back_ms=reach_ms, every_ms=every_ms)
-        .withColumn("previous", F.lag(fix).over(along_day()))
-        .where(in_own_day())
-        .withColumn("previous", F.when(since_previous_ms() <= reach_ms, F.col("previous")))
-    )
+    """Each fix with its vessel's `previous` fix, null if there is none within `reach_ms`."""
+    linked = with_slice_neighbours(in_slices(points, back_ms=reach_ms, every_ms=every_ms)).where(in_own_slice())
+    return linked.withColumn("previous", _if_within("previous", reach_ms)).drop("next")
 
 
-def at_day_end() -> Column:
-    """Whether a fix with day neighbours is the first or the last of its day."""
+def at_slice_end() -> Column:
+    """Whether a fix with slice neighbours is the first or the last of its slice."""
     return F.isnull("previous") | F.isnull("next")
 
 
-def bridge_days(linked: DataFrame) -> DataFrame:
-    """Fill in the neighbours that lie in other days, however far off.
+def bridge_slices(linked: DataFrame) -> DataFrame:
+    """Fill in the neighbours that lie in other slices, however far off.
 
-    Any rows but those `at_day_end` may be filtered out first. Only the ends of a vessel's days share a window; each
-    remaining inner row is a window by itself.
+    Any rows but those `at_slice_end` may be filtered out first. Only the ends of a vessel's slices share a window;
+    each remaining inner row is a window by itself.
     """
-    ends = Window.partitionBy("vessel_id", F.when(~at_day_end(), F.col("timestamp"))).orderBy("timestamp")
-    fix = this_fix()
+    ends = Window.partitionBy("vessel_id", F.when(~at_slice_end(), F.col("timestamp"))).orderBy("timestamp")
+    fix = F.struct(*linked.schema["previous"].dataType.names)
     return linked.withColumns(
         {"previous": F.coalesce("previous", F.lag(fix).over(ends)), "next": F.coalesce("next", F.lead(fix).over(ends))}
     )
@@ -139,33 +140,33 @@ def bridge_days(linked: DataFrame) -> DataFrame:
 def with_piece_start(
     members: DataFrame, max_pause_ms: int, keys: Sequence[str] = (), follows_member: Column | None = None
 ) -> DataFrame:
-    """Add `piece_ts`: when the part of the fix's run that lies in its day began. See `runs` for the arguments."""
+    """Add `piece_ts`: when the part of the fix's run that lies in its slice began. See `runs` for the arguments."""
     continues = since_previous_ms() <= max_pause_ms
     if follows_member is not None:
         continues &= follows_member
     start = F.when(~continues.eqNullSafe(True), F.col("timestamp"))
-    return members.withColumn("piece_ts", F.max(start).over(so_far(along_day(*keys))))
+    return members.withColumn("piece_ts", F.max(start).over(so_far(along_slice(*keys))))
 
 
 def run_pieces(pieced: DataFrame, max_pause_ms: int, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Reduce rows that have `piece_ts` to one row per piece, with its `end_ts` and the `start_ts` of its whole run.
 
-    Only pieces that touch an end of their day can continue in another, so only those share a vessel's window.
+    Only pieces that touch an end of their slice can continue in another, so only those share a vessel's window.
     """
-    pieces = pieced.groupBy(*DAY_KEYS, *keys, "piece_ts").agg(
+    pieces = pieced.groupBy(*SLICE_KEYS, *keys, "piece_ts").agg(
         F.max("timestamp").alias("end_ts"),
-        F.bool_or(F.isnull("previous")).alias("opens_day"),
-        F.bool_or(F.isnull("next")).alias("closes_day"),
+        F.bool_or(F.isnull("previous")).alias("opens_slice"),
+        F.bool_or(F.isnull("next")).alias("closes_slice"),
         *aggregates,
     )
-    opens_day, closes_day, piece_ts = F.col("opens_day"), F.col("closes_day"), F.col("piece_ts")
+    opens_slice, closes_slice, piece_ts = F.col("opens_slice"), F.col("closes_slice"), F.col("piece_ts")
     in_order = Window.partitionBy("vessel_id", *keys, "lane").orderBy(piece_ts)
-    silence = elapsed_ms(F.lag(F.when(closes_day, F.col("end_ts"))).over(in_order), piece_ts)
+    silence = elapsed_ms(F.lag(F.when(closes_slice, F.col("end_ts"))).over(in_order), piece_ts)
     return (
-        pieces.withColumn("lane", F.when(~opens_day & ~closes_day, piece_ts))
-        .withColumn("continues", (opens_day & (silence <= max_pause_ms)).eqNullSafe(True))
+        pieces.withColumn("lane", F.when(~opens_slice & ~closes_slice, piece_ts))
+        .withColumn("continues", (opens_slice & (silence <= max_pause_ms)).eqNullSafe(True))
         .withColumn("start_ts", F.max(F.when(~F.col("continues"), piece_ts)).over(so_far(in_order)))
-        .drop("opens_day", "closes_day", "continues")
+        .drop("opens_slice", "closes_slice", "continues")
     )
 
 
@@ -173,7 +174,7 @@ def runs(members: DataFrame, keys: Sequence[str] = (), follows_member: Column |
     """Describe each longest run of a vessel's consecutive member fixes without a long silence.
 
     Args:
-        members: the fixes that belong to some run, filtered after `with_day_neighbours` has seen all fixes.
+        members: the fixes that belong to some run, filtered after `with_slice_neighbours` has seen all fixes.
         keys: columns that keep runs apart, such as the zone.
         follows_member: whether the fix before is a member too. Not needed when all fixes are members.
 

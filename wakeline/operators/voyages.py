@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
-from wakeline.functions.clock import HOUR_MS, MINUTE_MS, elapsed_ms, period_start, utc_date
+from wakeline.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, elapsed_ms, period_index, period_start, utc_date
 from wakeline.functions.geo import MAX_KMH, distance_km, implied_kmh, this_fix
 from wakeline.functions.quality import SLOW_KNOTS
 from wakeline.operators import tracks
@@ -21,7 +21,7 @@ def daily_distance(points: DataFrame) -> DataFrame:
     )
     counts = km / (ms / HOUR_MS) <= MAX_KMH
     return (
-        legs.groupBy("vessel_id", "day_no")
+        legs.groupBy("vessel_id", period_index(F.col("timestamp"), DAY_MS).alias("day_no"))
         .agg(
             utc_date(F.min("timestamp")).alias("event_date"),
             F.count("*").alias("fixes"),
@@ -37,9 +37,9 @@ def position_spikes(points: DataFrame) -> DataFrame:
     """The fixes that a vessel could neither have reached from the fix before nor left for the fix after."""
     speeds = {"kmh_in": implied_kmh(F.col("previous"), this_fix()), "kmh_out": implied_kmh(this_fix(), F.col("next"))}
     is_spike = (speeds["kmh_in"] > MAX_KMH) & (speeds["kmh_out"] > MAX_KMH)
-    undecided_or_spikes = tracks.with_day_neighbours(tracks.day_slices(points)).where(tracks.at_day_end() | is_spike)
+    undecided_or_spikes = tracks.with_slice_neighbours(tracks.in_slices(points)).where(tracks.at_slice_end() | is_spike)
     return (
-        tracks.bridge_days(undecided_or_spikes)
+        tracks.bridge_slices(undecided_or_spikes)
         .where(is_spike)
         .withColumns(speeds)
         .select("vessel_id", "timestamp", "lon", "lat", *speeds)
@@ -53,15 +53,15 @@ def trips(points: DataFrame) -> DataFrame:
     """
     number = F.row_number().over(Window.partitionBy("vessel_id").orderBy("start_ts")).cast("bigint")
     described = ("start_ts", "end_ts", "fixes", "start_lon", "start_lat", "end_lon", "end_lat")
-    every_fix = tracks.with_day_neighbours(tracks.day_slices(points))
+    every_fix = tracks.with_slice_neighbours(tracks.in_slices(points))
     return tracks.runs(every_fix).select("vessel_id", number.alias("trip_no"), *described)
 
 
 def stops(points: DataFrame, min_duration_ms: int = 20 * MINUTE_MS) -> DataFrame:
     """When and where vessels lay still. Fixes without a speed neither belong to a stop nor end one."""
     is_slow = F.col("speed") <= SLOW_KNOTS
-    linked = tracks.with_day_neighbours(tracks.day_slices(points).where(F.isnotnull("speed")))
-    slow = linked.withColumn("was_slow", F.lag(is_slow).over(tracks.along_day())).where(is_slow)
+    linked = tracks.with_slice_neighbours(tracks.in_slices(points).where(F.isnotnull("speed")))
+    slow = linked.withColumn("was_slow", F.lag(is_slow).over(tracks.along_slice())).where(is_slow)
     return (
         tracks.runs(slow, follows_member=F.col("was_slow"))
         .where(elapsed_ms(F.col("start_ts"), F.col("end_ts")) >= min_duration_ms)

@@ -90,22 +90,25 @@ def zone_traffic(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
     """When each vessel entered and left each zone. One fix outside, or a long silence, ends a visit."""
-    inside = ZoneIndex(zones).join(tracks.with_day_neighbours(tracks.day_slices(points)))
+    inside = ZoneIndex(zones).join(tracks.with_slice_neighbours(tracks.in_slices(points)))
     was_inside = inside_zone(F.col("previous.lon"), F.col("previous.lat"))
     return tracks.runs(inside, ["zone_id"], was_inside).select(
         "zone_id", "vessel_id", F.col("start_ts").alias("enter_ts"), F.col("end_ts").alias("leave_ts"), "fixes"
     )
 
 
-def port_passages(fixes: DataFrame, zones: DataFrame, max_duration_ms: int = 12 * HOUR_MS) -> DataFrame:
+def port_passages(points: DataFrame, zones: DataFrame, max_duration_ms: int = 12 * HOUR_MS) -> DataFrame:
     """Each time a vessel was next seen in another port, with the `minutes` between the two fixes.
 
     Where ports overlap, a fix belongs to the one with the smallest id.
     """
-    calls = ZoneIndex(of_kind(zones, "port")).join(fixes).select("vessel_id", "timestamp", "zone_id")
+    in_port = ZoneIndex(of_kind(zones, "port")).join(tracks.in_slices(points))
+    calls = in_port.groupBy(*tracks.SLICE_KEYS, "timestamp").agg(F.min("zone_id").alias("zone_id"))
+    changes_port = F.col("previous.zone_id") != F.col("zone_id")
+    linked = tracks.with_slice_neighbours(calls, ("timestamp", "zone_id"))
     return (
-        tracks.with_previous(calls, max_duration_ms)
-        .where(F.col("previous.zone_id") != F.col("zone_id"))
+        tracks.bridge_slices(linked.where(tracks.at_slice_end() | changes_port))
+        .where(changes_port & (tracks.since_previous_ms() <= max_duration_ms))
         .select(
             F.col("previous.zone_id").alias("from_zone_id"),
             F.col("zone_id").alias("to_zone_id"),
@@ -115,8 +118,8 @@ def port_passages(fixes: DataFrame, zones: DataFrame, max_duration_ms: int = 12
     )
 
 
-def port_flows(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+def port_flows(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Passages, vessels and the exact median sailing time from each port to each other."""
     keys = ["from_zone_id", "to_zone_id"]
-    flows = volume_and_percentiles(port_passages(fixes, zones), keys, "minutes", {"median_minutes": 0.5})
+    flows = volume_and_percentiles(port_passages(points, zones), keys, "minutes", {"median_minutes": 0.5})
     return flows.withColumnRenamed("records", "passages")

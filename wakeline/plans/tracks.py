@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import encounters, seaways, voyages, zones
 from wakeline.operators.simplify import simplify
-from wakeline.operators.tracks import to_fixes, track_points
+from wakeline.operators.tracks import track_points
 from wakeline.sources.tables import load_reports, load_table
 
 
@@ -49,7 +49,7 @@ def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages between each pair of ports and how long they take."""
-    return zones.port_flows(to_fixes(load_reports(spark, data_dir)), load_table(spark, data_dir, "sea_zones"))
+    return zones.port_flows(_points(spark, data_dir), load_table(spark, data_dir, "sea_zones"))
 
 
 def sea_distance_to_port(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.functions.paths import unescaped
 from wakeline.functions.raw_layout import CSV_DIALECT, SAMPLE_MARK
@@ -13,6 +14,14 @@ from wakeline.sources import filesystem
 _WRITE_OPTIONS = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _with_source_file(rows: DataFrame, exclude: str, full_paths: bool) -> DataFrame:
+    path = unescaped(F.col("_metadata.file_path"))
+    if exclude:
+        rows = rows.where(~path.rlike(exclude))
+    source_file = path if full_paths else unescaped(F.col("_metadata.file_name"))
+    return rows.select(*REPORT_FIELDS, source_file.alias("source_file"))
+
+
 def read_raw_files(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -33,11 +42,13 @@ def read_raw_files(
     """
     reader = spark.read.schema(REPORT_SCHEMA).options(**CSV_DIALECT)
     rows = reader.csv(paths if isinstance(paths, str) else list(paths), header=True, pathGlobFilter=name_glob)
-    path = unescaped(F.col("_metadata.file_path"))
-    if exclude:
-        rows = rows.where(~path.rlike(exclude))
-    source_file = path if full_paths else unescaped(F.col("_metadata.file_name"))
-    return rows.select(*REPORT_FIELDS, source_file.alias("source_file"))
+    return _with_source_file(rows, exclude, full_paths)
+
+
+def stream_raw_files(reader: DataStreamReader, folder: str, exclude: str = SAMPLE_MARK) -> DataFrame:
+    """The `.csv` files that appear in a folder as a stream, parsed and excluded as by `read_raw_files`."""
+    rows = reader.schema(REPORT_SCHEMA).options(**CSV_DIALECT).csv(folder, header=True, pathGlobFilter="*.csv")
+    return _with_source_file(rows, exclude, full_paths=False)
 
 
 def write_export(reports: DataFrame, folder: str, mode: str = "error") -> None:

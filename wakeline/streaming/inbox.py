@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wakeline.sources import filesystem
+from wakeline.sources.raw_csv import stream_raw_files
 from wakeline.sources.scratch import scratch_folder
 from wakeline.streaming.job import StreamJob
 
@@ -14,11 +16,20 @@ from wakeline.streaming.job import StreamJob
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Stream the Parquet files that appear anywhere beneath a folder. A backlog is worked off in bounded batches."""
+def _bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that finds files at any depth, and works off a backlog in batches that suit the cluster's size."""
     batch_bytes = _BYTES_PER_TASK * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(folder)
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Stream the Parquet files that appear beneath a folder."""
+    return _bounded_reader(spark).schema(schema).parquet(folder)
+
+
+def read_raw_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the reports in the raw CSV files that appear beneath a folder, leaving out samples."""
+    return stream_raw_files(_bounded_reader(spark), folder)
 
 
 def replay(
