@@ -128,6 +128,7 @@ def raw_lines():
         ",",
         "junk " * 3000,
         "junk," * 3000,
+        "," * 30_000,
         "",
         "   ",
         HEADER,

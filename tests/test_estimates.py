@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, assert_rows, frame, rows_of, run_sql
-from wakeline.operators.estimates import active_vessel_estimates, uniform_sample
+from wakeline.operators.estimates import active_vessel_estimates
+from wakeline.operators.sampling import uniform_sample
 from wakeline.plans import traffic
 from wakeline.plans.quality import smoke_test_sample
 from wakeline.plans.traffic_sql import DISTINCT_VESSELS, MONTHLY_SPEEDS

@@ -13,7 +13,7 @@ from wakeline.sources.tables import load_reports
 def treat_every_repeat_as_a_flood(monkeypatch, lot_size):
     monkeypatch.setattr(floods, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(floods, "MIN_FLOOD_ROWS", 2)
-    monkeypatch.setattr(classify, "COPIES_PER_LOT", lot_size)
+    monkeypatch.setattr(floods, "COPIES_PER_LOT", lot_size)
 
 
 @pytest.fixture(scope="module")

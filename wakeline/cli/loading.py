@@ -11,7 +11,7 @@ from wakeline.jobs.resumable import ResumableLoad
 from wakeline.jobs.store import PositionStore
 from wakeline.operators import merge
 from wakeline.operators.classify import repaired_reports
-from wakeline.operators.estimates import uniform_sample
+from wakeline.operators.sampling import uniform_sample
 from wakeline.schema import DELIVERED_SCHEMA, RAW_LINE_SCHEMA
 from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.partitioned import SAVE_MODES

@@ -1,7 +1,7 @@
 """Sort keys for use inside `min(struct(...))` and `max(struct(...))`.
 
-Picking one row per group with an aggregate lets every task reduce its own rows before the shuffle, which a ranking
-window does not. A struct only compares ascending with nulls first, so other orders are spelled as extra keys.
+Picking a group's row with an aggregate works beside other aggregates and on streams, which a ranking window does not.
+A struct only compares ascending with nulls first, so other orders are spelled as extra keys.
 """
 
 from pyspark.sql import Column
@@ -13,11 +13,6 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]
 
 
-def reversed_nulls_last(*names: str) -> list[Column]:
-    """Keys that order double columns exactly the other way from `nulls_last`."""
-    return [key for name in names for key in (F.isnotnull(name), -F.nanvl(F.col(name), F.lit(None)))]
-
-
 def newest_first(name: str) -> Column:
     """Key that orders a bigint time column descending. Unlike negation, flipping the bits cannot overflow."""
     return F.bitwise_not(name).alias(f"{name}_flipped")

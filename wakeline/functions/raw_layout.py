@@ -9,7 +9,8 @@ HEADER = ",".join(REPORT_FIELDS)
 # Files with this in their path are excerpts of other files and must not be loaded beside them.
 SAMPLE_MARK = "sample"
 # A quote inside a quoted field is doubled; empty and unparsable fields are null and never cost the row.
-CSV_DIALECT = {"escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
+# The parser fails the job on a line with more fields than its maximum, which junk reaches at the default of 20,480.
+CSV_DIALECT = {"escape": '"', "nullValue": "", "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 _WHOLE_NUMBER = r"[+-]?+\d++"
 _MEASURE = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"

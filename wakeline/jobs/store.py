@@ -61,9 +61,9 @@ class PositionStore:
         """
         stored = self.read() if all_months else self._months_touched_by(reports)
         merged = materialize(merge.merge_by_instant(classify.repaired_reports(reports), stored), "merged")
-        altered = months_of(merged.where("alters_store"))
+        altered = months_of(merge.altered_months(merged, stored))
         write_partitioned(merged.where(in_months(altered)).select(*stored.columns), self.path, REPLACE_PARTITIONS)
-        return merged.drop("alters_store", *MONTH_KEYS)
+        return merged.drop("is_new", *MONTH_KEYS)
 
     def compact(self) -> DataFrame:
         """Rewrite the table in full-sized files with one copy of each record, and report on every month.

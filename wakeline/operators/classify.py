@@ -10,22 +10,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import quality
 from wakeline.functions.clock import event_time_columns, month_columns
-from wakeline.operators.floods import split_floods
+from wakeline.operators.floods import deal_in_lots, split_floods
 from wakeline.schema import DELIVERED_FIELDS, MEASURES, REPORT_FIELDS
 
-COPIES_PER_LOT = 10_000
-
-
-def deal_in_lots(tallies: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Cut each row's range of copy numbers into lots, `first_copy` to `last_copy`, and scatter them over all cores."""
-    cores = tallies.sparkSession.sparkContext.defaultParallelism
-    return (
-        tallies.where(first <= last)
-        .withColumn("first_copy", F.explode(F.sequence(first, last, F.lit(COPIES_PER_LOT))))
-        .withColumn("last_copy", F.least(last, F.col("first_copy") + COPIES_PER_LOT - 1))
-        .repartition(cores, *DELIVERED_FIELDS, "first_copy")
-    )
-
 
 def _pick_originals(contenders: DataFrame, in_time_order: bool) -> DataFrame:
     # The hash lets a range boundary fall among the records of one busy timestamp, but never between two copies.

@@ -1,4 +1,4 @@
-"""Quick answers for dashboards and smoke tests, where a close figure or a fair sample will do."""
+"""Quick answers for dashboards, where a close figure will do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,11 @@ from wakeline.functions.clock import utc_date
 from wakeline.functions.geo import cell_columns
 from wakeline.functions.quality import finite_speed
 from wakeline.schema import MONTH_KEYS
-from wakeline.sources.scratch import materialize_and_measure
 
 # A sketch keeps 2**14 hashes: exact up to that many vessels, and a standard error of 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-_COPIES_PER_LOT = 50_000
 
 
 def active_vessel_estimates(reports: DataFrame) -> DataFrame:
@@ -63,29 +61,3 @@ def busy_cells(reports: DataFrame, min_share: float = 0.002, cells_per_degree: i
     counts = reports.withColumns(cell_columns(cells_per_degree)).groupBy("cell_x", "cell_y").count()
     threshold = counts.agg(total("count") * min_share).scalar()
     return counts.where(F.col("count") >= threshold).withColumnRenamed("count", "records_estimate")
-
-
-def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer, each row and each of its copies having the same chance.
-
-    A row's ticket is a hash of its values, its number among its copies and the seed, and the lowest tickets win. The
-    draw is therefore the same however the input is ordered or split. Only tickets low enough to stand a chance enter
-    the final sort; in the remote case that too few do, the bar is lowered and the draw repeated.
-    """
-    lot_start = F.col("lot") * _COPIES_PER_LOT
-    values = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-    tickets = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / _COPIES_PER_LOT))))
-        .withColumn("copy", F.explode(F.sequence(lot_start + 1, F.least("copies", lot_start + _COPIES_PER_LOT))))
-        .select(*rows.columns, (F.xxhash64(F.lit(seed), "copy", *values) / 2.0**64 + 0.5).alias("ticket"))
-    )
-    population = rows.count()
-    share = (2 * size + 100) / max(population, 1)
-    while True:
-        winners = tickets.where(F.col("ticket") <= share).orderBy("ticket", *rows.columns).limit(size).drop("ticket")
-        sample, drawn = materialize_and_measure(winners, "draw", rows=F.count("*"))
-        if drawn["rows"] == size or share >= 1:
-            return sample
-        share *= 2

@@ -18,6 +18,7 @@ SAMPLE_SHARE = 0.001
 MIN_FLOOD_ROWS = 10_000
 # Whatever is lighter than this many heavier keys holds less than a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
+COPIES_PER_LOT = 10_000
 
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str], min_rows: int, within: Column | None = None) -> Column:
@@ -45,3 +46,14 @@ def within_instants(rows: DataFrame, groupings: Callable[[DataFrame], DataFrame]
     """Apply a chain of groupings, each by the vessel, the instant and perhaps more, in one shuffle of ordinary rows."""
     ordinary, flooded = split_floods(rows)
     return groupings(ordinary.repartition(*INSTANT_KEYS)).unionByName(groupings(flooded))
+
+
+def deal_in_lots(tallies: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Cut each row's range of copy numbers into lots, `first_copy` to `last_copy`, and scatter them over all cores."""
+    cores = tallies.sparkSession.sparkContext.defaultParallelism
+    return (
+        tallies.where(first <= last)
+        .withColumn("first_copy", F.explode(F.sequence(first, last, F.lit(COPIES_PER_LOT))))
+        .withColumn("last_copy", F.least(last, F.col("first_copy") + COPIES_PER_LOT - 1))
+        .repartition(cores, *tallies.columns, "first_copy")
+    )

@@ -1,20 +1,16 @@
 """Comparing and merging a delivery with stored positions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
-from wakeline.functions.ordering import reversed_nulls_last
 from wakeline.operators.filters import all_of
 from wakeline.operators.joins import same_values
 from wakeline.schema import INSTANT_KEYS, MEASURES, MONTH_KEYS, REPORT_FIELDS
 
 
-def _both_sides(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The two sides as one table, so that a single pre-aggregated shuffle can stand in for a full outer join."""
-    return incoming.withColumn("is_incoming", F.lit(True)).unionByName(stored.withColumn("is_incoming", F.lit(False)))
-
-
 def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose seven report fields equal those of no stored row."""
     records = stored.select(*REPORT_FIELDS).distinct()
@@ -22,10 +18,14 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each month, how many distinct records are on both sides, only delivered or only stored."""
+    """For each month, how many distinct records are on both sides, only delivered or only stored.
+
+    Both sides go through one pre-aggregated shuffle, which stands in for removing their copies and joining them.
+    """
     delivered, kept = F.col("delivered"), F.col("kept")
     return (
-        _both_sides(incoming.select(*REPORT_FIELDS), stored.select(*REPORT_FIELDS))
+        incoming.select(*REPORT_FIELDS, F.lit(True).alias("is_incoming"))
+        .unionByName(stored.select(*REPORT_FIELDS, F.lit(False).alias("is_incoming")))
         .groupBy(*REPORT_FIELDS)
         .agg(F.bool_or("is_incoming").alias("delivered"), F.bool_or(~F.col("is_incoming")).alias("kept"))
         .withColumns(month_columns())
@@ -38,28 +38,22 @@ def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _latest_per_instant(rows: DataFrame, values: Sequence[str], name: str) -> DataFrame:
+    """Each instant with a struct of its winning row's values. Spark drops the losers on both sides of the shuffle."""
+    precedence = Window.partitionBy(*INSTANT_KEYS).orderBy(F.desc("source_file"), *map(F.asc_nulls_last, MEASURES))
+    winners = rows.withColumn("place", F.row_number().over(precedence)).where(F.col("place") == 1)
+    return winners.select(*INSTANT_KEYS, F.struct(*values).alias(name))
+
+
 def merge_by_instant(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per vessel and instant on either side, with the incoming values wherever there are any.
 
     Within a side the latest file wins, and then the smallest values. `outcome` is `inserted`, `updated`, `unchanged`
-    or `kept`. `alters_store` says whether the store holds anything but exactly this row for the instant.
+    or `kept`. A row `is_new` unless the store holds it exactly, down to its `source_file`.
     """
     values = [name for name in stored.columns if name not in (*INSTANT_KEYS, *MONTH_KEYS)]
-    precedence = F.struct("source_file", *reversed_nulls_last(*MEASURES))
-
-    def best(on_side: Column) -> Column:
-        return F.max_by(F.struct(*values), F.when(on_side, precedence))
-
-    is_incoming, new, old = F.col("is_incoming"), F.col("new"), F.col("old")
-    instants = (
-        _both_sides(incoming.select(*INSTANT_KEYS, *values), stored.select(*INSTANT_KEYS, *values))
-        .groupBy(*INSTANT_KEYS)
-        .agg(
-            best(is_incoming).alias("new"),
-            best(~is_incoming).alias("old"),
-            F.count_if(~is_incoming).alias("old_rows"),
-        )
-    )
+    delivered, kept = _latest_per_instant(incoming, values, "new"), _latest_per_instant(stored, values, "old")
+    new, old = F.col("new"), F.col("old")
     outcome = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
@@ -67,12 +61,20 @@ def merge_by_instant(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     merged = F.coalesce(new, old)
-    return instants.select(
-        *INSTANT_KEYS,
-        *[merged[name].alias(name) for name in values],
-        outcome.alias("outcome"),
-        ((F.col("old_rows") != 1) | ~merged.eqNullSafe(old)).alias("alters_store"),
-    ).withColumns(month_columns())
+    return (
+        delivered.join(kept, list(INSTANT_KEYS), "full")
+        .withColumns({name: merged[name] for name in values})
+        .withColumns({"outcome": outcome, "is_new": ~merged.eqNullSafe(old), **month_columns()})
+        .drop("new", "old")
+    )
+
+
+def altered_months(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The months in which `merge_by_instant` brought a new row or dropped a stored one."""
+    after = merged.select(*MONTH_KEYS, "is_new", F.lit(1).alias("rows"))
+    before = stored.select(*MONTH_KEYS, F.lit(False).alias("is_new"), F.lit(-1).alias("rows"))
+    is_altered = F.bool_or("is_new") | (F.sum("rows") != 0)
+    return after.unionByName(before).groupBy(*MONTH_KEYS).agg(is_altered.alias("is_altered")).where("is_altered")
 
 
 def without_copies(stored: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.types import DoubleType, StringType
 from wakeline.functions import raw_layout
 from wakeline.functions.aggregates import record_count, total
 from wakeline.functions.clock import utc_date
-from wakeline.operators.classify import deal_in_lots, usable_reports
-from wakeline.operators.floods import split_floods, within_instants
+from wakeline.operators.classify import usable_reports
+from wakeline.operators.floods import deal_in_lots, split_floods, within_instants
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
 _MONTH_IN_FILE_NAME = r"(\d{4})-(0[1-9]|1[0-2])"

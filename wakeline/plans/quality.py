@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.signature import record_signature
 from wakeline.jobs.preprocess import Outputs
 from wakeline.operators import profiling, quality_report
-from wakeline.operators.estimates import uniform_sample
+from wakeline.operators.sampling import uniform_sample
 from wakeline.sources.raw_csv import write_sample_file
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import load_reports, load_table
