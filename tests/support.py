@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import importlib
 import math
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward_data import TABLE_NAMES
+from wakeline.plans import catalog
 from wakeline.schema import DELIVERED_SCHEMA
 
 NAN = float("nan")
@@ -16,6 +18,13 @@ MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
 JULY = 1_530_403_200_000
 FIX_SCHEMA = "vessel_id string, timestamp bigint, lon double, lat double"
 
+PLANS = catalog()
+STATEMENTS = {
+    name: statement
+    for name, plan in PLANS.items()
+    if (statement := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
+}
+
 
 def report(timestamp=JULY, vessel_id="v", lon=23.5, lat=37.5, heading=90.0, speed=5.0, course=90.0, file="a.csv"):
     """A sound position report, but for the values given."""

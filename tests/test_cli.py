@@ -57,8 +57,16 @@ def test_resuming_a_load_of_csv_files(wakeline, tmp_path):
     for name in ("a b.csv", "c.csv"):
         write_csv(tmp_path / "raw" / name, f"{JULY},v,23,37,511,1,1")
     printed = wakeline(f"resume --input {tmp_path}/raw --output-base {tmp_path} --files-per-batch 1")
-    assert printed == "finished_files:2\n"
+    assert [line for line in printed.split() if not line.endswith(":0")] == [
+        "finished_files:2",
+        "total_records:2",
+        "clean_records:1",
+        "quarantine_records:1",
+        "invalid_heading_records:2",
+        "duplicate_records:1",
+    ]
     assert wakeline(f"count --input {tmp_path}/clean --month 7") == "1\n"
+    assert f"|v|1|{JULY}|{JULY}|1|" in wakeline(f"query vessel_trips --data-dir {tmp_path}")
 
 
 def test_streaming_from_an_inbox(spark, wakeline, tmp_path):

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import JULY, assert_rows, physical_plan, report, run_sql
-from tests.test_plans_match_sql import PLANS, STATEMENTS
+from tests.support import JULY, PLANS, STATEMENTS, assert_rows, physical_plan, report, run_sql
 from wakeline.operators import classify, floods, profiling, tracks
 from wakeline.schema import DELIVERED_FIELDS
 from wakeline.sources.tables import load_reports

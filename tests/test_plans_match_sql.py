@@ -1,19 +1,11 @@
 """Every plan that has a SQL statement must return exactly what the statement does."""
 
-import importlib
-
 import pytest
 
-from tests.support import assert_rows, run_sql
+from tests.support import PLANS, STATEMENTS, assert_rows, physical_plan, run_sql
 from wakeline.jobs.preprocess import Outputs
-from wakeline.plans import catalog
 
-PLANS = catalog()
-STATEMENTS = {
-    name: statement
-    for name, plan in PLANS.items()
-    if (statement := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
-}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def _is_sorted(statement):
@@ -24,7 +16,10 @@ def _is_sorted(statement):
 @pytest.mark.parametrize("tables", ["gulf_dir", "awkward_dir", "empty_dir"])
 def test_plan_returns_what_its_statement_does(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    actual, expected = PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+    result = PLANS[name](spark, data_dir)
+    steps = physical_plan(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
+    actual, expected = result.toArrow(), run_sql(data_dir, STATEMENTS[name])
     assert actual.column_names == expected.column_names
     assert_rows(actual, expected, ordered=_is_sorted(STATEMENTS[name]))
 

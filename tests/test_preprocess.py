@@ -1,4 +1,7 @@
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import DAY, JULY, assert_rows, frame, report
 from wakeline.jobs import resumable
@@ -32,6 +35,16 @@ def test_the_four_outputs_and_their_layout(spark, tmp_path):
     assert_rows(spark.read.parquet(outputs.reason_counts), reasons, ordered=True)
 
 
+def test_a_busy_month_is_written_by_many_tasks_whose_files_do_not_overlap_in_time(spark, tmp_path):
+    rows = frame(spark, [report(JULY + n * 7919 % 5000) for n in range(5000)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        preprocess_reports(rows, str(tmp_path))
+    files = spark.read.parquet(Outputs(str(tmp_path)).clean).groupBy("_metadata.file_path")
+    spans = sorted(row[1:] for row in files.agg(F.min("timestamp"), F.max("timestamp")).collect())
+    assert len(spans) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_overwrite_clears_every_partition_even_in_a_session_that_overwrites_dynamically(spark, tmp_path):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         preprocess_reports(frame(spark, [report(), report(None)]), str(tmp_path))
@@ -78,7 +91,7 @@ def test_a_load_that_crashes_and_restarts_with_other_batches_equals_one_pass(spa
     restarted.run()
 
     assert written == [0, 1, 1, 2, 3]
-    preprocess_reports(reports, str(tmp_path / "whole"))
+    assert restarted.write_report() == preprocess_reports(reports, str(tmp_path / "whole"))
     assert_rows(restarted.outputs.read_rows(spark), Outputs(str(tmp_path / "whole")).read_rows(spark))
 
 

@@ -3,6 +3,7 @@ import pytest
 from tests.support import DAY, JULY, NAN, assert_rows, frame, report, rows_of, run_sql
 from wakeline.jobs import store as store_jobs
 from wakeline.jobs.preprocess import preprocess_reports
+from wakeline.jobs.resumable import ResumableLoad
 from wakeline.jobs.store import PositionStore
 from wakeline.plans.store import compact_store
 from wakeline.plans.store_sql import COMPACTED_MONTHS
@@ -95,3 +96,14 @@ def test_every_load_keeps_the_columns_of_a_full_clean_table(spark, tmp_path):
     assert store.read().columns == columns
     flags = store.read().select("timestamp", "quality_has_soft_issues")
     assert_rows(flags, [(JUNE, True), (JULY, False), (JULY + 1, True), (AUGUST + 1, False)])
+
+
+def test_a_table_loaded_in_batches_takes_further_deliveries_once_compacted(spark, tmp_path):
+    load = ResumableLoad(frame(spark, [report(), report(JULY + 1, file="b.csv")]), str(tmp_path), files_per_batch=1)
+    load.run()
+    store, delivery = PositionStore(spark, load.outputs.clean), frame(spark, [report(), report(JULY + 2)])
+    with pytest.raises(ValueError, match="compact it"):
+        store.append_new(delivery)
+    store.compact()
+    store.append_new(delivery)
+    assert_rows(store.read().select("timestamp"), [(JULY,), (JULY + 1,), (JULY + 2,)])

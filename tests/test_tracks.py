@@ -120,3 +120,11 @@ def test_a_vessel_that_never_pauses_is_one_trip_worked_on_by_many_tasks(spark):
 def test_a_spike_alone_in_its_day_is_judged_by_neighbours_in_other_days(spark):
     rows = [report(JULY - 2 * DAY), report(JULY - DAY - 1), report(JULY, lon=-150.0), report(JULY + 2 * DAY)]
     assert_rows(voyages.position_spikes(tracks.to_fixes(frame(spark, rows))).select("timestamp"), [(JULY,)])
+
+
+def test_clocks_at_the_ends_of_their_range_overflow_nothing(spark):
+    clocks = [-(2**63), JULY, 2**63 - 1]
+    points = tracks.track_points(frame(spark, [report(clock) for clock in clocks]))
+    assert_rows(voyages.trips(points).select("trip_no", "start_ts"), list(enumerate(clocks, start=1)))
+    assert_rows(voyages.daily_distance(points).select("fixes", "legs"), [(1, 0)] * 3)
+    assert_rows(voyages.resample(points).select("tick_ts"), [(JULY,)])

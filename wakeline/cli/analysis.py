@@ -88,7 +88,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "query", query)
     parser.add_argument("name", choices=catalog(), metavar="NAME", help="one of: %(choices)s")
-    parser.add_argument("--data-dir", required=True, help="folder with the input tables as <name>.parquet")
+    parser.add_argument("--data-dir", required=True, help="folder of <name>.parquet tables, or output of preprocess")
     parser.add_argument("--output", help="write the whole result here as Parquet instead of printing its start")
     parser.add_argument("--mode", choices=SAVE_MODES, default="error", help="what to do if the output exists")
     parser.add_argument("--limit", type=int, default=20, help="rows to print (default: %(default)s)")

@@ -31,6 +31,11 @@ _ZONE_STREAM_JOBS = {"zone-occupancy": traffic.ZoneOccupancy, "speeding-episodes
 _ROWS_SHOWN = 1000
 
 
+def _print_counters(counters: dict[str, int]) -> None:
+    for name, value in counters.items():
+        print(f"{name}: {value}")
+
+
 def land(spark: SparkSession, options: Namespace) -> None:
     """Write a table of delivered lines as files into the raw folder, and verify them."""
     manifest = land_files(spark.read.schema(RAW_LINE_SCHEMA).parquet(options.lines), options.raw_dir)
@@ -54,15 +59,14 @@ def preprocess(spark: SparkSession, options: Namespace) -> None:
         options.exclude_file_regex,
         full_paths=options.full_paths,
     )
-    for name, records in counters.items():
-        print(f"{name}: {records}")
+    _print_counters(counters)
 
 
 def resume(spark: SparkSession, options: Namespace) -> None:
     """Preprocess a long delivery in batches of files, carrying on wherever an earlier run stopped."""
     load = ResumableLoad(delivery(spark, options), options.output_base, options.files_per_batch)
     load.run()
-    print(f"finished_files: {load.finished_files().count()}")
+    _print_counters({"finished_files": load.finished_files().count(), **load.write_report()})
 
 
 def append(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +148,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "resume", resume)
     add_delivery_options(parser)
-    parser.add_argument("--output-base", required=True, help="folder for clean, quarantine and the ledger")
+    parser.add_argument("--output-base", required=True, help="folder for the outputs and the ledger")
     parser.add_argument("--files-per-batch", type=int, default=1000, help="(default: %(default)s)")
 
     for run in (append, replace_months, upsert, reconcile, compact):

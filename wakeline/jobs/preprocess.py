@@ -70,18 +70,24 @@ class Outputs:
         return clean.unionByName(quarantine.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True)
 
 
+def write_report(summary: DataFrame, outputs: Outputs, mode: str) -> dict[str, int]:
+    """Write the quality report's two tables from a one-row summary, and return its nine counters."""
+    spark, counters = summary.sparkSession, summary.first().asDict()
+    row = spark.range(1, numPartitions=1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counters.items()])
+    row.write.parquet(outputs.summary, mode)
+    quality_report.reason_counts(row).write.parquet(outputs.reason_counts, mode)
+    return counters
+
+
 def write_outputs(judged: DataFrame, outputs: Outputs, mode: str) -> dict[str, int]:
     """Write the four outputs of a delivery that is judged in time order and cached, and return its nine counters."""
     spark = judged.sparkSession
     outputs.check_writable(spark, mode)
-    counters = quality_report.summarize_judged(judged).first().asDict()
-    summary = spark.range(1, numPartitions=1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counters.items()])
-    run_together(
+    counters, *_ = run_together(
         spark,
+        lambda: write_report(quality_report.summarize_judged(judged), outputs, mode),
         lambda: write_in_place(classify.clean_part(judged), outputs.clean, mode),
         lambda: write_partitioned(classify.quarantine_part(judged), outputs.quarantine, mode, QUARANTINE_KEYS),
-        lambda: summary.write.parquet(outputs.summary, mode),
-        lambda: quality_report.reason_counts(summary).write.parquet(outputs.reason_counts, mode),
     )
     missing = outputs.missing(spark)
     if missing:
@@ -94,7 +100,7 @@ def preprocess_reports(reports: DataFrame, output_dir: str, mode: str = "overwri
     """Judge delivered reports, write the four outputs under one save mode and return the summary's counters."""
     outputs = Outputs(output_dir)
     outputs.check_writable(reports.sparkSession, mode)
-    with cached(classify.judge(reports, in_time_order=True)) as judged:
+    with computed_once(classify.judge(reports, in_time_order=True)) as judged:
         return write_outputs(judged, outputs, mode)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
 from wakeline.functions.quality import has_soft_issues
-from wakeline.jobs.preprocess import Outputs, write_batch
+from wakeline.jobs.preprocess import Outputs, write_batch, write_report
 from wakeline.operators.classify import judge
+from wakeline.operators.quality_report import summarize_stored
 from wakeline.schema import CLEAN_SCHEMA, MOVEMENT_FIELDS, QUARANTINE_SCHEMA, REPORT_FIELDS
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import in_months, months_of, read_table
@@ -66,6 +67,10 @@ class ResumableLoad:
         filesystem.write_text(self._spark, f"{self._entry(batch)}/_DONE")
         log.info("Batch %d is done", batch)
 
+    def write_report(self) -> dict[str, int]:
+        """Bring the quality report up to date with everything loaded so far, and return its nine counters."""
+        return write_report(summarize_stored(self.outputs.read_rows(self._spark)), self.outputs, "overwrite")
+
     def finished_files(self) -> DataFrame:
         """The `source_file` of every file in a batch that is done."""
         return self._files(range(self._done_batches()))

@@ -18,6 +18,9 @@ from wakeline.sources.partitioned import REPLACE_PARTITIONS, in_months, months_o
 from wakeline.sources.reports import STAMP_FORMAT
 from wakeline.sources.scratch import materialize
 
+# Columns that a table has only while it is being loaded in batches or from a stream.
+_LOAD_COLUMNS = ("batch", "as_delivered")
+
 
 class PositionStore:
     """A Parquet table of positions at one path. It expects one writer at a time."""
@@ -47,7 +50,7 @@ class PositionStore:
         in_period = any_of(Filters(year=year, month=month).implied_times() for year, month in months)
         dated = classify.usable_reports(reports.where(in_period)).withColumns(month_columns())
         delivered = dated.where(in_months(months))
-        incoming = classify.clean_table_rows(delivered).select(*self.read().columns)
+        incoming = classify.clean_table_rows(delivered).select(*self._read_to_change().columns)
         write_partitioned(incoming, self.path, REPLACE_PARTITIONS)
         # Spark only replaces partitions that receive rows; a month delivered as empty must lose its old rows too.
         for year, month in set(months) - set(months_of(delivered)):
@@ -59,7 +62,7 @@ class PositionStore:
         Only months that the delivery touches are merged, unless `all_months` asks for the others to be reduced to
         one row per instant as well. Only months that change are rewritten. Returns the merged rows with `outcome`.
         """
-        stored = self.read() if all_months else self._months_touched_by(reports)
+        stored = self._read_to_change() if all_months else self._months_touched_by(reports)
         merged = materialize(merge.merge_by_instant(classify.repaired_reports(reports), stored), "merged")
         altered = months_of(merge.altered_months(merged, stored))
         write_partitioned(merged.where(in_months(altered)).select(*stored.columns), self.path, REPLACE_PARTITIONS)
@@ -69,11 +72,12 @@ class PositionStore:
         """Rewrite the table in full-sized files with one copy of each record, and report on every month.
 
         The new table is written beside the old one and takes its place only once complete. The old one is kept as
-        `<path>.before-<time>` for its owner to drop.
+        `<path>.before-<time>` for its owner to drop. A table that was loaded in batches loses its batch folders, so
+        that load must be over.
         """
         stamp = f"{datetime.now(timezone.utc):{STAMP_FORMAT}}"
         draft, retired = f"{self.path}.compacting-{stamp}", f"{self.path}.before-{stamp}"
-        write_partitioned(merge.without_copies(self.read()), draft)
+        write_partitioned(merge.without_copies(self.read().drop(*_LOAD_COLUMNS)), draft)
         filesystem.rename(self._spark, self.path, retired)
         try:
             filesystem.rename(self._spark, draft, self.path)
@@ -82,5 +86,11 @@ class PositionStore:
             raise
         return merge.compaction_report(read_positions(self._spark, retired), self.read())
 
+    def _read_to_change(self) -> DataFrame:
+        stored = self.read()
+        if set(_LOAD_COLUMNS) & set(stored.columns):
+            raise ValueError(f"{self.path} is still laid out in batches; compact it before loading more into it")
+        return stored
+
     def _months_touched_by(self, reports: DataFrame) -> DataFrame:
-        return self.read().where(in_months(months_of(reports.withColumns(month_columns()))))
+        return self._read_to_change().where(in_months(months_of(reports.withColumns(month_columns()))))

@@ -12,7 +12,7 @@ from wakeline.functions import geo
 from wakeline.functions.clock import HOUR_MS, MINUTE_MS, elapsed_ms, utc_hour
 from wakeline.functions.quality import SLOW_KNOTS
 from wakeline.operators import tracks
-from wakeline.operators.joins import lookup_table
+from wakeline.operators.joins import broadcast_if_small, lookup_table
 from wakeline.operators.ranking import with_rank
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
@@ -33,8 +33,9 @@ _MIN_SPREAD_KNOTS = 1.0
 def trip_marks(points: DataFrame) -> DataFrame:
     """The marks of every trip: `along_km`, place, compass `sector` and `knots`, beside the trip's times and length.
 
-    Legs that are impossibly fast, or so slow that they are only a moored vessel's jitter, are not part of any trip.
-    `log_km` counts the distance sailed since the start of a slice, like a ship's log.
+    Legs are measured from minute to minute, since over shorter times the jitter of positions passes for movement.
+    Legs that are impossibly fast or hardly move are not part of any trip. `log_km` counts the distance sailed since
+    the start of a slice, like a ship's log.
     """
     previous, km, log_km = F.col("previous"), F.col("km"), F.col("log_km")
     sailed = (
@@ -104,19 +105,18 @@ def assign_routes(shapes: DataFrame, tolerance_km: float) -> DataFrame:
     never compared with each other, and each with only a bounded number of seeds.
     """
     position = _grid_position(tolerance_km)
-    keys = [f"cell_{index}" for index in range(len(position))]
-    placed = shapes.withColumns({key: F.floor(value) for key, value in zip(keys, position)})
-    seeds = (
-        placed.groupBy(*keys)
-        .agg(F.count("*").alias("trips"), F.avg("length_km").alias("length_km"), _mean_line())
-        .where(F.col("trips") > 1)
-        .withColumn("route_id", F.substring(F.md5(F.concat_ws(",", *keys)), 1, 16))
-    )
-    for key, value in zip(keys, position):
-        seeds = seeds.withColumn(key, F.explode(F.array(F.floor(value - 0.5), F.floor(value + 0.5))))
-    offered = lookup_table(seeds.select(*keys, "trips", "route_id", F.col("line").alias("seed_line")), "route-seeds")
+    placed = shapes.withColumn("cell", F.xxhash64(*map(F.floor, position)))
+    figures = [F.count("*").alias("trips"), F.avg("length_km").alias("length_km"), _mean_line()]
+    cells = materialize(placed.groupBy("cell").agg(*figures), "shape-cells")
+
+    axes = {f"axis_{number}": value for number, value in enumerate(position)}
+    seeds = cells.where(F.col("trips") > 1).withColumns({"route_id": F.format_string("%016x", "cell"), **axes})
+    for axis in axes:
+        seeds = seeds.withColumn(axis, F.explode(F.array(F.floor(F.col(axis) - 0.5), F.floor(F.col(axis) + 0.5))))
+    around = seeds.select(F.xxhash64(*axes).alias("cell"), "trips", "route_id", F.col("line").alias("seed_line"))
+    offered = around.join(broadcast_if_small(cells.select("cell")), "cell", "left_semi")
     return (
-        placed.join(offered, keys)
+        placed.join(lookup_table(offered, "route-seeds"), "cell")
         .withColumn("off_km", _apart_km("line", "seed_line"))
         .where(F.col("off_km") <= tolerance_km)
         .groupBy(*_TRIP)

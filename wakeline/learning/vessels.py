@@ -1,8 +1,9 @@
 """Telling kinds of vessel apart by how they move, with and without labels."""
 
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ _MAX_CLASSES = 100
 _VESSELS_PER_TASK = 20_000
 
 
-def _movement_features(reports: DataFrame) -> DataFrame:
+def movement_features(reports: DataFrame) -> DataFrame:
     """A fixed-length description of each vessel from sums alone, so a busy vessel is reduced before the shuffle."""
     speed = F.col("speed")
     under_way = F.when((speed > _SPEED_BANDS[0]) & (speed <= _SPEED_BANDS[-1]), speed)
@@ -43,24 +44,40 @@ def _movement_features(reports: DataFrame) -> DataFrame:
     return reports.groupBy("vessel_id").agg(F.array(*[F.coalesce(f, F.lit(-1.0)) for f in features]).alias("features"))
 
 
-def _predict_types(vessels: DataFrame) -> DataFrame:
-    train = vessels.where(F.col("split") == "train")
-    class_sizes = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_CLASSES))
-    classes = list(class_sizes)
-    if len(classes) < 2:
-        return vessels.withColumn("predicted_type", F.lit(next(iter(classes), None)).cast("string"))
+@dataclass(frozen=True)
+class ShipTypeModel:
+    """The types that can be predicted, and the forest that tells them apart if there are several."""
+
+    types: list[str]
+    forest: RandomForestClassificationModel | None = None
+
+    @classmethod
+    def fit(cls, vessels: DataFrame) -> "ShipTypeModel":
+        """Learn from rows of `movement_features` that also have a `label`."""
+        sizes = dict(vessels.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_CLASSES))
+        types = list(sizes)
+        if len(types) < 2:
+            return cls(types)
+        # A spare class is declared, since a two-class model has a summary that holds the session and breaks its tasks.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(types) + 1}}
+        examples = (
+            vessels.where(F.col("label").isin(types))
+            .withColumn("features", array_to_vector(F.col("features")))
+            .withColumn("class_no", F.array_position(F.lit(types), F.col("label")) - 1.0)
+            .withMetadata("class_no", nominal)
+            # The forest draws its samples by position, so a fixed arrangement makes it the same on any cluster.
+            .repartition(sum(sizes.values()) // _VESSELS_PER_TASK + 1, "vessel_id")
+            .sortWithinPartitions("vessel_id")
+        )
+        return cls(types, RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=7, seed=SEED).fit(examples))
 
-    as_vector = {"features": array_to_vector(F.col("features"))}
-    class_no = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double")
-    # One spare class is declared: a two-class model carries a summary that holds the session and cannot go to tasks.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes) + 1}}
-    numbered = train.withColumns({**as_vector, "class_no": class_no}).withMetadata("class_no", nominal)
-    # The forest draws its samples by position, so a fixed arrangement makes it depend on the train vessels alone.
-    tasks = sum(class_sizes.values()) // _VESSELS_PER_TASK + 1
-    examples = numbered.where(F.col("class_no") >= 0).repartition(tasks, "vessel_id").sortWithinPartitions("vessel_id")
-    forest = RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=7, seed=SEED).fit(examples)
-    predicted = forest.transform(vessels.withColumns(as_vector))
-    return predicted.withColumn("predicted_type", F.get(F.lit(classes), F.col("prediction").cast("int")))
+    def predict(self, vessels: DataFrame) -> DataFrame:
+        """Add the `predicted_type` to rows of `movement_features`; null if nothing was learned."""
+        if self.forest is None:
+            return vessels.withColumn("predicted_type", F.lit(next(iter(self.types), None)).cast("string"))
+        scored = self.forest.transform(vessels.withColumn("features", array_to_vector(F.col("features"))))
+        predicted = F.get(F.lit(self.types), F.col("prediction").cast("int"))
+        return scored.select(*vessels.columns, predicted.alias("predicted_type"))
 
 
 def classify_ship_types(reports: DataFrame, registry: DataFrame, cutoff_ts: int) -> DataFrame:
@@ -73,10 +90,10 @@ def classify_ship_types(reports: DataFrame, registry: DataFrame, cutoff_ts: int)
     labels = declared_types(registry).groupBy("vessel_id").agg(first_declared)
     since = F.col("declared.since_ts")
     split = F.when(since < cutoff_ts, "train").when(since >= cutoff_ts, "test").otherwise("unlabelled")
-    described = _movement_features(reports).join(labels, "vessel_id", "left")
-    label = F.col("declared.ship_type")
-    vessels = described.select("vessel_id", split.alias("split"), label.alias("label"), "features")
-    return _predict_types(materialize(vessels, "vessels")).select("vessel_id", "split", "label", "predicted_type")
+    described = movement_features(reports).join(labels, "vessel_id", "left")
+    label = F.col("declared.ship_type").alias("label")
+    vessels = materialize(described.select("vessel_id", split.alias("split"), label, "features"), "vessels")
+    return ShipTypeModel.fit(vessels.where(F.col("split") == "train")).predict(vessels).drop("features")
 
 
 def speed_habits(fixes: DataFrame, min_fixes: int = 20) -> DataFrame:

@@ -34,7 +34,7 @@ class Filters:
     """Conditions on positions, all of which must hold. `None` and an empty `vessel_id` mean no condition.
 
     Bounds are inclusive and times are epoch milliseconds. A null speed fails any speed bound, while NaN exceeds every
-    number. `where` holds free conditions in Spark SQL.
+    number. `where` holds one or several free conditions in Spark SQL.
     """
 
     vessel_id: str | None = None
@@ -44,7 +44,7 @@ class Filters:
     month: int | None = None
     min_speed: float | None = None
     max_speed: float | None = None
-    where: Sequence[str] = ()
+    where: str | Sequence[str] = ()
 
     def _comparisons(self) -> list[tuple]:
         options = [
@@ -66,7 +66,8 @@ class Filters:
     def condition(self) -> Column:
         """Whether a row passes. Columns are compared bare, so the tests reach a Parquet scan."""
         comparisons = [compare(F.col(name), value) for name, compare, value in self._comparisons()]
-        return all_of([*comparisons, *map(F.expr, self.where)])
+        texts = [self.where] if isinstance(self.where, str) else self.where
+        return all_of([*comparisons, *map(F.expr, texts)])
 
     def implied_partitions(self) -> Column:
         """The months that the time bounds leave possible, so that an interval opens only its own partitions.

@@ -1,5 +1,7 @@
 """Counting a delivery's faults: in total, by reason, by file and by vessel."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from wakeline.functions.aggregates import record_count, total
 from wakeline.operators.classify import originals
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
+_COUNTED_FAULTS = (*quality.SOFT_FAULTS, "missing_required", "invalid_geo")
 # The summary counter behind each quarantine reason.
 _REASON_COUNTERS = {
     "missing_required": "missing_required_records",
@@ -16,22 +19,25 @@ _REASON_COUNTERS = {
 }
 
 
-def _counters(rows: Column, original_rows: Column) -> list[Column]:
+def _counters(rows: Column, original_rows: Column, flags: Mapping[str, Column] | None = None) -> list[Column]:
     """The nine counters, over reports that each stand for `rows` input rows and `original_rows` originals."""
-    flags = quality.fault_flags()
+    flags = flags or quality.fault_flags()
     clean = total(original_rows, quality.is_usable())
     return [
         total(rows).alias("total_records"),
         clean.alias("clean_records"),
         (total(rows) - clean).alias("quarantine_records"),
-        *[
-            total(rows, flags[fault]).alias(f"{fault}_records")
-            for fault in (*quality.SOFT_FAULTS, "missing_required", "invalid_geo")
-        ],
+        *[total(rows, flags[fault]).alias(f"{fault}_records") for fault in _COUNTED_FAULTS],
         (total(rows) - total(original_rows)).alias("duplicate_records"),
     ]
 
 
+def summarize_stored(rows: DataFrame) -> DataFrame:
+    """The one-row summary of the clean and quarantined rows together. Their flags recall the values since nulled."""
+    flags = {fault: F.col(fault) for fault in _COUNTED_FAULTS}
+    return rows.agg(*_counters(F.lit(1), (~F.col("duplicate_row")).cast("int"), flags))
+
+
 def summarize_judged(judged: DataFrame) -> DataFrame:
     """The one-row summary of rows that `classify.judge` returned."""
     return judged.agg(*_counters(F.col("copies"), (~F.col("duplicate_row")).cast("int")))

@@ -18,22 +18,18 @@ from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.listing import list_tree
 from wakeline.sources.partitioned import SAVE_MODES, read_positions, read_table
 from wakeline.sources.raw_csv import read_raw_files
-from wakeline.sources.scratch import computed_once, scratch_folder
+from wakeline.sources.scratch import computed_once, scratch_folder, work_folder
 from wakeline.sources.tables import load_reports, load_table
 
 # The files to load from a raw folder. Only a file's own name may mark it as a sample, not the folders above it.
 _DATA_FILES = {"name_glob": "*.csv", "exclude": f"{SAMPLE_MARK}[^/]*$"}
 
 
-def _landed_folder(spark: SparkSession, data_dir: str) -> str:
-    raw_dir = scratch_folder(spark, "raw")
-    land_files(load_table(spark, data_dir, "raw_lines"), raw_dir)
-    return raw_dir
-
-
 def _preprocessed(spark: SparkSession, data_dir: str) -> Outputs:
     outputs = Outputs(scratch_folder(spark, "processed"))
-    preprocess_files(spark, _landed_folder(spark, data_dir), outputs.root, **_DATA_FILES)
+    with work_folder(spark, "raw") as raw_dir:
+        land_files(load_table(spark, data_dir, "raw_lines"), raw_dir)
+        preprocess_files(spark, raw_dir, outputs.root, **_DATA_FILES)
     return outputs
 
 
@@ -47,7 +43,9 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed CSV files under the fixed schema, keeping damaged lines and skipping sample files."""
-    return read_raw_files(spark, _landed_folder(spark, data_dir), **_DATA_FILES)
+    raw_dir = scratch_folder(spark, "raw")
+    land_files(load_table(spark, data_dir, "raw_lines"), raw_dir)
+    return read_raw_files(spark, raw_dir, **_DATA_FILES)
 
 
 def preprocess_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,9 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder inside `parent` that readers of `parent` do not see, removed at the end of the block."""
-    folder = new_temporary_folder(spark, parent, "_staging")
+def staging_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
+    """A new folder inside `parent`, removed at the end of the block. The default prefix hides it from readers."""
+    folder = new_temporary_folder(spark, parent, prefix)
     system, location = _locate(spark, folder)
     try:
         yield folder

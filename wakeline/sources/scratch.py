@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.new_temporary_folder(spark, shared_root(spark), f"wakeline-{purpose}")
 
 
+def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder in shared storage that lasts as long as a `with` block."""
+    return filesystem.staging_folder(spark, shared_root(spark), f"wakeline-{purpose}")
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch and read it back.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import DELIVERED_SCHEMA, RAW_LINE_SCHEMA
+from wakeline.sources import filesystem
+from wakeline.sources.partitioned import read_table
 
 # Declaring a schema saves the Spark job that would otherwise read it from a file footer.
 _DECLARED_SCHEMAS = {
@@ -24,5 +26,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position reports of a data folder, as delivered and before any validation."""
+    """The position reports of a data folder as delivered. In an output folder of preprocessing, its clean table."""
+    clean = f"{data_dir}/clean"
+    if not filesystem.exists(spark, table_path(data_dir, "position_reports")) and filesystem.exists(spark, clean):
+        return read_table(spark, clean, DELIVERED_SCHEMA)
     return load_table(spark, data_dir, "position_reports")

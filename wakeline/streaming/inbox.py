@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.sources import filesystem
 from wakeline.sources.raw_csv import stream_raw_files
-from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.scratch import work_folder
 from wakeline.streaming.job import StreamJob
 
 # Compressed input for each core in one micro-batch, and for each state partition over a whole replay.
@@ -41,15 +41,12 @@ def replay(
     after each and resumed from its checkpoint for the next.
     """
     spark = table.sparkSession
-    work = scratch_folder(spark, "replay")
-    waiting, inbox = f"{work}/waiting", f"{work}/inbox"
     dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting)
-    full_tasks = filesystem.size_bytes(spark, waiting) // _BYTES_PER_TASK
-    state_partitions = max(spark.sparkContext.defaultParallelism, full_tasks)
-
-    filesystem.make_folder(spark, inbox)
-    for number, delivery in enumerate(filesystem.glob(spark, f"{waiting}/delivery=*")):
-        filesystem.rename(spark, delivery, f"{inbox}/{number}")
-        job.catch_up(read_inbox(spark, inbox, table.schema), state_partitions)
+    with work_folder(spark, "waiting") as waiting, work_folder(spark, "inbox") as inbox:
+        dealt.write.partitionBy("delivery").parquet(waiting, "append")
+        full_tasks = filesystem.size_bytes(spark, waiting) // _BYTES_PER_TASK
+        state_partitions = max(spark.sparkContext.defaultParallelism, full_tasks)
+        for number, delivery in enumerate(filesystem.glob(spark, f"{waiting}/delivery=*")):
+            filesystem.rename(spark, delivery, f"{inbox}/{number}")
+            job.catch_up(read_inbox(spark, inbox, table.schema), state_partitions)
     return job.result()
