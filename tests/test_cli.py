@@ -91,6 +91,8 @@ def test_reports_and_ready_made_queries(spark, wakeline, awkward_dir, tmp_path):
     printed = wakeline(f"run-report {archive} --output-root {tmp_path}/reports --latest-only")
     assert f"report:{tmp_path}/reports/" in printed
     wakeline(f"run-summaries {archive} --output {tmp_path}/summaries")
+    assert "\ncolumn_profile:Gaps" in wakeline("queries")
+    assert "no query named profile" in wakeline(f"query profile --data-dir {awkward_dir}", status=1)
     assert "|field_name|" in wakeline(f"query column_profile --data-dir {awkward_dir}")
     wakeline(f"query feed_outage_days --data-dir {awkward_dir} --output {tmp_path}/days")
     assert spark.read.parquet(f"{tmp_path}/days").count() == 365

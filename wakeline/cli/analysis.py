@@ -53,9 +53,18 @@ def export(spark: SparkSession, options: Namespace) -> None:
     write_export(filters(options).apply(_clean_table(spark, options)), options.output, options.mode)
 
 
+def queries(spark: SparkSession, options: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, plan in catalog().items():
+        print(f"{name}: {plan.__doc__}")
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = catalog()[options.name](spark, options.data_dir)
+    plan = catalog().get(options.name)
+    if plan is None:
+        raise ValueError(f"There is no query named {options.name}; the command `queries` lists them")
+    result = plan(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output, options.mode)
     else:
@@ -86,8 +95,10 @@ def add_commands(commands) -> None:
     parser.add_argument("--output", required=True, help="folder for the CSV parts")
     parser.add_argument("--mode", choices=SAVE_MODES, default="error", help="what to do if the folder exists")
 
+    add_command(commands, "queries", queries)
+
     parser = add_command(commands, "query", query)
-    parser.add_argument("name", choices=catalog(), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("name", help="a name that the command `queries` lists")
     parser.add_argument("--data-dir", required=True, help="folder of <name>.parquet tables, or output of preprocess")
     parser.add_argument("--output", help="write the whole result here as Parquet instead of printing its start")
     parser.add_argument("--mode", choices=SAVE_MODES, default="error", help="what to do if the output exists")

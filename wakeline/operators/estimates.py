@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.aggregates import total
 from wakeline.functions.clock import utc_date
 from wakeline.functions.geo import cell_columns
 from wakeline.functions.quality import finite_speed
@@ -59,5 +58,5 @@ def busy_cells(reports: DataFrame, min_share: float = 0.002, cells_per_degree: i
     can simply be the true count.
     """
     counts = reports.withColumns(cell_columns(cells_per_degree)).groupBy("cell_x", "cell_y").count()
-    threshold = counts.agg(total("count") * min_share).scalar()
-    return counts.where(F.col("count") >= threshold).withColumnRenamed("count", "records_estimate")
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return counts.where(share >= min_share).withColumnRenamed("count", "records_estimate")

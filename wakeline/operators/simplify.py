@@ -1,120 +1,43 @@
 """Douglas-Peucker simplification of daily tracks.
 
-Spark spreads the vessel-days over the cluster and sorts them. Inside a task, every segment of every track in an Arrow
-batch is split at once, so Python runs once per level of the recursion rather than once per track or point. A
-day with too many fixes for one task first has its upper levels split by Spark aggregations, which give the same result.
+Spark spreads the vessel-days over the cluster and sorts them, and tasks then simplify each as one *section*. A day with
+too many fixes for a task first has the upper levels of its recursion run as Spark aggregations, which cut it into
+smaller sections. Distances are compared exactly on both routes, so the result does not depend on the route.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY_MS, period_index
 from wakeline.functions.ordering import newest_first
 from wakeline.operators.joins import broadcast_if_small, lookup_table
-from wakeline.operators.tracks import in_slices
-from wakeline.session import ship_with_tasks
+from wakeline.operators.simplify_task import STEPS_PER_DEGREE, simplify_partition
+from wakeline.operators.tracks import at_slice_end, in_slices, with_slice_neighbours
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
-ship_with_tasks(__name__)
-
-# Tracks are drawn on a plane of whole numbers, with this many steps to a degree.
-STEPS_PER_DEGREE = 100_000
 # The most fixes of one track that a task holds in memory.
 MAX_SECTION_FIXES = 1_000_000
-_EXACT_IN_A_DOUBLE = 2.0**53
 _DAY = ["vessel_id", "day_no"]
 
 
-def _scaled_distances(x: np.ndarray, y: np.ndarray, point, start, end, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances of points from their segments as whole-number fractions: numerators and denominators."""
-    px, py, dx, dy = ((axis[other] - axis[start]).astype(dtype) for other in (point, end) for axis in (x, y))
-    length, along = dx * dx + dy * dy, px * dx + py * dy
-    scale = np.maximum(length, 1)
-    to_an_end = np.where(along <= 0, px * px + py * py, (px - dx) ** 2 + (py - dy) ** 2)
-    return np.where((along > 0) & (along < length), (px * dy - py * dx) ** 2, to_an_end * scale), scale
-
-
-def _is_segment_maximum(values: np.ndarray, start: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero(np.diff(start, prepend=-1))
-    return values == np.repeat(np.maximum.reduceat(values, firsts), np.diff(firsts, append=len(start)))
-
-
-def kept_points(x: np.ndarray, y: np.ndarray, track_starts: np.ndarray, tolerance: int) -> np.ndarray:
-    """Which points stay, for tracks of whole-number points laid end to end."""
-    kept = np.zeros(len(x), dtype=bool)
-    kept[track_starts] = kept[track_starts - 1] = True
-    anchors, point = np.flatnonzero(kept), np.flatnonzero(~kept)
-    after = np.searchsorted(anchors, point)
-    start, end = anchors[after - 1], anchors[after]
-    while len(point):
-        distance, scale = _scaled_distances(x, y, point, start, end, np.float64)
-        best = np.flatnonzero(_is_segment_maximum(distance, start))
-        distance, scale = distance[best], scale[best]
-        if distance.max() >= _EXACT_IN_A_DOUBLE:
-            # Doubles never put two distances in the wrong order, but may tie large ones. Python's integers decide.
-            distance, scale = _scaled_distances(x, y, point[best], start[best], end[best], object)
-        splits = best[_is_segment_maximum(distance, start[best]) & (distance > scale * tolerance**2)]
-        splits = splits[np.diff(start[splits], prepend=-1) > 0]
-        kept[point[splits]] = True
-
-        segment = np.cumsum(np.diff(start, prepend=-1) > 0)
-        split_points = np.full(segment[-1] + 1, -1)
-        split_points[segment[splits]] = point[splits]
-        split = split_points[segment]
-        still_open = (split >= 0) & (split != point)
-        start, end = np.where(point > split, split, start)[still_open], np.where(point < split, split, end)[still_open]
-        point = point[still_open]
-    return kept
-
-
-def _track_starts(fixes: pa.Table) -> np.ndarray:
-    vessel, section = fixes["vessel_id"], fixes["section"]
-    changes = pc.or_(pc.not_equal(vessel[1:], vessel[:-1]), pc.not_equal(section[1:], section[:-1]))
-    return np.concatenate([[0], np.flatnonzero(changes.to_numpy()) + 1])
-
-
-def _whole_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no track is cut in two."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        tail = [held[-1][-1:]] if held else []
-        last_start = _track_starts(pa.Table.from_batches([*tail, batch]))[-1]
-        if last_start > 0:
-            cut = last_start - len(tail)
-            yield pa.Table.from_batches([*held, batch[:cut]])
-            held, batch = [], batch[cut:]
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _to_plane(degrees: pa.ChunkedArray) -> np.ndarray:
-    steps = pc.round(pc.multiply(degrees, float(STEPS_PER_DEGREE)), round_mode="half_towards_infinity")
-    return steps.to_numpy().astype(np.int64)
-
-
-def _simplify_partition(tolerance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for fixes in _whole_tracks(batches):
-        kept = kept_points(_to_plane(fixes["lon"]), _to_plane(fixes["lat"]), _track_starts(fixes), tolerance)
-        yield from fixes.filter(kept).to_batches()
-
-
 def _simplify_sections(sections: DataFrame, tolerance: int) -> DataFrame:
     """Simplify each `section` of each vessel by itself. No section may be spread over several partitions."""
     in_order = sections.sortWithinPartitions("vessel_id", "section", "timestamp")
-    return in_order.mapInArrow(partial(_simplify_partition, tolerance), sections.schema).drop("section")
+    return in_order.mapInArrow(partial(simplify_partition, tolerance), sections.schema).drop("section")
 
 
 def _whole_days(points: DataFrame) -> DataFrame:
     return in_slices(points.select("vessel_id", "timestamp", "lon", "lat")).withColumnRenamed("slice_no", "section")
 
 
+def _candidates(points: DataFrame) -> DataFrame:
+    """The fixes that could be kept. One that repeats the place before it loses every tie, unless it ends its track."""
+    moved = (F.col("lon") != F.col("previous.lon")) | (F.col("lat") != F.col("previous.lat"))
+    return with_slice_neighbours(in_slices(points)).where(at_slice_end() | moved).drop("previous", "next")
+
+
 def _within_segment() -> Column:
     return F.col("timestamp").between(F.col("start.timestamp"), F.col("end.timestamp"))
 
@@ -176,6 +99,6 @@ def simplify(points: DataFrame, tolerance: int = 50) -> DataFrame:
 
     long_days = lookup_table(long_days, "long-days")
     whole = _whole_days(dated.join(long_days, _DAY, "left_anti"))
-    cut = _cut_into_sections(in_slices(dated.join(long_days, _DAY, "left_semi")), tolerance)
+    cut = _cut_into_sections(_candidates(dated.join(long_days, _DAY, "left_semi")), tolerance)
     # Neighbouring sections both keep the fix at which they meet.
     return _simplify_sections(whole, tolerance).unionByName(_simplify_sections(cut, tolerance).distinct())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -51,9 +51,13 @@ def stream_raw_files(reader: DataStreamReader, folder: str, exclude: str = SAMPL
     return _with_source_file(rows, exclude, full_paths=False)
 
 
+def _raw_writer(reports: DataFrame) -> DataFrameWriter:
+    return reports.select(*REPORT_FIELDS).write.options(**_WRITE_OPTIONS)
+
+
 def write_export(reports: DataFrame, folder: str, mode: str = "error") -> None:
     """Write the report fields as a folder of CSV parts, each with a header. Every value survives as it is."""
-    reports.select(*REPORT_FIELDS).write.mode(mode).options(**_WRITE_OPTIONS).csv(folder)
+    _raw_writer(reports).csv(folder, mode)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +72,7 @@ def write_sample_file(sample: DataFrame, raw_dir: str, name: str) -> str:
         raise ValueError(f"A sample's file name must contain '{SAMPLE_MARK}', or it would be loaded as data: {name}")
     spark, target = sample.sparkSession, f"{raw_dir}/{name}"
     with filesystem.staging_folder(spark, raw_dir) as staging:
-        write_export(sample.repartition(1), f"{staging}/parts")
+        _raw_writer(sample.repartition(1)).option("maxRecordsPerFile", 0).csv(f"{staging}/parts")
         (part,) = filesystem.glob(spark, f"{staging}/parts/*.csv")
         filesystem.rename(spark, part, target)
     return target
