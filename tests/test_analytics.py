@@ -5,7 +5,14 @@ import pytest
 
 from tests.support import DAY, JULY, NAN, assert_rows, frame, physical_plan, report, rows_of, run_sql
 from wakeline.jobs.store import PositionStore
-from wakeline.operators.analytics import count_each, count_positions, grouped_statistics, list_positions
+from wakeline.operators.analytics import (
+    count_each,
+    count_positions,
+    grouped_statistics,
+    list_delivered_positions,
+    list_positions,
+)
+from wakeline.operators.classify import clean_reports
 from wakeline.operators.filters import Filters
 from wakeline.plans import analytics as plans
 from wakeline.plans.common_sql import CLEAN
@@ -113,3 +120,12 @@ def test_an_unsorted_listing_shows_distinct_matching_rows(spark, gulf_dir, plan,
     matching = run_sql(gulf_dir, f"WITH {CLEAN} SELECT {', '.join(listing.columns)} FROM clean WHERE {condition}")
     shown = Counter(rows_of(listing))
     assert shown.total() == limit and shown <= Counter(rows_of(matching))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+@pytest.mark.parametrize("limit", [0, 1, 7, 500])
+def test_a_listing_from_a_delivery_equals_that_from_its_clean_rows(spark, limit, newest_first):
+    rows = [report(JULY + n % 40, f"v{n % 3}", speed=n % 4 - 1.0, file=f"{n % 7}.csv") for n in range(600)]
+    reports, filters = frame(spark, [*rows, report(0, lon=200.0), report(2 * JULY, "")]), Filters(where="speed < 2")
+    expected = list_positions(clean_reports(reports), filters, "*", "timestamp", newest_first, limit)
+    assert_rows(list_delivered_positions(reports, filters, "*", newest_first, limit), expected, ordered=True)

@@ -8,6 +8,8 @@ from wakeline.schema import MEASURES, REPORT_FIELDS, REPORT_SCHEMA
 HEADER = ",".join(REPORT_FIELDS)
 # Files with this in their path are excerpts of other files and must not be loaded beside them.
 SAMPLE_MARK = "sample"
+# Finds the mark in a file's own name only, not in the folders above it.
+SAMPLE_FILE_PATTERN = f"{SAMPLE_MARK}[^/]*$"
 # A quote inside a quoted field is doubled; empty and unparsable fields are null and never cost the row.
 # The parser fails the job on a line with more fields than its maximum, which junk reaches at the default of 20,480.
 CSV_DIALECT = {"escape": '"', "nullValue": "", "mode": "PERMISSIVE", "maxColumns": "250000"}

@@ -24,7 +24,7 @@ _AXES = ("east", "north")
 def with_targets(points: DataFrame) -> DataFrame:
     """The fixes that have a `target`: the vessel's first fix from ten minutes on, if that is within fifteen.
 
-    Each fix posts a question ten minutes after its own time. Going back through the day, a question takes the fix met
+    Each fix posts a question ten minutes after its own time. Going back through a slice, a question takes the fix met
     last, so the cost is a sort however many fixes those minutes hold.
     """
     fix, asks = this_fix(), F.col("asks")

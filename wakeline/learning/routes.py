@@ -61,8 +61,6 @@ def trip_marks(points: DataFrame) -> DataFrame:
         pieces.withColumn("offset_km", F.sum(km).over(trip.orderBy("piece_ts")) - km - F.col("log_km_at_start"))
         .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(km).over(trip)})
         .where(F.col("length_km") >= MIN_TRIP_KM)
-        # The slices of a vessel that never pauses have just met in one task; they part again before being unpacked.
-        .repartition(*tracks.SLICE_KEYS)
         .select(*_TRIP, "offset_km", F.inline("marks"))
         .select(*_TRIP, (F.col("offset_km") + log_km).alias("along_km"), "lon", "lat", "sector", "knots")
     )

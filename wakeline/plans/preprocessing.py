@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.raw_layout import SAMPLE_MARK
+from wakeline.functions.raw_layout import SAMPLE_FILE_PATTERN
 from wakeline.jobs.preprocess import Outputs, preprocess_files, write_clean_table, write_outputs, write_quarantine_table
 from wakeline.jobs.resumable import ResumableLoad
 from wakeline.operators import classify
@@ -21,8 +21,8 @@ from wakeline.sources.raw_csv import read_raw_files
 from wakeline.sources.scratch import computed_once, scratch_folder, work_folder
 from wakeline.sources.tables import load_reports, load_table
 
-# The files to load from a raw folder. Only a file's own name may mark it as a sample, not the folders above it.
-_DATA_FILES = {"name_glob": "*.csv", "exclude": f"{SAMPLE_MARK}[^/]*$"}
+# The files to load from a raw folder.
+_DATA_FILES = {"name_glob": "*.csv", "exclude": SAMPLE_FILE_PATTERN}
 
 
 def _preprocessed(spark: SparkSession, data_dir: str) -> Outputs:

@@ -1,12 +1,13 @@
-"""The streaming jobs run over a whole table: delivered in parts, out of time order, with a restart in between."""
+"""The streaming jobs run over a whole table. A replay delivers it in parts, out of order, with a restart between."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import REPORT_FIELDS
-from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.landing import land_files
+from wakeline.sources.scratch import scratch_folder, work_folder
 from wakeline.sources.tables import load_reports, load_table
 from wakeline.streaming.alerts import ReportingGaps, SpeedingEpisodes
-from wakeline.streaming.inbox import replay
+from wakeline.streaming.inbox import read_raw_inbox, replay, state_partitions_for
 from wakeline.streaming.traffic import HourlyStats, LatestPositions, ZoneOccupancy
 from wakeline.streaming.validation import FileQuality, Preprocess
 
@@ -17,6 +18,15 @@ def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("destination", *REPORT_FIELDS, "quarantine_reason_codes")
 
 
+def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every data line ended up after its CSV file was picked up from a watched folder."""
+    job = Preprocess(spark, scratch_folder(spark, "stream"))
+    with work_folder(spark, "raw") as raw_dir:
+        land_files(load_table(spark, data_dir, "raw_lines"), raw_dir)
+        job.catch_up(read_raw_inbox(spark, raw_dir), state_partitions_for(spark, raw_dir))
+    return job.result().select("destination", *REPORT_FIELDS, "quarantine_reason_codes")
+
+
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's fault counters after its lines have arrived one by one."""
     lines = load_table(spark, data_dir, "raw_lines")

@@ -7,6 +7,7 @@ from wakeline.plans.common_sql import (
     FIELDS,
     FIXES,
     LINES_AFTER_FIRST,
+    LINES_AFTER_HEADER,
     PARSED,
     REPAIRED_FIELDS,
     USABLE,
@@ -17,13 +18,15 @@ from wakeline.plans.common_sql import (
 
 _IN_ZONES = "usable JOIN sea_zones ON lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat"
 
-STREAM_PREPROCESS = f"""
-WITH {judged("position_reports")}
-SELECT 'clean' AS destination, {REPAIRED_FIELDS}, quarantine_reason_codes
+_ROUTED = f"""SELECT 'clean' AS destination, {REPAIRED_FIELDS}, quarantine_reason_codes
 FROM judged WHERE len(quarantine_reason_codes) = 0
 UNION ALL
 SELECT 'quarantine', {FIELDS}, quarantine_reason_codes FROM judged WHERE len(quarantine_reason_codes) > 0"""
 
+STREAM_PREPROCESS = f"WITH {judged('position_reports')} {_ROUTED}"
+
+STREAM_RAW_FILES = f"WITH {LINES_AFTER_HEADER}, {PARSED}, {judged('parsed')} {_ROUTED}"
+
 STREAM_FILE_QUALITY = f"""
 WITH {LINES_AFTER_FIRST}, {PARSED}
 SELECT source_file, count(*) AS total_records, count(*) FILTER (missing_required) AS missing_required_records,

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wakeline.functions.raw_layout import SAMPLE_FILE_PATTERN
 from wakeline.sources import filesystem
 from wakeline.sources.raw_csv import stream_raw_files
 from wakeline.sources.scratch import work_folder
 from wakeline.streaming.job import StreamJob
 
-# Compressed input for each core in one micro-batch, and for each state partition over a whole replay.
+# Input, as stored, that is worth a task of its own.
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
 
@@ -29,7 +30,13 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 
 def read_raw_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the reports in the raw CSV files that appear beneath a folder, leaving out samples."""
-    return stream_raw_files(_bounded_reader(spark), folder)
+    return stream_raw_files(_bounded_reader(spark), folder, SAMPLE_FILE_PATTERN)
+
+
+def state_partitions_for(spark: SparkSession, folder: str) -> int:
+    """How to divide the state of a job whose whole input lies in a folder: as the session would, unless it is small."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, filesystem.size_bytes(spark, folder) // _BYTES_PER_TASK)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def replay(
@@ -44,8 +51,7 @@ def replay(
     dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries)))
     with work_folder(spark, "waiting") as waiting, work_folder(spark, "inbox") as inbox:
         dealt.write.partitionBy("delivery").parquet(waiting, "append")
-        full_tasks = filesystem.size_bytes(spark, waiting) // _BYTES_PER_TASK
-        state_partitions = max(spark.sparkContext.defaultParallelism, full_tasks)
+        state_partitions = state_partitions_for(spark, waiting)
         for number, delivery in enumerate(filesystem.glob(spark, f"{waiting}/delivery=*")):
             filesystem.rename(spark, delivery, f"{inbox}/{number}")
             job.catch_up(read_inbox(spark, inbox, table.schema), state_partitions)
