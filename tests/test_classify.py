@@ -59,7 +59,7 @@ def test_soft_faults_are_nulled_only_in_clean_rows(spark):
     assert_rows(classify.quarantine_part(judged).select(movement), [(511.0, -1.0, 90.0, True)])
 
 
-def test_the_single_scan_route_gives_the_same_clean_rows(spark, awkward_dir):
+def test_the_time_ordered_route_gives_the_same_clean_rows(spark, awkward_dir):
     reports = load_reports(spark, awkward_dir)
     assert_rows(classify.clean_table_rows(reports), classify.clean_part(classify.judge(reports)))
 

@@ -46,7 +46,16 @@ def test_the_size_of_lots_never_changes_a_result(spark, awkward_dir, monkeypatch
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_table", "quarantine_table", "stream_preprocess", "duplicate_groups", "conflicting_reports"]
+    "name",
+    [
+        "clean_table",
+        "quarantine_table",
+        "append_new_reports",
+        "stream_preprocess",
+        "duplicate_groups",
+        "file_overlaps",
+        "conflicting_reports",
+    ],
 )
 def test_the_route_for_floods_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
     treat_every_repeat_as_a_flood(monkeypatch, 2)

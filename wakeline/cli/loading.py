@@ -16,6 +16,7 @@ from wakeline.schema import DELIVERED_SCHEMA, RAW_LINE_SCHEMA
 from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.partitioned import SAVE_MODES
 from wakeline.sources.raw_csv import write_sample_file
+from wakeline.sources.scratch import cached
 from wakeline.streaming import alerts, traffic, validation
 from wakeline.streaming.inbox import read_inbox, read_raw_inbox
 from wakeline.streaming.job import StreamJob
@@ -45,7 +46,8 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 def sample(spark: SparkSession, options: Namespace) -> None:
     """Draw a fair, repeatable sample of raw files into one CSV file that preprocessing skips."""
-    drawn = uniform_sample(delivery(spark, options), options.size, options.seed)
+    with cached(delivery(spark, options)) as reports:
+        drawn = uniform_sample(reports, options.size, options.seed)
     print(write_sample_file(drawn, options.raw_dir, options.name))
 
 
@@ -71,17 +73,20 @@ def resume(spark: SparkSession, options: Namespace) -> None:
 
 def append(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery's clean reports to the store, except those it already holds."""
-    PositionStore(spark, options.store).append_new(delivery(spark, options))
+    with cached(delivery(spark, options)) as reports:
+        PositionStore(spark, options.store).append_new(reports)
 
 
 def replace_months(spark: SparkSession, options: Namespace) -> None:
     """Replace whole months of the store with a delivery's clean reports."""
-    PositionStore(spark, options.store).replace_months(delivery(spark, options), options.months)
+    with cached(delivery(spark, options)) as reports:
+        PositionStore(spark, options.store).replace_months(reports, options.months)
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery into the store by vessel and instant, so that corrections replace earlier values."""
-    merged = PositionStore(spark, options.store).upsert(delivery(spark, options))
+    with cached(delivery(spark, options)) as reports:
+        merged = PositionStore(spark, options.store).upsert(reports)
     display(merged.groupBy("outcome").count().orderBy("outcome"), _ROWS_SHOWN)
 
 

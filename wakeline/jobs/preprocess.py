@@ -119,8 +119,7 @@ def preprocess_files(
 
 def write_clean_table(reports: DataFrame, path: str, mode: str = "error") -> None:
     """Write only the clean table of a delivery."""
-    judged = classify.judge(classify.usable_reports(reports), in_time_order=True)
-    write_in_place(classify.clean_part(judged), path, mode)
+    write_in_place(classify.clean_table_rows(reports), path, mode)
 
 
 def write_quarantine_table(reports: DataFrame, path: str, mode: str = "error") -> None:

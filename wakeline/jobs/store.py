@@ -1,7 +1,8 @@
 """Keeping a table of positions, partitioned by year and month, up to date with new deliveries.
 
 Every load can be repeated: running it again with the same delivery leaves the table's rows as they are. The jobs work
-on a plain store of report fields as well as on a full clean table, and keep whichever columns the table has.
+on a plain store of report fields as well as on a full clean table, and keep whichever columns the table has. They scan
+a delivery more than once, so cache one that is costly to read.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,14 @@ from wakeline.operators import classify, merge
 from wakeline.operators.filters import Filters, any_of
 from wakeline.schema import MONTH_KEYS
 from wakeline.sources import filesystem
-from wakeline.sources.partitioned import REPLACE_PARTITIONS, in_months, months_of, read_positions, write_partitioned
+from wakeline.sources.partitioned import (
+    REPLACE_PARTITIONS,
+    in_months,
+    months_of,
+    read_positions,
+    write_in_place,
+    write_partitioned,
+)
 from wakeline.sources.reports import STAMP_FORMAT
 from wakeline.sources.scratch import materialize
 
@@ -42,8 +50,7 @@ class PositionStore:
     def append_new(self, reports: DataFrame) -> None:
         """Append the delivery's clean rows that are not stored yet. Stored files are read but never rewritten."""
         stored = self._months_touched_by(reports)
-        incoming = classify.clean_table_rows(reports).select(*stored.columns)
-        write_partitioned(merge.not_yet_stored(incoming, stored), self.path, "append")
+        write_in_place(merge.not_yet_stored(reports, stored).select(*stored.columns), self.path, "append")
 
     def replace_months(self, reports: DataFrame, months: Sequence[tuple[int, int]]) -> None:
         """Replace the given (year, month) partitions with the delivery's clean rows of those months."""
@@ -51,7 +58,7 @@ class PositionStore:
         dated = classify.usable_reports(reports.where(in_period)).withColumns(month_columns())
         delivered = dated.where(in_months(months))
         incoming = classify.clean_table_rows(delivered).select(*self._read_to_change().columns)
-        write_partitioned(incoming, self.path, REPLACE_PARTITIONS)
+        write_in_place(incoming, self.path, REPLACE_PARTITIONS)
         # Spark only replaces partitions that receive rows; a month delivered as empty must lose its old rows too.
         for year, month in set(months) - set(months_of(delivered)):
             incoming.drop(*MONTH_KEYS).limit(0).write.parquet(f"{self.path}/year={year}/month={month}", "overwrite")

@@ -5,21 +5,18 @@ can repeat one record billions of times, so such copies are counted rather than
 `copies` identical input rows, and is only spelled out again where the rows themselves are wanted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import quality
 from wakeline.functions.clock import event_time_columns, month_columns
 from wakeline.operators.floods import deal_in_lots, split_floods
-from wakeline.schema import DELIVERED_FIELDS, MEASURES, REPORT_FIELDS
+from wakeline.operators.records import by_record
+from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
 
 def _pick_originals(contenders: DataFrame, in_time_order: bool) -> DataFrame:
-    # The hash lets a range boundary fall among the records of one busy timestamp, but never between two copies.
-    keyed = contenders.withColumn("record_hash", F.hash(*REPORT_FIELDS))
-    if in_time_order:
-        keyed = keyed.repartitionByRange("timestamp", "record_hash")
-    record = Window.partitionBy("timestamp", "record_hash", "vessel_id", *MEASURES)
+    keyed, record = by_record(contenders, in_time_order)
     is_duplicate = F.row_number().over(record.orderBy(F.desc("is_marker"), "source_file")) > 1
     return keyed.withColumn("duplicate_row", is_duplicate)
 
@@ -107,5 +104,5 @@ def repaired_reports(reports: DataFrame) -> DataFrame:
 
 
 def clean_table_rows(reports: DataFrame) -> DataFrame:
-    """The same rows as `clean_part(judge(reports))`, in one scan, for when no quarantine is wanted."""
-    return repaired_reports(originals(reports))
+    """The rows of the clean table in time order, for when no quarantine is wanted."""
+    return clean_part(judge(usable_reports(reports), in_time_order=True))

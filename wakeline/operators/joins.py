@@ -1,14 +1,11 @@
 """Joining many reports to a lookup table whose size is not known in advance."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from wakeline.functions.aggregates import total
 from wakeline.functions.clock import HOUR_MS, period_index
-from wakeline.operators.filters import all_of
 from wakeline.sources.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -46,11 +43,6 @@ def lookup_table(table: DataFrame, purpose: str) -> DataFrame:
     return broadcast_within_limit(stored, measured["size_bytes"])
 
 
-def same_values(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    """Join condition under which null matches null. NaN matches NaN in Spark anyway."""
-    return all_of(left[name].eqNullSafe(right[name]) for name in names)
-
-
 def with_value_in_force(reports: DataFrame, changes: DataFrame, value: str) -> DataFrame:
     """Add to each report the `value` of its vessel's latest change at or before the report's time, or null.
 

@@ -6,15 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
+from wakeline.functions.quality import repaired_movement
+from wakeline.operators.classify import repaired_reports, usable_reports
 from wakeline.operators.filters import all_of
-from wakeline.operators.joins import same_values
-from wakeline.schema import INSTANT_KEYS, MEASURES, MONTH_KEYS, REPORT_FIELDS
+from wakeline.operators.floods import split_floods
+from wakeline.operators.records import by_record
+from wakeline.schema import DELIVERED_FIELDS, INSTANT_KEYS, MEASURES, MONTH_KEYS, MOVEMENT_FIELDS, REPORT_FIELDS
 
 
-def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose seven report fields equal those of no stored row."""
-    records = stored.select(*REPORT_FIELDS).distinct()
-    return incoming.join(records, same_values(incoming, records, REPORT_FIELDS), "left_anti")
+def not_yet_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a delivery's clean table whose seven report fields equal those of no stored row, in time order.
+
+    One window does both jobs. It gathers rows by their repaired values, with any stored row first and the copies of
+    each record `as_delivered` side by side.
+    """
+    as_delivered = F.col("as_delivered")
+    delivered = usable_reports(reports).select(*DELIVERED_FIELDS, F.struct(*MOVEMENT_FIELDS).alias("as_delivered"))
+    ordinary, flooded = split_floods(
+        delivered.withColumns(repaired_movement()).unionByName(stored.select(*REPORT_FIELDS), allowMissingColumns=True)
+    )
+    reduced = flooded.groupBy(*REPORT_FIELDS, as_delivered).agg(F.min("source_file").alias("source_file"))
+
+    both, record = by_record(ordinary.unionByName(reduced), in_time_order=True)
+    in_order = record.orderBy(as_delivered.asc_nulls_first(), "source_file")
+    is_stored = F.first(as_delivered).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).isNull()
+    is_copy = F.lag(as_delivered).over(in_order).eqNullSafe(as_delivered)
+    new = both.withColumn("is_new", ~is_stored & ~is_copy).where("is_new")
+    restored = new.withColumns({name: as_delivered[name] for name in MOVEMENT_FIELDS})
+    return repaired_reports(restored.select(*DELIVERED_FIELDS))
 
 
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
