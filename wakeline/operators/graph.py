@@ -6,11 +6,13 @@ not with its length. Every step is a pre-aggregated grouping or a join of two wr
 can split at a hub, and a lost executor costs only the current step.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup_table
-from wakeline.sources.scratch import materialize, materialize_and_measure
+from wakeline.sources.scratch import WorkingTable
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
@@ -23,45 +25,45 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     )
 
 
-def _flatten(pointers: DataFrame) -> DataFrame:
-    """Point every node of a forest straight at its root, cutting the depth to a quarter in each step."""
-    while True:
-        jumped = _follow(_follow(pointers, "root", pointers), "root", pointers).withColumn("before", F.col("root"))
-        moved = F.count_if(F.col("root") != F.col("before"))
-        pointers, last_jump = materialize_and_measure(_follow(jumped, "root", pointers), "roots", moved=moved)
-        if not last_jump["moved"]:
-            return pointers.drop("before")
-
-
 def _hook(links: DataFrame) -> DataFrame:
+    """Hook every node onto its smallest neighbour and point it at its root, quartering the depth in each step."""
     hooks = links.groupBy("node").agg(
         F.least(F.col("node"), F.min("neighbour")).alias("root"),
         F.count_if(F.col("neighbour") != F.col("node")).alias("degree"),
     )
-    return _flatten(materialize(hooks, "hooks"))
+    forest = WorkingTable("roots")
+    pointers, _ = forest.replace(hooks)
+    while True:
+        jumped = _follow(_follow(pointers, "root", pointers), "root", pointers).withColumn("before", F.col("root"))
+        moved = F.count_if(F.col("root") != F.col("before"))
+        pointers, last_jump = forest.replace(_follow(jumped, "root", pointers), moved=moved)
+        if not last_jump["moved"]:
+            return pointers.drop("before")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node`, its `degree`, the smallest node of its `component` and the `component_size`, for every node of an edge.
+def label_components(edges: DataFrame) -> DataFrame:
+    """`node`, its `degree` and the smallest node of its `component`, for every node of an edge.
 
     `edges` has two columns of one sortable type. Direction and repeats do not matter, and an edge from a node to
     itself just lists that node.
     """
     a, b = (F.col(name) for name in edges.columns)
     both_ways = F.array(*[F.struct(x.alias("node"), y.alias("neighbour")) for x, y in ((a, b), (b, a))])
-    links = materialize(edges.select(F.inline(both_ways)).distinct(), "links")
+    with closing(WorkingTable("links")) as graph:
+        links, _ = graph.replace(edges.select(F.inline(both_ways)).distinct())
+        nodes = roots = _hook(links)
+        while True:
+            contracted = _follow(_follow(links, "node", roots), "neighbour", roots)
+            between_trees = contracted.where(F.col("node") != F.col("neighbour")).distinct()
+            links, left = graph.replace(between_trees, links=F.count("*"))
+            if not left["links"]:
+                return nodes.select("node", "degree", F.col("root").alias("component"))
+            roots = _hook(links)
+            nodes = _follow(nodes, "root", roots)
 
-    passes = [_hook(links)]
-    while True:
-        contracted = _follow(_follow(links, "node", passes[-1]), "neighbour", passes[-1])
-        between_trees = contracted.where(F.col("node") != F.col("neighbour")).distinct()
-        links, left = materialize_and_measure(between_trees, "links", links=F.count("*"))
-        if not left["links"]:
-            break
-        passes.append(_hook(links))
 
-    nodes, *later_passes = passes
-    for roots in later_passes:
-        nodes = _follow(nodes, "root", roots)
-    sizes = lookup_table(nodes.groupBy("root").agg(F.count("*").alias("component_size")), "component-sizes")
-    return nodes.join(sizes, "root").select("node", "degree", F.col("root").alias("component"), "component_size")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`label_components`, with each node's `component_size`."""
+    nodes = label_components(edges)
+    sizes = lookup_table(nodes.groupBy("component").agg(F.count("*").alias("component_size")), "component-sizes")
+    return nodes.join(sizes, "component").select(*nodes.columns, "component_size")

@@ -63,21 +63,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder of a new, unique name inside `parent`. It goes, alone, when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    system, location = _locate(spark, folder)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder of a new, unique name inside `parent`. It goes, alone, on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
     """A new folder inside `parent`, removed at the end of the block. The default prefix hides it from readers."""
-    folder = new_temporary_folder(spark, parent, prefix)
-    system, location = _locate(spark, folder)
+    folder = TemporaryFolder(spark, parent, prefix)
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()

@@ -1,7 +1,7 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,9 +22,13 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> filesystem.TemporaryFolder:
+    return filesystem.TemporaryFolder(spark, shared_root(spark), f"wakeline-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return filesystem.new_temporary_folder(spark, shared_root(spark), f"wakeline-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
@@ -32,22 +36,48 @@ def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str
     return filesystem.staging_folder(spark, shared_root(spark), f"wakeline-{purpose}")
 
 
+def _store(frame: DataFrame, folder: str, aggregates: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    if aggregates:
+        frame = frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    frame.write.parquet(f"{folder}/table")
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/table")
+    return stored, observation.get if aggregates else {}
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch and read it back.
 
     This cuts the lineage, lets several plans share one computation and shows the optimizer the frame's true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/table"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return materialize_and_measure(frame, purpose)[0]
 
 
 def materialize_and_measure(frame: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize a frame and take aggregates of it during the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return materialize(observed, purpose), observation.get
+    return _store(frame, scratch_folder(frame.sparkSession, purpose), aggregates)
+
+
+class WorkingTable:
+    """A scratch table that a loop writes again and again. Only its latest version takes up space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: filesystem.TemporaryFolder | None = None
+
+    def replace(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Materialize and measure the next version, which may be computed from the current one, and drop that one."""
+        folder = _new_folder(frame.sparkSession, self._purpose)
+        stored_and_measured = _store(frame, folder.path, aggregates)
+        self.close()
+        self._folder = folder
+        return stored_and_measured
+
+    def close(self) -> None:
+        """Drop the current version. Frames that read it can no longer be used."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
 
 
 @contextmanager
