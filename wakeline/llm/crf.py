@@ -24,11 +24,8 @@ def spellings(words: Words) -> np.ndarray:
     return np.stack([words.hashes(), *prefixes])
 
 
-def _softplus(values: np.ndarray) -> np.ndarray:
-    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The probabilities of the given log odds."""
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
@@ -40,7 +37,7 @@ def _messages(evidence: np.ndarray, coupling: float, has_next: np.ndarray) -> np
     """
     messages, senders = np.zeros(len(evidence)), np.flatnonzero(has_next)
     while len(senders):
-        passed = np.log1p(np.expm1(coupling) * _sigmoid(evidence[senders] + messages[senders]))
+        passed = np.log1p(np.expm1(coupling) * sigmoid(evidence[senders] + messages[senders]))
         receivers = senders + 1
         has_changed = np.abs(passed - messages[receivers]) > _CONVERGED
         messages[receivers] = passed
@@ -52,8 +49,8 @@ def forward_backward(evidence: np.ndarray, coupling: float, has_next: np.ndarray
     """Each word's probability of being marked, and the expected number of marked pairs of neighbours."""
     forward = _messages(evidence, coupling, has_next)
     backward = _messages(evidence[::-1], coupling, np.roll(has_next, 1)[::-1])[::-1]
-    marginals = _sigmoid(evidence + forward + backward)
-    next_is_marked_too = _sigmoid(evidence[1:] + backward[1:] + coupling)
+    marginals = sigmoid(evidence + forward + backward)
+    next_is_marked_too = sigmoid(evidence[1:] + backward[1:] + coupling)
     return marginals, float(np.sum(marginals[:-1] * next_is_marked_too, where=has_next[:-1]))
 
 

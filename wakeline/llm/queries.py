@@ -16,7 +16,7 @@ from wakeline.llm.packing import pack_pieces, tokenize_pieces
 from wakeline.llm.sampling import fold
 from wakeline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wakeline.llm.simhash import group_near_duplicates
-from wakeline.llm.toxicity import mark_spans_from_labels, score_toxicity, train_tagger
+from wakeline.llm.toxicity import mark_spans_from_labels, score_toxicity, train_toxicity
 from wakeline.sources.tables import load_table
 
 TOXIC_FROM_SCORE = 0.7
@@ -79,7 +79,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = load_table(spark, data_dir, "documents"), fold("doc_id", 3) == 1
     examples = mark_spans_from_labels(documents, load_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
-    return score_toxicity(documents, train_tagger(examples)).select(
+    return score_toxicity(documents, train_toxicity(examples)).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
     )
 

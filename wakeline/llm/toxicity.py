@@ -5,6 +5,7 @@ The tagger learns from texts whose toxic spans are marked. Where only whole docu
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,15 @@ _MIN_CUE_PRECISION, _MIN_CUE_EVIDENCE = 0.8, 8.0
 _SIGNATURE_WORDS = 4
 _BYTES_PER_TRAINER, _BYTES_PER_STEP = 2 << 20, 16 << 10
 _EPOCHS_PER_MIXING, _MIN_STEPS = 3, 300
+# Where examples are scarce, two toxic words in a short text make it toxic. The pull says how strongly that holds.
+_DEFAULT_CALIBRATION, _DEFAULT_PULL = (-4.0, 3.0, 3.0), 0.1
+
+
+class ToxicityModel(NamedTuple):
+    """The tagger's `weights`, and the logistic `calibration` that turns its marginals into a document's score."""
+
+    weights: np.ndarray
+    calibration: tuple[float, ...]
 
 
 def _spans(words: Words, is_marked: np.ndarray) -> pa.Array:
@@ -73,7 +83,7 @@ def _cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
 
 
 def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> DataFrame:
-    """Examples with `text` and toxic `spans`, from `labels` that say whether each `doc_id` is `toxic` as a whole.
+    """Examples with `text`, `toxic` and `spans`, from `labels` that say whether each `doc_id` is `toxic` as a whole.
 
     At most `sample_rows` documents of either label are used, and copies among them once. The marked words are those
     that are spelled, or begin, in a way seen almost only in toxic documents. Null ids and labels are left out, and
@@ -94,8 +104,8 @@ def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows:
         words = Words(texts)
         return _spans(words, np.isin(crf.spellings(words).view(np.int64), cues).any(axis=0))
 
-    toxic_text = F.when(F.col("toxic"), F.col("text"))
-    return sample.select("text", map_text(toxic_text, cue_spans, "array<struct<start long, end long>>").alias("spans"))
+    spans = map_text(F.when(F.col("toxic"), F.col("text")), cue_spans, "array<struct<start long, end long>>")
+    return sample.select("text", "toxic", spans.alias("spans"))
 
 
 def _tagged_chains(batch: pa.RecordBatch, table_size: int) -> Iterator[tuple[crf.Chain, np.ndarray]]:
@@ -109,11 +119,7 @@ def _tagged_chains(batch: pa.RecordBatch, table_size: int) -> Iterator[tuple[crf
         yield crf.Chain.of(words, table_size), is_inside[words.starts]
 
 
-def train_tagger(examples: DataFrame, table_bits: int = 21, mixings: int = 2) -> np.ndarray:
-    """The weights of a tagger, from every row of `text` and `spans`. A word is toxic if it starts inside a span.
-
-    Null spans mark nothing. Without any example, the tagger finds nothing toxic.
-    """
+def _train_tagger(examples: DataFrame, table_bits: int, mixings: int) -> np.ndarray:
     size = examples.agg(total(F.octet_length("text"))).first()[0]
     dealt = examples.select("text", "spans").repartition(1 + size // _BYTES_PER_TRAINER)
     shuffled = dealt.sortWithinPartitions(F.xxhash64("text"))
@@ -128,21 +134,56 @@ def train_tagger(examples: DataFrame, table_bits: int = 21, mixings: int = 2) ->
     return weights
 
 
-def _judge(weights: np.ndarray, texts: pa.Array) -> pa.Array:
+def _tag(weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The `mass` of a text sums its squared marginals, so that thousands of faint ones do not add up to a word."""
     words = Words(texts)
     marginals, _ = crf.Chain.of(words, len(weights)).infer(weights)
-    log_harmless = np.log1p(-np.square(marginals).clip(max=1 - 1e-12))
-    score = -np.expm1(np.bincount(unroll(np.diff(words.bounds))[0], log_harmless, len(texts)))
-    return structs(score=np.abs(score), spans=_spans(words, marginals >= 0.5))
+    lengths = np.diff(words.bounds)
+    mass = np.bincount(unroll(lengths)[0], np.square(marginals), len(texts)).astype(np.float64)
+    return structs(words=lengths, mass=mass, spans=_spans(words, marginals >= 0.5))
+
+
+def _tagged(rows: DataFrame, kept: str, weights: np.ndarray) -> DataFrame:
+    shared = share(rows.sparkSession, weights)
+    result_type = "struct<words long, mass double, spans array<struct<start long, end long>>>"
+    tags = map_text("text", lambda texts: _tag(shared.value, texts), result_type, chunk_bytes=256 << 10)
+    return rows.select(kept, tags.alias("tags")).select(kept, "tags.*")
+
+
+def _score_features() -> list[Column]:
+    """A constant, how many toxic words a tagged text has, and how dense they are."""
+    return [F.lit(1.0), F.log1p("mass"), F.sqrt(100 * F.col("mass") / (F.col("words") + 50))]
+
+
+def _calibrate(tagged: DataFrame) -> tuple[float, ...]:
+    """Logistic regression of `toxic` on features that are rounded to a grid, which bounds what is collected."""
+    cell = F.array(*[F.round(feature, 1) for feature in _score_features()])
+    cells = tagged.groupBy(cell).agg(F.count("toxic"), F.count_if("toxic")).collect()
+    features = np.reshape([row[0] for row in cells], (-1, len(_DEFAULT_CALIBRATION)))
+    texts, toxic = np.reshape([row[1:] for row in cells], (-1, 2)).T
+    weights, pull = np.zeros(features.shape[1]), _DEFAULT_PULL * np.eye(features.shape[1])
+    for _ in range(30):
+        chances = crf.sigmoid(features @ weights)
+        slope = features.T @ (toxic - texts * chances) + pull @ (_DEFAULT_CALIBRATION - weights)
+        step = np.linalg.solve((features.T * texts * chances * (1 - chances)) @ features + pull, slope)
+        weights += step / max(1, np.abs(step).max() / 2)
+    return tuple(weights.tolist())
+
+
+def train_toxicity(examples: DataFrame, table_bits: int = 21, mixings: int = 2) -> ToxicityModel:
+    """Learn from every row of `text`, its toxic `spans` and whether it is `toxic` as a whole.
+
+    A word is toxic if it starts inside a span, and null spans mark nothing. Without examples nothing is found toxic.
+    """
+    weights = _train_tagger(examples, table_bits, mixings)
+    return ToxicityModel(weights, _calibrate(_tagged(examples, "toxic", weights)))
 
 
-def score_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, a `score` from 0 to 1 and the offending `spans` of each whole `text`, in code points.
 
-    Spans are runs of words that are more likely toxic than not. The score is a noisy-or of the squared marginals;
-    squaring keeps thousands of faint ones in a long text from adding up. A null text, or one without words, scores 0.
+    Spans are runs of words that are more likely toxic than not. A null text, or one without words, scores 0.
     """
-    shared = share(documents.sparkSession, weights)
-    result_type = "struct<score double, spans array<struct<start long, end long>>>"
-    verdict = map_text("text", lambda texts: _judge(shared.value, texts), result_type, chunk_bytes=256 << 10)
-    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    log_odds = sum(weight * feature for weight, feature in zip(model.calibration, _score_features()))
+    score = F.when(F.col("words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    return _tagged(documents, "doc_id", model.weights).select("doc_id", score.alias("score"), "spans")
