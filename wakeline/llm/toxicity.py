@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,13 @@ from wakeline.llm.mixing import train_and_mix
 from wakeline.llm.sampling import sample_per_label
 from wakeline.llm.words import Words, scramble
 from wakeline.operators.joins import lookup_table
-from wakeline.sources.scratch import materialize_and_measure
+from wakeline.sources.scratch import materialize
 
 MAX_CUES = 200_000
-# A cue is a spelling whose documents are nearly all toxic, and too many for chance by this log-likelihood ratio.
-_MIN_CUE_PRECISION, _MIN_CUE_EVIDENCE = 0.8, 8.0
+# A cue is a spelling whose texts are nearly all toxic, and too many for chance by a log-likelihood ratio. Those that
+# reach only the second ratio have to do so without the toxic texts that clearer cues already explain.
+_CUE_EVIDENCE = (14.0, 8.0)
+_MIN_CUE_PRECISION, _MIN_CUE_TEXTS = 0.8, 3
 _SIGNATURE_WORDS = 4
 _BYTES_PER_TRAINER, _BYTES_PER_STEP = 2 << 20, 16 << 10
 _EPOCHS_PER_MIXING, _MIN_STEPS = 3, 300
@@ -66,22 +69,37 @@ def _distinct_spellings(texts: pa.Array) -> pa.Array:
     return pa.array([own[run_starts(own)] for own in ordered], pa.list_(pa.int64()))
 
 
-def _cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
+def _cues(sample: DataFrame, min_evidence: float) -> np.ndarray:
+    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if not toxic_share or toxic_share == 1:
+        return np.empty(0, np.int64)
+
     def surprise(count: Column, share_expected: float) -> Column:
         return F.when(count > 0, count * F.log(count / F.col("texts") / share_expected)).otherwise(0)
 
-    spelled = sample.select("toxic", F.explode(map_text("text", _distinct_spellings, "array<long>")).alias("spelling"))
     toxic = F.col("toxic_texts")
     cues = (
-        spelled.groupBy("spelling")
+        sample.select("toxic", F.explode(map_text("text", _distinct_spellings, "array<long>")).alias("spelling"))
+        .groupBy("spelling")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
-        .where(toxic >= max(_MIN_CUE_PRECISION, (3 + toxic_share) / 4) * F.col("texts"))
+        .where((toxic >= _MIN_CUE_TEXTS) & (toxic >= max(_MIN_CUE_PRECISION, (3 + toxic_share) / 4) * F.col("texts")))
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(F.col("texts") - toxic, 1 - toxic_share))
-        .where(F.col("evidence") >= _MIN_CUE_EVIDENCE)
+        .where(F.col("evidence") >= min_evidence)
     )
     return cues.orderBy(F.desc("evidence"), "spelling").limit(MAX_CUES).toArrow()["spelling"].to_numpy()
 
 
+def _with_cue_spans(sample: DataFrame, cues: np.ndarray) -> DataFrame:
+    def cue_spans(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        spellings = crf.spellings(words).view(np.int64)
+        is_cue = pc.is_in(pa.array(spellings.ravel()), pa.array(cues)).to_numpy(zero_copy_only=False)
+        return _spans(words, is_cue.reshape(spellings.shape).any(axis=0))
+
+    toxic_text = F.when(F.col("toxic"), F.col("text"))
+    return sample.withColumn("spans", map_text(toxic_text, cue_spans, "array<struct<start long, end long>>"))
+
+
 def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> DataFrame:
     """Examples with `text`, `toxic` and `spans`, from `labels` that say whether each `doc_id` is `toxic` as a whole.
 
@@ -92,20 +110,13 @@ def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows:
     drawn = sample_per_label(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", "doc_id", sample_rows)
     texts = documents.select("doc_id", "text").join(lookup_table(drawn, "drawn-labels"), "doc_id")
     signed = texts.withColumn("signature", map_text("text", _signatures, "long"))
-    sample, measured = materialize_and_measure(
-        signed.groupBy("signature", "toxic").agg(F.min("text").alias("text")),
-        "toxicity-sample",
-        toxic_share=F.avg(F.col("toxic").cast("int")),
-    )
-    has_both_labels = 0 < (measured["toxic_share"] or 0) < 1
-    cues = _cues(sample, measured["toxic_share"]) if has_both_labels else np.empty(0, np.int64)
-
-    def cue_spans(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        return _spans(words, np.isin(crf.spellings(words).view(np.int64), cues).any(axis=0))
+    distinct = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
+    sample = materialize(distinct.select("text", "toxic"), "toxicity-sample")
 
-    spans = map_text(F.when(F.col("toxic"), F.col("text")), cue_spans, "array<struct<start long, end long>>")
-    return sample.select("text", "toxic", spans.alias("spans"))
+    clear, faint = _CUE_EVIDENCE
+    cues = _cues(sample, clear)
+    unexplained = _with_cue_spans(sample, cues).where(F.size("spans") == 0)
+    return _with_cue_spans(sample, np.append(cues, _cues(unexplained, faint)))
 
 
 def _tagged_chains(batch: pa.RecordBatch, table_size: int) -> Iterator[tuple[crf.Chain, np.ndarray]]:
