@@ -18,11 +18,12 @@ from wakeline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
-    "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they "
-    "this to was we were which will with you "
+    "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their "
+    "they this to was we were which will with you "
     "aber als auch auf aus bei das dem den der des die ein eine er es für hat ich im ist mit nach nicht sich sie sind "
     "und von war wie wir zu "
-    "à au aux avec ce dans de des du elle en est et il je la le les ne nous par pas pour que qui se son sont sur un une "
+    "à au aux avec ce dans de des du elle en est et il je la le les ne nous par pas pour que qui se son sont sur un "
+    "une "
     "al como con del el es las lo los más no para pero por su sus una y".split()
 )
 Label = Enum("Label", "GOOD NEARLY_GOOD SHORT BAD")
