@@ -84,6 +84,8 @@ def test_floods_beyond_the_heaviest_are_still_judged_exactly(spark, awkward_dir,
         "forecast_positions",
         "estimate_speed",
         "predict_port_arrival",
+        "discover_routes",
+        "unusual_trips",
     ],
 )
 def test_cutting_busy_vessels_by_the_hour_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
@@ -94,6 +96,11 @@ def test_cutting_busy_vessels_by_the_hour_gives_the_same_result(spark, awkward_d
     assert_rows(plan(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["discover_routes", "unusual_trips"])
+def test_cutting_every_vessel_of_the_gulf_by_the_hour_changes_no_route_or_rank(spark, gulf_dir, monkeypatch, name):
+    test_cutting_busy_vessels_by_the_hour_gives_the_same_result(spark, gulf_dir, monkeypatch, name)
+
+
 def linked_fixes(reports):
     return tracks.with_neighbours(tracks.track_points(reports))
 

@@ -21,6 +21,7 @@ MARK_KM = 0.5
 # Anything shorter is shifting berth rather than a trip.
 MIN_TRIP_KM = 2.0
 WAYPOINTS = 9
+_MM_PER_KM = 1_000_000
 _TRIP = ["vessel_id", "start_ts", "end_ts", "length_km"]
 
 _LANE_CELLS_PER_DEGREE = 50
@@ -33,36 +34,38 @@ _MIN_SPREAD_KNOTS = 1.0
 def trip_marks(points: DataFrame) -> DataFrame:
     """The marks of every trip: `along_km`, place, compass `sector` and `knots`, beside the trip's times and length.
 
-    Legs are measured from minute to minute, since over shorter times the jitter of positions passes for movement.
-    Legs that are impossibly fast or hardly move are not part of any trip. `log_km` counts the distance sailed since
-    the start of a slice, like a ship's log.
+    Legs run between the median places of a vessel's minutes, since over shorter times the jitter of positions passes
+    for movement. Legs that are impossibly fast or hardly move are not part of any trip. Distances are summed in whole
+    millimetres from the start of the trip, so the marks are the same wherever the track was sliced.
     """
-    previous, km, log_km = F.col("previous"), F.col("km"), F.col("log_km")
+    previous, km, mm, along_mm = F.col("previous"), F.col("km"), F.col("mm"), F.col("along_mm")
     sailed = (
         tracks.with_previous(points, MAX_PAUSE_MS, every_ms=MINUTE_MS)
         .withColumn("km", geo.distance_km(previous, geo.this_fix()))
-        .withColumn("knots", km / (tracks.since_previous_ms() / HOUR_MS) / geo.KMH_PER_KNOT)
+        .withColumn("knots", F.try_divide(km, tracks.since_previous_ms() / HOUR_MS) / geo.KMH_PER_KNOT)
         .where(F.col("knots").between(SLOW_KNOTS, geo.MAX_KMH / geo.KMH_PER_KNOT))
         .withColumn("sector", geo.compass_sector(geo.bearing(previous, geo.this_fix())))
+        .withColumn("mm", F.round(km * _MM_PER_KM).cast("bigint"))
     )
     legs = tracks.with_piece_start(tracks.with_slice_neighbours(sailed), MAX_PAUSE_MS)
-    is_mark = F.ceil(log_km / MARK_KM) > F.ceil((log_km - km) / MARK_KM)
     pieces = tracks.run_pieces(
-        legs.withColumn("log_km", F.sum(km).over(tracks.so_far(tracks.along_slice()))),
+        legs.withColumn("slice_mm", F.sum(mm).over(tracks.so_far(tracks.along_slice()))),
         MAX_PAUSE_MS,
         (),
-        F.sum(km).alias("km"),
-        F.min(log_km - km).alias("log_km_at_start"),
-        F.collect_list(F.when(is_mark, F.struct("log_km", "lon", "lat", "sector", "knots"))).alias("marks"),
+        F.sum(mm).alias("mm"),
+        F.min(F.col("slice_mm") - mm).alias("slice_mm_at_start"),
+        F.collect_list(F.struct("slice_mm", "mm", "lon", "lat", "sector", "knots")).alias("legs"),
     )
 
-    trip = Window.partitionBy("vessel_id", "lane", "start_ts")
+    trip, mark_mm = Window.partitionBy("vessel_id", "lane", "start_ts"), MARK_KM * _MM_PER_KM
     return (
-        pieces.withColumn("offset_km", F.sum(km).over(trip.orderBy("piece_ts")) - km - F.col("log_km_at_start"))
-        .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(km).over(trip)})
+        pieces.withColumn("offset_mm", F.sum(mm).over(trip.orderBy("piece_ts")) - mm - F.col("slice_mm_at_start"))
+        .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(mm).over(trip) / _MM_PER_KM})
         .where(F.col("length_km") >= MIN_TRIP_KM)
-        .select(*_TRIP, "offset_km", F.inline("marks"))
-        .select(*_TRIP, (F.col("offset_km") + log_km).alias("along_km"), "lon", "lat", "sector", "knots")
+        .select(*_TRIP, "offset_mm", F.inline("legs"))
+        .withColumn("along_mm", F.col("offset_mm") + F.col("slice_mm"))
+        .where(F.ceil(along_mm / mark_mm) > F.ceil((along_mm - mm) / mark_mm))
+        .select(*_TRIP, (along_mm / _MM_PER_KM).alias("along_km"), "lon", "lat", "sector", "knots")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, elapsed_ms, period_index
+from wakeline.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, elapsed_ms, period_index, period_start
 from wakeline.functions.ordering import nulls_last
 from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
@@ -57,11 +57,18 @@ def track_points(reports: DataFrame, *movement: str) -> DataFrame:
     return points.where(~is_busy).withColumn("slice_ms", F.lit(DAY_MS)).unionByName(busy)
 
 
+def _median_per_period(fixes: DataFrame, period_ms: int) -> DataFrame:
+    ts, keys = F.col("timestamp"), [name for name in (*SLICE_KEYS, "is_lent") if name in fixes.columns]
+    median_ts = F.min(period_start(ts, period_ms)) + F.floor(F.median(F.pmod(ts, F.lit(period_ms))))
+    medians = [median_ts.alias("timestamp"), F.median("lon").alias("lon"), F.median("lat").alias("lat")]
+    return fixes.groupBy(*keys, period_start(ts, period_ms).alias("period")).agg(*medians).drop("period")
+
+
 def in_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms: int = 0) -> DataFrame:
     """The fixes, gathered by vessel and `slice_no` and in time order, so that windows over a slice shuffle no more.
 
     Points without `slice_ms` are cut into days. A fix `is_lent` to any other slice whose fixes may look that far back
-    or ahead to it. With `every_ms`, a track is reduced to its first fix in each period of that length.
+    or ahead to it. With `every_ms`, the fixes of each such period become one, at their median time and place.
     """
     ts, length = F.col("timestamp"), F.col("slice_ms") if "slice_ms" in points.columns else DAY_MS
     own_slice = period_index(ts, length)
@@ -70,10 +77,8 @@ def in_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms:
         cut = points.withColumn("slice_no", F.explode(reached)).withColumn("is_lent", F.col("slice_no") != own_slice)
     else:
         cut = points.withColumn("slice_no", own_slice)
-    gathered = cut.drop("slice_ms").repartition(*SLICE_KEYS)
-    if every_ms:
-        return _smallest_per(gathered.withColumn("slot", period_index(ts, every_ms)), *SLICE_KEYS, "slot").drop("slot")
-    return _smallest_per(gathered, *SLICE_KEYS, "timestamp")
+    fixes = _smallest_per(cut.drop("slice_ms").repartition(*SLICE_KEYS), *SLICE_KEYS, "timestamp")
+    return _median_per_period(fixes, every_ms) if every_ms else fixes
 
 
 def along_slice(*keys: str) -> WindowSpec:
