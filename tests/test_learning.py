@@ -57,6 +57,32 @@ def test_least_squares_finds_the_weights_and_keeps_its_prior_without_examples(sp
     assert prior.refit(examples.limit(0), features, target) == prior
 
 
+def test_a_robust_fit_shrugs_off_wild_examples_yet_follows_far_off_ones_that_agree(spark):
+    examples, prior = spark.range(10_000).select("id", (F.col("id") % 97 + 100.0).alias("a")), LinearModel((1.0,))
+    target = F.when(F.col("id") % 5 == 0, 1e300).otherwise(3 * F.col("a"))
+    assert prior.refit_robustly(examples, [F.col("a")], target, usual_miss=1.0).weights == pytest.approx((3,), abs=1e-3)
+
+
+def test_speeds_beyond_any_ship_still_teach(spark):
+    legs = spark.range(1000).selectExpr("70D AS speed", "35F AS knots_in", "float(NULL) AS knots_out")
+    assert speed.fit(legs).weights[2] == pytest.approx(2, abs=0.01)
+
+
+def test_the_rarest_of_many_ship_types_can_be_predicted(spark):
+    rows = [(f"{n}-{copy}", f"type {n}", [n % 15.0, n // 15.0]) for n in range(150) for copy in range(6 - n // 50)]
+    fleet = frame(spark, rows, "vessel_id string, label string, features array<double>")
+    predicted = vessels.ShipTypeModel.fit(fleet).predict(fleet)
+    assert predicted.where("predicted_type = label").select("label").distinct().count() == 150
+
+
+def test_every_fix_of_a_minute_has_a_say_in_its_place(spark):
+    steady = [("v", JULY + second * 1000, 23.0 + second / 12_000, 37.5) for second in range(0, 3600, 5)]
+    first_of_each_minute_off = [(v, ts, lon, lat + (ts % MINUTE == 0)) for v, ts, lon, lat in steady]
+    expected = routes.trip_marks(frame(spark, steady, FIX_SCHEMA)).toArrow()
+    assert len(expected) > 50
+    assert_rows(routes.trip_marks(frame(spark, first_of_each_minute_off, FIX_SCHEMA)), expected)
+
+
 def test_forecasts_more_than_halve_the_error_of_standing_still(spark, any_dir, is_real_traffic):
     pairs = paired(plans.forecast_positions(spark, any_dir), run_sql(any_dir, truth.FORECAST_TARGETS), 3)
     assert all(abs(guess[3]) <= 180 and abs(guess[4]) <= 90 for guess, _ in pairs)

@@ -4,6 +4,8 @@ The model is dead reckoning with learned weights: it blends the way made good at
 velocity of the last leg, and learns how far to trust either.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from wakeline.functions.geo import moved, offset_km, this_fix
 from wakeline.learning.least_squares import LinearModel
 from wakeline.learning.motion import first_known, reported_velocity, tracked_velocity
 from wakeline.operators import tracks
+from wakeline.sources.scratch import WorkingTable
 
 MIN_HORIZON_MS = 10 * MINUTE_MS
 MAX_HORIZON_MS = 15 * MINUTE_MS
 DEAD_RECKONING = LinearModel((1.0, 0.0))
-# Examples that end further than this from dead reckoning are turns or bad positions, and would drown out the rest.
-_MAX_TRAINING_MISS_KM = 1.0
+# Examples that are missed by much more than this are turns or bad positions, and must not drown out the rest.
+_USUAL_MISS_KM = 0.3
 _AXES = ("east", "north")
 
 
@@ -50,10 +53,11 @@ def fit(points: DataFrame) -> LinearModel:
     """Learn from track points with `speed` and `course`. East and north are two examples for the same weights."""
     actual_km = dict(zip(_AXES, offset_km(this_fix(), F.col("target"))))
     by_axis = [F.array(*_ways_made_good_km(axis), actual_km[axis]) for axis in _AXES]
-    reckoned, tracked, actual = (F.col("km")[index] for index in range(3))
-    examples = with_targets(points).select(F.explode(F.array(*by_axis)).alias("km"))
-    steady = examples.where(F.abs(actual - reckoned) <= _MAX_TRAINING_MISS_KM)
-    return DEAD_RECKONING.refit(steady, [reckoned, tracked], actual)
+    distances = with_targets(points).select(F.explode(F.array(*by_axis)).alias("km"))
+    with closing(WorkingTable("forecast-examples")) as table:
+        examples, _ = table.replace(distances.selectExpr("km[0] AS reckoned", "km[1] AS tracked", "km[2] AS actual"))
+        features = [F.col("reckoned"), F.col("tracked")]
+        return DEAD_RECKONING.refit_robustly(examples, features, F.col("actual"), _USUAL_MISS_KM)
 
 
 def forecast(model: LinearModel, examples: DataFrame) -> DataFrame:

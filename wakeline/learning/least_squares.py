@@ -1,4 +1,4 @@
-"""Linear regression on a handful of features, fitted by one aggregation and applied as a plain expression."""
+"""Linear regression on a handful of features, fitted by aggregation and applied as a plain expression."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,14 +20,29 @@ class LinearModel:
         """The weighted sum of the features."""
         return sum((feature * weight for feature, weight in zip(features, self.weights, strict=True)), F.lit(0.0))
 
-    def refit(self, examples: DataFrame, features: Sequence[Column], target: Column) -> "LinearModel":
+    def refit(
+        self, examples: DataFrame, features: Sequence[Column], target: Column, importance: Column | float = 1.0
+    ) -> "LinearModel":
         """Fit by least squares with a slight pull towards this model, which so stands in where examples are scarce.
 
         Only the sums of the normal equations leave the executors. Features and target must be finite.
         """
         names = [f"x{index}" for index in range(len(features) + 1)]
-        values = examples.select(*features, target).toDF(*names)
-        sums = values.agg(*[total(F.col(a) * F.col(b)) for a in names[:-1] for b in names]).first()
-        moments = np.array(sums, dtype=float).reshape(len(features), len(names))
+        values = examples.select(F.lit(importance), *features, target).toDF("importance", *names)
+        sums = values.agg(*[total(F.col("importance") * F.col(a) * F.col(b)) for a in names[:-1] for b in names])
+        moments = np.array(sums.first(), dtype=float).reshape(len(features), len(names))
         weights = np.linalg.lstsq(moments[:, :-1] + np.eye(len(features)), moments[:, -1] + self.weights, rcond=None)[0]
         return LinearModel(tuple(weights.tolist()))
+
+    def refit_robustly(
+        self, examples: DataFrame, features: Sequence[Column], target: Column, usual_miss: float, passes: int = 3
+    ) -> "LinearModel":
+        """Fit every example under the Cauchy loss: the further one is missed beyond `usual_miss`, the less it counts.
+
+        Each pass reads the examples and weighs them by the model of the pass before, starting with this one.
+        """
+        model = self
+        for _ in range(passes):
+            miss = (target - model.predict(features)) / usual_miss
+            model = self.refit(examples, features, target, importance=1 / (1 + miss * miss))
+        return model

@@ -12,6 +12,8 @@ from wakeline.sources.scratch import materialize
 _MAX_KNOTS = MAX_KMH / KMH_PER_KNOT
 # Weights for the slower and the faster of two legs, for a lone leg, and for having no usable leg at all.
 MEAN_OF_LEGS = LinearModel((0.5, 0.5, 1.0, 0.0))
+# In knots. A speed that geometry misses by much more is probably garbled.
+_USUAL_MISS = 3.0
 _NORM_CELLS_PER_DEGREE = 100
 
 
@@ -34,8 +36,8 @@ def _leg_features() -> list[Column]:
 
 
 def fit(legs: DataFrame) -> LinearModel:
-    """Learn from the rows of `with_leg_speeds` whose speed is physically possible."""
-    return MEAN_OF_LEGS.refit(legs.where(F.col("speed") <= _MAX_KNOTS), _leg_features(), F.col("speed"))
+    """Learn from every row of `with_leg_speeds` that has a speed. The rows are read several times."""
+    return MEAN_OF_LEGS.refit_robustly(legs.where(F.isnotnull("speed")), _leg_features(), F.col("speed"), _USUAL_MISS)
 
 
 def estimate(model: LinearModel, legs: DataFrame) -> DataFrame:

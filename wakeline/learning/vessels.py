@@ -18,8 +18,8 @@ from wakeline.sources.scratch import materialize, materialize_and_measure
 SEED = 42
 # Edges in knots of the speed bands whose shares describe a vessel.
 _SPEED_BANDS = (SLOW_KNOTS, 3, 5, 7, 9, 11, 13, 15, 18, 22, 28, MAX_KMH / KMH_PER_KNOT)
-# Ship types are free text. The forest tells this many apart; rarer spellings are never predicted.
-_MAX_CLASSES = 100
+# Levels that a tree may use beyond those it needs to give every type a leaf.
+_SPARE_DEPTH = 4
 _VESSELS_PER_TASK = 20_000
 
 
@@ -53,23 +53,25 @@ class ShipTypeModel:
 
     @classmethod
     def fit(cls, vessels: DataFrame) -> "ShipTypeModel":
-        """Learn from rows of `movement_features` that also have a `label`."""
-        sizes = dict(vessels.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_CLASSES))
+        """Learn from rows of `movement_features` that also have a `label`. Every label is learned, however rare."""
+        sizes = dict(vessels.groupBy("label").count().orderBy(F.desc("count"), "label").collect())
         types = list(sizes)
         if len(types) < 2:
             return cls(types)
         # A spare class is declared, since a two-class model has a summary that holds the session and breaks its tasks.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(types) + 1}}
         examples = (
-            vessels.where(F.col("label").isin(types))
-            .withColumn("features", array_to_vector(F.col("features")))
+            vessels.withColumn("features", array_to_vector(F.col("features")))
             .withColumn("class_no", F.array_position(F.lit(types), F.col("label")) - 1.0)
             .withMetadata("class_no", nominal)
             # The forest draws its samples by position, so a fixed arrangement makes it the same on any cluster.
             .repartition(sum(sizes.values()) // _VESSELS_PER_TASK + 1, "vessel_id")
             .sortWithinPartitions("vessel_id")
         )
-        return cls(types, RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=7, seed=SEED).fit(examples))
+        # Entropy prefers even splits, where the Gini index would peel many small types off one at a time.
+        depth = len(types).bit_length() + _SPARE_DEPTH
+        forest = RandomForestClassifier(labelCol="class_no", numTrees=40, maxDepth=depth, impurity="entropy", seed=SEED)
+        return cls(types, forest.fit(examples))
 
     def predict(self, vessels: DataFrame) -> DataFrame:
         """Add the `predicted_type` to rows of `movement_features`; null if nothing was learned."""
