@@ -103,3 +103,14 @@ def test_scratch_lies_in_the_shared_folder_and_never_on_one_machine_of_a_cluster
     assert scratch.shared_root(_session_stub("local[2]", None)).startswith("file:")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(_session_stub("yarn", None))
+
+
+def test_a_working_table_keeps_only_its_latest_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    table, rows = scratch.WorkingTable("steps"), spark.range(3)
+    for _ in range(3):
+        rows, _ = table.replace(rows.selectExpr("id * 2 AS id"))
+        assert len(list(tmp_path.iterdir())) == 1
+    assert_rows(rows, [(0,), (8,), (16,)])
+    table.close()
+    assert not list(tmp_path.iterdir())

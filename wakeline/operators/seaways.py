@@ -18,7 +18,7 @@ from wakeline.functions.geo import cell_index, distance_km, place, this_fix
 from wakeline.operators import tracks
 from wakeline.operators.zones import ZoneIndex, of_kind
 from wakeline.session import ship_with_tasks
-from wakeline.sources.scratch import materialize, materialize_and_measure
+from wakeline.sources.scratch import WorkingTable, materialize
 
 ship_with_tasks(__name__)
 
@@ -87,6 +87,7 @@ def shortest_distances(links: DataFrame, sources: DataFrame, tile_cells: int = T
     tile = {f"tile_{axis}": F.floor(F.col(f"cell_{axis}") / tile_cells) for axis in "xy"}
     tile_keys = list(tile)
     known = sources.select(*_CELL, F.lit(0.0).alias("distance_km"), F.lit(True).alias("fresh"))
+    distances = WorkingTable("distances")
     while True:
         with_news = known.where("fresh").withColumns(tile).select(*tile_keys).distinct()
         tile_links, tile_known = (
@@ -104,7 +105,7 @@ def shortest_distances(links: DataFrame, sources: DataFrame, tile_cells: int = T
             .agg(F.min(F.struct("distance_km", "fresh")).alias("best"))
             .select(*_CELL, "best.*")
         )
-        known, pending = materialize_and_measure(nearest, "distances", cells=F.count_if("fresh"))
+        known, pending = distances.replace(nearest, cells=F.count_if("fresh"))
         if not pending["cells"]:
             return known.drop("fresh")
 
