@@ -11,11 +11,14 @@ from wakeline.operators.analytics import (
     grouped_statistics,
     list_delivered_positions,
     list_positions,
+    matching_reports,
+    peek_at_delivery,
 )
 from wakeline.operators.classify import clean_reports
 from wakeline.operators.filters import Filters
 from wakeline.plans import analytics as plans
 from wakeline.plans.common_sql import CLEAN
+from wakeline.sources.tables import load_reports
 
 ROWS = [
     report(JULY - 1, "a", speed=1.0),
@@ -113,6 +116,7 @@ def test_a_time_interval_opens_only_its_own_months(spark, tmp_path):
     [
         (plans.show_course_sector, "speed >= 12 AND course BETWEEN 45 AND 135", 20),
         (plans.show_speed_floor, "speed >= 15 AND year = 2018 AND month = 7", 10),
+        (plans.show_selected_columns, "year = 2018 AND month = 7", 15),
     ],
 )
 def test_an_unsorted_listing_shows_distinct_matching_rows(spark, gulf_dir, plan, condition, limit):
@@ -120,6 +124,20 @@ def test_an_unsorted_listing_shows_distinct_matching_rows(spark, gulf_dir, plan,
     matching = run_sql(gulf_dir, f"WITH {CLEAN} SELECT {', '.join(listing.columns)} FROM clean WHERE {condition}")
     shown = Counter(rows_of(listing))
     assert shown.total() == limit and shown <= Counter(rows_of(matching))
+    assert not re.search("Sort|TakeOrdered", physical_plan(listing))
+
+
+def test_the_bounds_of_a_quick_look_reach_the_scan_of_the_delivery(spark, gulf_dir):
+    filters = Filters(min_speed=15.0, where=("speed <= 30", "course >= 45 AND course <= 135"))
+    pushed = re.search("PushedFilters: .*", physical_plan(matching_reports(load_reports(spark, gulf_dir), filters)))[0]
+    assert all(bound in pushed for bound in ("Equal(speed,15.0)", "Equal(speed,30.0)", "Equal(course,45.0)"))
+
+
+@pytest.mark.parametrize("copies", [1, 20, 3000])
+def test_a_quick_look_is_full_even_if_the_first_matches_are_all_copies(spark, copies):
+    rows = [report(speed=-1.0)] * copies + [report(), report(None, speed=None), report(speed=-2.0), report(speed=None)]
+    shown = peek_at_delivery(frame(spark, rows), Filters(where="speed IS NULL"), "vessel_id, speed", limit=3)
+    assert_rows(shown, [("v", None)] * 3)
 
 
 @pytest.mark.parametrize("newest_first", [False, True])

@@ -60,3 +60,8 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
 def test_a_small_table_is_drawn_whole(spark):
     rows = [(None,), (None,), (1,)]
     assert_rows(uniform_sample(frame(spark, rows, "value int"), 10, seed=1), rows)
+
+
+def test_a_flood_of_one_row_gets_its_share_of_a_sample(spark):
+    rows = spark.range(60_000).select(F.greatest("id", F.lit(40_000)).alias("value"))
+    assert uniform_sample(rows, 3000, seed=1).where("value = 40000").count() == pytest.approx(2000, abs=100)

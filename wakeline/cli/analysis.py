@@ -4,8 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.cli.options import add_command, add_filter_options, display, filters, name_list
+from wakeline.cli.options import add_command, add_filter_options, display, filters
 from wakeline.operators import analytics
+from wakeline.operators.analytics import name_list
 from wakeline.plans import catalog
 from wakeline.schema import CLEAN_SCHEMA
 from wakeline.sources.partitioned import SAVE_MODES, read_positions

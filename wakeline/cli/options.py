@@ -18,11 +18,6 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
-def name_list(text: str) -> list[str]:
-    """Column names parted by commas. Spaces around a name and empty places are ignored."""
-    return list(filter(None, map(str.strip, text.split(","))))
-
-
 def add_delivery_options(parser: ArgumentParser) -> None:
     """Options that name raw CSV files to read."""
     parser.add_argument("--input", required=True, nargs="+", help="raw CSV files, folders or glob patterns")

@@ -52,6 +52,11 @@ def has_soft_issues() -> Column:
     return _out_of_range("speed") | _out_of_range("heading") | _out_of_range("course")
 
 
+def needs_repair() -> Column:
+    """Filter for the reports with a soft fault, in a form that reaches a Parquet scan."""
+    return ~_in_range("speed") | ~_in_range("heading") | ~_in_range("course")
+
+
 def reason_codes() -> Column:
     """Names of the hard-fault columns that are true, in order of importance; empty for a clean row."""
     nothing = F.array().cast("array<string>")

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType
 
 from wakeline.functions.aggregates import exact_column, metric_statistics, record_count
-from wakeline.operators.classify import as_positions, clean_reports
+from wakeline.functions.clock import month_columns
+from wakeline.operators.classify import as_positions, clean_reports, usable_reports
 from wakeline.operators.filters import NO_FILTERS, Filters, require_columns
 from wakeline.schema import REPORT_FIELDS
 
@@ -18,6 +21,13 @@ DEFAULT_METRICS = ("speed",)
 DEFAULT_GROUP_LIMIT = 50
 
 _BUCKETS_PER_ROW = 8
+# How many matches a quick look fetches for each row that it is to show, try after try.
+_PEEK_TRIES = (2, 32, 512)
+
+
+def name_list(text: str) -> list[str]:
+    """Column names parted by commas. Spaces around a name and empty places are ignored."""
+    return list(filter(None, map(str.strip, text.split(","))))
 
 
 def count_positions(positions: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -95,6 +105,36 @@ def list_delivered_positions(
     return list_positions(clean_reports(candidates), filters, columns, "timestamp", newest_first, limit)
 
 
+def matching_reports(reports: DataFrame, filters: Filters) -> DataFrame:
+    """The report fields, as delivered, of the reports whose clean rows pass the filters. Copies are included."""
+    dated = usable_reports(reports).where(filters.implied_times()).withColumns(month_columns())
+    candidates = dated.where(filters.implied_before_repair()).withColumn("as_delivered", F.struct(*REPORT_FIELDS))
+    return filters.apply(as_positions(candidates)).select("as_delivered.*")
+
+
+def peek_at_delivery(
+    reports: DataFrame,
+    filters: Filters = NO_FILTERS,
+    columns: str | Sequence[str] = DEFAULT_COLUMNS,
+    limit: int = DEFAULT_ROW_LIMIT,
+) -> DataFrame:
+    """Any `limit` clean rows of a delivery that pass the filters, unsorted. `columns` may be a comma-separated text.
+
+    Reading stops after a few times as many matches, and goes further only if too many of those were copies. If even the
+    last try is all copies, they are removed from the whole delivery.
+    """
+    records, limit = matching_reports(reports, filters), max(limit, 0)
+    for matches_per_row in _PEEK_TRIES:
+        found = records.take(matches_per_row * limit)
+        as_table = pa.Table.from_pylist([row.asDict() for row in found], to_arrow_schema(records.schema))
+        glimpse = reports.sparkSession.createDataFrame(as_table)
+        if len(found) < matches_per_row * limit or glimpse.distinct().count() >= limit:
+            records = glimpse
+            break
+    shown = name_list(columns) if isinstance(columns, str) else columns
+    return list_positions(as_positions(records.distinct()), columns=shown, limit=limit)
+
+
 def grouped_statistics(
     positions: DataFrame,
     filters: Filters = NO_FILTERS,

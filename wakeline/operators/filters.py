@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY_MS, epoch_ms, utc_date
+from wakeline.functions.quality import needs_repair
 from wakeline.schema import MONTH_KEYS
 
 
@@ -66,8 +67,18 @@ class Filters:
     def condition(self) -> Column:
         """Whether a row passes. Columns are compared bare, so the tests reach a Parquet scan."""
         comparisons = [compare(F.col(name), value) for name, compare, value in self._comparisons()]
-        texts = [self.where] if isinstance(self.where, str) else self.where
-        return all_of([*comparisons, *map(F.expr, texts)])
+        return all_of([*comparisons, *self._free_conditions()])
+
+    def _free_conditions(self) -> list[Column]:
+        return [F.expr(text) for text in ([self.where] if isinstance(self.where, str) else self.where)]
+
+    def implied_before_repair(self) -> Column:
+        """What a report must meet as delivered if it is to pass once its bad movement values are nulled.
+
+        A bound holds only for a value that is kept, while a free condition may also hold because one is nulled.
+        """
+        comparisons = [compare(F.col(name), value) for name, compare, value in self._comparisons()]
+        return all_of([*comparisons, *[needs_repair() | condition for condition in self._free_conditions()]])
 
     def implied_partitions(self) -> Column:
         """The months that the time bounds leave possible, so that an interval opens only its own partitions.

@@ -6,15 +6,20 @@ Each row holds a *ticket*: a hash of its values, its number among its copies and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.floods import deal_in_lots
+from wakeline.operators import floods
 from wakeline.operators.joins import lookup_table
 from wakeline.sources.scratch import materialize_and_measure
 
 
 def _low_tickets(rows: DataFrame, seed: int, share: float) -> DataFrame:
-    """The rows whose `ticket`, from 0 to 1, is at most `share`. Copies are counted and then numbered in lots."""
+    """The rows whose `ticket`, from 0 to 1, is at most `share`.
+
+    Copies are counted, and numbered in the task that counted them. Only a row with a great many is dealt out in lots.
+    """
+    tallies, is_flood = rows.groupBy(*rows.columns).count(), F.col("count") > floods.COPIES_PER_LOT
+    in_one_lot = tallies.where(~is_flood).withColumns({"first_copy": F.lit(1), "last_copy": F.col("count")})
     return (
-        deal_in_lots(rows.groupBy(*rows.columns).count(), F.lit(1), F.col("count"))
+        in_one_lot.unionByName(floods.deal_in_lots(tallies.where(is_flood), F.lit(1), F.col("count")))
         .withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
         .select(*rows.columns, (F.xxhash64(F.lit(seed), "fingerprint", "copy") / 2.0**64 + 0.5).alias("ticket"))
         .where(F.col("ticket") <= share)

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.analytics import count_each, grouped_statistics, list_delivered_positions, list_positions
+from wakeline.operators.analytics import (
+    count_each,
+    grouped_statistics,
+    list_delivered_positions,
+    list_positions,
+    peek_at_delivery,
+)
 from wakeline.operators.classify import clean_reports
 from wakeline.operators.filters import NO_FILTERS, Filters
 from wakeline.operators.requests import answer_requests
@@ -79,12 +85,18 @@ def show_hidden_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def show_course_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick look at fast eastbound traffic."""
     filters = Filters(where=("speed >= 12", "course >= 45 AND course <= 135"))
-    return _show(spark, data_dir, filters, columns=("timestamp", "vessel_id", "speed", "course", "lon", "lat"))
+    return peek_at_delivery(load_reports(spark, data_dir), filters, "timestamp,vessel_id,speed,course,lon,lat")
 
 
 def show_speed_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick look at positions of July 2018 at 15 knots or more."""
-    return _show(spark, data_dir, Filters(year=2018, month=7, min_speed=15.0), limit=10)
+    return peek_at_delivery(load_reports(spark, data_dir), Filters(year=2018, month=7, min_speed=15.0), limit=10)
+
+
+def show_selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick look at just the columns that a map needs, for some positions of July 2018."""
+    reports = load_reports(spark, data_dir)
+    return peek_at_delivery(reports, Filters(year=2018, month=7), "timestamp,vessel_id,lon,lat,speed", limit=15)
 
 
 def show_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
