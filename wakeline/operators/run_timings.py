@@ -11,6 +11,7 @@ from wakeline.sources.run_files import RUN_MODES
 DATA_STAGES = ("raw", "processed")
 # How a benchmark's name ends for each data set size.
 SIZE_ENDINGS = {"small": "_1gb", "large": "_5gb"}
+_NEGLIGIBLE_SECONDS = 1e-6
 
 
 def _is_ok() -> Column:
@@ -135,6 +136,31 @@ def compare_scales(iterations: DataFrame, meta: DataFrame) -> DataFrame:
     return timings.join(growth, "workload", "right")
 
 
+def break_even(iterations: DataFrame, meta: DataFrame) -> DataFrame:
+    """Each workload's fixed seconds and seconds per GiB in either mode, and the size from which the cluster wins.
+
+    A mode's line is fitted by least squares to its ok, real iterations, if their sizes span a factor of two. There is a
+    break-even size only where the cluster starts slower and scales better.
+    """
+    size_bytes = F.col("data_sizes.processed.content_size_bytes")
+    workload = F.regexp_replace("benchmark_name", r"_[0-9]+gb\z", "").alias("workload")
+    sized = meta.where((F.col("benchmark_name") != "") & (size_bytes > 0))
+    runs = sized.select("run_dir", workload, (size_bytes / 2**30).alias("gib"))
+    timed = iterations.where(_is_ok() & ~F.col("dry_run") & (F.abs("duration_seconds") < float("inf")))
+
+    lines = []
+    for mode in RUN_MODES:
+        gib = F.when(F.col("mode") == mode, F.col("gib"))
+        covariance = F.when(F.max(gib) >= 2 * F.min(gib), F.covar_pop("duration_seconds", gib))
+        slope = F.try_divide(covariance, F.var_pop(gib))
+        intercept = F.regr_avgy("duration_seconds", gib) - slope * F.avg(gib)
+        lines += [intercept.alias(f"{mode}_fixed_seconds"), slope.alias(f"{mode}_seconds_per_gib")]
+    head_start = F.col("cluster_fixed_seconds") - F.col("standalone_fixed_seconds")
+    gain = F.col("standalone_seconds_per_gib") - F.col("cluster_seconds_per_gib")
+    crossing = F.when((head_start > _NEGLIGIBLE_SECONDS) & (gain > _NEGLIGIBLE_SECONDS), head_start / gain)
+    return timed.join(runs, "run_dir").groupBy("workload").agg(*lines).withColumn("break_even_gib", crossing)
+
+
 def reliability(iterations: DataFrame, meta: DataFrame) -> DataFrame:
     """How often each benchmark and mode fails, times out or stops early, and the seconds lost to failures."""
     outcomes = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.signature import record_signature
 from wakeline.jobs.preprocess import Outputs
 from wakeline.operators import profiling, quality_report
+from wakeline.operators.clocks import repair_clocks
 from wakeline.operators.sampling import uniform_sample
 from wakeline.sources.raw_csv import write_sample_file
 from wakeline.sources.scratch import scratch_folder
@@ -86,6 +87,11 @@ def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.late_reports(load_reports(spark, data_dir))
 
 
+def repair_report_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report, with its time mended if it was sent in seconds or shifted by a week-counter rollover."""
+    return repair_clocks(load_reports(spark, data_dir))
+
+
 def smoke_test_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 10,000 reports fairly and repeatably, and save them as a raw file that preprocessing skips."""
     sample = uniform_sample(load_reports(spark, data_dir), size=10_000, seed=42)

@@ -90,3 +90,25 @@ ids AS (
 usual AS (SELECT DISTINCT ON (tidied) * FROM ids ORDER BY records DESC, vessel_id)
 SELECT ids.vessel_id, ids.records, usual.vessel_id AS usual_id, usual.records AS usual_records
 FROM ids JOIN usual USING (tidied) WHERE ids.vessel_id <> usual.vessel_id"""
+
+REPAIR_REPORT_CLOCKS = r"""
+WITH dated AS (
+    SELECT *, timestamp::HUGEINT AS ts, 1024 * 7 * 86400000::HUGEINT AS wrap,
+        try_cast(regexp_extract(source_file, '\d{4}-(0[1-9]|1[0-2])') || '-01' AS DATE) AS file_month
+    FROM position_reports),
+bounded AS (
+    SELECT *, epoch_ms(file_month - INTERVAL 12 MONTH) AS low, epoch_ms(file_month + INTERVAL 2 MONTH) - 1 AS high
+    FROM dated),
+judged AS (
+    SELECT *,
+        CASE WHEN ts IS NULL OR low IS NULL THEN 'unchecked'
+            WHEN ts BETWEEN low AND high THEN 'plausible'
+            WHEN ts * 1000 BETWEEN low AND high THEN 'seconds'
+            WHEN ts + wrap BETWEEN low AND high OR ts - wrap BETWEEN low AND high THEN 'rollover'
+            ELSE 'implausible' END AS clock_status
+    FROM bounded)
+SELECT
+    CASE clock_status WHEN 'seconds' THEN ts * 1000 WHEN 'rollover' THEN ts + sign(low - ts) * wrap ELSE ts END::BIGINT
+        AS timestamp,
+    vessel_id, lon, lat, heading, speed, course, source_file, ts::BIGINT AS reported_ts, clock_status
+FROM judged"""

@@ -62,6 +62,11 @@ def run_scale_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_timings.compare_scales(*_iterations_and_meta(spark, data_dir))
 
 
+def run_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workload's fixed overhead and cost per GiB, and the data size from which the cluster is the faster."""
+    return run_timings.break_even(*_iterations_and_meta(spark, data_dir))
+
+
 def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where runs fail, time out or stop early, and how much time that costs."""
     return run_timings.reliability(*_iterations_and_meta(spark, data_dir))

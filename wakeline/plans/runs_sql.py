@@ -140,3 +140,29 @@ COMPACTION_CANDIDATES = """WITH folders AS (
   FROM storage_entries WHERE NOT is_dir AND regexp_matches(path, '/[^/_.][^/]*[.]parquet$') GROUP BY 1)
 SELECT *, data_files - greatest((size_bytes + 134217727) // 134217728, 1) AS surplus_files
 FROM folders WHERE surplus_files > 0 ORDER BY surplus_files DESC, path"""
+
+_LINES = ",\n        ".join(
+    f"CASE WHEN max({mode}_gib) >= 2 * min({mode}_gib) THEN regr_{fit}(duration_seconds, {mode}_gib) END"
+    f" AS {mode}_{name}"
+    for mode in ("standalone", "cluster")
+    for fit, name in (("intercept", "fixed_seconds"), ("slope", "seconds_per_gib"))
+)
+RUN_BREAK_EVEN = f"""
+WITH timed AS (
+    SELECT regexp_replace(benchmark_name, '_[0-9]+gb$', '') AS workload, duration_seconds,
+        data_sizes.processed.content_size_bytes / 1073741824 AS gib,
+        CASE WHEN i.mode = 'standalone' THEN gib END AS standalone_gib,
+        CASE WHEN i.mode = 'cluster' THEN gib END AS cluster_gib
+    FROM run_iterations i JOIN run_meta USING (run_dir)
+    WHERE return_code = 0 AND NOT i.dry_run AND isfinite(duration_seconds) AND benchmark_name <> '' AND gib > 0),
+lines AS (
+    SELECT workload,
+        {_LINES}
+    FROM timed GROUP BY workload),
+compared AS (
+    SELECT *, cluster_fixed_seconds - standalone_fixed_seconds AS head_start,
+        standalone_seconds_per_gib - cluster_seconds_per_gib AS gain
+    FROM lines)
+SELECT * EXCLUDE (head_start, gain),
+    CASE WHEN head_start > 1e-6 AND gain > 1e-6 THEN head_start / gain END AS break_even_gib
+FROM compared"""
