@@ -53,6 +53,13 @@ def test_maintaining_a_store(wakeline, tmp_path):
     assert wakeline(count) == "1\n"
 
 
+def test_resuming_loads_a_file_that_shares_its_name_with_a_finished_one(wakeline, tmp_path):
+    for folder, lines in (("d1", [f"{JULY},v,23,37"]), ("d2", [f"{JULY},v,23,37", f"{JULY},w,23,37"])):
+        write_csv(tmp_path / folder / "st1.csv", *lines)
+        printed = wakeline(f"resume --input '{tmp_path}/d?/*.csv' --output-base {tmp_path}/out")
+    assert printed.split()[:3] == ["finished_files:2", "total_records:3", "clean_records:2"]
+
+
 def test_resuming_a_load_of_csv_files(wakeline, tmp_path):
     for name in ("a b.csv", "c.csv"):
         write_csv(tmp_path / "raw" / name, f"{JULY},v,23,37,511,1,1")

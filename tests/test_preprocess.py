@@ -102,3 +102,27 @@ def test_files_that_turn_up_later_are_loaded_around_the_finished_ones(spark, tmp
     load = ResumableLoad(frame(spark, earlier + later), str(tmp_path), 5)
     load.run()
     assert_rows(load.records_by_file(), [("a.csv", 0, 1), ("b.csv", 1, 0), ("c.csv", 1, 0)])
+
+
+def test_thirty_batches_read_back_only_the_repeated_records(spark, tmp_path, monkeypatch):
+    rows = [report(JULY + 20 * file + n, file=f"{file:02}.csv") for file in range(30) for n in range(22)]
+    load, read_back = ResumableLoad(frame(spark, rows).coalesce(1), str(tmp_path), files_per_batch=1), []
+    judge = resumable.judge
+
+    def counting_markers(sightings, loaded_before, **options):
+        read_back.append(sightings.where(loaded_before).count())
+        return judge(sightings, loaded_before, **options)
+
+    monkeypatch.setattr(resumable, "judge", counting_markers)
+    load.run()
+    assert read_back == [0] + [2] * 29 and len(list(tmp_path.glob("ledger/repeats-*"))) == 1
+    assert_rows(load.records_by_file(), [("00.csv", 22, 0), *[(f"{file:02}.csv", 20, 2) for file in range(1, 30)]])
+
+
+def test_a_file_that_is_withdrawn_before_its_turn_leaves_its_records_to_the_next(spark, tmp_path):
+    rows = [report(1, file="a.csv"), report(file="b.csv"), report(file="c.csv")]
+    stopped = ResumableLoad(frame(spark, rows), str(tmp_path), 1)
+    stopped.mark_done(stopped.write_next_batch())
+    load = ResumableLoad(frame(spark, rows[::2]), str(tmp_path), 1)
+    load.run()
+    assert_rows(load.records_by_file(), [("a.csv", 1, 0), ("c.csv", 1, 0)])

@@ -15,10 +15,9 @@ from wakeline.operators.sampling import uniform_sample
 from wakeline.schema import DELIVERED_SCHEMA, RAW_LINE_SCHEMA
 from wakeline.sources.landing import land_files, verify_landing
 from wakeline.sources.partitioned import SAVE_MODES
-from wakeline.sources.raw_csv import write_sample_file
-from wakeline.sources.scratch import cached
+from wakeline.sources.raw_csv import stage_raw_files, write_sample_file
 from wakeline.streaming import alerts, traffic, validation
-from wakeline.streaming.inbox import read_inbox, read_raw_inbox
+from wakeline.streaming.inbox import admit_awkward_names, read_inbox, read_raw_inbox
 from wakeline.streaming.job import StreamJob
 
 _STREAM_JOBS = {
@@ -30,6 +29,7 @@ _STREAM_JOBS = {
 }
 _ZONE_STREAM_JOBS = {"zone-occupancy": traffic.ZoneOccupancy, "speeding-episodes": alerts.SpeedingEpisodes}
 _ROWS_SHOWN = 1000
+_SECONDS_BETWEEN_ADMISSIONS = 60
 
 
 def _print_counters(counters: dict[str, int]) -> None:
@@ -46,8 +46,7 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 def sample(spark: SparkSession, options: Namespace) -> None:
     """Draw a fair, repeatable sample of raw files into one CSV file that preprocessing skips."""
-    with cached(delivery(spark, options)) as reports:
-        drawn = uniform_sample(reports, options.size, options.seed)
+    drawn = uniform_sample(delivery(spark, options), options.size, options.seed)
     print(write_sample_file(drawn, options.raw_dir, options.name))
 
 
@@ -66,27 +65,25 @@ def preprocess(spark: SparkSession, options: Namespace) -> None:
 
 def resume(spark: SparkSession, options: Namespace) -> None:
     """Preprocess a long delivery in batches of files, carrying on wherever an earlier run stopped."""
-    load = ResumableLoad(delivery(spark, options), options.output_base, options.files_per_batch)
+    reports = stage_raw_files(spark, options.input, options.exclude_file_regex, full_paths=options.full_paths)
+    load = ResumableLoad(reports, options.output_base, options.files_per_batch)
     load.run()
     _print_counters({"finished_files": load.finished_files().count(), **load.write_report()})
 
 
 def append(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery's clean reports to the store, except those it already holds."""
-    with cached(delivery(spark, options)) as reports:
-        PositionStore(spark, options.store).append_new(reports)
+    PositionStore(spark, options.store).append_new(delivery(spark, options))
 
 
 def replace_months(spark: SparkSession, options: Namespace) -> None:
     """Replace whole months of the store with a delivery's clean reports."""
-    with cached(delivery(spark, options)) as reports:
-        PositionStore(spark, options.store).replace_months(reports, options.months)
+    PositionStore(spark, options.store).replace_months(delivery(spark, options), options.months)
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery into the store by vessel and instant, so that corrections replace earlier values."""
-    with cached(delivery(spark, options)) as reports:
-        merged = PositionStore(spark, options.store).upsert(reports)
+    merged = PositionStore(spark, options.store).upsert(delivery(spark, options))
     display(merged.groupBy("outcome").count().orderBy("outcome"), _ROWS_SHOWN)
 
 
@@ -114,14 +111,19 @@ def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
         if options.csv:
             raise ValueError("file-quality reads numbered lines from Parquet, not CSV")
         return read_inbox(spark, options.inbox, RAW_LINE_SCHEMA)
-    return read_raw_inbox(spark, options.inbox) if options.csv else read_inbox(spark, options.inbox, DELIVERED_SCHEMA)
+    if options.csv:
+        return read_raw_inbox(spark, options.inbox, every_line=options.job == "preprocess")
+    return read_inbox(spark, options.inbox, DELIVERED_SCHEMA)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored result current from the files that arrive in a folder."""
     job, arrivals = _stream_job(spark, options), _arrivals(spark, options)
     if options.every:
-        job.start(arrivals, processingTime=options.every).awaitTermination()
+        query = job.start(arrivals, processingTime=options.every)
+        while not query.awaitTermination(_SECONDS_BETWEEN_ADMISSIONS):
+            if options.csv:
+                admit_awkward_names(spark, options.inbox)
     else:
         job.catch_up(arrivals)
         display(job.result(), options.limit)

@@ -11,8 +11,9 @@ SAMPLE_MARK = "sample"
 # Finds the mark in a file's own name only, not in the folders above it.
 SAMPLE_FILE_PATTERN = f"{SAMPLE_MARK}[^/]*$"
 # A quote inside a quoted field is doubled; empty and unparsable fields are null and never cost the row.
-# The parser fails the job on a line with more fields than its maximum, which junk reaches at the default of 20,480.
-CSV_DIALECT = {"escape": '"', "nullValue": "", "mode": "PERMISSIVE", "maxColumns": "250000"}
+CSV_DIALECT = {"escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
+# Spark's parser fails the job beyond 20,480 fields, which a line of this many bytes cannot have.
+_SAFE_LINE_BYTES = 20_000
 
 _WHOLE_NUMBER = r"[+-]?+\d++"
 _MEASURE = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
@@ -25,31 +26,52 @@ def is_data_file(name: Column) -> Column:
     return name.endswith(".csv") & ~name.contains(SAMPLE_MARK)
 
 
+def _content(line: Column) -> Column:
+    """A line without the carriage return of a CRLF ending. Any other carriage return is ordinary text."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _unquoted(field: Column) -> Column:
+    return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or all spaces."""
-    return F.trim(line) == ""
+    return F.ltrim(line).isin("", "\r")
+
+
+def _report_fields_only(line: Column) -> Column:
+    """A line cut after the report fields, each quoted anew so that no parser can see more of them."""
+    first_fields = rf"\A(?:{_FIELD_AND_COMMA}){{0,{len(REPORT_FIELDS)}}}"
+    head = F.regexp_extract(F.concat(line, F.lit(",")), first_fields, 0)
+    fields = F.regexp_extract_all(head, F.lit(_FIELD_AND_COMMA), 1)
+    escaped = F.transform(fields, lambda field: F.regexp_replace(_unquoted(field), '""?', '""'))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
 
 
 def parsed_report(line: Column) -> Column:
-    """A line as a struct of the seven report fields, parsed as the file reader would."""
-    return F.from_csv(line, REPORT_SCHEMA, CSV_DIALECT)
+    """A generator of the seven report fields of a line, however many more it has."""
+    content = _content(line)
+    narrow = F.when(F.octet_length(line) <= _SAFE_LINE_BYTES, content).otherwise(_report_fields_only(content))
+    # In a generator the line is parsed once, where the optimizer would otherwise parse it again for each field.
+    return F.inline(F.array(F.from_csv(narrow, REPORT_SCHEMA, CSV_DIALECT)))
 
 
 def is_plainly_sound(line: Column) -> Column:
     """A quick test that clears nearly all good lines, so that only the rest need splitting into fields."""
-    return line.rlike(_PLAINLY_SOUND_LINE)
+    return _content(line).rlike(_PLAINLY_SOUND_LINE)
 
 
 def split_fields(line: Column) -> Column:
     """A line's fields with their quotes still on. A comma between quotes does not separate."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.regexp_extract_all(F.concat(_content(line), F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def unparsable_fields(fields: Column) -> Column:
     """Names of the numeric fields, in order, that hold text which is not a number of their type."""
     names = []
     for position, name in enumerate(REPORT_FIELDS):
-        text = F.regexp_replace(F.get(fields, position), r'(?s)\A"(.*)"\z', "$1")
+        text = _unquoted(F.get(fields, position))
         if name == "timestamp":
             parses = text.rlike(rf"\A{_WHOLE_NUMBER}\z") & text.try_cast("bigint").isNotNull()
         elif name in MEASURES:

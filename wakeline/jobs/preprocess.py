@@ -1,12 +1,14 @@
 """The main job: from raw CSV files to a clean table, a quarantine table and a quality report.
 
-The files are parsed once and shuffled once, into stretches of time. That shuffle brings copies together and also lays
-the rows out for the clean table, whose files then each cover their own part of a month.
+The files are parsed once, into shared scratch, and shuffled once, into stretches of time. That shuffle brings copies
+together and also lays the rows out for the clean table, whose files then each cover their own part of a month.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from wakeline.session import run_together
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import REPLACE_PARTITIONS, SAVE_MODES, read_table, write_in_place, write_partitioned
 from wakeline.sources.raw_csv import read_raw_files
-from wakeline.sources.scratch import cached, computed_once
+from wakeline.sources.scratch import WorkingTable, cached, computed_once
 
 QUARANTINE_KEYS = ("quarantine_reason_primary",)
 
@@ -70,22 +72,24 @@ class Outputs:
         return clean.unionByName(quarantine.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True)
 
 
-def write_report(summary: DataFrame, outputs: Outputs, mode: str) -> dict[str, int]:
-    """Write the quality report's two tables from a one-row summary, and return its nine counters."""
-    spark, counters = summary.sparkSession, summary.first().asDict()
+def write_report(spark: SparkSession, counters: dict[str, int], outputs: Outputs, mode: str) -> None:
+    """Write the quality report's two tables from its nine counters."""
     row = spark.range(1, numPartitions=1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counters.items()])
     row.write.parquet(outputs.summary, mode)
     quality_report.reason_counts(row).write.parquet(outputs.reason_counts, mode)
-    return counters
 
 
 def write_outputs(judged: DataFrame, outputs: Outputs, mode: str) -> dict[str, int]:
-    """Write the four outputs of a delivery that is judged in time order and cached, and return its nine counters."""
+    """Write the four outputs of a delivery that is judged in time order and cached, and return its nine counters.
+
+    The counters are taken in the pass that fills the cache.
+    """
     spark = judged.sparkSession
     outputs.check_writable(spark, mode)
-    counters, *_ = run_together(
+    counters = quality_report.summarize_judged(judged).first().asDict()
+    run_together(
         spark,
-        lambda: write_report(quality_report.summarize_judged(judged), outputs, mode),
+        lambda: write_report(spark, counters, outputs, mode),
         lambda: write_in_place(classify.clean_part(judged), outputs.clean, mode),
         lambda: write_partitioned(classify.quarantine_part(judged), outputs.quarantine, mode, QUARANTINE_KEYS),
     )
@@ -100,7 +104,7 @@ def preprocess_reports(reports: DataFrame, output_dir: str, mode: str = "overwri
     """Judge delivered reports, write the four outputs under one save mode and return the summary's counters."""
     outputs = Outputs(output_dir)
     outputs.check_writable(reports.sparkSession, mode)
-    with computed_once(classify.judge(reports, in_time_order=True)) as judged:
+    with cached(classify.judge(reports, in_time_order=True)) as judged:
         return write_outputs(judged, outputs, mode)
 
 
@@ -112,8 +116,10 @@ def preprocess_files(
     exclude: str = SAMPLE_MARK,
     **read_options,
 ) -> dict[str, int]:
-    """Preprocess raw CSV files. See `read_raw_files` for `exclude` and further options."""
-    with cached(read_raw_files(spark, input_glob, exclude, **read_options)) as reports:
+    """Preprocess raw CSV files. See `stage_raw_files` for `exclude` and further options."""
+    Outputs(output_dir).check_writable(spark, mode)
+    with closing(WorkingTable("parsed")) as parsed:
+        reports = read_raw_files(spark, input_glob, exclude, into=parsed, **read_options)
         return preprocess_reports(reports, output_dir, mode)
 
 
@@ -127,11 +133,11 @@ def write_quarantine_table(reports: DataFrame, path: str, mode: str = "error") -
     write_partitioned(classify.quarantine_part(classify.judge(reports)), path, mode, QUARANTINE_KEYS)
 
 
-def write_batch(judged: DataFrame, outputs: Outputs, batch: int) -> None:
+def write_batch(judged: DataFrame, outputs: Outputs, batch: int, *further_writes: Callable[[DataFrame], None]) -> None:
     """Add one numbered batch of a longer load, judged in time order, to the clean and the quarantine table.
 
     The number is the innermost partition of both. Writing the same batch again replaces precisely its own folders,
-    so a batch that was interrupted can be repeated without doubling any row.
+    so a batch that was interrupted can be repeated without doubling any row. `further_writes` get the judged rows too.
     """
     with computed_once(judged.withColumn("batch", F.lit(batch))) as numbered:
         clean, quarantine = classify.clean_part(numbered), classify.quarantine_part(numbered)
@@ -139,4 +145,5 @@ def write_batch(judged: DataFrame, outputs: Outputs, batch: int) -> None:
             judged.sparkSession,
             lambda: write_in_place(clean, outputs.clean, REPLACE_PARTITIONS, [*MONTH_KEYS, "batch"]),
             lambda: write_partitioned(quarantine, outputs.quarantine, REPLACE_PARTITIONS, [*QUARANTINE_KEYS, "batch"]),
+            *[partial(write, numbered) for write in further_writes],
         )

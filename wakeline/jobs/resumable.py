@@ -4,45 +4,62 @@ import logging
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
 from wakeline.functions.quality import has_soft_issues
 from wakeline.jobs.preprocess import Outputs, write_batch, write_report
 from wakeline.operators.classify import judge
+from wakeline.operators.floods import within_instants
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.quality_report import summarize_stored
-from wakeline.schema import CLEAN_SCHEMA, MOVEMENT_FIELDS, QUARANTINE_SCHEMA, REPORT_FIELDS
+from wakeline.schema import CLEAN_SCHEMA, MOVEMENT_FIELDS, QUARANTINE_SCHEMA, REPORT_FIELDS, REPORT_SCHEMA
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import in_months, months_of, read_table
 from wakeline.sources.scratch import cached, materialize
 
 # Clean rows keep the values that were nulled, because later batches must compare records as they were delivered.
 _BATCH_COLUMNS = "as_delivered struct<heading: double, speed: double, course: double>, batch int"
+_FILE = ("source_file", "source_path")
+_FILE_SCHEMA = "source_file string, source_path string"
+_REPEATS_SCHEMA = f"{REPORT_SCHEMA}, {_FILE_SCHEMA}, first_path string"
 
 log = logging.getLogger(__name__)
 
 
+def _is_from(files: list[Row]) -> Column:
+    """Filter for the rows of a batch's files. Their range of names goes to the scan, which can then skip the others."""
+    names, paths = zip(*files)
+    return F.col("source_file").between(min(names), max(names)) & F.col("source_path").isin(*paths)
+
+
 class ResumableLoad:
     """One delivery on its way into an output folder. All progress is in that folder, none in this object.
 
     The ledger has a folder for each batch, which lists its files. It is marked as planned before any row is written
-    and as done after the last, so a restart finds an unfinished batch and redoes it with the very same files.
+    and as done after the last, so a restart finds an unfinished batch and redoes it with the very same files. Files
+    are told apart by `source_path` where the reports have that column, and otherwise by `source_file`.
+
+    The ledger also holds the *repeats*: for each file, its records that an earlier file has too. They are found once
+    for all waiting files, so a batch reads only its own rows and repeats, however many batches came before it.
     """
 
     def __init__(self, reports: DataFrame, output_dir: str, files_per_batch: int):
         if files_per_batch < 1:
             raise ValueError("A batch needs at least one file")
         self._spark = reports.sparkSession
-        self._reports = reports
+        has_paths = "source_path" in reports.columns
+        self._reports = reports if has_paths else reports.withColumn("source_path", F.col("source_file"))
         self._files_per_batch = files_per_batch
         self._ledger = f"{output_dir}/ledger"
+        self._repeats_are_current = False
         self.outputs = Outputs(output_dir)
 
     @cached_property
     def delivered_files(self) -> DataFrame:
-        """The `source_file` of every file in the delivery, found once rather than for each batch."""
-        return materialize(self._reports.select("source_file").distinct(), "delivered-files")
+        """Every file in the delivery, found once rather than for each batch."""
+        return materialize(self._reports.select(*_FILE).distinct(), "delivered-files")
 
     def run(self) -> None:
         """Load every file that is not finished yet."""
@@ -54,9 +71,9 @@ class ResumableLoad:
         batch = self._done_batches()
         if not filesystem.exists(self._spark, f"{self._entry(batch)}/_PLANNED") and not self._plan(batch):
             return None
-        with cached(self._rows_of(self._files([batch]))) as rows:
-            earlier = self._earlier_records(rows, batch) if batch else rows.limit(0)
-            sightings = rows.unionByName(earlier, allowMissingColumns=True)
+        files = self._files([batch]).collect()
+        with cached(self._reports.where(_is_from(files))) as rows:
+            sightings = rows.unionByName(self.records_loaded_before(files), allowMissingColumns=True)
             judged = judge(sightings, loaded_before=F.isnull("source_file"), in_time_order=True)
             as_delivered = F.when(has_soft_issues(), F.struct(*MOVEMENT_FIELDS))
             write_batch(judged.withColumn("as_delivered", as_delivered), self.outputs, batch)
@@ -69,10 +86,12 @@ class ResumableLoad:
 
     def write_report(self) -> dict[str, int]:
         """Bring the quality report up to date with everything loaded so far, and return its nine counters."""
-        return write_report(summarize_stored(self.outputs.read_rows(self._spark)), self.outputs, "overwrite")
+        counters = summarize_stored(self.outputs.read_rows(self._spark)).first().asDict()
+        write_report(self._spark, counters, self.outputs, "overwrite")
+        return counters
 
     def finished_files(self) -> DataFrame:
-        """The `source_file` of every file in a batch that is done."""
+        """The `source_file` and `source_path` of every file in a batch that is done."""
         return self._files(range(self._done_batches()))
 
     def records_by_file(self) -> DataFrame:
@@ -80,6 +99,12 @@ class ResumableLoad:
         counts = [F.count_if(F.col("destination") == name).alias(f"{name}_records") for name in ("clean", "quarantine")]
         return self.outputs.read_rows(self._spark).groupBy("source_file").agg(*counts)
 
+    def records_loaded_before(self, files: list[Row]) -> DataFrame:
+        """The records of the current batch's files whose originals belong to an earlier batch."""
+        repeats = self._spark.read.schema(_REPEATS_SCHEMA).parquet(f"{self._latest_repeats()}/records")
+        comes_first_here = F.col("first_path").isin([file.source_path for file in files]).eqNullSafe(True)
+        return repeats.where(_is_from(files) & ~comes_first_here).select(*REPORT_FIELDS)
+
     def _entry(self, batch: int | str) -> str:
         return f"{self._ledger}/batch-{batch}"
 
@@ -87,32 +112,58 @@ class ResumableLoad:
         return len(filesystem.glob(self._spark, f"{self._entry('*')}/_DONE"))
 
     def _files(self, batches: Iterable[int]) -> DataFrame:
-        return self._spark.read.schema("source_file string").parquet(*map(self._entry, batches))
+        return self._spark.read.schema(_FILE_SCHEMA).parquet(*map(self._entry, batches))
 
     def _plan(self, batch: int) -> bool:
         """List the next files by name in the ledger, and say whether there were any."""
         for table in (self.outputs.clean, self.outputs.quarantine):
             filesystem.make_folder(self._spark, table)
-        waiting = self.delivered_files.join(self.finished_files(), "source_file", "left_anti")
-        waiting.orderBy("source_file").limit(self._files_per_batch).write.parquet(self._entry(batch), "overwrite")
+        waiting = self.delivered_files.join(self.finished_files(), "source_path", "left_anti").select(*_FILE)
+        waiting.orderBy(*_FILE).limit(self._files_per_batch).write.parquet(self._entry(batch), "overwrite")
         if self._files([batch]).isEmpty():
             return False
+        if not self._repeats_are_current and not self._repeats_cover(waiting):
+            self._find_repeats(waiting, batch)
+        self._repeats_are_current = True
         filesystem.write_text(self._spark, f"{self._entry(batch)}/_PLANNED")
         return True
 
-    def _rows_of(self, files: DataFrame) -> DataFrame:
-        """The reports of a batch's files. Their range of names goes to the scan, which can then skip other files."""
-        first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-        return self._reports.where(F.col("source_file").between(first, last)).join(files, "source_file", "left_semi")
+    def _repeat_versions(self) -> int:
+        return len(filesystem.glob(self._spark, f"{self._ledger}/repeats-*/_DONE"))
+
+    def _latest_repeats(self) -> str:
+        return f"{self._ledger}/repeats-{self._repeat_versions()}"
 
-    def _earlier_records(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The records that earlier batches stored, from just those months in which `rows` could repeat them."""
+    def _repeats_cover(self, waiting: DataFrame) -> bool:
+        """Whether the repeats were found for just these files, apart from those that have been finished since."""
+        if not self._repeat_versions():
+            return False
+        covered = self._spark.read.schema(_FILE_SCHEMA).parquet(f"{self._latest_repeats()}/files")
+        expected = covered.join(self.finished_files(), "source_path", "left_anti")
+        return expected.unionByName(waiting).groupBy(*_FILE).count().where("count = 1").isEmpty()
+
+    def _find_repeats(self, waiting: DataFrame, batch: int) -> None:
+        rows = self._reports.join(broadcast_if_small(waiting), "source_path", "left_semi")
+        sightings = rows.unionByName(self._stored_records(rows), allowMissingColumns=True) if batch else rows
+        # A stored record has no file, and so sorts ahead of every file that repeats it.
+        first_path = F.first("source_path").over(Window.partitionBy(*REPORT_FIELDS).orderBy(*_FILE))
+        repeats = within_instants(
+            sightings.select(*REPORT_FIELDS, *_FILE), lambda some: some.distinct().withColumn("first_path", first_path)
+        ).where(~F.col("first_path").eqNullSafe(F.col("source_path")))
+
+        folder = f"{self._ledger}/repeats-{self._repeat_versions() + 1}"
+        by_file = repeats.hint("rebalance", "source_file").sortWithinPartitions(*_FILE)
+        by_file.write.parquet(f"{folder}/records", "overwrite")
+        waiting.write.parquet(f"{folder}/files", "overwrite")
+        filesystem.write_text(self._spark, f"{folder}/_DONE")
+
+    def _stored_records(self, rows: DataFrame) -> DataFrame:
+        """The records that finished batches stored, from just those months in which `rows` could repeat them."""
         clean = read_table(self._spark, self.outputs.clean, f"{CLEAN_SCHEMA}, {_BATCH_COLUMNS}")
         quarantine = read_table(self._spark, self.outputs.quarantine, f"{QUARANTINE_SCHEMA}, {_BATCH_COLUMNS}")
-        months = months_of(rows.withColumns(month_columns()))
         return (
             clean.unionByName(quarantine, allowMissingColumns=True)
-            .where((F.col("batch") < batch) & in_months(months) & ~F.col("duplicate_row"))
+            .where(in_months(months_of(rows.withColumns(month_columns()))) & ~F.col("duplicate_row"))
             .withColumns({name: F.coalesce(f"as_delivered.{name}", name) for name in MOVEMENT_FIELDS})
             .select(*REPORT_FIELDS)
         )

@@ -27,7 +27,8 @@ fixes AS (
     SELECT * FROM (SELECT vessel_id, timestamp, lon, lat, {FINITE_SPEED} AS speed FROM usable)
     QUALIFY row_number() OVER (PARTITION BY vessel_id, timestamp ORDER BY lon, lat, speed NULLS LAST) = 1)"""
 
-_DATA_LINES = "source_file LIKE '%.csv' AND NOT contains(source_file, 'sample') AND trim(line, ' ') <> ''"
+_CONTENT = r"regexp_replace(line, '\r$', '')"
+_DATA_LINES = f"source_file LIKE '%.csv' AND NOT contains(source_file, 'sample') AND trim({_CONTENT}, ' ') <> ''"
 LINES_AFTER_HEADER = f"""data_lines AS (
     SELECT * FROM raw_lines WHERE {_DATA_LINES} QUALIFY line_no > min(line_no) OVER (PARTITION BY source_file))"""
 LINES_AFTER_FIRST = f"data_lines AS (SELECT * FROM raw_lines WHERE {_DATA_LINES} AND line_no <> 1)"
@@ -40,7 +41,7 @@ _PARSED_MEASURES = ",\n        ".join(
 )
 PARSED = rf"""split_lines AS (
     SELECT *, list_transform(
-        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+        regexp_extract_all({_CONTENT} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM data_lines),
 parsed AS (

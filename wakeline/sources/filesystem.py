@@ -30,6 +30,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def entries_named_by(spark: SparkSession, pattern: str, name_glob: str = "*") -> list[str]:
+    """The files that a glob pattern matches and the entries of the folders that it matches, if their name fits too.
+
+    Unlike `glob`, this copes with a colon in their names.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = _locate(spark, qualified(spark, pattern))
+    folders = hadoop.FileUtil.stat2Paths(system.globStatus(location.getParent() or location))
+    if not folders:
+        return []
+    matches = hadoop.FileUtil.stat2Paths(system.listStatus(folders, hadoop.GlobFilter(location.getName() or "*")))
+    return [status.getPath().toString() for status in system.listStatus(matches, hadoop.GlobFilter(name_glob))]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total length of the files at or beneath a path."""
     system, location = _locate(spark, path)

@@ -1,35 +1,55 @@
-"""CSV files in the raw seven-column layout."""
+"""CSV files in the raw seven-column layout.
 
+Delivered files are read as lines, which end at LF or CRLF, and each line is parsed by itself. So whatever a line
+holds, it gives exactly one row and cannot harm its neighbours or the job.
+"""
+
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wakeline.functions.paths import unescaped
-from wakeline.functions.raw_layout import CSV_DIALECT, SAMPLE_MARK
+from wakeline.functions.paths import base_name, unescaped
+from wakeline.functions.raw_layout import CSV_DIALECT, SAMPLE_MARK, is_blank, parsed_report
+from wakeline.operators.joins import lookup_table
 from wakeline.schema import REPORT_FIELDS, REPORT_SCHEMA
 from wakeline.sources import filesystem
+from wakeline.sources.awkward_names import awkward_files, make_readable_copies, original_path
+from wakeline.sources.scratch import WorkingTable, work_folder
 
 _WRITE_OPTIONS = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# No quoting and a separator of Unicode noncharacters, which makes Spark's CSV reader hand over whole lines.
+_WHOLE_LINES = {"sep": "\ufdd0\ufdef\ufdd1\ufdee", "quote": "", "lineSep": "\n"}
+
 
+def _with_source_path(lines: DataFrame, exclude: str) -> DataFrame:
+    """The lines of the files that are to be opened. One with an awkward name is read through its copy."""
+    path, name = original_path(unescaped(F.col("_metadata.file_path"))), F.col("_metadata.file_name")
+    lines = lines.where(~(name.startswith("_") | name.contains(":")))
+    return (lines.where(~path.rlike(exclude)) if exclude else lines).withColumn("source_path", path)
 
-def _with_source_file(rows: DataFrame, exclude: str, full_paths: bool) -> DataFrame:
-    path = unescaped(F.col("_metadata.file_path"))
-    if exclude:
-        rows = rows.where(~path.rlike(exclude))
-    source_file = path if full_paths else unescaped(F.col("_metadata.file_name"))
-    return rows.select(*REPORT_FIELDS, source_file.alias("source_file"))
 
+def _readable_paths(spark: SparkSession, patterns: Sequence[str], exclude: str, copies_folder: str) -> list[str]:
+    awkward = awkward_files(spark, patterns)
+    if not awkward:
+        return list(patterns)
+    entries = {entry for pattern in patterns for entry in filesystem.entries_named_by(spark, pattern, "[!_.]*")}
+    ordinary = [entry for entry in sorted(entries.difference(awkward)) if filesystem.is_file(spark, entry)]
+    readable = ordinary + make_readable_copies(spark, awkward, copies_folder, exclude)
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in readable]
 
-def read_raw_files(
+
+def stage_raw_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     exclude: str = SAMPLE_MARK,
     name_glob: str | None = None,
     full_paths: bool = False,
+    into: WorkingTable | None = None,
 ) -> DataFrame:
-    """Read delivered files into the seven report fields plus `source_file`.
+    """Parse delivered files once, into a scratch table of the seven report fields, `source_file` and `source_path`.
 
     Blank lines and each file's first remaining line are skipped. A field that is empty, absent or unparsable is
     null, and surplus fields are dropped, so no damaged line is lost.
@@ -37,18 +57,44 @@ def read_raw_files(
     Args:
         paths: files, folders or glob patterns.
         exclude: files are left unopened if this regular expression is found anywhere in their path. Empty for none.
-        name_glob: only read files whose name matches. Unlike a glob in `paths`, it may match nothing.
-        full_paths: record each row's whole path instead of the bare file name.
+        name_glob: only read files whose name ends as in `*.csv`. Unlike a glob in `paths`, it may match nothing.
+        full_paths: give `source_file` the whole path too, instead of the bare file name.
+        into: the table to use, for a caller who wants to free it before the application ends.
     """
-    reader = spark.read.schema(REPORT_SCHEMA).options(**CSV_DIALECT)
-    rows = reader.csv(paths if isinstance(paths, str) else list(paths), header=True, pathGlobFilter=name_glob)
-    return _with_source_file(rows, exclude, full_paths)
-
+    with work_folder(spark, "raw-copies") as copies:
+        readable = _readable_paths(spark, [paths] if isinstance(paths, str) else paths, exclude, copies)
+        lines = _with_source_path(spark.read.text(readable, lineSep="\n", pathGlobFilter=name_glob), exclude)
+        parsed = lines.where(~is_blank(F.col("value"))).select(
+            parsed_report(F.col("value")),
+            (F.col("source_path") if full_paths else base_name(F.col("source_path"))).alias("source_file"),
+            "source_path",
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+        staged, _ = (into or WorkingTable("parsed")).replace(parsed.withColumn("line", F.monotonically_increasing_id()))
+    headers = staged.groupBy("source_path", "block").agg(F.min("line").alias("line"))
+    headers = headers.groupBy("source_path").agg(F.min_by("line", "block").alias("line")).select("line")
+    return staged.join(lookup_table(headers, "headers"), "line", "anti").drop("line", "block")
+
+
+def read_raw_files(spark: SparkSession, paths: str | Sequence[str], exclude: str = SAMPLE_MARK, **options) -> DataFrame:
+    """The seven report fields and `source_file` of delivered files. See `stage_raw_files` for rules and options."""
+    return stage_raw_files(spark, paths, exclude, **options).drop("source_path")
+
+
+def stream_raw_files(
+    reader: DataStreamReader, folder: str, exclude: str = SAMPLE_MARK, every_line: bool = True
+) -> DataFrame:
+    """The `.csv` files that appear in a folder as a stream, parsed and excluded as by `read_raw_files`.
 
-def stream_raw_files(reader: DataStreamReader, folder: str, exclude: str = SAMPLE_MARK) -> DataFrame:
-    """The `.csv` files that appear in a folder as a stream, parsed and excluded as by `read_raw_files`."""
-    rows = reader.schema(REPORT_SCHEMA).options(**CSV_DIALECT).csv(folder, header=True, pathGlobFilter="*.csv")
-    return _with_source_file(rows, exclude, full_paths=False)
+    In a stream only Spark's CSV reader can skip headers, and it also skips lines of nothing but tabs or other control
+    characters. With `every_line`, a second scan fetches those, which give rows of nulls.
+    """
+    reader, line = reader.schema("value string").option("pathGlobFilter", "*.csv"), F.col("value")
+    lines = _with_source_path(reader.csv(folder, header=True, **_WHOLE_LINES), exclude)
+    if every_line:
+        again = _with_source_path(reader.text(folder, lineSep="\n"), exclude)
+        lines = lines.unionByName(again.where(line.rlike(r"\A[\x00-\x20]++\z") & ~is_blank(line)))
+    return lines.select(parsed_report(line), base_name(F.col("source_path")).alias("source_file"))
 
 
 def _raw_writer(reports: DataFrame) -> DataFrameWriter:

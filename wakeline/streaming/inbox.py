@@ -9,18 +9,22 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.raw_layout import SAMPLE_FILE_PATTERN
 from wakeline.sources import filesystem
+from wakeline.sources.awkward_names import make_readable_copies
+from wakeline.sources.listing import list_tree
 from wakeline.sources.raw_csv import stream_raw_files
 from wakeline.sources.scratch import work_folder
 from wakeline.streaming.job import StreamJob
 
 # Input, as stored, that is worth a task of its own.
 _BYTES_PER_TASK = 64 * 1024 * 1024
+# By default Spark ignores a file that is a week older than the newest, and a late delivery may keep its old date.
+_ANY_AGE = "365000d"
 
 
 def _bounded_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that finds files at any depth, and works off a backlog in batches that suit the cluster's size."""
     batch_bytes = _BYTES_PER_TASK * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -28,9 +32,24 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return _bounded_reader(spark).schema(schema).parquet(folder)
 
 
-def read_raw_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the reports in the raw CSV files that appear beneath a folder, leaving out samples."""
-    return stream_raw_files(_bounded_reader(spark), folder, SAMPLE_FILE_PATTERN)
+def admit_awkward_names(spark: SparkSession, folder: str) -> None:
+    """Put a readable copy into the inbox of every CSV file beneath it whose own name Spark cannot read."""
+    top = filesystem.qualified(spark, folder)
+    beneath = F.substr("path", F.lit(len(top) + 1))
+    is_wanted = ~F.col("is_dir") & beneath.rlike(r"(/[_.]|:)[^/]*\z") & beneath.endswith(".csv")
+    listed = list_tree(spark, top).where(is_wanted & ~beneath.rlike("/[_.][^/]*/"))
+    if files := [row.path for row in listed.collect()]:
+        make_readable_copies(spark, files, folder, SAMPLE_FILE_PATTERN)
+
+
+def read_raw_inbox(spark: SparkSession, folder: str, every_line: bool = True) -> DataFrame:
+    """Stream the reports in the raw CSV files that appear beneath a folder, leaving out samples.
+
+    Files with awkward names are admitted now. While the stream runs, call `admit_awkward_names` for later ones.
+    A job that ignores unusable reports can do without `every_line`, which saves a scan.
+    """
+    admit_awkward_names(spark, folder)
+    return stream_raw_files(_bounded_reader(spark), folder, SAMPLE_FILE_PATTERN, every_line)
 
 
 def state_partitions_for(spark: SparkSession, folder: str) -> int:
