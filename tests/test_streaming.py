@@ -1,7 +1,9 @@
+import re
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import JULY, MINUTE, assert_rows, frame, report, run_sql
 from wakeline.plans import streams_sql
@@ -57,6 +59,27 @@ def test_late_reports_extend_and_merge_episodes(spark, awkward_dir, tmp_path, de
     assert_rows(in_minutes(episodes, "instants", "speed_max"), [(-5, 20, 4, 25.0)])
 
 
+def test_alerts_reach_across_the_ends_of_months(spark, awkward_dir, tmp_path, deliver):
+    zones, september = load_table(spark, awkward_dir, "sea_zones"), 70 * 24 * 60
+    episodes, gaps = SpeedingEpisodes(spark, str(tmp_path / "a"), zones), ReportingGaps(spark, str(tmp_path / "b"))
+    assert in_minutes(deliver(gaps, at(-4, speed=20.0), at(september))) == [(-4, september)]
+    assert in_minutes(deliver(gaps, at(3, speed=20.0))) == [(3, september)]
+    assert in_minutes(deliver(episodes), "instants") == [(-4, 3, 2)]
+
+
+@pytest.mark.parametrize("job_type", [Preprocess, HourlyStats, ReportingGaps, SpeedingEpisodes])
+def test_a_batch_of_one_day_opens_no_other_month_and_leaves_no_state(spark, awkward_dir, tmp_path, deliver, job_type):
+    zones = [load_table(spark, awkward_dir, "sea_zones")] if job_type is SpeedingEpisodes else []
+    job = job_type(spark, str(tmp_path / "out"), *zones)
+    deliver(job, at(-9000, speed=20.0), at(9000, speed=20.0))
+    june = [part for part in (tmp_path / "out").rglob("*.parquet") if re.search("=201806/|month=6/", str(part))]
+    for part in june:
+        # Made up for the test: a scan that opened June would fail on this file.
+        part.write_bytes(bytes(part.stat().st_size))
+    deliver(job, at(9000, speed=20.0), at(9001, speed=20.0))
+    assert june and not (tmp_path / "out" / "checkpoint" / "state").exists()
+
+
 def crashing_once(job_type):
     """The job, but failing once after its second batch is stored and before the checkpoint knows."""
 
@@ -117,9 +140,18 @@ def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path, monkeypat
     assert_rows(table.read_before(2, frame(spark, [(1,), (2,), (4,)], "key int")), [(1, "a")])
 
 
+def test_only_touched_parts_get_a_snapshot_even_if_it_is_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], part=F.col("key") % 2)
+    table.upsert(0, frame(spark, [(1, "a"), (2, "b")], PAIRS))
+    table.replace(1, frame(spark, [(1, "a")], PAIRS), frame(spark, [], PAIRS))
+    assert_rows(table.read(), [(2, "b")])
+    assert [folder.parent.name for folder in tmp_path.glob("*/*-snapshot")] == ["part=1"]
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(0, frame(spark, [(1, "a")], PAIRS))
     unfinished = frame(spark, [(1, "b", False, 1)], f"{PAIRS}, withdrawn boolean, version bigint")
-    unfinished.write.parquet(str(tmp_path / f"{1:012d}-changes"))
+    unfinished.write.parquet(str(tmp_path / "part=0" / f"batch={1:012d}-changes"))
     assert_rows(table.read(), [(1, "a")])

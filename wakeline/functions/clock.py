@@ -50,6 +50,11 @@ def utc_hour(ts: Column) -> Column:
     return (F.pmod(ts, F.lit(DAY_MS)) / HOUR_MS).cast("int")
 
 
+def month_number(ts: Column) -> Column:
+    """The UTC month of `ts` as one number, such as 201807; 0 for a clock beyond any calendar."""
+    return F.zeroifnull(F.year(utc_date(ts)) * 100 + F.month(utc_date(ts)))
+
+
 def month_columns() -> dict[str, Column]:
     """`year` and `month` of the `timestamp` column: the partition keys of stored positions."""
     date = utc_date(F.col("timestamp"))

@@ -1,25 +1,27 @@
 """Alerts that late reports can extend, merge, split or withdraw.
 
 Both jobs deal in *spells*: stretches of time without a long pause. Two sets of spells merge into the spells of all
-their reports, so a micro-batch is reduced to spells and merged with the stored ones that it can affect. No old report
-is ever read again.
+their reports, so a micro-batch is reduced to spells and merged with the stored ones that it can affect. Spells are
+stored cut at the ends of months, so a batch opens only its own months.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MINUTE_MS, elapsed_ms, period_start
+from wakeline.functions.clock import MINUTE_MS, elapsed_ms, month_number, period_start
 from wakeline.functions.ordering import newest_first, nulls_last
 from wakeline.functions.quality import SLOW_KNOTS, finite_speed
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.tracks import MAX_SILENCE_MS, so_far
 from wakeline.operators.zones import ZoneIndex
+from wakeline.session import run_together
 from wakeline.sources.scratch import cached, computed_once
-from wakeline.streaming.job import StreamJob, sightings
+from wakeline.streaming.job import StreamJob
 from wakeline.streaming.keyed_table import KeyedTable
+from wakeline.streaming.seen_rows import SeenRows
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,11 @@ class _SpellRule:
         """Reduce rows to one spell per clock slot. A slot is too short to hide a long pause, so no window is needed."""
         ts = F.col("timestamp")
         slots = {"start_ts": ts, "end_ts": ts, "spell": period_start(ts, self.max_pause_ms)}
-        return self._combine(instants.withColumns(slots))
+        return self._combine(instants.withColumns({**slots, "month_no": month_number(ts)}))
+
+    def overall(self, spells: DataFrame) -> DataFrame:
+        """One spell for each key, from its first start to its last end whatever the pauses."""
+        return self._combine(spells.withColumn("spell", F.lit(0)))
 
     def merge(self, spells: DataFrame) -> DataFrame:
         """Join the spells that overlap or nearly touch. However busy a key is, it brings at most two per clock slot."""
@@ -49,46 +55,47 @@ class _SpellRule:
         return spells.groupBy(*self.keys, "spell").agg(*span, *self.aggregates).drop("spell")
 
 
+def _with_next_start(spells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spells.withColumn("next_ts", F.lead("start_ts").over(Window.partitionBy(*keys).orderBy("start_ts")))
+
+
 class ReportingGaps(StreamJob):
     """Keep the silences of more than half an hour that began while a vessel was under way and have since ended."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = "vessel_id string, start_ts bigint, end_ts bigint, lon double, lat double, speed double"
-        # When each vessel was heard: every spell with its last fix and the start of the next spell.
-        self._spells = KeyedTable(spark, f"{output_dir}/spells", f"{schema}, next_ts bigint", ["vessel_id", "start_ts"])
-        # A gap is filed under the spell that it follows, so it changes or goes whenever that spell does.
-        self._gaps = KeyedTable(spark, f"{output_dir}/gaps", f"{schema}, spell_ts bigint", ["vessel_id", "spell_ts"])
+        schema = (
+            "vessel_id string, month_no int, start_ts bigint, end_ts bigint, lon double, lat double, speed double, "
+            "next_ts bigint"
+        )
+        keys = ["vessel_id", "month_no"]
+        # Every spell with its last fix and the start of the next one in its month, which gives the gaps within months.
+        self._spells = KeyedTable(spark, f"{output_dir}/spells", schema, [*keys, "start_ts"], F.col("month_no"))
+        # The same for each of a vessel's months as a whole, which gives the gaps between months.
+        self._months = KeyedTable(spark, f"{output_dir}/months", schema, keys)
+        last_fix = F.min(F.struct(newest_first("end_ts"), "lon", "lat", *nulls_last("speed")))
+        self._rule = _SpellRule(keys, MAX_SILENCE_MS, [last_fix[name].alias(name) for name in ("lon", "lat", "speed")])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable_reports(stream).select("vessel_id", "timestamp", "lon", "lat", finite_speed().alias("speed"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        last_fix = F.min(F.struct(newest_first("end_ts"), "lon", "lat", *nulls_last("speed")))
-        kept = [last_fix[name].alias(name) for name in ("lon", "lat", "speed")]
-        rule = _SpellRule(["vessel_id"], MAX_SILENCE_MS, kept)
-        next_ts = F.lead("start_ts").over(Window.partitionBy("vessel_id").orderBy("start_ts"))
+        rule = self._rule
         with computed_once(rule.by_slot(batch)) as arrived:
-            earliest = arrived.groupBy("vessel_id").agg(F.min("start_ts").alias("earliest_ts"))
-            affected = (
-                self._spells.read_before(batch_id, earliest.select("vessel_id"))
-                .join(earliest, "vessel_id")
-                .where(F.isnull("next_ts") | (F.col("next_ts") >= F.col("earliest_ts")))
-                .drop("earliest_ts")
+            spells = self._spells.read_before(batch_id, arrived.select(*rule.keys).distinct())
+            months = self._months.read_before(batch_id, arrived.select("vessel_id").distinct())
+            new_spells = _with_next_start(rule.merge(spells.drop("next_ts").unionByName(arrived)), rule.keys)
+            new_months = _with_next_start(rule.overall(months.drop("next_ts").unionByName(arrived)), ["vessel_id"])
+            run_together(
+                arrived.sparkSession,
+                lambda: self._spells.replace(batch_id, spells, new_spells),
+                lambda: self._months.replace(batch_id, months, new_months),
             )
-            merged = rule.merge(affected.drop("next_ts").unionByName(arrived)).withColumn("next_ts", next_ts)
-            with cached(self._spells.differences(affected, merged)) as changed:
-                self._spells.apply(batch_id, changed)
-                self._gaps.apply(batch_id, self._gaps_after(changed))
 
     def result(self) -> DataFrame:
-        return self._gaps.read().drop("spell_ts")
-
-    @staticmethod
-    def _gaps_after(spells: DataFrame) -> DataFrame:
-        ends_in_a_gap = F.isnotnull("next_ts") & (F.col("speed") > SLOW_KNOTS)
-        times = {"spell_ts": F.col("start_ts"), "start_ts": F.col("end_ts"), "end_ts": F.col("next_ts")}
-        return spells.withColumns({**times, "withdrawn": ~ends_in_a_gap.eqNullSafe(True)})
+        is_gap = (elapsed_ms(F.col("end_ts"), F.col("next_ts")) > MAX_SILENCE_MS) & (F.col("speed") > SLOW_KNOTS)
+        before_gaps = self._spells.read().unionByName(self._months.read()).where(is_gap)
+        return before_gaps.selectExpr("vessel_id", "end_ts AS start_ts", "next_ts AS end_ts", "lon", "lat", "speed")
 
 
 class SpeedingEpisodes(StreamJob):
@@ -100,27 +107,29 @@ class SpeedingEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, zones: DataFrame):
         super().__init__(spark, output_dir)
         self._zones = ZoneIndex(zones.where(F.isnotnull("speed_limit")), "speed_limit")
-        schema = "zone_id bigint, vessel_id string, start_ts bigint, end_ts bigint, instants bigint, speed_max double"
-        self._episodes = KeyedTable(spark, f"{output_dir}/episodes", schema, [*self._KEYS, "start_ts"])
+        whose, keys = "zone_id bigint, vessel_id string", [*self._KEYS, "month_no"]
+        schema = f"{whose}, month_no int, start_ts bigint, end_ts bigint, instants bigint, speed_max double"
+        self._episodes = KeyedTable(spark, f"{output_dir}/episodes", schema, [*keys, "start_ts"], F.col("month_no"))
+        self._seen = SeenRows(spark, f"{output_dir}/seen", f"{whose}, timestamp bigint")
+        totals = [F.sum("instants").alias("instants"), F.max("speed_max").alias("speed_max")]
+        self._rule = _SpellRule(keys, self.MAX_PAUSE_MS, totals)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         too_fast = (F.col("speed") > F.col("speed_limit")) & (F.col("speed") < float("inf"))
-        breaches = self._zones.join(usable_reports(stream)).where(too_fast)
-        instants = sightings(breaches, [*self._KEYS, "timestamp"], F.max("speed").alias("speed_max"))
-        return instants.withColumn("instants", F.col("is_new").cast("bigint"))
+        return self._zones.join(usable_reports(stream)).where(too_fast).select(*self._KEYS, "timestamp", "speed")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = [F.sum("instants").alias("instants"), F.max("speed_max").alias("speed_max")]
-        rule = _SpellRule(self._KEYS, self.MAX_PAUSE_MS, totals)
-        with computed_once(rule.by_slot(batch)) as arrived:
-            earliest = arrived.groupBy(*self._KEYS).agg(F.min("start_ts").alias("earliest_ts"))
-            affected = (
-                self._episodes.read_before(batch_id, earliest.select(*self._KEYS))
-                .join(earliest, self._KEYS)
-                .where(elapsed_ms(F.col("end_ts"), F.col("earliest_ts")) <= self.MAX_PAUSE_MS)
-                .drop("earliest_ts")
+        with (
+            cached(batch.groupBy(*self._KEYS, "timestamp").agg(F.max("speed").alias("speed_max"))) as breaches,
+            cached(self._seen.mark_new(batch_id, breaches)) as marked,
+            computed_once(self._rule.by_slot(marked.withColumn("instants", F.col("is_new").cast("bigint")))) as arrived,
+        ):
+            affected = self._episodes.read_before(batch_id, arrived.select(*self._rule.keys).distinct())
+            run_together(
+                arrived.sparkSession,
+                lambda: self._episodes.replace(batch_id, affected, self._rule.merge(affected.unionByName(arrived))),
+                lambda: self._seen.add(batch_id, marked.where("is_new")),
             )
-            self._episodes.replace(batch_id, affected, rule.merge(affected.unionByName(arrived)))
 
     def result(self) -> DataFrame:
-        return self._episodes.read()
+        return replace(self._rule, keys=self._KEYS).merge(self._episodes.read())

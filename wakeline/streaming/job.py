@@ -1,8 +1,9 @@
 """What all streaming jobs have in common.
 
-Reports arrive months late and copies arrive any time, so no job sets a watermark. State therefore grows with the data
-and is kept in RocksDB, off the heap, and recovered from the checkpoint when an executor is lost. Every sink is keyed by
-the batch number, which makes a replayed batch harmless.
+Reports arrive months late and copies arrive any time, so no job sets a watermark. What grows with the records is kept
+in tables by event month, of which a micro-batch opens only the months that it touches. Only aggregates are kept in
+RocksDB, and recovered from the checkpoint when an executor is lost. Every sink is keyed by the batch number, which
+makes a replayed batch harmless.
 """
 
 from abc import ABC, abstractmethod

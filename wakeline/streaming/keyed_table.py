@@ -1,13 +1,16 @@
 """Upserting micro-batches into plain Parquet.
 
-Each batch writes only the rows that it changes, into a folder of its own, and readers take the newest version of every
-key. A batch therefore costs what it changes rather than what the table holds, and repeating it after a failure just
-rewrites the same folder. Now and then a batch writes a full snapshot instead, from which readers start.
+A table is divided into *parts* by its key, such as event months. Each batch writes only the rows that it changes, into
+a folder of its own in their part, and readers take the newest version of every key. A batch therefore opens only the
+parts that it touches, and repeating it after a failure just rewrites the same folders. Once a part has many folders,
+the next batch to touch it writes a snapshot of that part instead, from which readers start.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,65 +20,78 @@ BATCHES_PER_SNAPSHOT = 16
 
 
 class KeyedTable:
-    """A stored table with one row per key, changed by numbered batches in rising order."""
+    """A stored table with one row per key, changed by numbered batches in rising order.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    `part` computes a whole number from key columns. Without it the table is a single part.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._values = [name for name in self._columns if name not in keys]
+        self._part = F.lit(0) if part is None else part
 
     def read(self) -> DataFrame:
         """The table after the last batch that was written completely."""
-        return self._newest(self._versions(self._folders()))
+        done = [int(marker.rpartition("/")[2]) for marker in filesystem.glob(self._spark, f"{self._path}/_done/*")]
+        return self._current(self._versions(self._folders(max(done, default=-1) + 1).values()))
 
     def read_before(self, batch_id: int, matching: DataFrame) -> DataFrame:
         """The rows whose keys occur in `matching` as they were before a batch, even if that batch ran once already.
 
-        `matching` has some or all of the key columns.
+        `matching` has some or all of the key columns, among them those that decide the part. It is read twice.
         """
-        return self._newest(self._versions(self._folders(batch_id)).join(matching, matching.columns, "left_semi"))
+        folders = self._folders(batch_id)
+        versions = self._versions(folders[part] for part in self._touched(matching, folders))
+        return self._current(versions.join(matching, matching.columns, "left_semi"))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert the rows, each replacing the row of its key."""
-        self.apply(batch_id, rows.withColumn("withdrawn", F.lit(False)))
+        self._apply(batch_id, rows.withColumn("withdrawn", F.lit(False)))
 
     def replace(self, batch_id: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Put `new_rows` in the place of `old_rows`."""
-        self.apply(batch_id, self.differences(old_rows, new_rows))
-
-    def differences(self, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """The changes from one set of rows to another: the rows that differ, and as `withdrawn` the keys now gone."""
+        """Put `new_rows` in the place of `old_rows`, writing only the rows that differ and the keys that are gone."""
         old = old_rows.select(*self._keys, F.struct(*self._values).alias("old"))
         new = new_rows.select(*self._keys, F.struct(*self._values).alias("new"))
         differing = old.join(new, self._keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        return differing.select(*self._keys, "new.*", F.isnull("new").alias("withdrawn"))
+        self._apply(batch_id, differing.select(*self._keys, "new.*", F.isnull("new").alias("withdrawn")))
 
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Store a batch's changes: rows of the table, each with whether its key is `withdrawn`."""
-        version = F.lit(batch_id).cast("bigint")
-        rows, kind = changes.select(*self._columns, "withdrawn", version.alias("version")), "changes"
+    def _apply(self, batch_id: int, changes: DataFrame) -> None:
+        rows = changes.select(*self._columns, "withdrawn", F.lit(batch_id).cast("bigint").alias("version"))
         earlier = self._folders(batch_id)
-        if len(earlier) >= BATCHES_PER_SNAPSHOT:
-            current = self._newest(self._versions(earlier).unionByName(rows))
-            rows, kind = current.withColumns({"withdrawn": F.lit(False), "version": version}), "snapshot"
-        folder = f"{self._path}/{batch_id:012d}-{kind}"
-        rows.hint("rebalance").write.parquet(folder, "overwrite")
-        filesystem.write_text(self._spark, f"{folder}/_DONE")
-
-    def _folders(self, before_batch: int | None = None) -> list[str]:
-        """The complete folders from the latest snapshot on."""
-        names = sorted(marker.split("/")[-2] for marker in filesystem.glob(self._spark, f"{self._path}/*/_DONE"))
-        names = [name for name in names if before_batch is None or int(name.partition("-")[0]) < before_batch]
-        snapshot = max((name for name in names if name.endswith("snapshot")), default="")
-        return [f"{self._path}/{name}" for name in names if name >= snapshot]
-
-    def _versions(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, withdrawn boolean, version bigint").parquet(*folders)
+        due = self._touched(rows, [part for part, folders in earlier.items() if len(folders) >= BATCHES_PER_SNAPSHOT])
+        if due:
+            # This batch's withdrawals stay, so that even a part that it empties gets its snapshot.
+            newest = self._newest(self._versions(earlier[part] for part in due).unionByName(rows))
+            rows = newest.where(~F.col("withdrawn") | (F.col("version") == batch_id))
+        name = F.when(self._part.isin(due), f"{batch_id:012d}-snapshot").otherwise(f"{batch_id:012d}-changes")
+        writer = rows.withColumns({"part": self._part, "batch": name}).hint("rebalance", "part").write
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch").parquet(self._path, "overwrite")
+        filesystem.write_text(self._spark, f"{self._path}/_done/{batch_id}")
+
+    def _touched(self, rows: DataFrame, parts: Collection[int]) -> list[int]:
+        return [part for (part,) in rows.select(self._part).distinct().collect() if part in parts] if parts else []
+
+    def _folders(self, before_batch: int) -> dict[int, list[str]]:
+        """Each part's folders of earlier batches, from its latest snapshot on."""
+        folders = defaultdict(list)
+        for folder in sorted(filesystem.glob(self._spark, f"{self._path}/part=*/batch=*")):
+            part, name = (step.partition("=")[2] for step in folder.split("/")[-2:])
+            batch, kind = name.split("-")
+            if int(batch) < before_batch:
+                folders[int(part)] = [folder] if kind == "snapshot" else [*folders[int(part)], folder]
+        return folders
+
+    def _versions(self, folders: Iterable[list[str]]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, withdrawn boolean, version bigint")
+        return reader.parquet(*chain.from_iterable(folders))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("withdrawn", *self._values), "version").alias("newest")
-        rows = versions.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
-        return rows.where(~F.col("withdrawn")).select(*self._columns)
+        newest = F.max_by(F.struct("withdrawn", "version", *self._values), "version").alias("newest")
+        return versions.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._newest(versions).where(~F.col("withdrawn")).select(*self._columns)

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import metric_statistics, record_count
-from wakeline.functions.clock import HOUR_MS, MINUTE_MS, period_start
+from wakeline.functions.clock import HOUR_MS, MINUTE_MS, month_number, period_start
 from wakeline.functions.ordering import newest_first, nulls_last
 from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.zones import ZoneIndex, of_kind
 from wakeline.schema import MEASURES, REPORT_FIELDS, REPORT_SCHEMA
-from wakeline.sources.scratch import computed_once
+from wakeline.session import run_together
+from wakeline.sources.scratch import cached, computed_once
 from wakeline.streaming.job import StreamJob, sightings
 from wakeline.streaming.keyed_table import KeyedTable
+from wakeline.streaming.seen_rows import SeenRows
 
 
 def _pooled_hours(parts: DataFrame) -> DataFrame:
@@ -40,17 +42,23 @@ class HourlyStats(StreamJob):
             "hour_ts bigint, records bigint, speed_min double, speed_max double, speed_avg double, "
             "speed_stddev double, speed_count bigint"
         )
-        self._hours = KeyedTable(spark, f"{output_dir}/hours", schema, ["hour_ts"])
+        self._hours = KeyedTable(spark, f"{output_dir}/hours", schema, ["hour_ts"], month_number(F.col("hour_ts")))
+        self._seen = SeenRows(spark, f"{output_dir}/seen", REPORT_SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        new_records = sightings(usable_reports(stream), REPORT_FIELDS).where("is_new")
-        hour_ts = period_start(F.col("timestamp"), HOUR_MS)
-        return new_records.select(hour_ts.alias("hour_ts"), finite_speed().alias("speed"))
+        return usable_reports(stream).select(*REPORT_FIELDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(batch.distinct()) as records,
+            computed_once(self._seen.mark_new(batch_id, records).where("is_new")) as new,
+        ):
+            run_together(new.sparkSession, lambda: self._seen.add(batch_id, new), lambda: self._count(batch_id, new))
+
+    def _count(self, batch_id: int, records: DataFrame) -> None:
         statistics = [record_count(), *metric_statistics("speed"), F.count("speed").alias("speed_count")]
-        by_hour = batch.groupBy("hour_ts").agg(*statistics)
-        with computed_once(by_hour) as added:
+        hour_ts = period_start(F.col("timestamp"), HOUR_MS).alias("hour_ts")
+        with cached(records.withColumn("speed", finite_speed()).groupBy(hour_ts).agg(*statistics)) as added:
             stored = self._hours.read_before(batch_id, added.select("hour_ts"))
             self._hours.upsert(batch_id, _pooled_hours(stored.unionByName(added)))
 
@@ -90,7 +98,8 @@ class ZoneOccupancy(StreamJob):
         super().__init__(spark, output_dir)
         self._zones = ZoneIndex(of_kind(zones, "port", "anchorage"))
         schema = "zone_id bigint, start_ts bigint, vessels bigint"
-        self._periods = KeyedTable(spark, f"{output_dir}/periods", schema, ["zone_id", "start_ts"])
+        month = month_number(F.col("start_ts"))
+        self._periods = KeyedTable(spark, f"{output_dir}/periods", schema, ["zone_id", "start_ts"], month)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         latest_start = period_start(F.col("timestamp"), self.SLIDE_MS)

@@ -6,34 +6,38 @@ from pyspark.sql import functions as F
 from wakeline.functions import quality, raw_layout
 from wakeline.jobs.preprocess import Outputs, write_batch
 from wakeline.operators.classify import judge
-from wakeline.schema import REPORT_FIELDS
+from wakeline.schema import REPORT_SCHEMA
 from wakeline.sources import filesystem
 from wakeline.sources.scratch import cached
-from wakeline.streaming.job import StreamJob, sightings
+from wakeline.streaming.job import StreamJob
 from wakeline.streaming.keyed_table import KeyedTable
+from wakeline.streaming.seen_rows import SeenRows
 
 
 class Preprocess(StreamJob):
     """Route each arriving report to the clean or the quarantine table, by the rules of the batch job.
 
-    The state remembers every record. A micro-batch is its reports plus a marker for each record seen before, so it is
-    judged without reading back anything that was written.
+    A micro-batch is judged together with a marker for each of its records that an earlier batch has seen.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._outputs = Outputs(output_dir)
+        self._seen = SeenRows(spark, f"{output_dir}/seen", REPORT_SCHEMA)
         for table in (self._outputs.clean, self._outputs.quarantine):
             filesystem.make_folder(spark, table)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        seen_before = sightings(stream, REPORT_FIELDS).where(~F.col("is_new")).drop("is_new")
-        markers = seen_before.withColumn("loaded_before", F.lit(True))
-        return stream.withColumn("loaded_before", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        return stream.withColumn("has_arrived", F.lit(True))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        def remember(judged: DataFrame) -> None:
+            self._seen.add(batch_id, judged.where(~F.col("duplicate_row")))
+
         with cached(batch):
-            write_batch(judge(batch, F.col("loaded_before"), in_time_order=True), self._outputs, batch_id)
+            with_markers = batch.unionByName(self._seen.resembling(batch_id, batch), allowMissingColumns=True)
+            judged = judge(with_markers, loaded_before=F.isnull("has_arrived"), in_time_order=True)
+            write_batch(judged, self._outputs, batch_id, remember)
 
     def result(self) -> DataFrame:
         return self._outputs.read_rows(self.spark)
@@ -55,7 +59,7 @@ class FileQuality(StreamJob):
         return (
             stream.where(raw_layout.is_data_file(F.col("source_file")))
             .where((F.col("line_no") != 1) & ~raw_layout.is_blank(line))
-            .select("source_file", F.inline(F.array(raw_layout.parsed_report(line))))
+            .select("source_file", raw_layout.parsed_report(line))
             .groupBy("source_file")
             .agg(
                 F.count("*").alias("total_records"),
