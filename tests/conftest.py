@@ -8,6 +8,11 @@ from wakeline import cli
 from wakeline.session import build_session
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, so that every test also shows that the zone does not matter."""

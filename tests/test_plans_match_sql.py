@@ -1,6 +1,7 @@
 """Every plan that has a SQL statement must return exactly what the statement does."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import PLANS, STATEMENTS, assert_rows, physical_plan, run_sql
 from wakeline.jobs.preprocess import Outputs
@@ -8,6 +9,29 @@ from wakeline.jobs.preprocess import Outputs
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(autouse=True)
+def written_plans(monkeypatch):
+    """The plan of everything that a test writes. A query that returns a stored table has done its work in these."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for file_format in ("parquet", "csv", "json", "text"):
+        monkeypatch.setattr(DataFrameWriter, file_format, recording(getattr(DataFrameWriter, file_format)))
+    yield plans
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
+def test_the_work_behind_a_stored_result_is_inspected(spark, awkward_dir, written_plans):
+    assert "Window" not in physical_plan(PLANS["clean_table"](spark, awkward_dir))
+    assert any("Window" in plan for plan in written_plans)
+
+
 def _is_sorted(statement):
     return "ORDER BY" in statement.rpartition(")")[2]
 
