@@ -40,6 +40,12 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text_of(head + page) == STORY_TEXT
 
 
+def test_a_name_that_only_mentions_furniture_does_not_cost_the_article():
+    comments = f"<div class=comments><p>{SECOND * 9}</div>"
+    assert main_text_of(f"<div class='layout-with-sidebar tag-ads'><p>{FIRST}</p>{comments}</div>") == FIRST
+    assert main_text_of(f"<article class='post social'>{STORY}</article>{comments}") == STORY_TEXT
+
+
 def test_short_blocks_follow_their_decided_neighbours():
     assert main_text_of(f"<p>{FIRST}<p>Between.<p>{SECOND}") == f"{FIRST}\nBetween.\n{SECOND}"
     assert main_text_of(f"<p>{KEYWORDS}<p>Between.<p><a href=x>{FIRST}</a><p>{SECOND}") == SECOND

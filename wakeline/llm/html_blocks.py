@@ -27,7 +27,8 @@ _FURNITURE_NAMES = frozenset(
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as `has-sidebar` or `tag-social` describe an element without saying what it is, and give no word.
+_NAME_WORD = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 

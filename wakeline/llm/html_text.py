@@ -84,8 +84,9 @@ class _Page:
             is_comment = element.tag == "article" and element.first < article_end
             is_suspect = element.seems_furniture or element.is_header or is_comment
             holds_main = main and element.depth < main.depth and element.first <= main.first < element.end
-            wraps_page = holds_main or (self._has_headline(element) and 2 * self._chars_in(element) > self._chars[-1])
-            if is_suspect and not wraps_page and element.first >= removed_end:
+            is_weighty = 2 * self._chars_in(element) > self._chars[-1] or (element.tag == "article" and not is_comment)
+            holds_article = holds_main or (is_weighty and self._has_headline(element))
+            if is_suspect and not holds_article and element.first >= removed_end:
                 keeps_headline = element.is_header and element.first < max(article_end, main_end)
                 for number in range(element.first, element.end):
                     self.is_content[number] = keeps_headline and self.blocks[number].element.tag in HEADINGS

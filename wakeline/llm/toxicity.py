@@ -104,8 +104,8 @@ def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows:
     """Examples with `text`, `toxic` and `spans`, from `labels` that say whether each `doc_id` is `toxic` as a whole.
 
     At most `sample_rows` documents of either label are used, and copies among them once. The marked words are those
-    that are spelled, or begin, in a way seen almost only in toxic documents. Null ids and labels are left out, and
-    unless both labels occur nothing is marked.
+    that are spelled, or begin, in a way seen almost only in toxic documents; the clearest `MAX_CUES` such ways of each
+    strength are used. Null ids and labels are left out, and unless both labels occur nothing is marked.
     """
     drawn = sample_per_label(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", "doc_id", sample_rows)
     texts = documents.select("doc_id", "text").join(lookup_table(drawn, "drawn-labels"), "doc_id")
