@@ -16,10 +16,9 @@ CHUNK_BYTES = 1 << 19
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `chunk_bytes`. Texts stay whole, and nulls become empty."""
-    texts = texts.fill_null("").cast(pa.string())
-    sizes = pc.binary_length(texts).to_numpy()
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, end in slices_by_weight(sizes, chunk_bytes):
-        yield texts.slice(start, end - start)
+        yield texts[start:end].fill_null("").cast(pa.string())
 
 
 def map_text(
@@ -28,8 +27,9 @@ def map_text(
     """A column computed by `kernel`, which returns one value for each text of a chunk."""
 
     @F.arrow_udf(result_type)
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(kernel, chunks(texts, chunk_bytes))
 
     return over_chunks(text)
 
