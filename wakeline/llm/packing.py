@@ -46,7 +46,7 @@ def tokenize_pieces(
         "text",
         lambda texts: _cut(*encoder.value.encode(texts), capacity, end_id),
         "array<struct<piece int, start long, length long, ids binary>>",
-        chunk_bytes=2 << 20,
+        chunk_bytes=4 << 20,
     )
     return documents.select("doc_id", F.inline(pieces))
 

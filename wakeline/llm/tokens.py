@@ -1,21 +1,27 @@
 """Token ids of a byte-level BPE vocabulary, with each distinct word encoded once."""
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from wakeline.llm.batches import utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_CHARS = 40
+_MAX_REMEMBERED_WORDS = 250_000
+_MAX_REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 4096
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(point).encode()[-2:], "big") for point in range(128, 0x3001) if chr(point).isspace()
 ]
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order as the characters from 256.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 def default_vocabulary() -> str:
@@ -32,17 +38,24 @@ def _never_merges_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+        and not any(token.content.isalpha() for token in added)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Places where that pattern always splits: where white space begins, and at a stop or comma after a letter."""
+    """Places where that pattern always splits: before white space, after a lone line end, and at a word's stop."""
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        lowered = data.take(places, mode="clip") | 0x20
+        return (lowered >= ord("a")) & (lowered <= ord("z"))
+
     spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
     before = data[spaces - 1]
     after_wide_space = np.isin(data[spaces - 2].astype(np.int32) << 8 | before, _WIDE_SPACE_ENDINGS)
-    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
-    return np.concatenate([spaces[(before > ord(" ")) & ~after_wide_space], marks[after_letter]])
+    spaces = spaces[(before > ord(" ")) & ~after_wide_space]
+    line_starts = 1 + spaces[data[spaces] == ord("\n")]
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return np.concatenate([spaces, line_starts[is_letter(line_starts)], stops[is_letter(stops - 1)]])
 
 
 class Encoder:
@@ -52,21 +65,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(vocabulary_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[start : start + _WORDS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast([words[each] for each in numbers], add_special_tokens=False)
-            for number, result in zip(numbers, results):
-                encoded[number] = np.array(result.ids, "<u4").tobytes()
-                if len(words[number]) <= _MAX_REMEMBERED_CHARS:
-                    self._remembered[words[number]] = encoded[number]
-        return encoded
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int64)
+
+    def _encode_new(self, words: pa.Array) -> list[list[int]]:
+        """A plain word needs no splitting, and goes straight to the merges at a fifth of the cost."""
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), _never_merges_words(self._tokenizer))
+        data, bounds = utf8_bytes(words)
+        spelled, merge = _BYTE_LETTERS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        others = words.filter(pc.invert(is_plain)).to_pylist()
+        encoded_others = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [token.id for token in merge(spelled[start:end])] if plain else next(encoded_others).ids
+            for plain, (start, end) in zip(is_plain.to_numpy(zero_copy_only=False), pairwise(bounds.tolist()))
+        ]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only new words reach the tokenizer, and the most used ones are remembered."""
+        remembered = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        distinct, numbers, parts = numbered.dictionary, numbered.indices[remembered:], [self._ids]
+        for start in range(remembered, len(distinct), _WORDS_PER_CALL):
+            parts.append(pa.array(self._encode_new(distinct[start : start + _WORDS_PER_CALL]), self._ids.type))
+        ids = pa.concat_arrays(parts)
+
+        uses = np.bincount(numbers.to_numpy(), minlength=len(distinct))
+        uses[:remembered] += self._uses
+        short = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= _MAX_REMEMBERED_BYTES)
+        kept = short[np.argsort(uses[short], kind="stable")[-_MAX_REMEMBERED_WORDS:]]
+        self._words, self._ids, self._uses = distinct.take(kept), ids.take(kept), uses[kept]
+        return ids.take(numbers)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts laid end to end, and the bounds between the texts."""
@@ -76,7 +104,5 @@ class Encoder:
         if _never_merges_words(self._tokenizer):
             is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        id_bytes, word_bounds = utf8_bytes(encoded.take(words.indices))
-        return id_bytes.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
+        ids = self._encode_words(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, text_bounds)]
