@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.functions.paths import base_name, unescaped
 from wakeline.functions.raw_layout import CSV_DIALECT, SAMPLE_MARK, is_blank, parsed_report
-from wakeline.operators.joins import lookup_table
 from wakeline.schema import REPORT_FIELDS, REPORT_SCHEMA
 from wakeline.sources import filesystem
 from wakeline.sources.awkward_names import awkward_files, make_readable_copies, original_path
@@ -41,6 +40,13 @@ def _readable_paths(spark: SparkSession, patterns: Sequence[str], exclude: str,
     return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in readable]
 
 
+def _is_header(lines: DataFrame) -> Column:
+    """Whether a `line` is the first of its file. That takes one number for each file that Spark has listed."""
+    firsts = lines.groupBy("source_path", "block").agg(F.min("line").alias("line"))
+    headers = firsts.groupBy("source_path").agg(F.min_by("line", "block").alias("line")).select("line").collect()
+    return F.expr(f"line IN ({','.join(f'{row.line}L' for row in headers)})") if headers else F.lit(False)
+
+
 def stage_raw_files(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -71,9 +77,7 @@ def stage_raw_files(
             F.col("_metadata.file_block_start").alias("block"),
         )
         staged, _ = (into or WorkingTable("parsed")).replace(parsed.withColumn("line", F.monotonically_increasing_id()))
-    headers = staged.groupBy("source_path", "block").agg(F.min("line").alias("line"))
-    headers = headers.groupBy("source_path").agg(F.min_by("line", "block").alias("line")).select("line")
-    return staged.join(lookup_table(headers, "headers"), "line", "anti").drop("line", "block")
+    return staged.where(~_is_header(staged)).drop("line", "block")
 
 
 def read_raw_files(spark: SparkSession, paths: str | Sequence[str], exclude: str = SAMPLE_MARK, **options) -> DataFrame:
