@@ -59,7 +59,7 @@ def deliver(folder, names):
         (folder / name).write_text(f"{HEADER}\n{JULY},{name},23.5,37.5\n")
 
 
-@pytest.mark.parametrize("pattern", ["raw", "raw/*.csv", "r?w/*"])
+@pytest.mark.parametrize("pattern", ["raw", "raw/*.csv", "{r?w/*,missing/*}"])
 def test_files_of_any_name_are_read(spark, tmp_path, pattern):
     deliver(tmp_path / "raw", [*NAMES, "_sample.csv", "_SUCCESS", ".d.csv.partial"])
     rows = read_raw_files(spark, f"{tmp_path}/{pattern}", full_paths=True).select("vessel_id", "source_file")

@@ -35,13 +35,13 @@ def entries_named_by(spark: SparkSession, pattern: str, name_glob: str = "*") ->
 
     Unlike `glob`, this copes with a colon in their names.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    system, location = _locate(spark, qualified(spark, pattern))
-    folders = hadoop.FileUtil.stat2Paths(system.globStatus(location.getParent() or location))
-    if not folders:
-        return []
-    matches = hadoop.FileUtil.stat2Paths(system.listStatus(folders, hadoop.GlobFilter(location.getName() or "*")))
-    return [status.getPath().toString() for status in system.listStatus(matches, hadoop.GlobFilter(name_glob))]
+    hadoop, entries = spark._jvm.org.apache.hadoop.fs, []
+    for alternative in hadoop.GlobExpander.expand(qualified(spark, pattern)):
+        system, location = _locate(spark, alternative)
+        if folders := hadoop.FileUtil.stat2Paths(system.globStatus(location.getParent() or location)):
+            matches = system.listStatus(folders, hadoop.GlobFilter(location.getName() or "*"))
+            entries += system.listStatus(hadoop.FileUtil.stat2Paths(matches), hadoop.GlobFilter(name_glob))
+    return [status.getPath().toString() for status in entries]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
