@@ -17,6 +17,7 @@ _START_OF_TEXT = UNITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 2048
 _MAX_LOGIT = 60
+_RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
 _LEARNING_RATE, _FIRST_VISITS, _BATCH_SHARE = 1.0, 20, 0.25
 
@@ -37,14 +38,15 @@ class MaxEnt:
     """The model with the given `weights`, which `learn` changes in place, over units of the given prior `masses`."""
 
     def __init__(self, weights: np.ndarray, masses: np.ndarray):
-        self._weights, self._visits = weights, np.full(len(weights), _FIRST_VISITS)
+        self._weights, self._visits = weights, np.full(len(weights), _FIRST_VISITS, np.float32)
+        self._random = np.random.default_rng(0)
         self._table_bits = (len(weights) // len(FEATURES)).bit_length() - 1
         by_class = masses.reshape(CLASS_SIZE, CLASS_SIZE) + 1e-30
         choices = np.vstack([by_class.sum(axis=1), by_class])
         self._log_priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def _predict(self, histories: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """For both steps of each token: the rows used, the probabilities, and the index of the true choices in them."""
+    def _predict(self, histories: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For both steps of each token: the rows used, the odds of all choices, and the true choice."""
         classes, places = np.divmod(units, CLASS_SIZE)
         softmax = np.stack([np.zeros_like(classes), classes + 1])
         keys = (histories[:, None] * (CLASS_SIZE + 1) + softmax).view(np.uint64)
@@ -54,32 +56,37 @@ class MaxEnt:
         odds = self._log_priors.take(softmax, axis=0)
         for feature_rows in rows:
             odds += self._weights.take(feature_rows, axis=0)
-        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-        odds /= np.einsum("stc->st", odds)[..., None]
-        return rows, odds, (np.arange(2)[:, None], np.arange(len(units)), np.stack([classes, places]))
+        return rows, np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds), np.stack([classes, places])
 
     def log10_probabilities(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each unit, given the ones before it in its text."""
         histories, logs = _histories(units, lengths), np.empty(len(units))
         for start in range(0, len(units), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            _, probabilities, truth = self._predict(histories[:, batch], units[batch])
-            logs[batch] = np.log10(probabilities[truth].clip(min=1e-37), dtype=np.float64).sum(axis=0)
+            _, odds, true_choices = self._predict(histories[:, batch], units[batch])
+            true_odds = odds.take(np.arange(0, odds.size, CLASS_SIZE).reshape(2, -1) + true_choices)
+            logs[batch] = np.log10(np.prod(true_odds / np.einsum("stc->st", odds).astype(np.float64), axis=0))
         return logs
 
     def learn(self, units: np.ndarray, lengths: np.ndarray) -> None:
-        """Follow the gradient of the log likelihood through all tokens, in shuffled batches."""
-        histories, order = _histories(units, lengths), np.random.default_rng(0).permutation(len(units))
-        # Seen as complex numbers, two weights are updated by each scattered addition.
-        weight_pairs, pairs_in_row = self._weights.view(np.complex64).ravel(), np.arange(CLASS_SIZE // 2)
+        """Follow the gradient of the log likelihood through all tokens, in shuffled batches.
+
+        The gradient is the true choice less the model's expectation. One draw from the model is an unbiased estimate
+        of that expectation, so a step changes two weights in each row instead of all.
+        """
+        histories, order = _histories(units, lengths), self._random.permutation(len(units))
+        # An unpickled array has its own copy of the dtype, and scattered additions are fast only with NumPy's own.
+        weights = self._weights.ravel().view(np.float32)
         for start in range(0, len(units), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            rows, excess, truth = self._predict(histories.take(batch, axis=1), units[batch])
-            excess[truth] -= 1
-            visits_before = self._visits[rows]
-            np.add.at(self._visits, rows.ravel(), 1)
-            visits = self._visits[rows]
-            rates = -_LEARNING_RATE / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
-            steps = rates.astype(np.float32)[..., None] * excess
-            targets = rows[..., None] * len(pairs_in_row) + pairs_in_row
-            np.add.at(weight_pairs, targets.ravel(), steps.view(np.complex64).ravel())
+            rows, odds, true_choices = self._predict(histories.take(batch, axis=1), units[batch])
+            odds_so_far = odds @ _RUNNING_SUM
+            shares = self._random.random(true_choices.shape, np.float32)
+            drawn_choices = (odds_so_far >= (shares * odds_so_far[..., -1])[..., None]).argmax(axis=-1)
+
+            visits_before = self._visits.take(rows)
+            np.add.at(self._visits, rows.ravel(), np.float32(1))
+            visits = self._visits.take(rows)
+            steps = (_LEARNING_RATE / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))).ravel()
+            np.add.at(weights, (rows * CLASS_SIZE + true_choices).ravel(), steps)
+            np.subtract.at(weights, (rows * CLASS_SIZE + drawn_choices).ravel(), steps)
