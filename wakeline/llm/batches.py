@@ -30,6 +30,7 @@ def map_text(
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, chunks(texts, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     return over_chunks(text)
 
