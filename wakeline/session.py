@@ -26,7 +26,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with the library's preferred settings. The library also works in any other session."""
+    """Return a session with the library's preferred settings. Any other classic session works too."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
