@@ -98,6 +98,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts laid end to end, and the bounds between the texts."""
+        # A task has one core. The tokenizer would start a thread, with its own memory, for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        pa.default_memory_pool().release_unused()
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
