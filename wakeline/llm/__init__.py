@@ -2,7 +2,7 @@
 
 They read only the columns that they name, so other columns never clash with theirs, and an empty table gives an empty
 result. Unless an operator says otherwise, a null text is an empty one, a null id is carried along, and each of several
-equal rows gets its own equal result.
+equal rows gets its own equal result. Bytes of a text that are not UTF-8 are read as the replacement character U+FFFD.
 """
 
 from wakeline.session import ship_with_tasks

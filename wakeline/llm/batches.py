@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 19
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """The column as `text`, with U+FFFD for bytes that are not UTF-8. Spark carries such bytes, but Python fails."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `chunk_bytes`. Texts stay whole, and nulls become empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -32,7 +37,7 @@ def map_text(
             yield from map(kernel, chunks(texts, chunk_bytes))
             pa.default_memory_pool().release_unused()
 
-    return over_chunks(text)
+    return over_chunks(valid_text(text))
 
 
 class _WithItsCode:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import bounds_of, map_text, share, structs, unroll, utf8_bytes
+from wakeline.llm.batches import bounds_of, map_text, share, structs, unroll, utf8_bytes, valid_text
 from wakeline.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
@@ -117,7 +117,8 @@ def learn_languages(
     A language is learned from at most `sample_rows` of its rows, which supply at most `reference_bytes`. Rows without
     a label, an id or a letter teach nothing. More than `MAX_LANGUAGES` labels are refused, which bounds the model.
     """
-    labelled = documents.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("text").rlike(_LETTER))
+    lettered = documents.where(F.col("text").rlike(_LETTER))
+    labelled = lettered.select("doc_id", valid_text(), F.col("lang").cast("string"))
 
     def build(sample: pa.Table) -> pa.Table:
         automaton = SuffixAutomaton.of(_reference(sample["text"].to_pylist(), reference_bytes))

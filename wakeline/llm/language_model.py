@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
-from wakeline.llm.batches import bounds_of, chunks, lists, map_text, share, structs, unroll
+from wakeline.llm.batches import bounds_of, chunks, lists, map_text, share, structs, unroll, valid_text
 from wakeline.llm.maxent import UNITS, MaxEnt, new_weights
 from wakeline.llm.mixing import train_and_mix
 from wakeline.sources.scratch import materialize, materialize_and_measure
@@ -99,7 +99,7 @@ def train_language_model(documents: DataFrame, table_bits: int = 15, mixings: in
     The texts are dealt by `doc_id` into `mixings` parts. Tasks learn from one part side by side, and their weights are
     averaged before the next, so the weights depend a little on the partitioning. A null text is just an end token.
     """
-    counted = documents.select("text").mapInArrow(_count_words, "word string, count long")
+    counted = documents.select(valid_text()).mapInArrow(_count_words, "word string, count long")
     counts, size = materialize_and_measure(
         counted.groupBy("word").agg(F.sum("count").alias("count")), "words", tokens=total("count"), words=F.count("*")
     )
@@ -114,7 +114,7 @@ def train_language_model(documents: DataFrame, table_bits: int = 15, mixings: in
     weights, trainers = new_weights(table_bits), 1 + size["tokens"] // (mixings * _MIN_TOKENS_PER_TRAINER)
     for number in range(mixings):
         part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(mixings)) == number)
-        weights = train_and_mix(part.select("text").coalesce(trainers), weights, descend)
+        weights = train_and_mix(part.select(valid_text()).coalesce(trainers), weights, descend)
     return LanguageModel(counts, size["tokens"], size["words"], units, weights)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
 from wakeline.llm import crf
-from wakeline.llm.batches import chunks, lists, map_text, run_starts, share, structs, unroll
+from wakeline.llm.batches import chunks, lists, map_text, run_starts, share, structs, unroll, valid_text
 from wakeline.llm.mixing import train_and_mix
 from wakeline.llm.sampling import sample_per_label
 from wakeline.llm.words import Words, scramble
@@ -132,7 +132,7 @@ def _tagged_chains(batch: pa.RecordBatch, table_size: int) -> Iterator[tuple[crf
 
 def _train_tagger(examples: DataFrame, table_bits: int, mixings: int) -> np.ndarray:
     size = examples.agg(total(F.octet_length("text"))).first()[0]
-    dealt = examples.select("text", "spans").repartition(1 + size // _BYTES_PER_TRAINER)
+    dealt = examples.select(valid_text(), "spans").repartition(1 + size // _BYTES_PER_TRAINER)
     shuffled = dealt.sortWithinPartitions(F.xxhash64("text"))
 
     def descend(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
