@@ -67,9 +67,10 @@ def test_alerts_reach_across_the_ends_of_months(spark, awkward_dir, tmp_path, de
     assert in_minutes(deliver(episodes), "instants") == [(-4, 3, 2)]
 
 
-@pytest.mark.parametrize("job_type", [Preprocess, HourlyStats, ReportingGaps, SpeedingEpisodes])
+@pytest.mark.parametrize("job_type", [Preprocess, HourlyStats, ZoneOccupancy, ReportingGaps, SpeedingEpisodes])
 def test_a_batch_of_one_day_opens_no_other_month_and_leaves_no_state(spark, awkward_dir, tmp_path, deliver, job_type):
-    zones = [load_table(spark, awkward_dir, "sea_zones")] if job_type is SpeedingEpisodes else []
+    ports = load_table(spark, awkward_dir, "sea_zones").withColumn("kind", F.lit("port"))
+    zones = [ports] if job_type in (ZoneOccupancy, SpeedingEpisodes) else []
     job = job_type(spark, str(tmp_path / "out"), *zones)
     deliver(job, at(-9000, speed=20.0), at(9000, speed=20.0))
     june = [part for part in (tmp_path / "out").rglob("*.parquet") if re.search("=201806/|month=6/", str(part))]

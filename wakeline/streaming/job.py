@@ -7,13 +7,13 @@ makes a replayed batch harmless.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.session import session_settings
+from wakeline.session import run_together, session_settings
+from wakeline.sources.scratch import cached, computed_once
+from wakeline.streaming.seen_rows import SeenRows
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,16 +24,6 @@ _STATE_SETTINGS = {
 }
 
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row for each key in a micro-batch: whether it `is_new` to the stream, and aggregates over all of time.
-
-    Unlike `dropDuplicates`, an aggregation thins out the copies of a hot key before the shuffle. The clock stands
-    still within a micro-batch, so a key is new if it was first and last seen at the same time.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
-
-
 class StreamJob(ABC):
     """A streaming query with the stored result that it keeps current. Both live in `output_dir`."""
 
@@ -68,3 +58,25 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process whatever has arrived since the last stop, then stop again."""
         self.start(stream, state_partitions, availableNow=True).awaitTermination()
+
+
+class CountingJob(StreamJob):
+    """A job that counts each distinct row of its `changes` once, in whichever batch first brings it.
+
+    The rows have `row_schema`, which includes a `timestamp`. They are remembered in a table, so the job has no state.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, row_schema: str):
+        super().__init__(spark, output_dir)
+        self._seen = SeenRows(spark, f"{output_dir}/seen", row_schema)
+
+    @abstractmethod
+    def count(self, new_rows: DataFrame, batch_id: int) -> None:
+        """Add the rows that no earlier batch had to the stored result. Must give the same result when repeated."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(batch.distinct()) as rows,
+            computed_once(self._seen.mark_new(batch_id, rows).where("is_new")) as new,
+        ):
+            run_together(new.sparkSession, lambda: self._seen.add(batch_id, new), lambda: self.count(new, batch_id))

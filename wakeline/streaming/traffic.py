@@ -10,11 +10,9 @@ from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.zones import ZoneIndex, of_kind
 from wakeline.schema import MEASURES, REPORT_FIELDS, REPORT_SCHEMA
-from wakeline.session import run_together
-from wakeline.sources.scratch import cached, computed_once
-from wakeline.streaming.job import StreamJob, sightings
+from wakeline.sources.scratch import cached
+from wakeline.streaming.job import CountingJob, StreamJob
 from wakeline.streaming.keyed_table import KeyedTable
-from wakeline.streaming.seen_rows import SeenRows
 
 
 def _pooled_hours(parts: DataFrame) -> DataFrame:
@@ -33,32 +31,24 @@ def _pooled_hours(parts: DataFrame) -> DataFrame:
     )
 
 
-class HourlyStats(StreamJob):
+class HourlyStats(CountingJob):
     """Keep each UTC hour's count and speed statistics current. A redelivered record changes nothing."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+        super().__init__(spark, output_dir, REPORT_SCHEMA)
         schema = (
             "hour_ts bigint, records bigint, speed_min double, speed_max double, speed_avg double, "
             "speed_stddev double, speed_count bigint"
         )
         self._hours = KeyedTable(spark, f"{output_dir}/hours", schema, ["hour_ts"], month_number(F.col("hour_ts")))
-        self._seen = SeenRows(spark, f"{output_dir}/seen", REPORT_SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable_reports(stream).select(*REPORT_FIELDS)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(batch.distinct()) as records,
-            computed_once(self._seen.mark_new(batch_id, records).where("is_new")) as new,
-        ):
-            run_together(new.sparkSession, lambda: self._seen.add(batch_id, new), lambda: self._count(batch_id, new))
-
-    def _count(self, batch_id: int, records: DataFrame) -> None:
+    def count(self, new_rows: DataFrame, batch_id: int) -> None:
         statistics = [record_count(), *metric_statistics("speed"), F.count("speed").alias("speed_count")]
         hour_ts = period_start(F.col("timestamp"), HOUR_MS).alias("hour_ts")
-        with cached(records.withColumn("speed", finite_speed()).groupBy(hour_ts).agg(*statistics)) as added:
+        with cached(new_rows.withColumn("speed", finite_speed()).groupBy(hour_ts).agg(*statistics)) as added:
             stored = self._hours.read_before(batch_id, added.select("hour_ts"))
             self._hours.upsert(batch_id, _pooled_hours(stored.unionByName(added)))
 
@@ -85,17 +75,18 @@ class LatestPositions(StreamJob):
         return self._vessels.read()
 
 
-class ZoneOccupancy(StreamJob):
+class ZoneOccupancy(CountingJob):
     """Count exactly how many vessels were in each port and anchorage, in hours that start every quarter hour.
 
-    The state holds one entry per vessel, zone and period rather than one growing set per period.
+    A vessel's presence in a zone is one row for each period, dated by the period's start, so a batch looks up only the
+    days that it touches.
     """
 
     PERIOD_MS = HOUR_MS
     SLIDE_MS = 15 * MINUTE_MS
 
     def __init__(self, spark: SparkSession, output_dir: str, zones: DataFrame):
-        super().__init__(spark, output_dir)
+        super().__init__(spark, output_dir, "timestamp bigint, zone_id bigint, vessel_id string")
         self._zones = ZoneIndex(of_kind(zones, "port", "anchorage"))
         schema = "zone_id bigint, start_ts bigint, vessels bigint"
         month = month_number(F.col("start_ts"))
@@ -104,12 +95,12 @@ class ZoneOccupancy(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         latest_start = period_start(F.col("timestamp"), self.SLIDE_MS)
         starts = [F.try_subtract(latest_start, F.lit(back)) for back in range(0, self.PERIOD_MS, self.SLIDE_MS)]
-        presence = self._zones.join(usable_reports(stream)).withColumn("start_ts", F.explode(F.array(*starts)))
-        return sightings(presence, ["zone_id", "start_ts", "vessel_id"]).where("is_new")
+        inside = self._zones.join(usable_reports(stream))
+        return inside.select(F.explode(F.array(*starts)).alias("timestamp"), "zone_id", "vessel_id")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["zone_id", "start_ts"]
-        with computed_once(batch.groupBy(*keys).agg(F.count("*").alias("vessels"))) as arrivals:
+    def count(self, new_rows: DataFrame, batch_id: int) -> None:
+        keys, present = ["zone_id", "start_ts"], new_rows.withColumnRenamed("timestamp", "start_ts")
+        with cached(present.groupBy(*keys).agg(F.count("*").alias("vessels"))) as arrivals:
             both = self._periods.read_before(batch_id, arrivals.select(*keys)).unionByName(arrivals)
             self._periods.upsert(batch_id, both.groupBy(*keys).agg(F.sum("vessels").alias("vessels")))
 
