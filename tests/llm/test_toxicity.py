@@ -47,6 +47,19 @@ def test_spans_and_scores_are_learned_from_labels_of_whole_documents(spark):
     assert_rows(score_toxicity(documents(spark, []), model), [])
 
 
+def test_a_stem_is_learned_although_harmless_texts_use_it_in_passing(spark):
+    rng = random.Random(2)
+
+    def text_with(uses):
+        return " ".join([prose(rng, 40), *[f"zorb{word}" for word in words(rng, uses, "south")], prose(rng, 20)])
+
+    rows = list(enumerate(map(text_with, [4] * 8 + [1] * 12 + [0] * 180)))
+    labels = frame(spark, [(number, int(number < 8)) for number, _ in rows], LABELS)
+    model = train_toxicity(mark_spans_from_labels(documents(spark, rows), labels))
+    found = by_id(score_toxicity(documents(spark, [(uses, text_with(uses)) for uses in (0, 1, 5)]), model))
+    assert found[5].score > 0.7 and max(found[0].score, found[1].score) < 0.3
+
+
 def test_without_labels_nothing_is_toxic(spark):
     corpus = frame(spark, [(1, "zorbix zorbix")], DOCUMENTS)
     model = train_toxicity(mark_spans_from_labels(corpus, frame(spark, [], LABELS)))

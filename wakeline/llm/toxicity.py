@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
 from wakeline.llm import crf
-from wakeline.llm.batches import chunks, lists, map_text, run_starts, share, structs, unroll, valid_text
+from wakeline.llm.batches import bounds_of, chunks, lists, map_text, run_starts, share, structs, unroll, valid_text
 from wakeline.llm.mixing import train_and_mix
 from wakeline.llm.sampling import sample_per_label
 from wakeline.llm.words import Words, scramble
@@ -24,7 +24,8 @@ from wakeline.sources.scratch import materialize
 
 MAX_CUES = 200_000
 # A cue is a spelling whose texts are nearly all toxic, and too many for chance by a log-likelihood ratio. Those that
-# reach only the second ratio have to do so without the toxic texts that clearer cues already explain.
+# reach only the second ratio have to do so without the toxic texts that clearer cues already explain. A stem
+# that harmless texts use in passing is also judged by just the texts that have several different words of it.
 _CUE_EVIDENCE = (14.0, 8.0)
 _MIN_CUE_PRECISION, _MIN_CUE_TEXTS = 0.8, 3
 _SIGNATURE_WORDS = 4
@@ -62,11 +63,14 @@ def _signatures(texts: pa.Array) -> pa.Array:
     return pa.array(least, pa.int64())
 
 
-def _distinct_spellings(texts: pa.Array) -> pa.Array:
+def _spelling_uses(texts: pa.Array) -> pa.Array:
+    """Each distinct `spelling` of each text, which `is_varied` if several different words of the text begin so."""
     words = Words(texts)
     by_text = np.split(crf.spellings(words).view(np.int64), words.bounds[1:-1], axis=1)
-    ordered = (np.sort(own, axis=None) for own in by_text)
-    return pa.array([own[run_starts(own)] for own in ordered], pa.list_(pa.int64()))
+    different_words = (own[:, np.unique(own[0], return_index=True)[1]] for own in by_text)
+    spellings, variants = zip(*(np.unique(own, return_counts=True) for own in different_words))
+    uses = structs(spelling=np.concatenate(spellings), is_varied=np.concatenate(variants) > 1)
+    return lists(bounds_of(np.array(list(map(len, spellings)))), uses)
 
 
 def _cues(sample: DataFrame, min_evidence: float) -> np.ndarray:
@@ -77,11 +81,16 @@ def _cues(sample: DataFrame, min_evidence: float) -> np.ndarray:
     def surprise(count: Column, share_expected: float) -> Column:
         return F.when(count > 0, count * F.log(count / F.col("texts") / share_expected)).otherwise(0)
 
+    def tally(counted: Column) -> Column:
+        return F.struct(F.count_if(counted).alias("texts"), F.count_if(counted & F.col("toxic")).alias("toxic_texts"))
+
+    uses = map_text("text", _spelling_uses, "array<struct<spelling long, is_varied boolean>>")
     toxic = F.col("toxic_texts")
     cues = (
-        sample.select("toxic", F.explode(map_text("text", _distinct_spellings, "array<long>")).alias("spelling"))
+        sample.select("toxic", F.inline(uses))
         .groupBy("spelling")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
+        .agg(F.array(tally(F.lit(True)), tally(F.col("is_varied"))).alias("tallies"))
+        .select("spelling", F.inline("tallies"))
         .where((toxic >= _MIN_CUE_TEXTS) & (toxic >= max(_MIN_CUE_PRECISION, (3 + toxic_share) / 4) * F.col("texts")))
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(F.col("texts") - toxic, 1 - toxic_share))
         .where(F.col("evidence") >= min_evidence)
@@ -132,7 +141,7 @@ def _tagged_chains(batch: pa.RecordBatch, table_size: int) -> Iterator[tuple[crf
 
 def _train_tagger(examples: DataFrame, table_bits: int, mixings: int) -> np.ndarray:
     size = examples.agg(total(F.octet_length("text"))).first()[0]
-    dealt = examples.select(valid_text(), "spans").repartition(1 + size // _BYTES_PER_TRAINER)
+    dealt = examples.select(valid_text(), "spans").repartition(1 + size // _BYTES_PER_TRAINER, "text")
     shuffled = dealt.sortWithinPartitions(F.xxhash64("text"))
 
     def descend(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
