@@ -65,6 +65,33 @@ def test_copies_are_found_anywhere_and_shared_vocabulary_is_not_enough(spark):
     assert_rows(drop_contaminated(corpus, table), [(*row, "other", "other", "other") for row in clean])
 
 
+def test_one_copied_part_is_found_however_little_of_the_item_it_is(spark):
+    rng = random.Random(3)
+    sizes = [(20, 40), (45, 14), (44, 14)]
+    items = [(number, prose(rng, asked), prose(rng, answered)) for number, (asked, answered) in enumerate(sizes)]
+    quotes = [items[0][1], items[1][2], " ".join(items[2][1].split()[9:34]), " ".join(items[1][2].split()[:12])]
+    rows = [(n, f"{prose(rng, 120, 'south')} {quote} {prose(rng, 90, 'south')}") for n, quote in enumerate(quotes)]
+    found = find_leaks(documents(spark, rows), frame(spark, items, ITEMS)).drop("score")
+    assert_rows(found, [(0, 0, 1.0, 0.0), (1, 1, 0.0, 1.0), (2, 2, 25 / 44, 0.0)])
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=2, min_overlap=0.3, min_words_alone=5)])
+def test_retrieval_loses_no_copy_that_the_rule_accepts(spark, rule):
+    rng = random.Random(4)
+    items = [(words(rng, a + b), a) for a, b in product((0, 1, 7, 26, 70), (0, 1, 4, 13, 30, 100)) if a + b]
+    texts = []
+    for item, _ in items * 15:
+        start, changed = rng.randrange(len(item)) // rng.randint(1, 4), rng.choice((0, 0.1, 0.25))
+        quote = ["changed" if rng.random() < changed else word for word in item[start : start + rng.randint(10, 100)]]
+        texts.append(words(rng, rng.randrange(200), "south") + quote + words(rng, rng.randrange(200), "south"))
+    pairs = product(enumerate(texts), enumerate(items))
+    accepted = [(doc_id, item_id) for (doc_id, text), (item_id, item) in pairs if rule.overlaps(*item, text)]
+    rows = [(number, " ".join(item[:asked]), " ".join(item[asked:])) for number, (item, asked) in enumerate(items)]
+    found = find_leaks(documents(spark, list(enumerate(map(" ".join, texts)))), frame(spark, rows, ITEMS), rule)
+    assert len(accepted) > 150
+    assert_rows(found.select("doc_id", "item_id"), accepted)
+
+
 def test_empty_tables_hold_no_leaks(spark):
     assert_rows(find_leaks(documents(spark, ODD_ROWS), frame(spark, [], ITEMS)), [])
     assert_rows(find_leaks(documents(spark, []), frame(spark, [(1, "a b c", "d")], ITEMS)), [])

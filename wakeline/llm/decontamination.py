@@ -1,8 +1,9 @@
 """Finding test items in training text: BM25 retrieval with block-max WAND, then a check of the wording.
 
-Items are indexed in entries of at most `ENTRY_WORDS` words. Documents are cut into passages of twice that length that
-overlap by half, so a copy of an entry always lies within one passage. Every passage is a query. Its BM25 score for an
-entry is taken as a share of the entry's score for itself, so that one threshold suits long and short items.
+Questions and answers are indexed apart, in entries of at most `ENTRY_WORDS` words. Documents are cut into passages of
+twice that length that overlap by half, so a copy of an entry always lies within one passage. Every passage, with an
+entry's length on either side, is a query. BM25 scores are taken as a share of the entry's score for itself, and each
+entry has its own threshold, below which no copy that the rule accepts can score.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.aggregates import total
 from wakeline.llm.batches import bounds_of, lists, map_text, run_starts, share, unroll
 from wakeline.llm.wand import BlockMaxIndex, pair, unpair
-from wakeline.llm.words import Words
+from wakeline.llm.words import Words, scramble
 from wakeline.operators.joins import lookup_table
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
@@ -38,28 +39,35 @@ _LEAKS_TYPE = "array<struct<item_no long, score double, question_overlap double,
 class LeakRule:
     """When a document counts as containing a test item.
 
-    A passage must reach `min_score` of an entry's own BM25 score. A word of the item is then *copied* if it is in a run
-    of `run_words` that also occurs around the passage. Question and answer must each have `min_overlap` of their words
-    copied; one of the two suffices if that comes to `min_words_alone`.
+    A word of the item is *copied* if it is in a run of `run_words` that also occurs around a passage. Question and
+    answer must each have `min_overlap` of their words copied; one of the two suffices if that comes to
+    `min_words_alone`. A `min_score` also demands that share of an entry's own BM25 score of the passage.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.0
     run_words: int = 3
     min_overlap: float = 0.5
     min_words_alone: int = 13
 
     def __post_init__(self):
-        if not 0 < self.min_score <= 1:
-            raise ValueError("min_score must be above 0 and at most 1")
+        if not 0 <= self.min_score <= 1:
+            raise ValueError("min_score must be from 0 to 1")
+        if self.min_score == 0 and self.min_overlap <= 0:
+            raise ValueError("min_score or min_overlap must be above 0")
 
-    def overlaps(self, item: list[int], question_words: int, context: list[int]) -> list[float | None] | None:
-        """The copied shares of question and answer, null for an empty part, or None if they are not enough."""
+    def copied(self, item: list[int], context: list[int]) -> list[bool]:
+        """Whether each word of the item is copied."""
         run = min(self.run_words, len(item))
         present = set(zip(*(context[start:] for start in range(run))))
         copied = [False] * len(item)
         for start, words in enumerate(zip(*(item[start:] for start in range(run)))):
             if words in present:
                 copied[start : start + run] = [True] * run
+        return copied
+
+    def overlaps(self, item: list[int], question_words: int, context: list[int]) -> list[float | None] | None:
+        """The copied shares of question and answer, null for an empty part, or None if they are not enough."""
+        copied = self.copied(item, context)
         parts = copied[:question_words], copied[question_words:]
         matching = [part for part in parts if sum(part) >= self.min_overlap * len(part)]
         if len(matching) == len(parts) or any(sum(part) >= self.min_words_alone for part in matching):
@@ -96,59 +104,160 @@ def _term_lists(column: str) -> Column:
     return map_text(F.col(column).cast("string"), lambda texts: lists(*_terms(texts)), "array<long>")
 
 
+def _entries(first: Column, words: Column) -> Column:
+    """The `start` and `words` of the near equal entries that cover so many words of an item from `first` on."""
+    count = F.ceil(words / ENTRY_WORDS).cast("int")
+
+    def entry(_: Column, number: Column) -> Column:
+        start, end = (F.floor((number + step).cast("long") * words / count).cast("int") for step in (0, 1))
+        return F.struct((first + start).alias("start"), (end - start).alias("words"))
+
+    return F.transform(F.array_repeat(F.lit(0), count), entry)
+
+
 def _weighted_postings(items: DataFrame, entry_count: int, mean_words: float) -> DataFrame:
     """Each term's `share` of its entry's BM25 score, and the `share_so_far` of it and the entry's commoner terms."""
-    start, end = (F.floor((F.col("part") + step) * F.size("terms") / F.col("parts")).cast("int") for step in (0, 1))
     occurrences = (
-        items.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("item_no", "part", (end - start).alias("words"), F.explode(F.slice("terms", start + 1, end - start)))
-        .groupBy("item_no", "part", "words", F.col("col").alias("term"))
+        items.select("item_no", "terms", F.inline("entries"))
+        .select("item_no", "start", "words", F.explode(F.slice("terms", F.col("start") + 1, F.col("words"))))
+        .groupBy("item_no", "start", "words", F.col("col").alias("term"))
         .agg(F.count("*").alias("times"))
     )
     spread = occurrences.groupBy("term").agg(F.count("*").alias("entries"))
     rarity = F.log1p((entry_count - F.col("entries") + 0.5) / (F.col("entries") + 0.5))
     weight = rarity * F.col("times") * (_K1 + 1) / (F.col("times") + _K1 * (1 - _B + _B * F.col("words") / mean_words))
-    entry = Window.partitionBy("item_no", "part")
+    entry = Window.partitionBy("item_no", "start")
     return (
         occurrences.join(spread, "term")
         .withColumn("share", weight / F.sum(weight).over(entry))
         .withColumn("share_so_far", F.sum("share").over(entry.orderBy(F.desc("entries"), "term")))
-        .select("item_no", "part", "term", "share", "share_so_far")
+        .select("item_no", "start", "words", "term", "times", "share", "share_so_far")
     )
 
 
+def _least_sums(costs: np.ndarray, needed: np.ndarray, run: int) -> np.ndarray:
+    """For each row, the least sum of `needed` or more costs that lie in runs of `run`, or infinity if it has too few.
+
+    A run at either end may be shorter, since it can go on in the next entry.
+    """
+    # By the length of the current run up to `run`, by row, and by the number of costs taken.
+    least = np.full((run + 1, len(costs), costs.shape[1] + 1), np.inf)
+    least[run, :, 0] = 0
+    for cost in costs.T:
+        taken = np.roll(least, 1, axis=2) + cost[:, None]
+        least = np.stack([np.minimum(least[0], least[run]), *taken[: run - 1], taken[run - 1 :].min(axis=0)])
+    return least.min(axis=(0, 2), where=np.arange(least.shape[2]) >= needed[:, None], initial=np.inf)
+
+
+def _run_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the `run` words from each word on."""
+    hashes = words.view(np.uint64)
+    for ahead in range(1, run):
+        hashes = scramble(hashes) + np.roll(words, -ahead).view(np.uint64)
+    return hashes.view(np.int64)
+
+
+def _terms_between(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sorted, distinct pairs of a stretch's number and a term in it. Negative terms are left out."""
+    known = np.flatnonzero(terms >= 0)
+    first_known = np.searchsorted(known, starts)
+    stretches, place = unroll(np.searchsorted(known, ends) - first_known)
+    pairs = np.sort(pair(stretches, terms[known[first_known[stretches] + place]]))
+    return pairs[run_starts(pairs)]
+
+
 class _ItemIndex:
     """The postings of some items in both directions, and the items' words."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         items = items.sort_by("item_no")
-        postings = postings.sort_by([("item_no", "ascending"), ("part", "ascending")])
+        postings = postings.sort_by([("item_no", "ascending"), ("start", "ascending"), ("term", "ascending")])
         self.rule = rule
         self.item_numbers, self.question_words = items["item_no"].to_numpy(), items["question_words"].to_numpy()
         self.item_words = pc.list_flatten(items["terms"]).to_numpy()
         self.item_bounds = bounds_of(pc.list_value_length(items["terms"]).to_numpy())
 
         item = np.searchsorted(self.item_numbers, postings["item_no"].to_numpy())
-        self.entry_starts = run_starts(pair(item, postings["part"].to_numpy()))
+        self.entry_starts = run_starts(pair(item, postings["start"].to_numpy()))
         self.entry_sizes, self.entry_items = np.diff(self.entry_starts, append=len(item)), item[self.entry_starts]
         vocabulary, self.terms = np.unique(postings["term"].to_numpy(), return_inverse=True)
         self.vocabulary, self.shares = pd.Index(vocabulary), postings["share"].to_numpy()
 
-        listed = postings["share_so_far"].to_numpy() > _UNLISTED_PART * rule.min_score
-        entries, impacts = unroll(self.entry_sizes)[0], np.ceil(self.shares * _IMPACT_UNITS).astype(np.int64)
+        self.entry_firsts, self.entry_words = (
+            postings[name].to_numpy()[self.entry_starts].astype(np.int64) for name in ("start", "words")
+        )
+        self.needed_words, self.runs = self._needed_words(), self._runs()
+        if rule.min_overlap > 0:
+            thresholds = self._least_scores(postings["times"].to_numpy())
+        else:
+            thresholds = np.full(len(self.entry_starts), rule.min_score)
+
+        # Impacts are parts of their entry's threshold, so that one search serves all thresholds.
+        entries = unroll(self.entry_sizes)[0]
+        listed = postings["share_so_far"].to_numpy() > _UNLISTED_PART * thresholds[entries]
+        impacts = np.ceil(np.minimum(self.shares / thresholds[entries], 1) * _IMPACT_UNITS).astype(np.int64)
         self.inverted = BlockMaxIndex(len(vocabulary), self.terms[listed], entries[listed], impacts[listed])
 
-    def _retrieve(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, item and score of all entries at the threshold or above, from sorted pairs of passage and term."""
-        threshold = max(1, int((1 - _UNLISTED_PART) * self.rule.min_score * _IMPACT_UNITS))
-        passages, entries = self.inverted.search(*unpair(asked), threshold)
+    def _needed_words(self) -> np.ndarray:
+        """A number for each entry, such that every accepted copy has so many words of one of its item's entries.
+
+        An answer only has to be found where it suffices alone, since otherwise its question is copied too.
+        """
+        question_words = self.question_words[self.entry_items]
+        is_answer = self.entry_firsts >= question_words
+        part_words = np.where(is_answer, np.diff(self.item_bounds)[self.entry_items] - question_words, question_words)
+        needed = np.ceil(self.rule.min_overlap * part_words).astype(np.int64)
+        is_alone = is_answer & (self.rule.min_overlap * question_words > 0)
+        needed = np.maximum(needed, is_alone * self.rule.min_words_alone)
+        return -(-needed * self.entry_words // part_words)
+
+    def _least_scores(self, times: np.ndarray) -> np.ndarray:
+        """The least that each entry's needed words score. A repeated term's share is divided among its occurrences."""
+        keys, word_shares = pair(unroll(self.entry_sizes)[0], self.terms), self.shares / times
+        terms, least = self.vocabulary.get_indexer(self.item_words), np.empty(len(self.entry_words))
+        firsts = self.item_bounds[self.entry_items] + self.entry_firsts
+        for size in np.unique(self.entry_words):
+            entries = np.flatnonzero(self.entry_words == size)
+            postings = np.searchsorted(keys, pair(entries[:, None], terms[firsts[entries, None] + np.arange(size)]))
+            least[entries] = _least_sums(word_shares[postings], self.needed_words[entries], self.rule.run_words)
+        return least
+
+    def _runs(self) -> dict[int, pd.Index]:
+        """The hashes of the items' runs by their length. An item that is shorter than a run is one."""
+        sizes = np.diff(self.item_bounds)
+        item, place = unroll(sizes)
+        lengths = np.minimum(sizes, self.rule.run_words)[item]
+        fits = place + lengths <= sizes[item]
+        return {
+            run: pd.Index(np.unique(_run_hashes(self.item_words, run)[fits & (lengths == run)]))
+            for run in np.unique(lengths).tolist()
+        }
+
+    def _may_count(self, words: np.ndarray) -> np.ndarray:
+        """Which words can add to a match: those in a run of some item, or all if the rule asks for no overlap."""
+        may_count = np.full(len(words), self.rule.min_overlap <= 0)
+        for run, hashes in self.runs.items():
+            starts_run = hashes.get_indexer(_run_hashes(words, run)) >= 0
+            for ahead in range(run):
+                may_count |= np.roll(starts_run, ahead)
+        return may_count
+
+    def _has_needed_words(self, entry: int, wording: np.ndarray, context: np.ndarray) -> bool:
+        first, size, margin = self.entry_firsts[entry], self.entry_words[entry], self.rule.run_words - 1
+        before = min(first, margin)
+        copied = self.rule.copied(wording[first - before : first + size + margin].tolist(), context.tolist())
+        return sum(copied[before : before + size]) >= self.needed_words[entry]
+
+    def _retrieve(self, asked: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every passage and entry whose threshold the `asked` terms reach, with the score of the terms it `held`."""
+        passages, entries = self.inverted.search(*unpair(asked), int((1 - _UNLISTED_PART) * _IMPACT_UNITS))
         hit, place = unroll(self.entry_sizes[entries])
         postings = self.entry_starts[entries][hit] + place
         sought = pair(passages[hit], self.terms[postings])
-        is_shared = asked.take(np.searchsorted(asked, sought), mode="clip") == sought
+        is_shared = held.take(np.searchsorted(held, sought), mode="clip") == sought
         scores = np.bincount(hit, self.shares[postings] * is_shared, len(entries)).round(9)
         enough = scores >= self.rule.min_score
-        return passages[enough], self.entry_items[entries[enough]], scores[enough]
+        return passages[enough], entries[enough], scores[enough]
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The items that each text contains, each with the figures of its best passage."""
@@ -158,16 +267,18 @@ class _ItemIndex:
         ends = np.minimum(starts + 2 * ENTRY_WORDS, bounds[text_of + 1])
 
         terms = self.vocabulary.get_indexer(words)
-        known = np.flatnonzero(terms >= 0)
-        first_known = np.searchsorted(known, starts)
-        passages, place = unroll(np.searchsorted(known, ends) - first_known)
-        asked = np.sort(pair(passages, terms[known[first_known[passages] + place]]))
+        near_starts = np.maximum(starts - ENTRY_WORDS, bounds[text_of])
+        near_ends = np.minimum(ends + ENTRY_WORDS, bounds[text_of + 1])
+        asked = _terms_between(np.where(self._may_count(words), terms, -1), near_starts, near_ends)
 
         best = [{} for _ in range(len(texts))]
-        for passage, item, score in zip(*self._retrieve(asked[run_starts(asked)])):
-            text, wording = text_of[passage], self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]]
+        for passage, entry, score in zip(*self._retrieve(asked, _terms_between(terms, starts, ends))):
+            text, item = text_of[passage], self.entry_items[entry]
             if item in best[text] and best[text][item][1] >= score:
                 continue
+            wording = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]]
+            if not self._has_needed_words(entry, wording, words[near_starts[passage] : near_ends[passage]]):
+                continue
             first, last = np.clip([starts[passage] - len(wording), ends[passage] + len(wording)], *bounds[text:][:2])
             if overlaps := self.rule.overlaps(wording.tolist(), self.question_words[item], words[first:last].tolist()):
                 best[text][item] = (self.item_numbers[item], score, *overlaps)
@@ -194,13 +305,20 @@ def find_leaks(
     pass over the documents. Weights come from all items, so the number of indexes does not change the result.
     """
     worded = items.select("item_id", _term_lists("question").alias("asked"), _term_lists("answer").alias("answered"))
+    asked, answered = F.size("asked"), F.size("answered")
     prepared = (
         worded.distinct()
-        .select("item_id", F.concat("asked", "answered").alias("terms"), F.size("asked").alias("question_words"))
-        .withColumns({"parts": F.ceil(F.size("terms") / ENTRY_WORDS), "item_no": F.monotonically_increasing_id()})
-        .where("parts > 0")
+        .select(
+            "item_id",
+            F.concat("asked", "answered").alias("terms"),
+            asked.alias("question_words"),
+            F.concat(_entries(F.lit(0), asked), _entries(asked, answered)).alias("entries"),
+            F.monotonically_increasing_id().alias("item_no"),
+        )
+        .where(F.size("terms") > 0)
     )
-    items, size = materialize_and_measure(prepared, "items", words=total(F.size("terms")), entries=total("parts"))
+    totals = {"words": total(F.size("terms")), "entries": total(F.size("entries"))}
+    items, size = materialize_and_measure(prepared, "items", **totals)
     postings = _weighted_postings(items, size["entries"], size["words"] / max(size["entries"], 1))
     postings = materialize(postings, "item-postings")
 
@@ -208,7 +326,7 @@ def find_leaks(
     found = [documents.select("doc_id", F.inline(F.lit(None).cast(_LEAKS_TYPE))).limit(0)]
     for number in range(indexes):
         is_included = F.pmod(F.xxhash64("item_no"), F.lit(indexes)) == number
-        if included := items.where(is_included).drop("item_id").toArrow():
+        if included := items.where(is_included).drop("item_id", "entries").toArrow():
             found.append(_search(documents, _ItemIndex(included, postings.where(is_included).toArrow(), rule)))
     leaks = reduce(DataFrame.unionByName, found).join(items.select("item_no", "item_id"), "item_no")
     return leaks.select("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
