@@ -40,6 +40,30 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text_of(head + page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{}</section><section>{}</section></main>",
+        "<section>{}</section><section>{}</section>",
+        "<article>{}</article><article>{}</article>",
+        "<div>{}</div><div>{}</div>",
+        "<div><article>{}</article></div><section><div>{}</div></section>",
+    ],
+    ids=["main", "sections", "articles", "divisions", "apart"],
+)
+def test_an_article_in_several_parts_is_kept_whole(layout):
+    later = [f"{FIRST} It was day {day}." for day in range(3)]
+    rest = "<h2>Later</h2>" + "".join(f"<p>{line}</p>" for line in [*later, "Home at last."])
+    page = f"{MENU}{layout.format(STORY, rest)}<div><p>{KEYWORDS}</div><p>Imprint"
+    assert main_text_of(page) == "\n".join([STORY_TEXT, "Later", *later, "Home at last."])
+
+
+def test_a_further_part_needs_no_stop_words_but_a_link_to_another_story_is_none():
+    card = "<article><h2><a href=x>Another story</a></h2><p>Two days ago</article>"
+    page = f"<article>{STORY}</article><article><h2>Gear</h2><ul><li>Rope<li>Sail</ul></article>{card}"
+    assert main_text_of(page) == f"{STORY_TEXT}\nGear\nRope\nSail"
+
+
 def test_a_name_that_only_mentions_furniture_does_not_cost_the_article():
     comments = f"<div class=comments><p>{SECOND * 9}</div>"
     assert main_text_of(f"<div class='layout-with-sidebar tag-ads'><p>{FIRST}</p>{comments}</div>") == FIRST

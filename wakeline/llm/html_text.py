@@ -2,10 +2,11 @@
 
 The first pass judges each block by its length, link density and stop-word density. The second gives every undecided
 block the label of its nearest decided neighbours. Markup only sets the scene: what it names as furniture is removed
-first, and if it shows where the article lies, the article's edges count as good neighbours instead of bad ones.
+first, and all other blocks of the page are judged. Where the article seems to lie is a hint for undecided blocks: its
+edges are good neighbours from within and bad ones from without.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from itertools import accumulate
 
@@ -95,14 +96,51 @@ class _Page:
             main_end = max(main_end, element.end * element.is_main)
 
     def article(self) -> Element | None:
-        """The marked article, or else the innermost element with the headline and much of the text, if there is one."""
+        """The marked article, or else the main or innermost element with the headline and much of the text, if any."""
         weighty = [each for each in self.elements if 3 * self._chars_in(each) >= self._chars[-1] > 0]
         headed = [each for each in self.elements if self._has_headline(each)]
         if marked := [each for each in headed + weighty if each.tag == "article"]:
             return max(marked, key=lambda each: (self._has_headline(each), self._chars_in(each)))
         bodies = [each for each in weighty if each.tag not in ("", "html", "body") and each.end - each.first > 1]
         around = [each for each in bodies if self._has_headline(each)] or [each for each in weighty if each.is_main]
-        return max(around, key=lambda each: each.depth, default=None)
+        return max(around, key=lambda each: (each.is_main, each.depth), default=None)
+
+    def siblings(self, element: Element) -> list[Element]:
+        """The other elements of the same tag and parent that have content."""
+        earlier = self.elements[: self.elements.index(element)]
+        parent = next(each for each in reversed(earlier) if each.depth < element.depth)
+        alike = (each for each in self.elements if (each.tag, each.depth) == (element.tag, element.depth))
+        beside = (each for each in alike if each is not element and parent.first <= each.first < parent.end)
+        return list(filter(self._chars_in, beside))
+
+
+def _first_pass(page: _Page, rules: BlockRules) -> tuple[list[Label | None], Element | None]:
+    """The label of every block that is not furniture, and the stretch from the article's first part to its last.
+
+    A sibling is a further part if it has a good block, or is a section or article without a block of links. A long
+    block elsewhere that only repeats one of the article is a teaser.
+    """
+
+    def classify(first: int, end: int, in_article: bool) -> list[Label | None]:
+        content = zip(page.blocks[first:end], page.is_content[first:end])
+        return [rules.classify(block, in_article) if is_content else None for block, is_content in content]
+
+    article, end = page.article(), len(page.blocks)
+    if not article:
+        return classify(0, end, False), None
+    inside = classify(article.first, article.end, True)
+    told = {block.text for block, label in zip(page.blocks[article.first :], inside) if label is Label.GOOD}
+    labels = [*classify(0, article.first, False), *inside, *classify(article.end, end, False)]
+    labels = [Label.BAD if label and block.text in told else label for block, label in zip(page.blocks, labels)]
+    labels[article.first : article.end] = inside
+
+    stretch = replace(article)
+    for part in page.siblings(article):
+        own = classify(part.first, part.end, True)
+        if Label.GOOD in labels[part.first : part.end] or (part.tag in ("article", "section") and Label.BAD not in own):
+            labels[part.first : part.end] = own
+            stretch.first, stretch.end = min(stretch.first, part.first), max(stretch.end, part.end)
+    return labels, stretch
 
 
 def _nearest_decided(
@@ -119,25 +157,35 @@ def _nearest_decided(
     return found
 
 
-def main_text_of(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page in order, one on each line."""
-    page = _Page(html)
-    article = page.article()
-    inside = slice(article.first, article.end) if article else slice(None)
-    blocks = page.blocks[inside]
-    content = zip(blocks, page.is_content[inside])
-    labels = [rules.classify(block, article is not None) if is_content else None for block, is_content in content]
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
-
+def _neighbours(blocks: list[Block], labels: list[Label | None], article: Element | None = None) -> list[tuple]:
+    """For each block, what `_nearest_decided` finds before it and after it."""
     depths, valleys = [block.element.depth for block in blocks], [block.valley for block in blocks[1:]]
     earlier = _nearest_decided(labels, depths, valleys, article)
-    later = _nearest_decided(labels[::-1], depths[::-1], valleys[::-1], article)[::-1]
-    favoured = Label.GOOD if article else Label.BAD
+    return list(zip(earlier, _nearest_decided(labels[::-1], depths[::-1], valleys[::-1], article)[::-1]))
+
+
+def main_text_of(html: str, rules: BlockRules = BlockRules()) -> str:
+    """The good blocks of one whole page in order, one on each line."""
+    page = _Page(html)
+    blocks, (labels, article) = page.blocks, _first_pass(page, rules)
+    first, end = (article.first, article.end) if article else (0, len(blocks))
+    if Label.GOOD not in labels[first:end]:
+        labels[first:end] = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels[first:end]]
+    has_headline = any(labels[number] and blocks[number].element.tag == "h1" for number in range(first, end))
+
+    on_page = _neighbours(blocks, labels)
+    with_edges = [
+        *_neighbours(blocks[:first], labels[:first]),
+        *_neighbours(blocks[first:end], labels[first:end], article),
+        *_neighbours(blocks[end:], labels[end:]),
+    ]
     lines = []
-    for block, label, before, after in zip(blocks, labels, earlier, later):
-        beside_good = Label.GOOD in (before[0], after[0])
-        if label is Label.NEARLY_GOOD or (label is Label.SHORT and block.element.tag == "h1"):
+    for number, (block, label, (before, after)) in enumerate(zip(blocks, labels, with_edges)):
+        is_inside = first <= number < end
+        favoured = Label.GOOD if article and is_inside else Label.BAD
+        is_headline = block.element.tag == "h1" and (is_inside or not has_headline)
+        if label is Label.NEARLY_GOOD or (label is Label.SHORT and is_headline):
+            beside_good = any(neighbour is Label.GOOD for neighbour, _ in (before, after, *on_page[number]))
             label = Label.GOOD if beside_good else Label.BAD
         elif label is Label.SHORT and block.element.tag in HEADINGS:
             label = after[0]
