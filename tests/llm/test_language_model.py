@@ -4,6 +4,7 @@ from collections import Counter
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
@@ -61,6 +62,20 @@ def test_word_order_counts(spark):
     assert scores[1].score > scores[1].base_score + 2 > scores[2].score + 2
 
 
+def test_rare_words_with_one_ending_predict_each_other_and_all_words_add_up_to_one(spark):
+    pairs = [f"a{number:04}ing b{number:04}ing" for number in range(1500)]
+    model = train_language_model(documents(spark, list(enumerate(pairs * 20))))
+    scores = by_id(score_documents(documents(spark, [(1, "a1200ing b1200ing"), (2, "a1200ing b1201ing")]), model))
+    assert scores[1].base_score == pytest.approx(scores[2].base_score)
+    assert scores[1].score > scores[2].score + 0.5
+
+    followers = [*" ".join(pairs).split(), "", "unseen", "unseeing"]
+    texts = pa.array([word for follower in followers for word in ("a1200ing", follower)]).dictionary_encode()
+    learned = maxent.MaxEnt(model.weights, model.vocabulary.classes)
+    logs = learned.log10_probabilities(model.vocabulary.of(texts), np.full(len(followers), 2))
+    assert (10 ** logs[1::2]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_a_model_of_no_text_scores_zero(spark):
     model = train_language_model(documents(spark, []), table_bits=10)
     (row,) = score_documents(documents(spark, [(1, "any words")]), model).collect()

@@ -1,11 +1,11 @@
 """Scoring texts with a language model that is trained on the whole corpus.
 
 Tokens are the words between ASCII white space, with A to Z lowered, and one end of text. Each token belongs to a
-*unit*: a frequent word is its own, and the others share one by their ending. `maxent` predicts the unit from the
-history, and a token has its add-one count's share of its unit. Unseen words of a unit count as one more word.
+*unit*: a frequent word is its own, and the others share one by their ending. `maxent` predicts the unit and then the
+word in it, both from the words before. Every counted word is a target, and the unseen words of a unit are one more.
 
-The counts stay in a table. Only words that hold a fixed share of all tokens are broadcast, which bounds their number,
-and the others are looked up by a join in which no counted word is frequent.
+The model takes some 16 bytes for each counted word. The spellings and their counts stay in a table: only words that
+hold a fixed share of all tokens are broadcast, and the others are looked up by a join in which no word is frequent.
 """
 
 import math
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
 from wakeline.llm.batches import bounds_of, chunks, lists, map_text, share, structs, unroll, valid_text
-from wakeline.llm.maxent import UNITS, MaxEnt, new_weights
+from wakeline.llm.maxent import UNITS, Classes, MaxEnt, Tokens, new_weights
 from wakeline.llm.mixing import train_and_mix
 from wakeline.sources.scratch import materialize, materialize_and_measure
 
@@ -32,7 +33,7 @@ _ENDING_CHARS = 3
 _MIN_TOKENS_PER_TRAINER = 2_000_000
 _CHUNK_BYTES = 2 << 20
 _SCORES_TYPE = (
-    "struct<n_tokens long, n_known long, log_counts double, log_units double, "
+    "struct<n_tokens long, n_known long, log_counts double, score double, "
     "rare array<struct<word string, times long>>>"
 )
 
@@ -52,11 +53,34 @@ class Units:
     endings: pa.Array
     masses: np.ndarray
 
-    def of(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """The unit of each token."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(tokens.dictionary, -_ENDING_CHARS), self.endings)
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The unit of each word."""
+        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_CHARS), self.endings)
         shared_unit = pc.add(ending.fill_null(len(self.endings)), len(self.words))
-        return pc.coalesce(pc.index_in(tokens.dictionary, self.words), shared_unit).take(tokens.indices).to_numpy()
+        return pc.coalesce(pc.index_in(words, self.words), shared_unit).to_numpy()
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted `hashes` of all counted words, and the `slots` that these have in the `classes`."""
+
+    units: Units
+    classes: Classes
+    hashes: np.ndarray
+    slots: np.ndarray
+
+    def of(self, tokens: pa.DictionaryArray) -> Tokens:
+        """The tokens as the model takes them. An unseen word has the first slot of its unit."""
+        hashes, units = _hashes(tokens.dictionary), self.units.of(tokens.dictionary)
+        places, slots = np.searchsorted(self.hashes, hashes), self.classes.first_slots[units]
+        seen = np.flatnonzero(places < len(self.hashes))
+        seen = seen[self.hashes[places[seen]] == hashes[seen]]
+        slots[seen] = self.slots[places[seen]]
+        return Tokens(*(values[tokens.indices.to_numpy()] for values in (hashes, units, slots)))
 
 
 @dataclass(frozen=True)
@@ -66,7 +90,7 @@ class LanguageModel:
     counts: DataFrame
     tokens: int
     distinct_tokens: int
-    units: Units
+    vocabulary: Vocabulary
     weights: np.ndarray
 
 
@@ -93,6 +117,23 @@ def _choose_units(counts: DataFrame, whole_mass: int) -> Units:
     return Units(pa.array(list(words), pa.string()), pa.array(list(endings), pa.string()), masses)
 
 
+def _vocabulary(counts: DataFrame, units: Units) -> Vocabulary:
+    """The members of a shared unit are its unseen word and then its counted ones, the commonest first."""
+
+    def describe(words: pa.Array) -> pa.Array:
+        return structs(hash=_hashes(words), unit=units.of(words).astype(np.int16))
+
+    described = counts.select(map_text("word", describe, "struct<hash long, unit short>").alias("word"), "count")
+    hashes, unit_of, times = (own.to_numpy() for own in described.select("word.*", "count").toArrow().sort_by("hash"))
+    by_unit = np.split(np.lexsort((-times, unit_of)), np.cumsum(np.bincount(unit_of, minlength=UNITS)))
+    shared = range(len(units.words), len(units.words) + len(units.endings) + 1)
+    classes = Classes(units.masses, {unit: np.append(1, times[by_unit[unit]] + 1) for unit in shared})
+    slots = unit_of.astype(np.int32)
+    for unit in shared:
+        slots[by_unit[unit]] = classes.first_slots[unit] + 1 + np.arange(len(by_unit[unit]))
+    return Vocabulary(units, classes, hashes, slots)
+
+
 def train_language_model(documents: DataFrame, table_bits: int = 15, mixings: int = 2) -> LanguageModel:
     """Count every token of every `text`, and learn from each one once.
 
@@ -103,24 +144,26 @@ def train_language_model(documents: DataFrame, table_bits: int = 15, mixings: in
     counts, size = materialize_and_measure(
         counted.groupBy("word").agg(F.sum("count").alias("count")), "words", tokens=total("count"), words=F.count("*")
     )
-    units = _choose_units(counts, size["tokens"] + size["words"])
+    vocabulary = _vocabulary(counts, _choose_units(counts, size["tokens"] + size["words"]))
+    shared = share(documents.sparkSession, vocabulary)
 
     def descend(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        model = MaxEnt(weights, units.masses)
+        model = MaxEnt(weights, shared.value.classes)
         for batch in batches:
             for tokens, lengths in map(_tokens, chunks(batch["text"], _CHUNK_BYTES)):
-                model.learn(units.of(tokens.dictionary_encode()), lengths)
+                model.learn(shared.value.of(tokens.dictionary_encode()), lengths)
 
     weights, trainers = new_weights(table_bits), 1 + size["tokens"] // (mixings * _MIN_TOKENS_PER_TRAINER)
     for number in range(mixings):
         part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(mixings)) == number)
         weights = train_and_mix(part.select(valid_text()).coalesce(trainers), weights, descend)
-    return LanguageModel(counts, size["tokens"], size["words"], units, weights)
+    shared.destroy()
+    return LanguageModel(counts, size["tokens"], size["words"], vocabulary, weights)
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    units: Units
+    vocabulary: Vocabulary
     weights: np.ndarray
     frequent: pa.Table
 
@@ -128,9 +171,8 @@ class _Scorer:
         """Each text's sums over its tokens, except for the counts of its rare words, which are listed instead."""
         tokens, lengths = _tokens(texts)
         tokens, firsts = tokens.dictionary_encode(), bounds_of(lengths)[:-1]
-        units, words = self.units.of(tokens), tokens.indices.to_numpy()
-        log_units = MaxEnt(self.weights, self.units.masses).log10_probabilities(units, lengths)
-        log_units -= np.log10(self.units.masses.clip(min=1))[units]
+        words = tokens.indices.to_numpy()
+        logs = MaxEnt(self.weights, self.vocabulary.classes).log10_probabilities(self.vocabulary.of(tokens), lengths)
 
         places = pc.index_in(tokens.dictionary, self.frequent["word"])
         counts = self.frequent["count"].take(places).fill_null(0).to_numpy()
@@ -141,7 +183,7 @@ class _Scorer:
             n_tokens=lengths,
             n_known=np.add.reduceat(~is_rare, firsts, dtype=np.int64),
             log_counts=np.add.reduceat(np.log10(counts + 1)[words], firsts),
-            log_units=np.add.reduceat(log_units, firsts),
+            score=np.add.reduceat(logs, firsts),
             rare=lists(
                 np.searchsorted(rare_texts, np.arange(len(texts) + 1)),
                 structs(word=tokens.dictionary.take(rare_words), times=times),
@@ -159,7 +201,7 @@ def score_documents(
     """
     is_frequent = F.col("count") >= math.ceil(model.tokens / max_broadcast_words)
     frequent = model.counts.where(is_frequent & (F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)).toArrow()
-    scorer = share(documents.sparkSession, _Scorer(model.units, model.weights, frequent.combine_chunks()))
+    scorer = share(documents.sparkSession, _Scorer(model.vocabulary, model.weights, frequent.combine_chunks()))
     sums = map_text("text", lambda texts: scorer.value(texts), _SCORES_TYPE, _CHUNK_BYTES)
     scored = documents.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
@@ -176,5 +218,5 @@ def score_documents(
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         (log_counts - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)).alias("base_score"),
-        (log_counts + F.col("log_units")).alias("score"),
+        "score",
     )

@@ -1,18 +1,24 @@
-"""A hashed maximum-entropy model of sequences of units, with a class-factored softmax (Goodman, 2001).
+"""A hashed maximum-entropy model of sequences of words, with a class-factored softmax (Goodman, 2001).
 
-A unit is predicted in two steps: its class, then its place in the class. In each step every feature of the history is
-hashed to one row of weights, and the rows are added to the log of the prior. So a token touches eight short rows, and
-weights of zero give exactly the prior.
+A word is predicted in steps: a class of units, a unit, and then classes within the unit down to the word itself. There
+are as many classes and steps as the vocabulary needs. In each step every feature of the history is hashed to one row
+of weights, and the rows are added to the log of the prior. So weights of zero give exactly the prior.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
+
 import numpy as np
 
 from wakeline.llm.batches import unroll
 
 CLASS_SIZE = 32
 UNITS = CLASS_SIZE * CLASS_SIZE
-# How far back the units of each feature lie: the bigram, the trigram and two skip-grams.
+# How far back the tokens of each feature lie: the bigram, the trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# Each feature has a table for words and one for their units, which carries over to histories that were never seen.
+_TABLES = 2 * len(FEATURES)
 _START_OF_TEXT = UNITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 2048
@@ -20,66 +26,126 @@ _MAX_LOGIT = 60
 _RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
 _LEARNING_RATE, _FIRST_VISITS, _BATCH_SHARE = 1.0, 20, 0.25
+# Most histories of words occur once, so their rows take smaller steps than those of units.
+_TABLE_RATES = _LEARNING_RATE * np.repeat(np.float32([0.25, 1]), len(FEATURES))[:, None]
+
+
+class Tokens(NamedTuple):
+    """For each token: the hash of its word, its unit, and the slot in `Classes` that is to be predicted."""
+
+    words: np.ndarray
+    units: np.ndarray
+    slots: np.ndarray
+
+
+def _nest(masses: np.ndarray, first: int, top_slot: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masses in classes numbered from `first`, followed by the classes of those, and the slot of each class."""
+    rows = np.pad(masses, (0, -len(masses) % CLASS_SIZE)).reshape(-1, CLASS_SIZE)
+    if len(rows) == 1:
+        return rows, np.array([top_slot])
+    above, slots = _nest(rows.sum(axis=1), first + len(rows), top_slot)
+    return np.vstack([rows, above]), np.append((first + len(rows)) * CLASS_SIZE + np.arange(len(rows)), slots)
+
+
+class Classes:
+    """A tree over units of the given prior `masses`, and over the masses of the `members` of those that have any.
+
+    A *slot* is a class times `CLASS_SIZE` plus a place in it. The units are the first slots, and the members of a unit
+    follow each other from its `first_slots` on.
+    """
+
+    def __init__(self, masses: np.ndarray, members: dict[int, np.ndarray]):
+        self.first_slots, count, log_priors, parent_slots = np.arange(UNITS), 0, [], []
+        for unit, own in [(-1, masses), *members.items()]:
+            if unit >= 0:
+                self.first_slots[unit] = count * CLASS_SIZE
+            rows, slots = _nest(own, count, unit)
+            rows = rows + 1e-30
+            log_priors.append(np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32))
+            parent_slots.append(slots)
+            count += len(rows)
+        self.log_priors, self.parent_slots = np.vstack(log_priors), np.concatenate(parent_slots)
+
+    def steps(self, slots: np.ndarray, least_slot: int) -> tuple[np.ndarray, np.ndarray]:
+        """The slots on the ways up from these while they are at least `least_slot`, each after its way's number."""
+        ways, steps = np.arange(len(slots)), []
+        while len(slots):
+            steps.append((ways[slots >= least_slot], slots[slots >= least_slot]))
+            ways, slots = steps[-1][0], self.parent_slots[steps[-1][1] // CLASS_SIZE]
+        return tuple(map(np.concatenate, zip(*steps)))
 
 
 def new_weights(table_bits: int) -> np.ndarray:
-    """Untrained weights, with a hash table of `2 ** table_bits` rows for each feature."""
-    return np.zeros((len(FEATURES) << table_bits, CLASS_SIZE), np.float32)
+    """Untrained weights, with hash tables of `2 ** table_bits` rows for each feature."""
+    return np.zeros((_TABLES << table_bits, CLASS_SIZE), np.float32)
+
 
+def _as_tokens(tokens: Tokens | np.ndarray) -> Tokens:
+    return Tokens(tokens, tokens, tokens) if isinstance(tokens, np.ndarray) else tokens
 
-def _histories(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The value of each feature at each token of texts of the given lengths."""
+
+def _histories(tokens: Tokens, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each feature, of words and then of units, at each token of texts of the given lengths."""
     place = unroll(lengths)[1]
-    earlier = {back: np.where(place >= back, np.roll(units, back), _START_OF_TEXT) for back in set().union(*FEATURES)}
-    return np.stack([sum(earlier[back] * (UNITS + 1) ** at for at, back in enumerate(backs)) for backs in FEATURES])
+    histories = np.zeros((2, len(FEATURES), len(place)), np.uint64)
+    for features, values in zip(histories, (tokens.words.astype(np.uint64), tokens.units.astype(np.uint64))):
+        for feature, backs in zip(features, FEATURES):
+            for back in backs:
+                feature += np.where(place >= back, np.roll(values, back), np.uint64(_START_OF_TEXT))
+                feature *= _GOLDEN_RATIO
+    return histories.reshape(_TABLES, -1)
 
 
 class MaxEnt:
-    """The model with the given `weights`, which `learn` changes in place, over units of the given prior `masses`."""
+    """The model with the given `weights`, which `learn` changes in place, over the classes of a `prior`.
+
+    Where every unit is one word, the prior may be just the units' masses, and tokens may be just their units.
+    """
 
-    def __init__(self, weights: np.ndarray, masses: np.ndarray):
+    def __init__(self, weights: np.ndarray, prior: Classes | np.ndarray):
         self._weights, self._visits = weights, np.full(len(weights), _FIRST_VISITS, np.float32)
         self._random = np.random.default_rng(0)
-        self._table_bits = (len(weights) // len(FEATURES)).bit_length() - 1
-        by_class = masses.reshape(CLASS_SIZE, CLASS_SIZE) + 1e-30
-        choices = np.vstack([by_class.sum(axis=1), by_class])
-        self._log_priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def _predict(self, histories: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For both steps of each token: the rows used, the odds of all choices, and the true choice."""
-        classes, places = np.divmod(units, CLASS_SIZE)
-        softmax = np.stack([np.zeros_like(classes), classes + 1])
-        keys = (histories[:, None] * (CLASS_SIZE + 1) + softmax).view(np.uint64)
-        rows = (keys * _GOLDEN_RATIO >> np.uint64(64 - self._table_bits)).view(np.int64)
-        rows += (np.arange(len(FEATURES)) << self._table_bits)[:, None, None]
-
-        odds = self._log_priors.take(softmax, axis=0)
-        for feature_rows in rows:
-            odds += self._weights.take(feature_rows, axis=0)
-        return rows, np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds), np.stack([classes, places])
-
-    def log10_probabilities(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Of each unit, given the ones before it in its text."""
-        histories, logs = _histories(units, lengths), np.empty(len(units))
+        self._table_bits = (len(weights) // _TABLES).bit_length() - 1
+        self._classes = Classes(prior, {}) if isinstance(prior, np.ndarray) else prior
+
+    def _predict(self, histories: np.ndarray, units: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the steps to the units, then for those within: token, rows used, odds of all choices and true choice."""
+        for ends, least_slot, tables in ((units, 0, _TABLES), (slots, UNITS, len(FEATURES))):
+            token, steps = self._classes.steps(ends, least_slot)
+            classes, true_choices = np.divmod(steps, CLASS_SIZE)
+            keys = histories[:tables].take(token, axis=1) + classes.astype(np.uint64)
+            rows = (keys * _GOLDEN_RATIO >> np.uint64(64 - self._table_bits)).view(np.int64)
+            rows += (np.arange(tables) << self._table_bits)[:, None]
+
+            odds = self._classes.log_priors.take(classes, axis=0)
+            for feature_rows in rows:
+                odds += self._weights.take(feature_rows, axis=0)
+            yield token, rows, np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds), true_choices
+
+    def log10_probabilities(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Of each token, given the ones before it in its text."""
+        _, units, slots = tokens = _as_tokens(tokens)
+        histories, logs = _histories(tokens, lengths), np.zeros(len(units))
         for start in range(0, len(units), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            _, odds, true_choices = self._predict(histories[:, batch], units[batch])
-            true_odds = odds.take(np.arange(0, odds.size, CLASS_SIZE).reshape(2, -1) + true_choices)
-            logs[batch] = np.log10(np.prod(true_odds / np.einsum("stc->st", odds).astype(np.float64), axis=0))
+            for token, _, odds, true_choices in self._predict(histories[:, batch], units[batch], slots[batch]):
+                true_odds = odds.take(np.arange(0, odds.size, CLASS_SIZE) + true_choices)
+                np.add.at(logs[batch], token, np.log10(true_odds / np.einsum("sc->s", odds).astype(np.float64)))
         return logs
 
-    def learn(self, units: np.ndarray, lengths: np.ndarray) -> None:
+    def learn(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> None:
         """Follow the gradient of the log likelihood through all tokens, in shuffled batches.
 
         The gradient is the true choice less the model's expectation. One draw from the model is an unbiased estimate
         of that expectation, so a step changes two weights in each row instead of all.
         """
-        histories, order = _histories(units, lengths), self._random.permutation(len(units))
+        _, units, slots = tokens = _as_tokens(tokens)
+        histories, order = _histories(tokens, lengths), self._random.permutation(len(units))
         # An unpickled array has its own copy of the dtype, and scattered additions are fast only with NumPy's own.
         weights = self._weights.ravel().view(np.float32)
-        for start in range(0, len(units), _BATCH_TOKENS):
-            batch = order[start : start + _BATCH_TOKENS]
-            rows, odds, true_choices = self._predict(histories.take(batch, axis=1), units[batch])
+        batches = (order[start : start + _BATCH_TOKENS] for start in range(0, len(units), _BATCH_TOKENS))
+        predictions = (self._predict(histories.take(batch, axis=1), units[batch], slots[batch]) for batch in batches)
+        for _, rows, odds, true_choices in chain.from_iterable(predictions):
             odds_so_far = odds @ _RUNNING_SUM
             shares = self._random.random(true_choices.shape, np.float32)
             drawn_choices = (odds_so_far >= (shares * odds_so_far[..., -1])[..., None]).argmax(axis=-1)
@@ -87,6 +153,7 @@ class MaxEnt:
             visits_before = self._visits.take(rows)
             np.add.at(self._visits, rows.ravel(), np.float32(1))
             visits = self._visits.take(rows)
-            steps = (_LEARNING_RATE / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))).ravel()
+            steps = _TABLE_RATES[: len(rows)] / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
+            steps = steps.ravel().view(np.float32)
             np.add.at(weights, (rows * CLASS_SIZE + true_choices).ravel(), steps)
             np.subtract.at(weights, (rows * CLASS_SIZE + drawn_choices).ravel(), steps)
