@@ -60,6 +60,21 @@ def test_a_stem_is_learned_although_harmless_texts_use_it_in_passing(spark):
     assert found[5].score > 0.7 and max(found[0].score, found[1].score) < 0.3
 
 
+def test_copies_do_not_use_up_the_sample(spark):
+    rng = random.Random(3)
+    rows = list(enumerate([prose(rng, 30) for _ in range(19)] + [prose(rng, 30)] * 500))
+    labels = frame(spark, [(number, 0) for number, _ in rows], LABELS)
+    examples = mark_spans_from_labels(documents(spark, rows), labels, sample_rows=20)
+    assert_rows(examples.select("text"), list({(text,) for _, text in rows}))
+
+
+def test_scores_follow_the_toxic_share_of_all_labels_and_not_of_the_sample(spark):
+    corpus = documents(spark, [(number, f"note{number}") for number in range(400)])
+    labels = frame(spark, [(number, int(number < 40)) for number in range(400)], LABELS)
+    model = train_toxicity(mark_spans_from_labels(corpus, labels, sample_rows=20))
+    assert score_toxicity(documents(spark, [(1, "note")]), model).first().score == pytest.approx(0.1, abs=0.02)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     corpus = frame(spark, [(1, "zorbix zorbix")], DOCUMENTS)
     model = train_toxicity(mark_spans_from_labels(corpus, frame(spark, [], LABELS)))

@@ -110,17 +110,26 @@ def _with_cue_spans(sample: DataFrame, cues: np.ndarray) -> DataFrame:
 
 
 def mark_spans_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> DataFrame:
-    """Examples with `text`, `toxic` and `spans`, from `labels` that say whether each `doc_id` is `toxic` as a whole.
+    """Examples with `text`, `toxic`, `weight` and `spans`, from `labels` that say whether each `doc_id` is `toxic`.
 
-    At most `sample_rows` documents of either label are used, and copies among them once. The marked words are those
-    that are spelled, or begin, in a way seen almost only in toxic documents; the clearest `MAX_CUES` such ways of each
-    strength are used. Null ids and labels are left out, and unless both labels occur nothing is marked.
+    Copies count as one text, and at most `sample_rows` texts of either label are drawn. The weight is the number of
+    its label's texts that an example stands for. The marked words are those that are spelled, or begin, in a way seen
+    almost only in toxic documents; the clearest `MAX_CUES` such ways of each strength are used. Null ids and labels are
+    left out, and unless both labels occur nothing is marked.
     """
-    drawn = sample_per_label(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", "doc_id", sample_rows)
-    texts = documents.select("doc_id", "text").join(lookup_table(drawn, "drawn-labels"), "doc_id")
-    signed = texts.withColumn("signature", map_text("text", _signatures, "long"))
-    distinct = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
-    sample = materialize(distinct.select("text", "toxic"), "toxicity-sample")
+    signature = map_text("text", _signatures, "long")
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    signed = documents.select("doc_id", signature.alias("signature")).join(known, "doc_id")
+    distinct = materialize(signed.groupBy("signature", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+    drawn = lookup_table(sample_per_label(distinct, "toxic", "signature", sample_rows), "drawn-labels")
+    in_all, in_sample = (dict(rows.groupBy("toxic").count().collect()) for rows in (distinct, drawn))
+    toxic_weight, harmless_weight = (in_all.get(label, 0) / in_sample.get(label, 1) for label in (True, False))
+    weight = F.when(F.col("toxic"), toxic_weight).otherwise(harmless_weight).alias("weight")
+
+    # An id may be repeated with other texts, so the signature picks the one that was drawn.
+    texts = documents.select("doc_id", "text").join(drawn, "doc_id").where(signature == F.col("signature"))
+    examples = texts.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
+    sample = materialize(examples.select("text", "toxic", weight), "toxicity-sample")
 
     clear, faint = _CUE_EVIDENCE
     cues = _cues(sample, clear)
@@ -163,11 +172,11 @@ def _tag(weights: np.ndarray, texts: pa.Array) -> pa.Array:
     return structs(words=lengths, mass=mass, spans=_spans(words, marginals >= 0.5))
 
 
-def _tagged(rows: DataFrame, kept: str, weights: np.ndarray) -> DataFrame:
+def _tagged(rows: DataFrame, kept: list[str], weights: np.ndarray) -> DataFrame:
     shared = share(rows.sparkSession, weights)
     result_type = "struct<words long, mass double, spans array<struct<start long, end long>>>"
     tags = map_text("text", lambda texts: _tag(shared.value, texts), result_type, chunk_bytes=256 << 10)
-    return rows.select(kept, tags.alias("tags")).select(kept, "tags.*")
+    return rows.select(*kept, tags.alias("tags")).select(*kept, "tags.*")
 
 
 def _score_features() -> list[Column]:
@@ -176,9 +185,10 @@ def _score_features() -> list[Column]:
 
 
 def _calibrate(tagged: DataFrame) -> tuple[float, ...]:
-    """Logistic regression of `toxic` on features that are rounded to a grid, which bounds what is collected."""
+    """Weighted logistic regression of `toxic` on features rounded to a grid, which bounds what is collected."""
     cell = F.array(*[F.round(feature, 1) for feature in _score_features()])
-    cells = tagged.groupBy(cell).agg(F.count("toxic"), F.count_if("toxic")).collect()
+    sums = [F.sum(F.when(counted, F.col("weight")).otherwise(0)) for counted in (F.isnotnull("toxic"), F.col("toxic"))]
+    cells = tagged.groupBy(cell).agg(*sums).collect()
     features = np.reshape([row[0] for row in cells], (-1, len(_DEFAULT_CALIBRATION)))
     texts, toxic = np.reshape([row[1:] for row in cells], (-1, 2)).T
     weights, pull = np.zeros(features.shape[1]), _DEFAULT_PULL * np.eye(features.shape[1])
@@ -194,9 +204,11 @@ def train_toxicity(examples: DataFrame, table_bits: int = 21, mixings: int = 2)
     """Learn from every row of `text`, its toxic `spans` and whether it is `toxic` as a whole.
 
     A word is toxic if it starts inside a span, and null spans mark nothing. Without examples nothing is found toxic.
+    An optional `weight` says how many texts a row stands for, so that scores follow the true share of toxic texts.
     """
     weights = _train_tagger(examples, table_bits, mixings)
-    return ToxicityModel(weights, _calibrate(_tagged(examples, "toxic", weights)))
+    weighted = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0))
+    return ToxicityModel(weights, _calibrate(_tagged(weighted, ["toxic", "weight"], weights)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -206,4 +218,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     log_odds = sum(weight * feature for weight, feature in zip(model.calibration, _score_features()))
     score = F.when(F.col("words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
-    return _tagged(documents, "doc_id", model.weights).select("doc_id", score.alias("score"), "spans")
+    return _tagged(documents, ["doc_id"], model.weights).select("doc_id", score.alias("score"), "spans")
