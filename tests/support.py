@@ -2,6 +2,7 @@
 
 import importlib
 import math
+import uuid
 from datetime import datetime
 
 import duckdb
@@ -83,6 +84,20 @@ def haversine_km(lon_a, lat_a, lon_b, lat_b):
     return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
 
 
+def most_tasks_in_a_stage(spark, action) -> tuple[int, object]:
+    """The number of tasks in the widest stage that an action runs, and what the action returns."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage), result
+
+
 def physical_plan(result) -> str:
     """The plan that Spark would run, as `explain("formatted")` prints it."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -17,6 +17,7 @@ from wakeline.functions.ordering import nulls_last
 from wakeline.functions.quality import finite_speed, repaired_movement
 from wakeline.operators.classify import usable_reports
 from wakeline.operators.floods import has_heavy_key
+from wakeline.operators.partitioning import in_bounded_tasks
 from wakeline.schema import INSTANT_KEYS
 
 # A vessel that says nothing for longer than this is no longer being tracked.
@@ -77,7 +78,7 @@ def in_slices(points: DataFrame, back_ms: int = 0, ahead_ms: int = 0, every_ms:
         cut = points.withColumn("slice_no", F.explode(reached)).withColumn("is_lent", F.col("slice_no") != own_slice)
     else:
         cut = points.withColumn("slice_no", own_slice)
-    fixes = _smallest_per(cut.drop("slice_ms").repartition(*SLICE_KEYS), *SLICE_KEYS, "timestamp")
+    fixes = _smallest_per(in_bounded_tasks(cut.drop("slice_ms"), *SLICE_KEYS), *SLICE_KEYS, "timestamp")
     return _median_per_period(fixes, every_ms) if every_ms else fixes
 
 
