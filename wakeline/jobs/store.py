@@ -14,6 +14,7 @@ from wakeline.functions.clock import month_columns
 from wakeline.operators import classify, merge
 from wakeline.operators.filters import Filters, any_of
 from wakeline.schema import MONTH_KEYS
+from wakeline.session import session_settings
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import (
     REPLACE_PARTITIONS,
@@ -28,6 +29,8 @@ from wakeline.sources.scratch import materialize
 
 # Columns that a table has only while it is being loaded in batches or from a stream.
 _LOAD_COLUMNS = ("batch", "as_delivered")
+# Spark packs small files into one task unless opening each is said to cost more than a task may read.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
 
 
 class PositionStore:
@@ -72,7 +75,8 @@ class PositionStore:
         stored = self._read_to_change() if all_months else self._months_touched_by(reports)
         merged = materialize(merge.merge_by_instant(classify.repaired_reports(reports), stored), "merged")
         altered = months_of(merge.altered_months(merged, stored))
-        write_partitioned(merged.where(in_months(altered)).select(*stored.columns), self.path, REPLACE_PARTITIONS)
+        with session_settings(merged.sparkSession, _ONE_FILE_PER_TASK):
+            write_in_place(merged.where(in_months(altered)).select(*stored.columns), self.path, REPLACE_PARTITIONS)
         return merged.drop("is_new", *MONTH_KEYS)
 
     def compact(self) -> DataFrame:

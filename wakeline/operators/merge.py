@@ -1,8 +1,6 @@
 """Comparing and merging a delivery with stored positions."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import month_columns
@@ -10,6 +8,7 @@ from wakeline.functions.quality import repaired_movement
 from wakeline.operators.classify import repaired_reports, usable_reports
 from wakeline.operators.filters import all_of
 from wakeline.operators.floods import split_floods
+from wakeline.operators.partitioning import in_bounded_tasks
 from wakeline.operators.records import by_record
 from wakeline.schema import DELIVERED_FIELDS, INSTANT_KEYS, MEASURES, MONTH_KEYS, MOVEMENT_FIELDS, REPORT_FIELDS
 
@@ -36,6 +35,11 @@ def not_yet_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
     return repaired_reports(restored.select(*DELIVERED_FIELDS))
 
 
+def _both_sides(incoming: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+    delivered = incoming.select(*columns, F.lit(True).alias("is_incoming"))
+    return delivered.unionByName(stored.select(*columns, F.lit(False).alias("is_incoming")))
+
+
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """For each month, how many distinct records are on both sides, only delivered or only stored.
 
@@ -57,11 +61,14 @@ def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_instant(rows: DataFrame, values: Sequence[str], name: str) -> DataFrame:
-    """Each instant with a struct of its winning row's values. Spark drops the losers on both sides of the shuffle."""
-    precedence = Window.partitionBy(*INSTANT_KEYS).orderBy(F.desc("source_file"), *map(F.asc_nulls_last, MEASURES))
-    winners = rows.withColumn("place", F.row_number().over(precedence)).where(F.col("place") == 1)
-    return winners.select(*INSTANT_KEYS, F.struct(*values).alias(name))
+def _precedence() -> list[Column]:
+    return [F.desc("source_file"), *map(F.asc_nulls_last, MEASURES)]
+
+
+def _latest_per_side(rows: DataFrame) -> DataFrame:
+    """Each instant's winning incoming and stored row. Spark drops the losers both before and after the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*INSTANT_KEYS, "is_incoming").orderBy(*_precedence()))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def merge_by_instant(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,22 +76,30 @@ def merge_by_instant(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     Within a side the latest file wins, and then the smallest values. `outcome` is `inserted`, `updated`, `unchanged`
     or `kept`. A row `is_new` unless the store holds it exactly, down to its `source_file`.
+
+    Both sides share one shuffle, which gives each task a stretch of time, so the result can be written by month as it
+    lies. Within a task a vessel's rows follow each other, and so compress well however many vessels there are.
     """
     values = [name for name in stored.columns if name not in (*INSTANT_KEYS, *MONTH_KEYS)]
-    delivered, kept = _latest_per_instant(incoming, values, "new"), _latest_per_instant(stored, values, "old")
-    new, old = F.col("new"), F.col("old")
+    ordinary, flooded = split_floods(_both_sides(incoming, stored, *INSTANT_KEYS, *values))
+    contenders = ordinary.unionByName(_latest_per_side(flooded)).withColumn("vessel_hash", F.hash("vessel_id"))
+
+    instant = Window.partitionBy("vessel_hash", *INSTANT_KEYS).orderBy(F.desc("is_incoming"), *_precedence())
+    whole_instant = instant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, old, is_stored = F.struct(*values), F.col("old"), ~F.col("is_incoming")
+    latest_stored = F.first(F.when(is_stored, own), ignorenulls=True).over(whole_instant)
     outcome = (
         F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(all_of(new[name].eqNullSafe(old[name]) for name in MEASURES), "unchanged")
+        .when(is_stored, "kept")
+        .when(all_of(F.col(name).eqNullSafe(old[name]) for name in MEASURES), "unchanged")
         .otherwise("updated")
     )
-    merged = F.coalesce(new, old)
     return (
-        delivered.join(kept, list(INSTANT_KEYS), "full")
-        .withColumns({name: merged[name] for name in values})
-        .withColumns({"outcome": outcome, "is_new": ~merged.eqNullSafe(old), **month_columns()})
-        .drop("new", "old")
+        in_bounded_tasks(contenders, "timestamp", "vessel_hash", by_range=True)
+        .withColumns({"place": F.row_number().over(instant), "old": latest_stored})
+        .where(F.col("place") == 1)
+        .select(*INSTANT_KEYS, *values, outcome.alias("outcome"), (~own.eqNullSafe(old)).alias("is_new"))
+        .withColumns(month_columns())
     )
 
 

@@ -12,6 +12,12 @@ from wakeline.schema import MONTH_KEYS, STORE_SCHEMA
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 # A further mode for the writers here: overwrite just the partitions that receive rows.
 REPLACE_PARTITIONS = "replace_partitions"
+# Parquet's default dictionary of 1 MB holds some 15,000 vessel ids. Once it is full, every row spells its id out.
+# Times and places hardly repeat, so a dictionary of them would only cost time.
+_ENCODING = {
+    "parquet.dictionary.page.size": 8 * 1024 * 1024,
+    **{f"parquet.enable.dictionary#{name}": False for name in ("timestamp", "event_ts", "lon", "lat")},
+}
 
 Month = tuple[int | None, int | None]
 
@@ -26,6 +32,7 @@ def write_in_place(rows: DataFrame, path: str, mode: str = "error", keys: Sequen
         rows.sortWithinPartitions(*keys, "timestamp")
         .write.mode("overwrite" if replacing else mode)
         .option("partitionOverwriteMode", "dynamic" if replacing else "static")
+        .options(**_ENCODING)
         .partitionBy(*keys)
         .parquet(path)
     )
