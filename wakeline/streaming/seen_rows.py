@@ -27,10 +27,14 @@ class SeenRows:
         ts = F.col("timestamp")
         self._dates = {"day_no": F.zeroifnull(period_index(ts, DAY_MS)), "month_no": month_number(ts)}
 
-    def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows that a batch saw first. Repeating the batch replaces them."""
+    def add(self, batch_id: int, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Store the rows that a batch saw first. Repeating the batch replaces them.
+
+        Rows `in_time_order`, of which each task holds one stretch, are written without a shuffle.
+        """
         dated = rows.select(*self._columns).withColumns({**self._dates, "batch": F.lit(batch_id)})
-        write_partitioned(dated, self._path, REPLACE_PARTITIONS, ["month_no", "batch"])
+        write = write_in_place if in_time_order else write_partitioned
+        write(dated, self._path, REPLACE_PARTITIONS, ["month_no", "batch"])
 
     def resembling(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The rows of earlier batches that equal one of `rows`, and by the chance of a hash perhaps a few more."""

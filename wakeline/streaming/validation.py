@@ -32,7 +32,7 @@ class Preprocess(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def remember(judged: DataFrame) -> None:
-            self._seen.add(batch_id, judged.where(~F.col("duplicate_row")))
+            self._seen.add(batch_id, judged.where(~F.col("duplicate_row")), in_time_order=True)
 
         with cached(batch):
             with_markers = batch.unionByName(self._seen.resembling(batch_id, batch), allowMissingColumns=True)
