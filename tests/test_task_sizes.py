@@ -30,6 +30,7 @@ def ferry_dir(spark, tmp_path_factory):
         "zone_visits",
         "forecast_positions",
         "upsert_corrections",
+        "quality_by_file",
     ],
 )
 def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monkeypatch, name):

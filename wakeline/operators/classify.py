@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import quality
 from wakeline.functions.clock import event_time_columns, month_columns
-from wakeline.operators.floods import deal_in_lots, split_floods
+from wakeline.operators.floods import deal_in_lots, split_floods, within_instants
 from wakeline.operators.records import by_record
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
@@ -79,8 +79,9 @@ def quarantine_part(judged: DataFrame) -> DataFrame:
 
 
 def originals(reports: DataFrame) -> DataFrame:
-    """One row per record, with the first file that delivered it."""
-    return reports.groupBy(*REPORT_FIELDS).agg(F.min("source_file").alias("source_file"))
+    """One row per record, with the first file that delivered it. The input is sampled and counted first."""
+    first_file = F.min("source_file").alias("source_file")
+    return within_instants(reports, lambda rows: rows.groupBy(*REPORT_FIELDS).agg(first_file))
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.partitioning import in_bounded_tasks
 from wakeline.schema import INSTANT_KEYS
 
 # At this share, a flood of four times the least size is missed less than once in a hundred million.
@@ -45,7 +46,7 @@ def split_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def within_instants(rows: DataFrame, groupings: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a chain of groupings, each by the vessel, the instant and perhaps more, in one shuffle of ordinary rows."""
     ordinary, flooded = split_floods(rows)
-    return groupings(ordinary.repartition(*INSTANT_KEYS)).unionByName(groupings(flooded))
+    return groupings(in_bounded_tasks(ordinary, *INSTANT_KEYS)).unionByName(groupings(flooded))
 
 
 def deal_in_lots(tallies: DataFrame, first: Column, last: Column) -> DataFrame:
