@@ -126,3 +126,15 @@ def test_a_file_that_is_withdrawn_before_its_turn_leaves_its_records_to_the_next
     load = ResumableLoad(frame(spark, rows[::2]), str(tmp_path), 1)
     load.run()
     assert_rows(load.records_by_file(), [("a.csv", 1, 0), ("c.csv", 1, 0)])
+
+
+def test_only_rows_that_share_a_hash_are_compared_and_a_collision_is_no_repeat(spark, tmp_path):
+    # Hashing skips nulls, so these two different records have one hash.
+    colliding = [report(heading=None, speed=5.0), report(heading=5.0, speed=None, file="b.csv")]
+    copies, singles = [report(None), report(None, file="b.csv")], [report(JULY + n) for n in range(1, 50)]
+    reports = frame(spark, colliding + copies + singles)
+    assert_rows(resumable._with_possible_copies(reports), colliding + copies)
+    load = ResumableLoad(reports, str(tmp_path), 1)
+    load.run()
+    assert_rows(load.records_by_file(), [("a.csv", 50, 1), ("b.csv", 1, 1)])
+    assert load.write_report()["duplicate_records"] == 1

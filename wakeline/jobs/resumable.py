@@ -11,13 +11,12 @@ from wakeline.functions.clock import month_columns
 from wakeline.functions.quality import has_soft_issues
 from wakeline.jobs.preprocess import Outputs, write_batch, write_report
 from wakeline.operators.classify import judge
-from wakeline.operators.floods import within_instants
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import broadcast_if_small, lookup_table
 from wakeline.operators.quality_report import summarize_stored
 from wakeline.schema import CLEAN_SCHEMA, MOVEMENT_FIELDS, QUARANTINE_SCHEMA, REPORT_FIELDS, REPORT_SCHEMA
 from wakeline.sources import filesystem
 from wakeline.sources.partitioned import in_months, months_of, read_table
-from wakeline.sources.scratch import cached, materialize
+from wakeline.sources.scratch import materialize
 
 # Clean rows keep the values that were nulled, because later batches must compare records as they were delivered.
 _BATCH_COLUMNS = "as_delivered struct<heading: double, speed: double, course: double>, batch int"
@@ -34,6 +33,13 @@ def _is_from(files: list[Row]) -> Column:
     return F.col("source_file").between(min(names), max(names)) & F.col("source_path").isin(*paths)
 
 
+def _with_possible_copies(rows: DataFrame) -> DataFrame:
+    """The rows whose record shares its hash with another row: every copy, and by chance perhaps a few more."""
+    record_hash = F.xxhash64(*REPORT_FIELDS)
+    shared = rows.groupBy(record_hash.alias("shared")).count().where(F.col("count") > 1).select("shared")
+    return rows.join(lookup_table(shared, "shared-hashes"), record_hash == F.col("shared"), "left_semi")
+
+
 class ResumableLoad:
     """One delivery on its way into an output folder. All progress is in that folder, none in this object.
 
@@ -43,6 +49,7 @@ class ResumableLoad:
 
     The ledger also holds the *repeats*: for each file, its records that an earlier file has too. They are found once
     for all waiting files, so a batch reads only its own rows and repeats, however many batches came before it.
+    The reports are scanned several times, so they should be a stored table, as `stage_raw_files` gives.
     """
 
     def __init__(self, reports: DataFrame, output_dir: str, files_per_batch: int):
@@ -72,11 +79,11 @@ class ResumableLoad:
         if not filesystem.exists(self._spark, f"{self._entry(batch)}/_PLANNED") and not self._plan(batch):
             return None
         files = self._files([batch]).collect()
-        with cached(self._reports.where(_is_from(files))) as rows:
-            sightings = rows.unionByName(self.records_loaded_before(files), allowMissingColumns=True)
-            judged = judge(sightings, loaded_before=F.isnull("source_file"), in_time_order=True)
-            as_delivered = F.when(has_soft_issues(), F.struct(*MOVEMENT_FIELDS))
-            write_batch(judged.withColumn("as_delivered", as_delivered), self.outputs, batch)
+        rows = self._reports.where(_is_from(files))
+        sightings = rows.unionByName(self.records_loaded_before(files), allowMissingColumns=True)
+        judged = judge(sightings, loaded_before=F.isnull("source_file"), in_time_order=True)
+        as_delivered = F.when(has_soft_issues(), F.struct(*MOVEMENT_FIELDS))
+        write_batch(judged.withColumn("as_delivered", as_delivered), self.outputs, batch)
         return batch
 
     def mark_done(self, batch: int) -> None:
@@ -147,9 +154,9 @@ class ResumableLoad:
         sightings = rows.unionByName(self._stored_records(rows), allowMissingColumns=True) if batch else rows
         # A stored record has no file, and so sorts ahead of every file that repeats it.
         first_path = F.first("source_path").over(Window.partitionBy(*REPORT_FIELDS).orderBy(*_FILE))
-        repeats = within_instants(
-            sightings.select(*REPORT_FIELDS, *_FILE), lambda some: some.distinct().withColumn("first_path", first_path)
-        ).where(~F.col("first_path").eqNullSafe(F.col("source_path")))
+        candidates = _with_possible_copies(sightings.select(*REPORT_FIELDS, *_FILE)).distinct()
+        is_repeat = ~F.col("first_path").eqNullSafe(F.col("source_path"))
+        repeats = candidates.withColumn("first_path", first_path).where(is_repeat)
 
         folder = f"{self._ledger}/repeats-{self._repeat_versions() + 1}"
         by_file = repeats.hint("rebalance", "source_file").sortWithinPartitions(*_FILE)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.operators.partitioning import in_bounded_tasks
 from wakeline.schema import MEASURES, REPORT_FIELDS
 
 
@@ -14,5 +15,5 @@ def by_record(rows: DataFrame, in_time_order: bool) -> tuple[DataFrame, WindowSp
     """
     keyed = rows.withColumn("record_hash", F.hash(*REPORT_FIELDS))
     if in_time_order:
-        keyed = keyed.repartitionByRange("timestamp", "record_hash")
+        keyed = in_bounded_tasks(keyed, "timestamp", "record_hash", by_range=True)
     return keyed, Window.partitionBy("timestamp", "record_hash", "vessel_id", *MEASURES)
