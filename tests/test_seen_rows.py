@@ -1,6 +1,7 @@
 """What it costs a stream to remember its rows."""
 
-from tests.support import DAY, JULY, assert_rows, frame, report
+from tests.support import DAY, JULY, NAN, assert_rows, frame, report
+from wakeline.schema import REPORT_SCHEMA
 from wakeline.streaming import seen_rows
 from wakeline.streaming.validation import Preprocess
 
@@ -14,3 +15,20 @@ def test_judged_rows_are_remembered_without_a_second_shuffle(spark, tmp_path, mo
     assert not shuffled
     expected = [("clean", JULY - DAY), ("clean", JULY), ("clean", JULY + 1), ("quarantine", JULY)]
     assert_rows(job.result().select("destination", "timestamp"), expected)
+
+
+def test_a_large_batch_broadcasts_only_the_hashes_that_were_seen_before(spark, tmp_path, monkeypatch):
+    broadcast, sizes = seen_rows.broadcast_within_limit, []
+
+    def counting(hashes, size_bytes):
+        sizes.append(hashes.count())
+        return broadcast(hashes, size_bytes)
+
+    monkeypatch.setattr(seen_rows, "broadcast_within_limit", counting)
+    monkeypatch.setattr(seen_rows, "SMALL_BATCH_ROWS", 10)
+    seen = seen_rows.SeenRows(spark, str(tmp_path), REPORT_SCHEMA)
+    repeated, fresh = [report(), report(None, None), report(speed=NAN)], [report(JULY + n) for n in range(2, 500)]
+    seen.add(0, frame(spark, [*repeated, report(JULY + 1)]))
+    assert_rows(seen.resembling(1, frame(spark, repeated * 2 + fresh)), [row[:-1] for row in repeated])
+    assert_rows(seen.resembling(1, frame(spark, fresh)), [])
+    assert sizes == [3, 0]

@@ -8,8 +8,11 @@ from wakeline.functions.clock import DAY_MS, month_number, period_index
 from wakeline.operators.filters import all_of
 from wakeline.operators.joins import broadcast_within_limit
 from wakeline.sources import filesystem
-from wakeline.sources.partitioned import REPLACE_PARTITIONS, write_partitioned
+from wakeline.sources.partitioned import REPLACE_PARTITIONS, write_in_place, write_partitioned
+from wakeline.sources.scratch import WorkingTable
 
+# A batch up to this size is looked up by broadcasting the hashes of all its rows.
+SMALL_BATCH_ROWS = 250_000
 _BYTES_PER_HASH = 16
 
 
@@ -26,6 +29,7 @@ class SeenRows:
         self._columns = StructType.fromDDL(schema).names
         ts = F.col("timestamp")
         self._dates = {"day_no": F.zeroifnull(period_index(ts, DAY_MS)), "month_no": month_number(ts)}
+        self._shared_hashes, self._matches = WorkingTable("shared-hashes"), WorkingTable("seen-matches")
 
     def add(self, batch_id: int, rows: DataFrame, in_time_order: bool = False) -> None:
         """Store the rows that a batch saw first. Repeating the batch replaces them.
@@ -37,7 +41,11 @@ class SeenRows:
         write(dated, self._path, REPLACE_PARTITIONS, ["month_no", "batch"])
 
     def resembling(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """The rows of earlier batches that equal one of `rows`, and by the chance of a hash perhaps a few more."""
+        """The rows of earlier batches that equal one of `rows`, and by the chance of a hash perhaps a few more.
+
+        A large batch meets the earlier rows as hashes alone, in a shuffle, and only the hashes on both sides are then
+        looked up. The result can be read until the next call.
+        """
         days = rows.withColumns(self._dates).groupBy(*self._dates).count().collect() if batch_id else []
         months = {f"{self._path}/month_no={day.month_no}" for day in days}
         reader = self._spark.read.schema(f"{self._schema}, day_no bigint, batch bigint")
@@ -48,9 +56,17 @@ class SeenRows:
         stored = reader.option("basePath", self._path).parquet(*folders)
         earlier = stored.where((F.col("batch") < batch_id) & F.col("day_no").isin([day.day_no for day in days]))
         row_hash = F.xxhash64(*self._columns)
-        size_bytes = _BYTES_PER_HASH * sum(day["count"] for day in days)
-        hashes = broadcast_within_limit(rows.select(row_hash.alias("sought")).distinct(), size_bytes)
-        return earlier.join(hashes, row_hash == F.col("sought"), "left_semi").select(*self._columns)
+
+        def earlier_among(hashes: DataFrame, count: int) -> DataFrame:
+            sought = broadcast_within_limit(hashes, _BYTES_PER_HASH * count)
+            return earlier.join(sought, row_hash == F.col("sought"), "left_semi").select(*self._columns)
+
+        own, batch_rows = rows.select(row_hash.alias("sought")).distinct(), sum(day["count"] for day in days)
+        if batch_rows <= SMALL_BATCH_ROWS:
+            return earlier_among(own, batch_rows)
+        on_both_sides = earlier.select(row_hash.alias("sought")).join(own.hint("merge"), "sought", "left_semi")
+        shared, measured = self._shared_hashes.replace(on_both_sides, count=F.count("*"))
+        return self._matches.replace(earlier_among(shared, measured["count"]))[0]
 
     def mark_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add to distinct rows whether each `is_new`: no earlier batch had it. The rows are read three times."""
