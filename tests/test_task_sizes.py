@@ -32,6 +32,8 @@ def ferry_dir(spark, tmp_path_factory):
         "upsert_corrections",
         "quality_by_file",
         "resume_preprocess",
+        "quality_summary",
+        "quality_by_vessel",
     ],
 )
 def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monkeypatch, name):

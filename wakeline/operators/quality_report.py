@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import quality
 from wakeline.functions.aggregates import record_count, total
 from wakeline.operators.classify import originals
+from wakeline.operators.floods import within_instants
 from wakeline.schema import DELIVERED_FIELDS, REPORT_FIELDS
 
 _COUNTED_FAULTS = (*quality.SOFT_FAULTS, "missing_required", "invalid_geo")
@@ -45,7 +46,8 @@ def summarize_judged(judged: DataFrame) -> DataFrame:
 
 def summarize(reports: DataFrame) -> DataFrame:
     """The one-row summary of a delivery. Which copy is the original does not matter here, which saves a shuffle."""
-    return reports.groupBy(*REPORT_FIELDS).count().agg(*_counters(F.col("count"), F.lit(1)))
+    records = within_instants(reports, lambda rows: rows.groupBy(*REPORT_FIELDS).count())
+    return records.agg(*_counters(F.col("count"), F.lit(1)))
 
 
 def summarize_by_file(reports: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def faults_by_vessel(reports: DataFrame) -> DataFrame:
     """How many of each vessel's records are faulty. Copies count once, since redelivery is not the vessel's fault."""
     flags = quality.fault_flags()
     missing, invalid_geo, soft = flags["missing_required"], flags["invalid_geo"], quality.has_soft_issues()
-    records = reports.where(quality.has_vessel_id()).select(*REPORT_FIELDS).distinct()
+    identified = reports.where(quality.has_vessel_id()).select(*REPORT_FIELDS)
+    records = within_instants(identified, lambda rows: rows.distinct())
     return records.groupBy("vessel_id").agg(
         record_count(),
         F.count_if(missing).alias("missing_records"),
