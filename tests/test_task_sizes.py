@@ -34,6 +34,7 @@ def ferry_dir(spark, tmp_path_factory):
         "resume_preprocess",
         "quality_summary",
         "quality_by_vessel",
+        "quarantine_reason_counts",
     ],
 )
 def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monkeypatch, name):
