@@ -7,7 +7,7 @@ from wakeline.functions.clock import month_columns
 from wakeline.functions.quality import repaired_movement
 from wakeline.operators.classify import repaired_reports, usable_reports
 from wakeline.operators.filters import all_of
-from wakeline.operators.floods import split_floods
+from wakeline.operators.floods import split_floods, within_instants
 from wakeline.operators.partitioning import in_bounded_tasks
 from wakeline.operators.records import by_record
 from wakeline.schema import DELIVERED_FIELDS, INSTANT_KEYS, MEASURES, MONTH_KEYS, MOVEMENT_FIELDS, REPORT_FIELDS
@@ -43,14 +43,13 @@ def _both_sides(incoming: DataFrame, stored: DataFrame, *columns: str) -> DataFr
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """For each month, how many distinct records are on both sides, only delivered or only stored.
 
-    Both sides go through one pre-aggregated shuffle, which stands in for removing their copies and joining them.
+    Both sides go through one shuffle, which stands in for removing their copies and joining them.
     """
     delivered, kept = F.col("delivered"), F.col("kept")
+    sides = [F.bool_or("is_incoming").alias("delivered"), F.bool_or(~F.col("is_incoming")).alias("kept")]
+    both = _both_sides(incoming, stored, *REPORT_FIELDS)
     return (
-        incoming.select(*REPORT_FIELDS, F.lit(True).alias("is_incoming"))
-        .unionByName(stored.select(*REPORT_FIELDS, F.lit(False).alias("is_incoming")))
-        .groupBy(*REPORT_FIELDS)
-        .agg(F.bool_or("is_incoming").alias("delivered"), F.bool_or(~F.col("is_incoming")).alias("kept"))
+        within_instants(both, lambda rows: rows.groupBy(*REPORT_FIELDS).agg(*sides))
         .withColumns(month_columns())
         .groupBy(*MONTH_KEYS)
         .agg(
