@@ -36,6 +36,7 @@ def ferry_dir(spark, tmp_path_factory):
         "quality_by_vessel",
         "quarantine_reason_counts",
         "reconcile_store",
+        "discover_routes",
     ],
 )
 def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monkeypatch, name):
