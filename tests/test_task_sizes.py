@@ -37,6 +37,7 @@ def ferry_dir(spark, tmp_path_factory):
         "quarantine_reason_counts",
         "reconcile_store",
         "discover_routes",
+        "unusual_trips",
     ],
 )
 def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monkeypatch, name):
