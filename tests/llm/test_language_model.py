@@ -87,3 +87,17 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, gulf_dir):
     rows = queries.document_likelihoods(spark, gulf_dir).where("held_out").collect()
     assert mean(row.score > row.base_score for row in rows) > 0.95
     assert sum(row.score for row in rows) > 0.92 * sum(row.base_score for row in rows)
+
+
+def test_the_size_of_tiles_changes_neither_weights_nor_scores(monkeypatch):
+    units, lengths = np.random.default_rng(3).integers(0, 90, 3000), np.array([1, 0, 2, 2997, 0])
+
+    def learned():
+        weights = maxent.new_weights(10)
+        model = maxent.MaxEnt(weights, np.ones(maxent.UNITS))
+        model.learn(units, lengths)
+        return weights, model.log10_probabilities(units, lengths)
+
+    expected = learned()
+    monkeypatch.setattr(maxent, "_TILE_STEPS", 7)
+    assert expected[0].any() and all(map(np.array_equal, learned(), expected))

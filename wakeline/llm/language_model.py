@@ -76,11 +76,14 @@ class Vocabulary:
     def of(self, tokens: pa.DictionaryArray) -> Tokens:
         """The tokens as the model takes them. An unseen word has the first slot of its unit."""
         hashes, units = _hashes(tokens.dictionary), self.units.of(tokens.dictionary)
-        places, slots = np.searchsorted(self.hashes, hashes), self.classes.first_slots[units]
+        # Searching in sorted order keeps to one part of a large vocabulary at a time.
+        order, slots = np.argsort(hashes), self.classes.first_slots[units]
+        places = np.searchsorted(self.hashes, hashes[order])
         seen = np.flatnonzero(places < len(self.hashes))
-        seen = seen[self.hashes[places[seen]] == hashes[seen]]
-        slots[seen] = self.slots[places[seen]]
-        return Tokens(*(values[tokens.indices.to_numpy()] for values in (hashes, units, slots)))
+        seen = seen[self.hashes[places[seen]] == hashes[order[seen]]]
+        slots[order[seen]] = self.slots[places[seen]]
+        words = tokens.indices.to_numpy().astype(np.int64)
+        return Tokens(*(values.take(words) for values in (hashes, units, slots)))
 
 
 @dataclass(frozen=True)

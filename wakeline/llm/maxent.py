@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wakeline.llm.batches import unroll
+from wakeline.llm.batches import bounds_of
 
 CLASS_SIZE = 32
 UNITS = CLASS_SIZE * CLASS_SIZE
@@ -22,6 +22,8 @@ _TABLES = 2 * len(FEATURES)
 _START_OF_TEXT = UNITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 2048
+# The odds of this many steps stay in the processor's cache while all their rows are added.
+_TILE_STEPS = 1024
 _MAX_LOGIT = 60
 _RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
@@ -70,8 +72,9 @@ class Classes:
         """The slots on the ways up from these while they are at least `least_slot`, each after its way's number."""
         ways, steps = np.arange(len(slots)), []
         while len(slots):
-            steps.append((ways[slots >= least_slot], slots[slots >= least_slot]))
-            ways, slots = steps[-1][0], self.parent_slots[steps[-1][1] // CLASS_SIZE]
+            onward = np.flatnonzero(slots >= least_slot)
+            steps.append((ways.take(onward), slots.take(onward)))
+            ways, slots = steps[-1][0], self.parent_slots.take(steps[-1][1] // CLASS_SIZE)
         return tuple(map(np.concatenate, zip(*steps)))
 
 
@@ -86,12 +89,16 @@ def _as_tokens(tokens: Tokens | np.ndarray) -> Tokens:
 
 def _histories(tokens: Tokens, lengths: np.ndarray) -> np.ndarray:
     """The hash of each feature, of words and then of units, at each token of texts of the given lengths."""
-    place = unroll(lengths)[1]
-    histories = np.zeros((2, len(FEATURES), len(place)), np.uint64)
-    for features, values in zip(histories, (tokens.words.astype(np.uint64), tokens.units.astype(np.uint64))):
+    bounds = bounds_of(lengths)
+    histories = np.zeros((2, len(FEATURES), bounds[-1]), np.uint64)
+    for features, values in zip(histories, (tokens.words, tokens.units)):
+        earlier = [values.astype(np.uint64)]
+        for _ in range(max(map(max, FEATURES))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][bounds[:-1][lengths > 0]] = _START_OF_TEXT
         for feature, backs in zip(features, FEATURES):
             for back in backs:
-                feature += np.where(place >= back, np.roll(values, back), np.uint64(_START_OF_TEXT))
+                feature += earlier[back]
                 feature *= _GOLDEN_RATIO
     return histories.reshape(_TABLES, -1)
 
@@ -103,24 +110,37 @@ class MaxEnt:
     """
 
     def __init__(self, weights: np.ndarray, prior: Classes | np.ndarray):
-        self._weights, self._visits = weights, np.full(len(weights), _FIRST_VISITS, np.float32)
+        # An unpickled array has its own copy of the dtype, and NumPy's fast paths only work with the original.
+        self._weights, self._visits = weights.view(np.float32), np.full(len(weights), _FIRST_VISITS, np.float32)
         self._random = np.random.default_rng(0)
         self._table_bits = (len(weights) // _TABLES).bit_length() - 1
         self._classes = Classes(prior, {}) if isinstance(prior, np.ndarray) else prior
 
+    def _odds(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The odds of all choices in each step, from the prior of its class and its row of every table."""
+        odds, buffer = np.empty((len(classes), CLASS_SIZE), np.float32), np.empty((_TILE_STEPS, CLASS_SIZE), np.float32)
+        for start in range(0, len(classes), _TILE_STEPS):
+            tile = slice(start, start + _TILE_STEPS)
+            # All indices are in range. Unlike the default mode, `clip` writes to `out` without a copy in between.
+            logits = self._classes.log_priors.take(classes[tile], axis=0, out=odds[tile], mode="clip")
+            weights = buffer[: len(logits)]
+            for feature_rows in rows[:, tile]:
+                logits += self._weights.take(feature_rows, axis=0, out=weights, mode="clip")
+            np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        return odds
+
     def _predict(self, histories: np.ndarray, units: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For the steps to the units, then for those within: token, rows used, odds of all choices and true choice."""
         for ends, least_slot, tables in ((units, 0, _TABLES), (slots, UNITS, len(FEATURES))):
             token, steps = self._classes.steps(ends, least_slot)
-            classes, true_choices = np.divmod(steps, CLASS_SIZE)
-            keys = histories[:tables].take(token, axis=1) + classes.astype(np.uint64)
-            rows = (keys * _GOLDEN_RATIO >> np.uint64(64 - self._table_bits)).view(np.int64)
+            classes = steps // CLASS_SIZE
+            keys = histories[:tables].take(token, axis=1, mode="clip")
+            keys += classes.astype(np.uint64)
+            keys *= _GOLDEN_RATIO
+            keys >>= np.uint64(64 - self._table_bits)
+            rows = keys.view(np.int64)
             rows += (np.arange(tables) << self._table_bits)[:, None]
-
-            odds = self._classes.log_priors.take(classes, axis=0)
-            for feature_rows in rows:
-                odds += self._weights.take(feature_rows, axis=0)
-            yield token, rows, np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds), true_choices
+            yield token, rows, self._odds(classes, rows), steps - classes * CLASS_SIZE
 
     def log10_probabilities(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each token, given the ones before it in its text."""
@@ -130,7 +150,8 @@ class MaxEnt:
             batch = slice(start, start + _BATCH_TOKENS)
             for token, _, odds, true_choices in self._predict(histories[:, batch], units[batch], slots[batch]):
                 true_odds = odds.take(np.arange(0, odds.size, CLASS_SIZE) + true_choices)
-                np.add.at(logs[batch], token, np.log10(true_odds / np.einsum("sc->s", odds).astype(np.float64)))
+                shares = true_odds / np.einsum("sc->s", odds).astype(np.float64)
+                logs[batch] += np.bincount(token, np.log10(shares), len(logs[batch]))
         return logs
 
     def learn(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> None:
@@ -141,19 +162,22 @@ class MaxEnt:
         """
         _, units, slots = tokens = _as_tokens(tokens)
         histories, order = _histories(tokens, lengths), self._random.permutation(len(units))
-        # An unpickled array has its own copy of the dtype, and scattered additions are fast only with NumPy's own.
-        weights = self._weights.ravel().view(np.float32)
-        batches = (order[start : start + _BATCH_TOKENS] for start in range(0, len(units), _BATCH_TOKENS))
-        predictions = (self._predict(histories.take(batch, axis=1), units[batch], slots[batch]) for batch in batches)
+        for feature in histories:
+            feature[:] = feature.take(order)
+        units, slots, weights = units.take(order), slots.take(order), self._weights.ravel()
+        batches = (slice(start, start + _BATCH_TOKENS) for start in range(0, len(units), _BATCH_TOKENS))
+        predictions = (self._predict(histories[:, batch], units[batch], slots[batch]) for batch in batches)
         for _, rows, odds, true_choices in chain.from_iterable(predictions):
             odds_so_far = odds @ _RUNNING_SUM
             shares = self._random.random(true_choices.shape, np.float32)
             drawn_choices = (odds_so_far >= (shares * odds_so_far[..., -1])[..., None]).argmax(axis=-1)
 
-            visits_before = self._visits.take(rows)
-            np.add.at(self._visits, rows.ravel(), np.float32(1))
-            visits = self._visits.take(rows)
-            steps = _TABLE_RATES[: len(rows)] / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
-            steps = steps.ravel().view(np.float32)
-            np.add.at(weights, (rows * CLASS_SIZE + true_choices).ravel(), steps)
-            np.subtract.at(weights, (rows * CLASS_SIZE + drawn_choices).ravel(), steps)
+            visit = np.ones(len(shares), np.float32)
+            for feature_rows, rate in zip(rows, _TABLE_RATES):
+                visits_before = self._visits.take(feature_rows, mode="clip")
+                np.add.at(self._visits, feature_rows, visit)
+                visits = self._visits.take(feature_rows, mode="clip")
+                steps = rate / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
+                row_starts = feature_rows * CLASS_SIZE
+                np.add.at(weights, row_starts + true_choices, steps)
+                np.subtract.at(weights, row_starts + drawn_choices, steps)
