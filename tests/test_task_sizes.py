@@ -3,7 +3,10 @@
 import pytest
 
 from tests.support import DAY, JULY, MINUTE, PLANS, assert_rows, frame, most_tasks_in_a_stage, report
+from wakeline.learning import routes
 from wakeline.operators import partitioning
+from wakeline.operators.tracks import track_points
+from wakeline.sources.tables import load_reports
 
 ZONES = "zone_id bigint, min_lon double, max_lon double, min_lat double, max_lat double"
 
@@ -46,3 +49,18 @@ def test_tasks_are_sized_by_rows_and_give_the_same_result(spark, ferry_dir, monk
     tasks, result = most_tasks_in_a_stage(spark, lambda: PLANS[name](spark, ferry_dir).toArrow())
     assert tasks >= 800 / 25 and tasks > few_tasks and expected.num_rows
     assert_rows(result, expected)
+
+
+@pytest.fixture
+def ferry_marks(spark, ferry_dir, monkeypatch):
+    """The marks of the ferries' forty trips, in tasks of 25 reports."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 25)
+    return routes.trip_marks(track_points(load_reports(spark, ferry_dir)))
+
+
+def test_trips_are_joined_up_and_shaped_in_tasks_sized_by_their_reports(ferry_marks):
+    shapes = routes.trip_shapes(ferry_marks)
+    assert shapes.rdd.getNumPartitions() >= 1600 / 25
+    assert shapes.columns == ["vessel_id", "start_ts", "end_ts", "length_km", "line"]
+    assert len(rows := sorted(shapes.collect())) == 40
+    assert rows == sorted(routes.trip_shapes(ferry_marks.drop("bundle")).collect())

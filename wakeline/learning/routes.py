@@ -5,6 +5,8 @@ still makes one trip per crossing. Both jobs start from *marks*: the fixes at wh
 kilometre. Marks describe a trip the same way however often its vessel reports, and there is at most one a minute.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ def trip_marks(points: DataFrame) -> DataFrame:
     Legs run between the median places of a vessel's minutes, since over shorter times the jitter of positions passes
     for movement. Legs that are impossibly fast or hardly move are not part of any trip. Distances are summed in whole
     millimetres from the start of the trip, so the marks are the same wherever the track was sliced.
+
+    The marks lie in bounded tasks by vessel and `bundle`, which is the same for all marks of a trip.
     """
     previous, km, mm, along_mm = F.col("previous"), F.col("km"), F.col("mm"), F.col("along_mm")
     sailed = (
@@ -55,6 +59,7 @@ def trip_marks(points: DataFrame) -> DataFrame:
         F.sum(mm).alias("mm"),
         F.min(F.col("slice_mm") - mm).alias("slice_mm_at_start"),
         F.collect_list(F.struct("slice_mm", "mm", "lon", "lat", "sector", "knots")).alias("legs"),
+        sized_by=points,
     )
 
     trip, mark_mm = Window.partitionBy("vessel_id", "lane", "start_ts"), MARK_KM * _MM_PER_KM
@@ -62,13 +67,19 @@ def trip_marks(points: DataFrame) -> DataFrame:
         pieces.withColumn("offset_mm", F.sum(mm).over(trip.orderBy("piece_ts")) - mm - F.col("slice_mm_at_start"))
         .withColumns({"end_ts": F.max("end_ts").over(trip), "length_km": F.sum(mm).over(trip) / _MM_PER_KM})
         .where(F.col("length_km") >= MIN_TRIP_KM)
-        .select(*_TRIP, "offset_mm", F.inline("legs"))
+        .select(*_TRIP, F.col("lane").alias("bundle"), "offset_mm", F.inline("legs"))
         .withColumn("along_mm", F.col("offset_mm") + F.col("slice_mm"))
         .where(F.ceil(along_mm / mark_mm) > F.ceil((along_mm - mm) / mark_mm))
-        .select(*_TRIP, (along_mm / _MM_PER_KM).alias("along_km"), "lon", "lat", "sector", "knots")
+        .select(*_TRIP, (along_mm / _MM_PER_KM).alias("along_km"), "lon", "lat", "sector", "knots", "bundle")
     )
 
 
+def _per_trip(marks: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate marks by trip and `keys`. Naming their `bundle` too lets that happen in the tasks where they lie."""
+    bundle = ["bundle"] if "bundle" in marks.columns else []
+    return marks.groupBy(*_TRIP, *keys, *bundle).agg(*aggregates).drop(*bundle)
+
+
 def trip_shapes(marks: DataFrame) -> DataFrame:
     """Each trip as a `line` of waypoints at equal shares of its length."""
 
@@ -76,7 +87,7 @@ def trip_shapes(marks: DataFrame) -> DataFrame:
         miss_km = F.abs(F.col("along_km") - F.col("length_km") * (number / (WAYPOINTS - 1)))
         return geo.place(F.min_by("lon", miss_km), F.min_by("lat", miss_km))
 
-    return marks.groupBy(*_TRIP).agg(F.array(*map(waypoint, range(WAYPOINTS))).alias("line"))
+    return _per_trip(marks, (), F.array(*map(waypoint, range(WAYPOINTS))).alias("line"))
 
 
 def _mean_line() -> Column:
@@ -87,10 +98,20 @@ def _mean_line() -> Column:
     return F.array(*map(mean_waypoint, range(WAYPOINTS))).alias("line")
 
 
-def _apart_km(line: str, other: str) -> Column:
+def _apart_km(line: str, other: Column) -> Column:
     return F.aggregate(F.zip_with(line, other, geo.distance_km), F.lit(0.0), lambda km, more: km + more) / WAYPOINTS
 
 
+def _busiest_seed_within(tolerance_km: float) -> Column:
+    """One row for the busiest of the `seeds` near enough to a trip's `line`, or none."""
+
+    def compared(seed: Column) -> Column:
+        return seed.withField("off_km", _apart_km("line", seed["seed_line"])).dropFields("seed_line")
+
+    near = F.filter(F.transform("seeds", compared), lambda seed: seed["off_km"] <= tolerance_km)
+    return F.inline(F.slice(F.sort_array(near, asc=False), 1, 1))
+
+
 def _grid_position(tolerance_km: float) -> list[Column]:
     """A shape's start, middle, end and length, in units of which similar shapes differ by less than a half."""
     cells_per_degree = geo.KM_PER_DEGREE / (2 * tolerance_km)
@@ -103,7 +124,8 @@ def assign_routes(shapes: DataFrame, tolerance_km: float) -> DataFrame:
 
     Trips that share a cell of the grid of shapes seed a route with their mean line. Every trip then joins the busiest
     seed within the tolerance from the cells around its own, which heals routes that the grid cut in two. Trips are
-    never compared with each other, and each with only a bounded number of seeds.
+    never compared with each other, and each with only a bounded number of seeds. These come as one list, so a task
+    holds each trip once however many seeds are near it.
     """
     position = _grid_position(tolerance_km)
     placed = shapes.withColumn("cell", F.xxhash64(*map(F.floor, position)))
@@ -116,10 +138,10 @@ def assign_routes(shapes: DataFrame, tolerance_km: float) -> DataFrame:
         seeds = seeds.withColumn(axis, F.explode(F.array(F.floor(F.col(axis) - 0.5), F.floor(F.col(axis) + 0.5))))
     around = seeds.select(F.xxhash64(*axes).alias("cell"), "trips", "route_id", F.col("line").alias("seed_line"))
     offered = around.join(broadcast_if_small(cells.select("cell")), "cell", "left_semi")
+    by_cell = offered.groupBy("cell").agg(F.collect_list(F.struct("trips", "route_id", "seed_line")).alias("seeds"))
     return (
-        placed.join(lookup_table(offered, "route-seeds"), "cell")
-        .withColumn("off_km", _apart_km("line", "seed_line"))
-        .where(F.col("off_km") <= tolerance_km)
+        placed.join(lookup_table(by_cell, "route-seeds"), "cell")
+        .select(*_TRIP, "line", _busiest_seed_within(tolerance_km))
         .groupBy(*_TRIP)
         .agg(F.max(F.struct("trips", "route_id", "off_km", "line")).alias("choice"))
         .select(*_TRIP, "choice.line", "choice.route_id", "choice.off_km")

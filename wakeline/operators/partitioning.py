@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 400_000
 
 
-def in_bounded_tasks(rows: DataFrame, *keys: str, by_range: bool = False) -> DataFrame:
+def in_bounded_tasks(
+    rows: DataFrame, *keys: str, by_range: bool = False, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Shuffle rows by their keys into enough tasks that these hold at most `ROWS_PER_TASK` on average.
 
     Heavy keys must have been reduced already. The rows are counted at once, so cache those that are costly to produce.
+    Rows that hold lists of other rows are `sized_by` those, which are then counted instead.
     """
     shuffle = rows.repartitionByRange if by_range else rows.repartition
-    tasks, cores = rows.count() / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    counted = rows if sized_by is None else sized_by
+    tasks, cores = counted.count() / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
     return shuffle(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else shuffle(*keys)

@@ -154,10 +154,13 @@ def with_piece_start(
     return members.withColumn("piece_ts", F.max(start).over(so_far(along_slice(*keys))))
 
 
-def run_pieces(pieced: DataFrame, max_pause_ms: int, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def run_pieces(
+    pieced: DataFrame, max_pause_ms: int, keys: Sequence[str], *aggregates: Column, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Reduce rows that have `piece_ts` to one row per piece, with its `end_ts` and the `start_ts` of its whole run.
 
     Only pieces that touch an end of their slice can continue in another, so only those share a vessel's window.
+    Pieces that collect their rows are few but large, so their tasks should be `sized_by` the points they came from.
     """
     pieces = pieced.groupBy(*SLICE_KEYS, *keys, "piece_ts").agg(
         F.max("timestamp").alias("end_ts"),
@@ -166,11 +169,13 @@ def run_pieces(pieced: DataFrame, max_pause_ms: int, keys: Sequence[str], *aggre
         *aggregates,
     )
     opens_slice, closes_slice, piece_ts = F.col("opens_slice"), F.col("closes_slice"), F.col("piece_ts")
+    pieces = pieces.withColumn("lane", F.when(~opens_slice & ~closes_slice, piece_ts))
+    if sized_by is not None:
+        pieces = in_bounded_tasks(pieces, "vessel_id", *keys, "lane", sized_by=sized_by)
     in_order = Window.partitionBy("vessel_id", *keys, "lane").orderBy(piece_ts)
     silence = elapsed_ms(F.lag(F.when(closes_slice, F.col("end_ts"))).over(in_order), piece_ts)
     return (
-        pieces.withColumn("lane", F.when(~opens_slice & ~closes_slice, piece_ts))
-        .withColumn("continues", (opens_slice & (silence <= max_pause_ms)).eqNullSafe(True))
+        pieces.withColumn("continues", (opens_slice & (silence <= max_pause_ms)).eqNullSafe(True))
         .withColumn("start_ts", F.max(F.when(~F.col("continues"), piece_ts)).over(so_far(in_order)))
         .drop("opens_slice", "closes_slice", "continues")
     )
