@@ -64,3 +64,9 @@ def test_trips_are_joined_up_and_shaped_in_tasks_sized_by_their_reports(ferry_ma
     assert shapes.columns == ["vessel_id", "start_ts", "end_ts", "length_km", "line"]
     assert len(rows := sorted(shapes.collect())) == 40
     assert rows == sorted(routes.trip_shapes(ferry_marks.drop("bundle")).collect())
+
+
+def test_lane_crossings_are_found_in_tasks_sized_by_their_reports(ferry_marks):
+    crossings = routes.lane_crossings(ferry_marks)
+    assert crossings.rdd.getNumPartitions() >= 1600 / 25
+    assert_rows(crossings, routes.lane_crossings(ferry_marks.drop("bundle")).toArrow())

@@ -26,6 +26,7 @@ WAYPOINTS = 9
 _MM_PER_KM = 1_000_000
 _TRIP = ["vessel_id", "start_ts", "end_ts", "length_km"]
 
+_LANE = ["cell_x", "cell_y", "sector"]
 _LANE_CELLS_PER_DEGREE = 50
 _HARBOUR_CELLS_PER_DEGREE = 10
 _WATCHES_PER_DAY = 6
@@ -172,25 +173,26 @@ def discover_routes(marks: DataFrame, tolerance_km: float = 3.0, min_trips: int
     )
 
 
+def lane_crossings(marks: DataFrame) -> DataFrame:
+    """One row for each trip and lane that it sails. A lane is a grid cell sailed in one compass sector."""
+    harbour = F.xxhash64(*geo.cell_columns(_HARBOUR_CELLS_PER_DEGREE).values())
+    return _per_trip(
+        marks.withColumns(geo.cell_columns(_LANE_CELLS_PER_DEGREE)),
+        _LANE,
+        F.count("*").alias("marks"),
+        F.avg("knots").alias("knots"),
+        F.min("along_km").alias("along_km"),
+        F.min_by(harbour, "along_km").alias("harbour"),
+    )
+
+
 def _lane_oddities(marks: DataFrame) -> DataFrame:
     """For each trip: how empty its lanes are (`path`), how unlike the others there it moves (`pace`), and its harbour.
 
-    A lane is a grid cell sailed in one compass sector. A trip is left out of the norm that it is measured against.
+    A trip is left out of the norm that it is measured against.
     """
-    lane, knots, weight = ["cell_x", "cell_y", "sector"], F.col("knots"), F.col("marks")
-    harbour = F.xxhash64(*geo.cell_columns(_HARBOUR_CELLS_PER_DEGREE).values())
-    crossings = materialize(
-        marks.withColumns(geo.cell_columns(_LANE_CELLS_PER_DEGREE))
-        .groupBy(*_TRIP, *lane)
-        .agg(
-            F.count("*").alias("marks"),
-            F.avg(knots).alias("knots"),
-            F.min("along_km").alias("along_km"),
-            F.min_by(harbour, "along_km").alias("harbour"),
-        ),
-        "crossings",
-    )
-    norms = crossings.groupBy(*lane).agg(
+    crossings, knots, weight = materialize(lane_crossings(marks), "crossings"), F.col("knots"), F.col("marks")
+    norms = crossings.groupBy(*_LANE).agg(
         (F.count("*") - 1).alias("peers"), F.sum(knots).alias("knots_sum"), F.sum(knots * knots).alias("squares_sum")
     )
     peers = F.when(F.col("peers") >= _MIN_PEERS, F.col("peers"))
@@ -198,7 +200,7 @@ def _lane_oddities(marks: DataFrame) -> DataFrame:
     variance = F.greatest((F.col("squares_sum") - knots * knots) / peers - usual * usual, F.lit(_MIN_SPREAD_KNOTS**2))
     off_pace = F.abs(knots - usual) / F.sqrt(variance)
     return (
-        crossings.join(lookup_table(norms, "lane-norms"), lane)
+        crossings.join(lookup_table(norms, "lane-norms"), _LANE)
         .groupBy(*_TRIP)
         .agg(
             (-F.sum(weight * F.log1p("peers")) / F.sum(weight)).alias("path"),
