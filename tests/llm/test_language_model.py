@@ -1,11 +1,14 @@
 import math
+import pickle
 import random
 from collections import Counter
 from statistics import mean
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows
@@ -101,3 +104,12 @@ def test_the_size_of_tiles_changes_neither_weights_nor_scores(monkeypatch):
     expected = learned()
     monkeypatch.setattr(maxent, "_TILE_STEPS", 7)
     assert expected[0].any() and all(map(np.array_equal, learned(), expected))
+
+
+def test_a_model_sent_to_an_executor_takes_steps_in_the_dtype_that_numpy_adds_fast(monkeypatch):
+    shipped, weights = pickle.loads(cloudpickle.dumps((maxent.MaxEnt, maxent.new_weights(10))))
+    model, subtract = shipped(weights, np.ones(maxent.UNITS)), Mock(wraps=np.subtract)
+    monkeypatch.setattr(np, "subtract", subtract)
+    model.learn(np.arange(100), np.array([100]))
+    updates = [call.args for call in subtract.at.call_args_list]
+    assert updates and all(target.dtype is steps.dtype is np.dtype(np.float32) for target, _, steps in updates)

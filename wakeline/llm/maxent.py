@@ -29,7 +29,8 @@ _RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
 _LEARNING_RATE, _FIRST_VISITS, _BATCH_SHARE = 1.0, 20, 0.25
 # Most histories of words occur once, so their rows take smaller steps than those of units.
-_TABLE_RATES = _LEARNING_RATE * np.repeat(np.float32([0.25, 1]), len(FEATURES))[:, None]
+# These are plain floats: an unpickled array would pass its copy of the dtype on to the steps and slow `ufunc.at` down.
+_TABLE_RATES = (0.25 * _LEARNING_RATE,) * len(FEATURES) + (_LEARNING_RATE,) * len(FEATURES)
 
 
 class Tokens(NamedTuple):
