@@ -1,6 +1,7 @@
 import math
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 from statistics import mean
 from unittest.mock import Mock
@@ -12,8 +13,9 @@ from pyspark import cloudpickle
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows
-from wakeline.llm import maxent, queries
+from wakeline.llm import language_model, maxent, queries
 from wakeline.llm.language_model import score_documents, train_language_model
+from wakeline.llm.mixing import train_and_mix
 
 
 def tokens(text):
@@ -113,3 +115,68 @@ def test_a_model_sent_to_an_executor_takes_steps_in_the_dtype_that_numpy_adds_fa
     model.learn(np.arange(100), np.array([100]))
     updates = [call.args for call in subtract.at.call_args_list]
     assert updates and all(target.dtype is steps.dtype is np.dtype(np.float32) for target, _, steps in updates)
+
+
+def test_trainers_get_weights_whose_rows_start_on_cache_lines(spark):
+    def note_offset(weights, _):
+        weights += 1 + weights.ctypes.data % 128
+
+    assert (train_and_mix(spark.range(2, numPartitions=2), maxent.new_weights(15), note_offset) == 1).all()
+
+
+def test_a_scorer_sent_to_an_executor_has_aligned_rows_and_does_not_index_frequent_words_again(spark, monkeypatch):
+    corpus = documents(spark, [(1, " ".join(f"w{number}" for number in range(3000)))])
+    model, share = train_language_model(corpus, table_bits=10), Mock(wraps=language_model.share)
+    monkeypatch.setattr(language_model, "share", share)
+    score_documents(corpus, model)
+    scorer, index_in = pickle.loads(cloudpickle.dumps(share.call_args.args[1])), Mock(wraps=pa.compute.index_in)
+    monkeypatch.setattr(pa.compute, "index_in", index_in)
+
+    (sums,) = scorer(pa.array(["w7 unseen w2999 unseen"])).to_pylist()
+    assert (sums["n_known"], sums["rare"]) == (3, [{"word": "unseen", "times": 2}])
+    assert all(len(call.args[1]) <= maxent.UNITS for call in index_in.call_args_list)
+    assert scorer.weights.ctypes.data % 128 == scorer.vocabulary.classes.log_priors.ctypes.data % 128 == 0
+
+
+def test_a_word_never_gets_the_count_of_another_with_the_same_hash(monkeypatch):
+    monkeypatch.setattr("pandas.util.hash_array", lambda words, **_: np.zeros(len(words), np.uint64))
+    frequent = language_model._FrequentWords(pa.table({"word": ["a", "b"], "count": [5, 7]}))
+    assert frequent.counts_of(pa.array(["c", "b", "a", "d"]), np.array([0, 0, 0, 1])).tolist() == [0, 0, 5, 0]
+
+
+def test_scores_match_a_plain_walk_up_the_classes():
+    rng, ratio = np.random.default_rng(4), 0x9E3779B97F4A7C15
+    classes = maxent.Classes(rng.random(maxent.UNITS), {600: rng.random(2000), 601: rng.random(3)})
+    weights = rng.standard_normal(maxent.new_weights(6).shape, np.float32)
+    units = np.array([5, 600, 1023, 601, 600, 0, 5])
+    words, slots = rng.integers(-(2**63), 2**63, 7), classes.first_slots[units] + [0, 1999, 0, 2, 0, 0, 0]
+
+    def plain(token, first):
+        slot, log = int(slots[token]), 0
+        while slot >= 0:
+            own_class, choice = divmod(slot, maxent.CLASS_SIZE)
+            sources = [words] if 32 < own_class else [words, units]
+            logits = classes.log_priors[own_class].astype(float)
+            for table, (values, backs) in enumerate((values, backs) for values in sources for backs in maxent.FEATURES):
+                key = 0
+                for back in backs:
+                    key = (key + int(values[token - back] if token - back >= first else maxent.UNITS)) * ratio
+                logits += weights[64 * table + ((key + own_class) * ratio % 2**64 >> 58)]
+            log += math.log10(np.exp(logits[choice]) / np.exp(logits).sum())
+            slot = int(classes.parent_slots[own_class])
+        return log
+
+    logs = maxent.MaxEnt(weights, classes).log10_probabilities(maxent.Tokens(words, units, slots), np.array([2, 0, 5]))
+    assert logs == pytest.approx([plain(token, 0 if token < 2 else 2) for token in range(7)], rel=1e-5)
+    assert classes.units_of(slots).tolist() == units.tolist()
+
+
+@pytest.mark.parametrize("work", [maxent.MaxEnt.learn, maxent.MaxEnt.log10_probabilities])
+def test_the_features_of_a_long_text_are_not_all_held_at_once(work):
+    model, units = maxent.MaxEnt(maxent.new_weights(6), np.ones(maxent.UNITS)), np.arange(200_000) % maxent.UNITS
+    tracemalloc.start()
+    try:
+        work(model, units, np.array([len(units)]))
+        assert tracemalloc.get_traced_memory()[1] < 88 * len(units)
+    finally:
+        tracemalloc.stop()

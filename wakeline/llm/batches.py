@@ -12,6 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
+_PAGE_BYTES = 4096
 
 
 def valid_text(text: Column | str = "text") -> Column:
@@ -53,6 +54,14 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy that starts on a page of memory, so that a row read at random touches as few cache lines as it can."""
+    memory = np.empty(table.nbytes + _PAGE_BYTES, np.uint8)
+    copy = np.ndarray(table.shape, table.dtype.type, memory, -memory.ctypes.data % _PAGE_BYTES)
+    copy[...] = table
+    return copy
+
+
 def utf8_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries laid end to end, and the bounds between the values. No byte is copied."""
     _, offsets, data = values.buffers()

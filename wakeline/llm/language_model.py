@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import total
-from wakeline.llm.batches import bounds_of, chunks, lists, map_text, share, structs, unroll, valid_text
+from wakeline.llm.batches import aligned_copy, bounds_of, chunks, lists, map_text, share, structs, valid_text
 from wakeline.llm.maxent import UNITS, Classes, MaxEnt, Tokens, new_weights
 from wakeline.llm.mixing import train_and_mix
 from wakeline.sources.scratch import materialize, materialize_and_measure
@@ -61,7 +61,8 @@ class Units:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pd.util.hash_array(spellings, categorize=False).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -73,17 +74,22 @@ class Vocabulary:
     hashes: np.ndarray
     slots: np.ndarray
 
-    def of(self, tokens: pa.DictionaryArray) -> Tokens:
-        """The tokens as the model takes them. An unseen word has the first slot of its unit."""
-        hashes, units = _hashes(tokens.dictionary), self.units.of(tokens.dictionary)
+    def look_up(self, words: pa.Array) -> Tokens:
+        """Each word as the model takes it. An unseen word has the first slot of its unit."""
+        hashes, slots = _hashes(words), np.full(len(words), -1)
         # Searching in sorted order keeps to one part of a large vocabulary at a time.
-        order, slots = np.argsort(hashes), self.classes.first_slots[units]
+        order = np.argsort(hashes)
         places = np.searchsorted(self.hashes, hashes[order])
         seen = np.flatnonzero(places < len(self.hashes))
         seen = seen[self.hashes[places[seen]] == hashes[order[seen]]]
         slots[order[seen]] = self.slots[places[seen]]
-        words = tokens.indices.to_numpy().astype(np.int64)
-        return Tokens(*(values.take(words) for values in (hashes, units, slots)))
+        unseen = np.flatnonzero(slots < 0)
+        slots[unseen] = self.classes.first_slots[self.units.of(words.take(unseen))]
+        return Tokens(hashes, self.classes.units_of(slots), slots)
+
+    def of(self, tokens: pa.DictionaryArray) -> Tokens:
+        """The tokens as the model takes them, with one search for each distinct word."""
+        return self.look_up(tokens.dictionary).take(tokens.indices.to_numpy().astype(np.int64))
 
 
 @dataclass(frozen=True)
@@ -164,23 +170,43 @@ def train_language_model(documents: DataFrame, table_bits: int = 15, mixings: in
     return LanguageModel(counts, size["tokens"], size["words"], vocabulary, weights)
 
 
+class _FrequentWords:
+    """A table of each `word` with its `count`, indexed once by the words' hashes."""
+
+    def __init__(self, table: pa.Table):
+        words = table["word"].combine_chunks()
+        hashes, firsts = np.unique(_hashes(words), return_index=True)
+        self._index, self._words = pd.Index(hashes), words.take(firsts)
+        self._counts = table["count"].combine_chunks().take(firsts)
+
+    def counts_of(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word, or 0 if it is not listed or another word has taken its hash."""
+        places = self._index.get_indexer(hashes)
+        places = pa.array(places, mask=places < 0)
+        is_listed = pc.equal(self._words.take(places), words)
+        return pc.if_else(is_listed, self._counts.take(places), 0).fill_null(0).to_numpy()
+
+
 @dataclass(frozen=True)
 class _Scorer:
     vocabulary: Vocabulary
     weights: np.ndarray
-    frequent: pa.Table
+    frequent: _FrequentWords
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, weights=aligned_copy(state["weights"]))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Each text's sums over its tokens, except for the counts of its rare words, which are listed instead."""
         tokens, lengths = _tokens(texts)
         tokens, firsts = tokens.dictionary_encode(), bounds_of(lengths)[:-1]
-        words = tokens.indices.to_numpy()
-        logs = MaxEnt(self.weights, self.vocabulary.classes).log10_probabilities(self.vocabulary.of(tokens), lengths)
+        distinct, words = self.vocabulary.look_up(tokens.dictionary), tokens.indices.to_numpy().astype(np.int64)
+        logs = MaxEnt(self.weights, self.vocabulary.classes).log10_probabilities(distinct.take(words), lengths)
 
-        places = pc.index_in(tokens.dictionary, self.frequent["word"])
-        counts = self.frequent["count"].take(places).fill_null(0).to_numpy()
-        is_rare = counts[words] == 0
-        rare, times = np.unique(unroll(lengths)[0][is_rare] * len(counts) + words[is_rare], return_counts=True)
+        counts = self.frequent.counts_of(tokens.dictionary, distinct.words)
+        is_rare = (counts == 0).take(words)
+        texts_of_rare = np.repeat(np.arange(len(texts)), np.add.reduceat(is_rare, firsts, dtype=np.int64))
+        rare, times = np.unique(texts_of_rare * len(counts) + words.compress(is_rare), return_counts=True)
         rare_texts, rare_words = np.divmod(rare, len(counts))
         return structs(
             n_tokens=lengths,
@@ -204,7 +230,7 @@ def score_documents(
     """
     is_frequent = F.col("count") >= math.ceil(model.tokens / max_broadcast_words)
     frequent = model.counts.where(is_frequent & (F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)).toArrow()
-    scorer = share(documents.sparkSession, _Scorer(model.vocabulary, model.weights, frequent.combine_chunks()))
+    scorer = share(documents.sparkSession, _Scorer(model.vocabulary, model.weights, _FrequentWords(frequent)))
     sums = map_text("text", lambda texts: scorer.value(texts), _SCORES_TYPE, _CHUNK_BYTES)
     scored = documents.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")

@@ -6,12 +6,12 @@ of weights, and the rows are added to the log of the prior. So weights of zero g
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from wakeline.llm.batches import bounds_of
+from wakeline.llm.batches import aligned_copy
 
 CLASS_SIZE = 32
 UNITS = CLASS_SIZE * CLASS_SIZE
@@ -19,11 +19,15 @@ UNITS = CLASS_SIZE * CLASS_SIZE
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # Each feature has a table for words and one for their units, which carries over to histories that were never seen.
 _TABLES = 2 * len(FEATURES)
+# The classes of units come first, and then the one class of those classes.
+_TOP_CLASS = UNITS // CLASS_SIZE
+_LONGEST_HISTORY = max(map(max, FEATURES))
 _START_OF_TEXT = UNITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 2048
-# The odds of this many steps stay in the processor's cache while all their rows are added.
-_TILE_STEPS = 1024
+# The odds of this many steps stay in the processor's cache while all their rows are added. It is a multiple of the
+# heights of BLAS's panels, so a product of matrices is rounded in tiles as it is in one piece.
+_TILE_STEPS = 768
 _MAX_LOGIT = 60
 _RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
@@ -40,6 +44,10 @@ class Tokens(NamedTuple):
     units: np.ndarray
     slots: np.ndarray
 
+    def take(self, places: np.ndarray) -> "Tokens":
+        """The tokens at these places."""
+        return self._make(values.take(places) for values in self)
+
 
 def _nest(masses: np.ndarray, first: int, top_slot: int) -> tuple[np.ndarray, np.ndarray]:
     """The masses in classes numbered from `first`, followed by the classes of those, and the slot of each class."""
@@ -68,12 +76,20 @@ class Classes:
             parent_slots.append(slots)
             count += len(rows)
         self.log_priors, self.parent_slots = np.vstack(log_priors), np.concatenate(parent_slots)
+        self._units = np.repeat(np.array([-1, *members], np.int16), list(map(len, parent_slots)))
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, log_priors=aligned_copy(state["log_priors"]))
+
+    def units_of(self, slots: np.ndarray) -> np.ndarray:
+        """The unit that each slot is, or that it lies in."""
+        return np.where(slots < UNITS, slots, self._units.take(slots // CLASS_SIZE))
 
-    def steps(self, slots: np.ndarray, least_slot: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slots on the ways up from these while they are at least `least_slot`, each after its way's number."""
+    def steps(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots on the ways up from these to just below their units, each after its way's number."""
         ways, steps = np.arange(len(slots)), []
         while len(slots):
-            onward = np.flatnonzero(slots >= least_slot)
+            (onward,) = (slots >= UNITS).nonzero()
             steps.append((ways.take(onward), slots.take(onward)))
             ways, slots = steps[-1][0], self.parent_slots.take(steps[-1][1] // CLASS_SIZE)
         return tuple(map(np.concatenate, zip(*steps)))
@@ -88,20 +104,34 @@ def _as_tokens(tokens: Tokens | np.ndarray) -> Tokens:
     return Tokens(tokens, tokens, tokens) if isinstance(tokens, np.ndarray) else tokens
 
 
-def _histories(tokens: Tokens, lengths: np.ndarray) -> np.ndarray:
-    """The hash of each feature, of words and then of units, at each token of texts of the given lengths."""
-    bounds = bounds_of(lengths)
-    histories = np.zeros((2, len(FEATURES), bounds[-1]), np.uint64)
-    for features, values in zip(histories, (tokens.words, tokens.units)):
-        earlier = [values.astype(np.uint64)]
-        for _ in range(max(map(max, FEATURES))):
-            earlier.append(np.roll(earlier[-1], 1))
-            earlier[-1][bounds[:-1][lengths > 0]] = _START_OF_TEXT
-        for feature, backs in zip(features, FEATURES):
-            for back in backs:
-                feature += earlier[back]
-                feature *= _GOLDEN_RATIO
-    return histories.reshape(_TABLES, -1)
+class _Histories:
+    """The words and units of texts of the given lengths, with a full history of start marks ahead of each text."""
+
+    def __init__(self, tokens: Tokens, lengths: np.ndarray):
+        self.places = np.arange(len(tokens.units)) + np.repeat(_LONGEST_HISTORY * np.arange(len(lengths)), lengths)
+        self._marked = np.full((2, len(self.places) + _LONGEST_HISTORY * len(lengths)), _START_OF_TEXT, np.uint64)
+        for marked, values in zip(self._marked, (tokens.words, tokens.units)):
+            marked.view(np.int64)[_LONGEST_HISTORY:][self.places] = values
+        # A row's hash is (history * ratio + class) * ratio. Multiplied out, the history's part serves all its steps.
+        self._marked *= np.uint64(pow(int(_GOLDEN_RATIO), 2, 1 << 64))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The hash of each feature, of words and then of units, for the tokens with these `places`."""
+        hashes = []
+        for marked in self._marked:
+            earlier = [marked[offset:].take(places, mode="clip") for offset in range(_LONGEST_HISTORY)]
+            for backs in FEATURES:
+                hashes.append(reduce(lambda near, far: near * _GOLDEN_RATIO + far, (earlier[-back] for back in backs)))
+        return np.array(hashes)
+
+
+class _Steps(NamedTuple):
+    """For each step: the number of its token, its class, its row of every table, and the true choice in the class."""
+
+    tokens: np.ndarray
+    classes: np.ndarray
+    rows: np.ndarray
+    choices: np.ndarray
 
 
 class MaxEnt:
@@ -112,47 +142,87 @@ class MaxEnt:
 
     def __init__(self, weights: np.ndarray, prior: Classes | np.ndarray):
         # An unpickled array has its own copy of the dtype, and NumPy's fast paths only work with the original.
-        self._weights, self._visits = weights.view(np.float32), np.full(len(weights), _FIRST_VISITS, np.float32)
+        self._tables = np.split(weights.view(np.float32), _TABLES)
+        self._visits = np.split(np.full(len(weights), _FIRST_VISITS, np.float32), _TABLES)
         self._random = np.random.default_rng(0)
         self._table_bits = (len(weights) // _TABLES).bit_length() - 1
         self._classes = Classes(prior, {}) if isinstance(prior, np.ndarray) else prior
-
-    def _odds(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The odds of all choices in each step, from the prior of its class and its row of every table."""
-        odds, buffer = np.empty((len(classes), CLASS_SIZE), np.float32), np.empty((_TILE_STEPS, CLASS_SIZE), np.float32)
-        for start in range(0, len(classes), _TILE_STEPS):
+        self._tile, self._scratch = aligned_copy(np.zeros((2, _TILE_STEPS, CLASS_SIZE), np.float32))
+
+    def _rows(self, histories: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        keys = histories + classes.astype(np.uint64) * _GOLDEN_RATIO
+        keys >>= np.uint64(64 - self._table_bits)
+        return keys.view(np.int64).reshape(len(keys), -1)
+
+    def _steps(self, histories: np.ndarray, units: np.ndarray, slots: np.ndarray) -> Iterator[_Steps]:
+        """The two steps to each unit, and then the steps within units, which use only the tables of words."""
+        classes = np.array([units // CLASS_SIZE, np.full(len(units), _TOP_CLASS)])
+        choices = np.concatenate([units - classes[0] * CLASS_SIZE, classes[0]])
+        tokens = np.concatenate([np.arange(len(units))] * len(classes))
+        yield _Steps(tokens, classes.ravel(), self._rows(histories[:, None], classes), choices)
+
+        tokens, slots = self._classes.steps(slots)
+        classes = slots // CLASS_SIZE
+        rows = self._rows(histories[: len(FEATURES)].take(tokens, axis=1, mode="clip"), classes)
+        yield _Steps(tokens, classes, rows, slots - classes * CLASS_SIZE)
+
+    def _odds(self, steps: _Steps) -> Iterator[tuple[slice, np.ndarray]]:
+        """Tiles of the steps with the odds of all their choices. Each tile overwrites the odds of the one before."""
+        for start in range(0, len(steps.classes), _TILE_STEPS):
             tile = slice(start, start + _TILE_STEPS)
+            classes = steps.classes[tile]
+            logits, weights = self._tile[: len(classes)], self._scratch[: len(classes)]
             # All indices are in range. Unlike the default mode, `clip` writes to `out` without a copy in between.
-            logits = self._classes.log_priors.take(classes[tile], axis=0, out=odds[tile], mode="clip")
-            weights = buffer[: len(logits)]
-            for feature_rows in rows[:, tile]:
-                logits += self._weights.take(feature_rows, axis=0, out=weights, mode="clip")
-            np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        return odds
-
-    def _predict(self, histories: np.ndarray, units: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the steps to the units, then for those within: token, rows used, odds of all choices and true choice."""
-        for ends, least_slot, tables in ((units, 0, _TABLES), (slots, UNITS, len(FEATURES))):
-            token, steps = self._classes.steps(ends, least_slot)
-            classes = steps // CLASS_SIZE
-            keys = histories[:tables].take(token, axis=1, mode="clip")
-            keys += classes.astype(np.uint64)
-            keys *= _GOLDEN_RATIO
-            keys >>= np.uint64(64 - self._table_bits)
-            rows = keys.view(np.int64)
-            rows += (np.arange(tables) << self._table_bits)[:, None]
-            yield token, rows, self._odds(classes, rows), steps - classes * CLASS_SIZE
+            self._classes.log_priors.take(classes, axis=0, out=logits, mode="clip")
+            for table, rows in zip(self._tables, steps.rows[:, tile]):
+                logits += table.take(rows, axis=0, out=weights, mode="clip")
+            yield tile, np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+    def _true_shares(self, steps: _Steps) -> np.ndarray:
+        """The probability of the true choice in each step."""
+        true_odds, all_odds = np.empty((2, len(steps.choices)), np.float32)
+        for tile, odds in self._odds(steps):
+            odds.take(np.arange(0, odds.size, CLASS_SIZE) + steps.choices[tile], out=true_odds[tile], mode="clip")
+            np.einsum("sc->s", odds, out=all_odds[tile])
+        return true_odds / all_odds.astype(np.float64)
+
+    def _draw(self, steps: _Steps) -> np.ndarray:
+        """One choice in each step, drawn by its odds."""
+        shares, drawn = self._random.random(len(steps.choices), np.float32), np.empty(len(steps.choices), np.int64)
+        for tile, odds in self._odds(steps):
+            odds_so_far = np.matmul(odds, _RUNNING_SUM, out=self._scratch[: len(odds)])
+            (odds_so_far >= (shares[tile] * odds_so_far[:, -1])[:, None]).argmax(axis=1, out=drawn[tile])
+        return drawn
+
+    def _descend(self, steps: _Steps) -> None:
+        drawn_choices, visit = self._draw(steps), np.ones(len(steps.choices), np.float32)
+        for table, all_visits, rows, rate in zip(self._tables, self._visits, steps.rows, _TABLE_RATES):
+            visits_before = all_visits.take(rows, mode="clip")
+            np.add.at(all_visits, rows, visit)
+            visits = all_visits.take(rows, mode="clip")
+            changes = rate / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
+            weights, row_starts = table.ravel(), rows * CLASS_SIZE
+            np.add.at(weights, row_starts + steps.choices, changes)
+            np.subtract.at(weights, row_starts + drawn_choices, changes)
+
+    def _batches(self, tokens: Tokens, lengths: np.ndarray, order: np.ndarray) -> Iterator[tuple[slice, _Steps]]:
+        """The steps of all tokens in the given order, each with its batch's slice of that order."""
+        histories = _Histories(tokens, lengths)
+        places, units, slots = (values.take(order) for values in (histories.places, tokens.units, tokens.slots))
+        for start in range(0, len(order), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            for steps in self._steps(histories.at(places[batch]), units[batch], slots[batch]):
+                yield batch, steps
 
     def log10_probabilities(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each token, given the ones before it in its text."""
-        _, units, slots = tokens = _as_tokens(tokens)
-        histories, logs = _histories(tokens, lengths), np.zeros(len(units))
-        for start in range(0, len(units), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for token, _, odds, true_choices in self._predict(histories[:, batch], units[batch], slots[batch]):
-                true_odds = odds.take(np.arange(0, odds.size, CLASS_SIZE) + true_choices)
-                shares = true_odds / np.einsum("sc->s", odds).astype(np.float64)
-                logs[batch] += np.bincount(token, np.log10(shares), len(logs[batch]))
+        tokens = _as_tokens(tokens)
+        # Tokens of one unit have many rows in common, which are still in the cache if they are scored together.
+        order = np.argsort(tokens.units.astype(np.int16), kind="stable")
+        ordered, logs = np.zeros(len(order)), np.empty(len(order))
+        for batch, steps in self._batches(tokens, lengths, order):
+            ordered[batch] += np.bincount(steps.tokens, np.log10(self._true_shares(steps)), len(ordered[batch]))
+        logs[order] = ordered
         return logs
 
     def learn(self, tokens: Tokens | np.ndarray, lengths: np.ndarray) -> None:
@@ -161,24 +231,6 @@ class MaxEnt:
         The gradient is the true choice less the model's expectation. One draw from the model is an unbiased estimate
         of that expectation, so a step changes two weights in each row instead of all.
         """
-        _, units, slots = tokens = _as_tokens(tokens)
-        histories, order = _histories(tokens, lengths), self._random.permutation(len(units))
-        for feature in histories:
-            feature[:] = feature.take(order)
-        units, slots, weights = units.take(order), slots.take(order), self._weights.ravel()
-        batches = (slice(start, start + _BATCH_TOKENS) for start in range(0, len(units), _BATCH_TOKENS))
-        predictions = (self._predict(histories[:, batch], units[batch], slots[batch]) for batch in batches)
-        for _, rows, odds, true_choices in chain.from_iterable(predictions):
-            odds_so_far = odds @ _RUNNING_SUM
-            shares = self._random.random(true_choices.shape, np.float32)
-            drawn_choices = (odds_so_far >= (shares * odds_so_far[..., -1])[..., None]).argmax(axis=-1)
-
-            visit = np.ones(len(shares), np.float32)
-            for feature_rows, rate in zip(rows, _TABLE_RATES):
-                visits_before = self._visits.take(feature_rows, mode="clip")
-                np.add.at(self._visits, feature_rows, visit)
-                visits = self._visits.take(feature_rows, mode="clip")
-                steps = rate / (np.sqrt(visits) + _BATCH_SHARE * (visits - visits_before))
-                row_starts = feature_rows * CLASS_SIZE
-                np.add.at(weights, row_starts + true_choices, steps)
-                np.subtract.at(weights, row_starts + drawn_choices, steps)
+        tokens = _as_tokens(tokens)
+        for _, steps in self._batches(tokens, lengths, self._random.permutation(len(tokens.units))):
+            self._descend(steps)

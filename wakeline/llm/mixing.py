@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakeline.llm.batches import share
+from wakeline.llm.batches import aligned_copy, share
 
 _BLOCKS = 512
 _CHANGES = "block int, change binary"
@@ -40,7 +40,7 @@ def train_and_mix(
     start = share(rows.sparkSession, weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = start.value.copy()
+        local = aligned_copy(start.value)
         descend(local, batches)
         local -= start.value
         yield _changes({block: change for block, change in enumerate(local.reshape(_BLOCKS, -1)) if change.any()})
