@@ -4,9 +4,14 @@
 
 The table folder holds `documents.parquet` and `benchmark.parquet`. Each stage is written as Parquet and read back, so
 a lost executor costs only part of the current stage.
+
+Stages run under `BUFFER_SETTINGS`, except where the session has values of its own. `run` takes them off again. A stage
+that is called by itself leaves them on the session, because its result is computed only after it has returned.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,31 +21,66 @@ from wakeline.llm.language_id import keep_languages, learn_languages
 from wakeline.llm.packing import pack_pieces, tokenize_pieces
 from wakeline.llm.secret_scan import redact_secrets
 from wakeline.llm.simhash import drop_near_duplicates
-from wakeline.session import build_session
+from wakeline.session import build_session, session_settings
 from wakeline.sources.scratch import WorkingTable
 from wakeline.sources.tables import load_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark's defaults suit short rows. With whole documents, each of these buffers takes tens of megabytes in every task:
+# Arrow batches outside the heap and again in Python, and Parquet's in arrays so large that the heap grows to fit them.
+BUFFER_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "parquet.page.size": str(128 << 10),
+    "parquet.page.size.row.check.min": "10",
+    "parquet.block.size": str(32 << 20),
+}
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    return {name: value for name, value in BUFFER_SETTINGS.items() if spark.conf.get(name, None) is None}
+
+
+def _bound_buffers(spark: SparkSession) -> None:
+    for name, value in _missing_settings(spark).items():
+        spark.conf.set(name, value)
+
+
+def _with_bounded_buffers(stage: Stage) -> Stage:
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        _bound_buffers(spark)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_with_bounded_buffers
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that have no letter or are not clearly in any one of them."""
     return keep_languages(docs, learn_languages(docs))
 
 
+@_with_bounded_buffers
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose fingerprints of four-word shingles are linked within four bits."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_with_bounded_buffers
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the table `benchmark`."""
     return drop_contaminated(docs, questions_and_answers(load_table(spark, sf_dir, "benchmark")))
 
 
+@_with_bounded_buffers
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a placeholder where it had a secret."""
     return redact_secrets(docs)
 
 
+@_with_bounded_buffers
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
     return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
@@ -58,8 +98,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a table folder. A stage's table is dropped once the next one is stored."""
     docs, corpus = load_table(spark, sf_dir, "documents"), WorkingTable("corpus")
-    for _, stage in STAGES:
-        docs, _ = corpus.replace(stage(spark, docs, sf_dir))
+    with session_settings(spark, _missing_settings(spark)):
+        for _, stage in STAGES:
+            docs, _ = corpus.replace(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -68,4 +109,6 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    session = build_session("corpus-pipeline")
+    _bound_buffers(session)
+    run(session, arguments.tables).write.parquet(arguments.output)

@@ -1,4 +1,6 @@
+import mmap
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -65,3 +67,20 @@ def test_a_kernel_runs_once_however_many_of_its_fields_are_used(spark):
     result = table.select(pair["first"], pair["second"], other["first"])
     assert physical_plan(result).count(") ArrowEvalPython") <= 2
     assert_rows(result, [("a", "a", "")])
+
+
+def test_a_task_returns_the_memory_that_its_kernel_has_freed(monkeypatch):
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def leave_holes(texts):
+        blocks = [np.ones(1 << 15, np.uint8) for _ in range(2048)]
+        kept.extend(blocks[63::64])
+        peaks.append(resident_bytes())
+        return texts
+
+    kept, peaks = [], []
+    monkeypatch.setattr("pyspark.sql.functions.arrow_udf", lambda _: lambda task: task)
+    monkeypatch.setattr("wakeline.llm.batches.valid_text", lambda _: [pa.array(["a"])])
+    assert list(map_text("text", leave_holes, "string")) == [pa.array(["a"])]
+    assert resident_bytes() < peaks[0] - (48 << 20)

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,6 +15,14 @@ SCHEMA = f"{DOCUMENTS}, lang string, source string, n_chars bigint"
 CLASHING = ("score", "fingerprint", "component_id", "item_id", "spans", "length", "offset")
 
 
+@pytest.fixture(autouse=True)
+def unset_what_stages_set(spark):
+    earlier = spark.conf.getAll
+    yield
+    for name in spark.conf.getAll.keys() - earlier.keys():
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     def write(rows, items):
@@ -49,3 +59,25 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tables):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path, tables):
     tables([], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+
+
+def test_a_stage_hands_long_texts_to_python_a_few_megabytes_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "id || repeat(' word', 1200) AS text")
+    sizes = corpus_pipeline.mask_secrets(spark, docs, "").select(batch_bytes("text")).collect()
+    assert len(sizes) == 2000 and max(sizes)[0] < 4 << 20
+
+
+def test_a_run_keeps_the_sessions_own_buffer_sizes_and_leaves_its_settings_as_they_were(spark, tmp_path, monkeypatch):
+    def note_sizes(spark, docs, _):
+        return docs.select(*[F.lit(spark.conf.get(f"parquet.{part}.size")).alias(part) for part in ("page", "block")])
+
+    spark.range(1).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", note_sizes)])
+    spark.conf.set("parquet.page.size", "5000")
+    earlier = spark.conf.getAll
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [("5000", str(32 << 20))])
+    assert spark.conf.getAll == earlier

@@ -1,6 +1,8 @@
 """Running NumPy code over a text column, a bounded number of bytes at a time."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -27,6 +29,13 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
         yield texts[start:end].fill_null("").cast(pa.string())
 
 
+def release_memory() -> None:
+    """Return to the system what Arrow has freed, and what NumPy and other native code have freed with `malloc`."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_text(
     text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -34,9 +43,12 @@ def map_text(
 
     @F.arrow_udf(result_type)
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and drop the model of an earlier job only when their next task begins.
+        release_memory()
         for texts in batches:
             yield from map(kernel, chunks(texts, chunk_bytes))
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return over_chunks(valid_text(text))
 
