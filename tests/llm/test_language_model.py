@@ -180,3 +180,16 @@ def test_the_features_of_a_long_text_are_not_all_held_at_once(work):
         assert tracemalloc.get_traced_memory()[1] < 88 * len(units)
     finally:
         tracemalloc.stop()
+
+
+def test_draws_follow_plain_running_sums_and_need_no_product_of_matrices(monkeypatch):
+    rng, count = np.random.default_rng(5), 2000
+    model = maxent.MaxEnt(rng.standard_normal(maxent.new_weights(6).shape, np.float32), rng.random(maxent.UNITS))
+    classes, choices = rng.integers(0, maxent.CLASS_SIZE, (2, count))
+    steps = maxent._Steps(np.arange(count), classes, rng.integers(0, 64, (8, count)), choices)
+    sums = np.vstack([odds.cumsum(axis=1) for _, odds in model._odds(steps)])
+    targets = np.random.default_rng(0).random(count, np.float32) * sums[:, -1]
+
+    monkeypatch.setattr(np, "matmul", matmul := Mock(wraps=np.matmul))
+    assert model._draw(steps).tolist() == list(map(np.searchsorted, sums, targets))
+    assert not matmul.called

@@ -63,6 +63,8 @@ class _WithItsCode:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its class, so executors need no copy of the library."""
+    # Pickling takes a second copy of the model, which should not come on top of what building it has left behind.
+    release_memory()
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 

@@ -7,6 +7,7 @@ of weights, and the rows are added to the log of the prior. So weights of zero g
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,12 @@ _LONGEST_HISTORY = max(map(max, FEATURES))
 _START_OF_TEXT = UNITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 2048
-# The odds of this many steps stay in the processor's cache while all their rows are added. It is a multiple of the
-# heights of BLAS's panels, so a product of matrices is rounded in tiles as it is in one piece.
+# The odds of this many steps stay in the processor's cache while all their rows are added.
 _TILE_STEPS = 768
+# Those of this many stay in its smallest cache while they are read column by column.
+_TRANSPOSED_STEPS = 256
 _MAX_LOGIT = 60
-_RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
+_HALF_ROW = CLASS_SIZE // 2
 # Steps shrink with the root of a row's visits. The share keeps a history that fills a batch from overshooting.
 _LEARNING_RATE, _FIRST_VISITS, _BATCH_SHARE = 1.0, 20, 0.25
 # Most histories of words occur once, so their rows take smaller steps than those of units.
@@ -143,6 +145,8 @@ class MaxEnt:
     def __init__(self, weights: np.ndarray, prior: Classes | np.ndarray):
         # An unpickled array has its own copy of the dtype, and NumPy's fast paths only work with the original.
         self._tables = np.split(weights.view(np.float32), _TABLES)
+        # Pairs of weights, of which every `_HALF_ROW`th lies across the two cache lines of a row.
+        self._pairs = [table.ravel()[_HALF_ROW - 1 : -1].view("V8") for table in self._tables]
         self._visits = np.split(np.full(len(weights), _FIRST_VISITS, np.float32), _TABLES)
         self._random = np.random.default_rng(0)
         self._table_bits = (len(weights) // _TABLES).bit_length() - 1
@@ -174,7 +178,10 @@ class MaxEnt:
             logits, weights = self._tile[: len(classes)], self._scratch[: len(classes)]
             # All indices are in range. Unlike the default mode, `clip` writes to `out` without a copy in between.
             self._classes.log_priors.take(classes, axis=0, out=logits, mode="clip")
-            for table, rows in zip(self._tables, steps.rows[:, tile]):
+            all_rows = steps.rows[:, tile]
+            for table, pairs, rows, middles in zip(self._tables, self._pairs, all_rows, all_rows * _HALF_ROW):
+                # This only fetches the rows into the cache: far more short reads than long ones can wait at a time.
+                pairs.take(middles, mode="clip")
                 logits += table.take(rows, axis=0, out=weights, mode="clip")
             yield tile, np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
@@ -190,8 +197,13 @@ class MaxEnt:
         """One choice in each step, drawn by its odds."""
         shares, drawn = self._random.random(len(steps.choices), np.float32), np.empty(len(steps.choices), np.int64)
         for tile, odds in self._odds(steps):
-            odds_so_far = np.matmul(odds, _RUNNING_SUM, out=self._scratch[: len(odds)])
-            (odds_so_far >= (shares[tile] * odds_so_far[:, -1])[:, None]).argmax(axis=1, out=drawn[tile])
+            # With a row for each choice, one addition carries the running sums of all steps on to the next choice.
+            odds_so_far = self._scratch.reshape(CLASS_SIZE, -1)[:, : len(odds)]
+            for start in range(0, len(odds), _TRANSPOSED_STEPS):
+                odds_so_far[:, start : start + _TRANSPOSED_STEPS] = odds[start : start + _TRANSPOSED_STEPS].T
+            for earlier, own in pairwise(odds_so_far):
+                own += earlier
+            drawn[tile] = (odds_so_far < shares[tile] * odds_so_far[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
         return drawn
 
     def _descend(self, steps: _Steps) -> None:
